@@ -1,3 +1,10 @@
 """Retail order analytics on Spark: from landed JSON files to facts, marts and dashboards."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run inside tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,11 @@ def month_number(year: int, month: int) -> int:
     return year * 12 + month - 1
 
 
+def plain_month_keys() -> list[Column]:
+    """A fact row's ``order_year`` and ``order_month`` as numbers, so that 04 and 4 are equal."""
+    return [F.expr(f"int({key})").alias(key) for key in ("order_year", "order_month")]
+
+
 def order_month_number() -> Column:
     """The month number of a fact row, whose keys may be text with or without a leading zero."""
     return F.expr("int(order_year) * 12 + int(order_month) - 1")
@@ -39,9 +44,14 @@ def to_yyyymm(month: str) -> Column:
     return F.expr(f"int(({month}) div 12 * 100 + ({month}) % 12 + 1)")
 
 
-def to_month_start(month: str) -> Column:
+def month_start_sql(month: str) -> str:
     """Midnight on the first day of a month number, given as a column name or SQL expression."""
-    return F.expr(f"make_date(int(({month}) div 12), ({month}) % 12 + 1, 1)").cast("timestamp_ntz")
+    return f"CAST(make_date(int(({month}) div 12), ({month}) % 12 + 1, 1) AS timestamp_ntz)"
+
+
+def to_month_start(month: str) -> Column:
+    """:func:`month_start_sql` as a column."""
+    return F.expr(month_start_sql(month))
 
 
 def utc_date(instant: Column | str) -> Column:

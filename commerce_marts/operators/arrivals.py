@@ -14,8 +14,8 @@ from commerce_marts.functions.months import (
     utc_date,
 )
 from commerce_marts.operators.order_files import with_elements
-from commerce_marts.operators.skew import salted_join
-from commerce_marts.session import materialize
+from commerce_marts.operators.skew import salted_join, spread
+from commerce_marts.session import JOB_SETTINGS, materialize, session_settings
 
 
 def announcements(events: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def reuploaded_files(files: DataFrame) -> DataFrame:
     Files are never compared in pairs. Each order is credited to the first file that holds it,
     and whatever a file is not credited with has been seen before.
     """
-    contents = materialize(_file_contents(files), "file-contents")
+    with session_settings(files.sparkSession, JOB_SETTINGS):
+        contents = materialize(_file_contents(spread(files, "object_key")), "file-contents")
     first_file = F.min(F.struct("uploaded_at", "object_key"))["object_key"]
     introduced = (
         contents.select("uploaded_at", "object_key", F.explode("order_ids").alias("order_id"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.skew import salted_join
+from commerce_marts.operators.skew import Lookup
 from commerce_marts.session import cached, materialize
 
 # The most frequent sets that are sent to the tasks at once. Any more take further passes.
@@ -46,7 +46,8 @@ def frequent_product_sets(
     singles = materialize(singles, "frequent-products")
     # Only frequent products are gathered: at most the mean basket size divided by ``min_support``.
     baskets = (
-        salted_join(entries, singles.select("product_id"), "product_id", "left_semi")
+        Lookup(singles.select("product_id"), "product_id")
+        .join(entries, "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("products"))
         .where(F.size("products") > 1)

@@ -28,11 +28,10 @@ def with_place(sales: DataFrame) -> DataFrame:
 
 
 def top_categories(sales: DataFrame, places: int = 3) -> DataFrame:
-    """The leading categories of each month in :func:`category_sales`, by month and then place."""
+    """The leading categories of each month in :func:`category_sales`."""
     return (
         with_place(sales)
         .where(F.col("place") <= places)
-        .orderBy(*MONTH_KEYS, "place")
         .select(*MONTH_KEYS, "category", F.col("category_revenue").alias("revenue"))
     )
 

@@ -1,4 +1,4 @@
-"""Cohorts, churn and other measures of how customers keep ordering.
+"""How the customer base grows, and what customers are worth over time.
 
 Orders are reduced to a customer's months or days in each task before they are shuffled. Whatever
 is then gathered per customer is bounded by the calendar, so a shared walk-in account with a third
@@ -7,29 +7,16 @@ of all orders costs no more than any regular.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_sum, money_sum_or_zero
-from commerce_marts.functions.months import order_month_number, to_month_start, to_yyyymm
+from commerce_marts.functions.months import to_yyyymm
+from commerce_marts.operators.retention import cohort_cell, customer_histories, customer_orders
 
 ROLLING_SPANS = (1, 7, 30)
 
 
-def customer_orders(orders: DataFrame, guests: bool = False) -> DataFrame:
-    """Orders with the columns ``customer_id`` and ``month``; those of guests only on request."""
-    keyed = orders.withColumns(
-        {"customer_id": F.col("customer_customer_id"), "month": order_month_number()}
-    )
-    return keyed if guests else keyed.where(F.col("customer_id").isNotNull())
-
-
-def customer_histories(orders: DataFrame, guests: bool = False) -> DataFrame:
-    """One row per ``customer_id``, with the sorted month numbers it ordered in as ``months``."""
-    months = F.sort_array(F.collect_set("month")).alias("months")
-    return customer_orders(orders, guests).groupBy("customer_id").agg(months)
-
-
 def customer_month_totals(orders: DataFrame) -> DataFrame:
     """One row per ``customer_id`` and ``month``, with its ``order_rows`` and ``revenue``."""
     return (
@@ -39,80 +26,6 @@ def customer_month_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def active_months(histories: DataFrame) -> DataFrame:
-    """One row per ``month`` of each history, with the ``cohort`` month that the history starts in.
-
-    ``retained`` says whether the customer also ordered in the calendar month before.
-    """
-    month_before = F.get("months", F.col("position") - 1)
-    return (
-        histories.select("*", F.posexplode("months").alias("position", "month"))
-        .withColumns(
-            {"cohort": F.get("months", 0), "retained": month_before.eqNullSafe(F.col("month") - 1)}
-        )
-        .drop("months", "position")
-    )
-
-
-def cohort_cell() -> list[Column]:
-    """The published keys of a cohort table, from the month numbers ``cohort`` and ``month``."""
-    return [
-        to_month_start("cohort").alias("cohort_month"),
-        F.expr("bigint(month - cohort)").alias("months_since_cohort"),
-    ]
-
-
-def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Customers still ordering, by the month of their first order and the months since."""
-    return _cohort_counts(customer_histories(orders).withColumn("weight", F.lit(1)))
-
-
-def history_changes(changed: DataFrame) -> DataFrame:
-    """Histories with a ``weight``: -1 for a customer's months ``before``, +1 for those ``after``.
-
-    Any count over histories is brought up to date by adding its weighted count over these.
-    """
-    withdrawn = F.struct(F.sort_array("before").alias("months"), F.lit(-1).alias("weight"))
-    added = F.struct(F.sort_array("after").alias("months"), F.lit(1).alias("weight"))
-    return changed.where(F.size("before") != F.size("after")).select(
-        F.inline(F.array(withdrawn, added))
-    )
-
-
-def updated_cohorts(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """A cohort table with :func:`history_changes` applied; cells that were emptied disappear."""
-    cells = _cohort_counts(changes)
-    if stored is not None:
-        cells = stored.unionByName(cells)
-    return (
-        cells.groupBy("cohort_month", "months_since_cohort")
-        .agg(F.sum("active_customers").alias("active_customers"))
-        .where("active_customers > 0")
-    )
-
-
-def backward_churn(orders: DataFrame) -> DataFrame:
-    """Of each month's customers, how many did and did not order in the month before.
-
-    Looking back, new and returning customers count as churned. The churn view looks forward
-    instead; both definitions are published, and they are not meant to agree. A month with only
-    guest orders has a row without customers.
-    """
-    known = F.col("customer_id").isNotNull()
-    monthly = (
-        active_months(customer_histories(orders, guests=True))
-        .groupBy("month")
-        .agg(F.count_if(known).alias("active"), F.count_if(known & F.col("retained")).alias("kept"))
-    )
-    return monthly.select(
-        to_month_start("month").alias("order_month_start"),
-        F.col("active").alias("active_customers"),
-        F.col("kept").alias("retained_customers"),
-        F.expr("active - kept").alias("churned_customers"),
-        F.expr("try_divide(active - kept, active)").alias("churn_rate"),
-    )
-
-
 def growth_accounting(orders: DataFrame) -> DataFrame:
     """Each month's new, retained, returned and lapsed customers, with the revenue of each group."""
     history = Window.partitionBy("customer_id").orderBy("month")

@@ -72,10 +72,12 @@ def explode_items(timed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
 
 
+CONVERSIONS = {FACT_ORDERS: flatten_orders, FACT_ITEMS: explode_items}
+
+
 def fact_rows(timed: DataFrame, table: str) -> DataFrame:
     """The rows that documents add to a fact table, in that table's standard columns."""
-    convert = {FACT_ORDERS: flatten_orders, FACT_ITEMS: explode_items}[table]
-    return convert(timed).select(*TABLE_SCHEMAS[table].names)
+    return CONVERSIONS[table](timed).to(TABLE_SCHEMAS[table])
 
 
 def order_identity() -> list[Column]:

@@ -1,18 +1,24 @@
-"""Schema drift: finding the fields that senders add, and passing them through to the facts."""
+"""Schema drift: passing the fields that senders add through to the facts.
+
+The files are read twice: once to find their fields, and once under a schema that includes them.
+New columns hold text, so a field of mixed types loses nothing and every load writes the same type.
+Top-level objects and all arrays stay whole, as JSON.
+"""
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from commerce_marts.functions.columns import quoted
-from commerce_marts.operators.documents import explode_items, flatten_orders
-from commerce_marts.operators.order_files import loaded_documents
+from commerce_marts.operators.documents import CONVERSIONS, PREFIXED_OBJECTS
+from commerce_marts.operators.json_paths import filled_paths
+from commerce_marts.operators.order_files import loaded_documents, split_order_files
 from commerce_marts.schemas import (
     CUSTOMER,
     FACT_ITEMS,
@@ -24,156 +30,113 @@ from commerce_marts.schemas import (
 )
 
 # Beyond this a sender is using data as keys, and the load stops rather than widen a table for good.
-MAX_FURTHER_COLUMNS = 5_000
+MAX_FURTHER_FIELDS = 5_000
 # Marks a sender's field whose name is taken, such as an item's own ``line_total``.
 TAKEN_NAME_PREFIX = "sent_"
 
+_TOP_LEVEL = "order"
+_PARTS = {"customer": CUSTOMER, "payment": PAYMENT, "items": ITEM}
 _OBJECT = "map<string, variant>"
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-
-def with_further_fields(split: DataFrame) -> DataFrame:
-    """Give every split order, and each of its items, a map ``further`` of non-standard fields.
-
-    Values are text, so a field of mixed types loses nothing and every file gets the same column
-    type. Top-level objects and all arrays stay whole, as JSON.
-    """
-
-    def part(name: str, kind: str = "variant") -> Column:
-        return F.try_variant_get("element", f"$.{name}", kind)
-
-    def with_item_fields(item: Column, sent: Column) -> Column:
-        fields = _flattened(_unknown_entries(sent, ITEM.names))
-        return item.withField("further", _as_text_map(fields, FACT_ITEMS))
-
-    order_fields = F.concat(
-        _unknown_entries(F.col("element"), ORDER_DOCUMENT.names),
-        _flattened(_unknown_entries(part("customer"), CUSTOMER.names, "customer_")),
-        _flattened(_unknown_entries(part("payment"), PAYMENT.names, "payment_")),
-    )
-    items = F.zip_with("items", part("items", "array<variant>"), with_item_fields)
-    return split.withColumns({"further": _as_text_map(order_fields, FACT_ORDERS), "items": items})
-
-
-def widened_fact_rows(split: DataFrame, table: str) -> DataFrame:
-    """A fact table's rows with a column for each further field that holds a value somewhere."""
-    documents = loaded_documents(split, table)
-    rows = flatten_orders(documents) if table == FACT_ORDERS else explode_items(documents)
-    keys = rows.select(F.explode(F.map_keys("further")).alias("name")).distinct()
-    names = [row.name for row in keys.orderBy("name").take(MAX_FURTHER_COLUMNS + 1)]
-    if len(names) > MAX_FURTHER_COLUMNS:
-        raise ValueError(f"The files add more than {MAX_FURTHER_COLUMNS} columns to {table}.")
-    further = (F.col("further")[name].alias(name) for name in names)
-    return rows.select(*TABLE_SCHEMAS[table].names, *further)
-
-
-def filled_columns(rows: DataFrame) -> DataFrame:
-    """``column_name`` and ``filled_rows`` for each column that holds a value, in one scan."""
-    counts = (
-        F.struct(F.lit(name).alias("column_name"), F.count(quoted(name)).alias("filled_rows"))
-        for name in rows.columns
-    )
-    census = rows.agg(F.array(*counts).alias("census"))
-    return census.select(F.inline("census")).where("filled_rows > 0")
 
 
-def profile_fields(files: DataFrame) -> DataFrame:
-    """Each JSON path and type in the landed orders: how often, in how many files and since when.
+class FurtherField(NamedTuple):
+    """A non-standard field: the part of the order that holds it, and the keys from there on."""
+
+    part: str
+    keys: tuple[str, ...]
 
-    SQL cannot descend to an unknown depth in one pass, so tasks tally each file in Python. Only
-    the tallies, a few dozen rows per file, come back to be summed.
-    """
-    tallies = files.where(F.is_valid_utf8("body")).select("uploaded_at", "body")
-    tallies = tallies.mapInArrow(
-        _tally_files, "path string, json_type string, occurrences bigint, uploaded_at timestamp"
+    @property
+    def table(self) -> str:
+        """The fact table that receives the field."""
+        return FACT_ITEMS if self.part == "items" else FACT_ORDERS
+
+    @property
+    def prefix(self) -> str:
+        """What flattening puts before the field's name."""
+        return f"{self.part}_" if self.part in PREFIXED_OBJECTS else ""
+
+
+def discover_further_fields(files: DataFrame) -> list[FurtherField]:
+    """The non-standard fields that hold a value in some file, in an order of their own."""
+    steps = F.col("steps")
+    outermost = F.get(steps, 0)
+    in_part = outermost.isin(*_PARTS)
+    in_item = (outermost == "items") & F.get(steps, 1).isNull()
+    keys = (
+        F.when(~in_part, F.array(outermost))
+        .when(F.col("is_object"), None)
+        .when(outermost.isin(*PREFIXED_OBJECTS), F.slice(steps, 2, F.size(steps)))
+        .when(in_item, F.slice(steps, 3, F.size(steps)))
     )
-    return tallies.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("files"),
-        F.min("uploaded_at").alias("first_uploaded_at"),
+    fields = filled_paths(files).select(
+        F.when(in_part, outermost).otherwise(_TOP_LEVEL).alias("part"), keys.alias("keys")
     )
+    fields = fields.where((F.array_size("keys") > 0) & F.forall("keys", F.isnotnull))
+    for part, standard in {_TOP_LEVEL: ORDER_DOCUMENT, **_PARTS}.items():
+        fields = fields.where((F.col("part") != part) | ~F.get("keys", 0).isin(standard.names))
+    found = fields.distinct().orderBy("part", "keys").take(MAX_FURTHER_FIELDS + 1)
+    if len(found) > MAX_FURTHER_FIELDS:
+        raise ValueError(f"The files hold more than {MAX_FURTHER_FIELDS} non-standard fields.")
+    return [FurtherField(part, tuple(keys)) for part, keys in found]
+
+
+def split_with_fields(files: DataFrame, fields: Sequence[FurtherField]) -> DataFrame:
+    """Split files into orders that also carry ``fields``, for :func:`fact_rows_with_fields`."""
+    return split_order_files(files, _widened(fields, str), _widened(fields, _carrier))
+
+
+def fact_rows_with_fields(
+    split: DataFrame, table: str, fields: Sequence[FurtherField]
+) -> DataFrame:
+    """A fact table's standard columns, then one for each further field that a loaded row fills."""
+    rows = CONVERSIONS[table](loaded_documents(split, table))
+    standard = TABLE_SCHEMAS[table].names
+    further = _further_columns([field for field in fields if field.table == table], standard)
+    filled = rows.agg(*map(F.count, further.values())).first() if further else []
+    kept = (value.alias(name) for (name, value), count in zip(further.items(), filled) if count)
+    return rows.select(*standard, *kept)
+
+
+def _carrier(key: str) -> str:
+    """The name under which a sender's key travels, because the key itself might clash."""
+    return f"further_{key.encode().hex()}"
+
+
+def _widened(fields: Sequence[FurtherField], name_of: Callable[[str], str]) -> StructType:
+    """The order schema with a variant for the first key of each further field."""
 
+    def extended(part: str, standard: Sequence[StructField]) -> StructType:
+        keys = sorted({field.keys[0] for field in fields if field.part == part})
+        return StructType([*standard, *(StructField(name_of(key), VariantType()) for key in keys)])
 
-def _prefixed(entries: Column, prefix: Column) -> Column:
-    return F.transform(
-        entries,
-        lambda e: F.struct(F.concat(prefix, e["key"]).alias("key"), e["value"].alias("value")),
+    types = {part: extended(part, standard.fields) for part, standard in _PARTS.items()}
+    types["items"] = ArrayType(types["items"])
+    return extended(
+        _TOP_LEVEL, [StructField(f.name, types.get(f.name, f.dataType)) for f in ORDER_DOCUMENT]
     )
 
 
-def _unknown_entries(value: Column, known: Sequence[str], prefix: str = "") -> Column:
-    """The entries of a JSON object apart from the known keys; none if it is no object."""
-    entries = F.map_entries(F.coalesce(value.try_cast(_OBJECT), F.create_map().cast(_OBJECT)))
-    return _prefixed(F.filter(entries, lambda entry: ~entry["key"].isin(*known)), F.lit(prefix))
-
-
-def _flattened(entries: Column) -> Column:
-    """Replace entries that hold objects by their leaves, joining the keys with dots."""
-
-    def opened(entry: Column) -> Column:
-        children = F.map_entries(entry["value"].try_cast(_OBJECT))
-        return F.coalesce(_prefixed(children, F.concat(entry["key"], F.lit("."))), F.array(entry))
-
-    # Each pass opens one level, and a value cannot nest deeper than it has opening braces.
-    braces = F.transform(entries, lambda e: F.regexp_count(F.to_json(e["value"]), F.lit(r"\{")))
-    passes = F.array_repeat(F.lit(0), F.coalesce(F.array_max(braces), F.lit(0)))
-    return F.aggregate(passes, entries, lambda level, _: F.flatten(F.transform(level, opened)))
-
-
-def _as_text_map(entries: Column, table: str) -> Column:
-    """The entries that hold a value as a map of text, under names that are free in ``table``."""
-    reserved = ["", *TABLE_SCHEMAS[table].names]
-
-    def with_entry(found: Column, entry: Column) -> Column:
-        def freed(name: Column, _: Column) -> Column:
-            taken = name.isin(reserved) | F.map_contains_key(found, name)
-            return F.when(taken, F.concat(F.lit(TAKEN_NAME_PREFIX), name)).otherwise(name)
-
-        name = F.aggregate(F.sequence(F.lit(0), F.size(found)), entry["key"], freed)
-        return F.map_concat(found, F.create_map(name, entry["value"].cast("string")))
-
-    filled = F.filter(entries, lambda entry: ~F.is_variant_null(entry["value"]))
-    return F.aggregate(filled, F.create_map().cast("map<string, string>"), with_entry)
-
-
-def _tally_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tallies = [
-            (path, _JSON_TYPES[kind], occurrences, position)
-            for position, body in enumerate(batch["body"])
-            for (path, kind), occurrences in _tally_paths(body.as_py()).items()
-        ]
-        if tallies:
-            *columns, positions = map(pa.array, zip(*tallies))
-            yield pa.record_batch(
-                [*columns, batch["uploaded_at"].take(positions)],
-                names=["path", "json_type", "occurrences", "uploaded_at"],
-            )
-
-
-def _tally_paths(body: str) -> Counter:
-    """Count the values inside a file's objects by path and Python type."""
-    try:
-        # ``int`` rejects NaN and Infinity, which Python would accept although JSON does not.
-        orders = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return Counter()
-    if not isinstance(orders, list):
-        return Counter()
-    tally = Counter()
-    pending = [entry for order in orders if isinstance(order, dict) for entry in order.items()]
-    while pending:
-        path, value = pending.pop()
-        tally[path, type(value)] += 1
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{key}", child) for key, child in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", child) for child in value)
-    return tally
+def _further_columns(fields: Sequence[FurtherField], taken: Sequence[str]) -> dict[str, Column]:
+    """Values by column name. Fields that flatten to one name share it, unless a row has several."""
+    namesakes = defaultdict(list)
+    for field in fields:
+        namesakes[field.prefix + ".".join(field.keys)].append(_text_of(field))
+    columns = {}
+    for name, values in sorted(namesakes.items()):
+        if len(values) > 1:
+            present = F.array_compact(F.array(*values))
+            values = [F.get(present, position) for position in range(len(values))]
+        for value in values:
+            while not name or name in taken or name in columns:
+                name = TAKEN_NAME_PREFIX + name
+            columns[name] = value
+    return columns
+
+
+def _text_of(field: FurtherField) -> Column:
+    """A field's value in flattened rows. An object inside a part counts by its leaves only."""
+    first, *deeper = field.keys
+    carried = F.col(field.prefix + _carrier(first))
+    value = reduce(lambda parent, key: parent.try_cast(_OBJECT)[key], deeper, carried)
+    text = value.cast("string")
+    return text if field.part == _TOP_LEVEL else F.when(value.try_cast(_OBJECT).isNull(), text)

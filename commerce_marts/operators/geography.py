@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.months import to_yyyymm
-from commerce_marts.operators.customers import cohort_cell, customer_orders
+from commerce_marts.operators.retention import cohort_cell, customer_orders
 
 
 def active_customers_by_country(orders: DataFrame) -> DataFrame:

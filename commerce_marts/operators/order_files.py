@@ -1,17 +1,23 @@
 """Validation and splitting of landed files, each meant to be one JSON array of orders.
 
-A file is parsed once, into a variant. Unlike a schema-driven JSON reader, that tells an absent key
-from a null, and lets a value of the wrong shape become null without spoiling its neighbours.
+Nearly every file has the expected shape and is read in one pass under the order schema. That reader
+cannot tell an absent key from a null, and a value of the wrong shape spoils its neighbours. So the
+few files where this matters are read again as variants, which is exact and several times slower.
+
+Run these under ``session.JOB_SETTINGS``, or a variant with a repeated key counts as invalid.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from commerce_marts.functions.columns import with_column_once
 from commerce_marts.functions.months import order_month_number
-from commerce_marts.operators.documents import fact_rows, with_order_time
+from commerce_marts.operators.documents import REQUIRED_FIELDS, with_order_time
 from commerce_marts.schemas import CUSTOMER, FACT_ITEMS, ORDER_DOCUMENT, PAYMENT
 
 OK = "ok"
@@ -19,65 +25,44 @@ INVALID_JSON = "invalid_json"
 NO_ORDERS = "no_orders"
 MISSING_FIELDS = "missing_fields"
 
-_TEXT_KEYS = (
-    *("order_id", "order_timestamp", "sales_channel", "currency", "order_note"),
-    *CUSTOMER.names,
-    *PAYMENT.names,
-    *("product_id", "category"),
-)
-# A number that parsing would respell, such as 12.50 or 1e3, as the value of a text field.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+# Spark ignores whatever follows the first JSON value. So a body is parsed as the first half of a
+# pair, and is one whole value only if the second half is this text, which no sender can know.
+_SEAL = uuid.uuid4().hex
+
+_ORDER_TEXTS = ("order_id", "sales_channel", "currency", "order_note")
+_ITEM_TEXTS = ("product_id", "category")
+_TEXT_KEYS = ("order_timestamp", *_ORDER_TEXTS, *CUSTOMER.names, *PAYMENT.names, *_ITEM_TEXTS)
 _NUMBER_IN_TEXT_FIELD = (
     rf'"(?=\s*+:\s*+[-\d])(?<="(?:{"|".join(_TEXT_KEYS)})")(\s*+:\s*+)'
-    r"(?=-?\d++[.eE]|-0|-?\d{39})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
 
 
-def with_elements(files: DataFrame, numbers_as_sent: bool = False) -> DataFrame:
-    """Add ``is_json`` and, if the body is an array, its ``elements`` as variants.
-
-    ``is_json`` means exactly one strictly valid JSON value in UTF-8. Of a key that is repeated in
-    one object the last counts, for which this switches a setting of the session on. With
-    ``numbers_as_sent``, a number in a text field keeps its spelling by being read as a string.
-    """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body")
-    if numbers_as_sent:
-        body = F.regexp_replace(body, _NUMBER_IN_TEXT_FIELD, '"$1"$2"')
-    # Spark ignores whatever follows the first JSON value. So the body is parsed as the first
-    # element of a pair, and is whole only if the second element turns out to be its own hash.
-    pair = F.concat(F.lit("["), body, F.lit(","), F.col("seal").cast("string"), F.lit("]"))
-    is_json = F.try_variant_get("pair", "$[1]", "bigint").eqNullSafe(F.col("seal"))
-    elements = F.when(is_json, F.try_variant_get("pair", "$[0]", "array<variant>"))
-    sealed = files.withColumn("seal", F.xxhash64("body"))
-    parsed = with_column_once(
-        sealed, "pair", F.when(F.is_valid_utf8("body"), F.try_parse_json(pair))
-    )
-    return parsed.withColumns({"is_json": is_json, "elements": elements}).drop("seal", "pair")
+def with_elements(files: DataFrame) -> DataFrame:
+    """Add ``elements`` as variants; null unless the body is exactly one valid JSON array."""
+    pair = _parse_between("[", f',["{_SEAL}"]]', "array<array<variant>>")
+    sealed = F.get(F.get("pair", 1), 0).try_cast("string") == _SEAL
+    parsed = with_column_once(files, "pair", pair)
+    return parsed.withColumn("elements", F.when(sealed, F.get("pair", 0))).drop("pair")
 
 
-def split_order_files(files: DataFrame) -> DataFrame:
+def split_order_files(
+    files: DataFrame, schema: StructType = ORDER_DOCUMENT, renamed: StructType | None = None
+) -> DataFrame:
     """One row per array element of every loadable file, and one empty row for each other file.
 
-    A row holds its file's ``object_key``, ``uploaded_at``, ``status`` and ``has_items``, the
-    ``element`` as sent, and the document's standard fields with the order time parsed.
+    A row holds its file's ``object_key``, ``uploaded_at``, ``status`` and ``has_items``, and the
+    fields of ``schema`` with the order time parsed. ``renamed`` gives those fields other names.
     """
-
-    def some_element_has(key: str) -> Column:
-        return F.exists("elements", lambda e: F.variant_get(e, f"$.{key}", "variant").isNotNull())
-
-    status = (
-        F.when(~F.col("is_json"), INVALID_JSON)
-        .when(F.coalesce(F.array_size("elements"), F.lit(0)) == 0, NO_ORDERS)
-        .when(some_element_has("order_id") & some_element_has("order_timestamp"), OK)
-        .otherwise(MISSING_FIELDS)
-    )
-    file_columns = ["object_key", "uploaded_at", "status", "has_items"]
-    loadable = F.when(F.col("status") == OK, F.col("elements"))
-    documents = (
-        with_elements(files, numbers_as_sent=True)
-        .withColumns({"status": status, "has_items": some_element_has("items")})
-        .select(*file_columns, F.explode_outer(loadable).alias("element"))
-        .select("*", F.inline_outer(F.array(F.col("element").try_cast(ORDER_DOCUMENT))))
+    parsed = _with_irregular_documents(_with_regular_documents(files, schema), schema)
+    loadable = F.when(F.col("status") == OK, F.col("documents")).cast(ArrayType(renamed or schema))
+    documents = parsed.select(
+        "object_key", "uploaded_at", "status", "has_items", F.inline_outer(loadable)
     )
     return with_order_time(documents, keep_unreadable=True)
 
@@ -91,11 +76,6 @@ def loaded_documents(split: DataFrame, table: str) -> DataFrame:
     return readable.where("has_items") if table == FACT_ITEMS else readable
 
 
-def file_fact_rows(split: DataFrame, table: str) -> DataFrame:
-    """The rows that split files add to a fact table, in its standard columns."""
-    return fact_rows(loaded_documents(split, table), table)
-
-
 def file_outcomes(split: DataFrame) -> DataFrame:
     """One row per file: its status, and how many orders, fact rows and months it gives."""
     loaded = F.col("order_timestamp").isNotNull()
@@ -106,3 +86,63 @@ def file_outcomes(split: DataFrame) -> DataFrame:
         F.sum(F.when(loaded & F.col("has_items"), lines).otherwise(0)).alias("item_rows"),
         F.count_distinct(order_month_number()).alias("months_written"),
     )
+
+
+def _parse_between(opening: str, closing: str, schema: DataType | str) -> Column:
+    text = F.when(F.is_valid_utf8("body"), F.concat(F.lit(opening), "body", F.lit(closing)))
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
+def _with_regular_documents(files: DataFrame, schema: StructType) -> DataFrame:
+    """Add the ``documents`` of the files that the schema-driven reader gets right, else null."""
+    wrapper = StructType().add("pair", ArrayType(ArrayType(schema))).add("misfit", "string")
+    typed = _parse_between('{"pair":[', f',[{{"order_id":"{_SEAL}"}}]]}}', wrapper)
+    documents = F.get("typed.pair", 0)
+    sealed = F.get(F.get("typed.pair", 1), 0)["order_id"] == _SEAL
+
+    def is_filled_somewhere(key: str) -> Column:
+        return F.exists(documents, lambda document: document[key].isNotNull())
+
+    regular = F.col("typed.misfit").isNull() & sealed
+    for key in (*REQUIRED_FIELDS, "items"):
+        regular &= is_filled_somewhere(key)
+    regular &= ~_may_hold_respelled_number(documents)
+    parsed = with_column_once(files, "typed", typed)
+    return parsed.withColumn("documents", F.when(regular, documents)).drop("typed")
+
+
+def _may_hold_respelled_number(documents: Column) -> Column:
+    """Whether a text field looks like a fraction, since the reader turns 12.50 into ``12.5``."""
+    items = F.flatten(F.array_compact(documents["items"]))
+    texts = (
+        *(documents[name] for name in _ORDER_TEXTS),
+        *(documents["customer"][name] for name in CUSTOMER.names),
+        *(documents["payment"][name] for name in PAYMENT.names),
+        *(items[name] for name in _ITEM_TEXTS),
+    )
+    return F.concat_ws("\n", F.lit(""), *texts).rlike(r"\n-?\d++\.\d")
+
+
+def _with_irregular_documents(files: DataFrame, schema: StructType) -> DataFrame:
+    """Fill in the missing ``documents``, and add every file's ``status`` and ``has_items``."""
+    regular = F.col("documents").isNotNull()
+    numbers_quoted = F.regexp_replace("body", _NUMBER_IN_TEXT_FIELD, '"$1"$2"')
+    is_json = F.get(_parse_between("[", f',"{_SEAL}"]', "array<string>"), 1).eqNullSafe(_SEAL)
+
+    def some_element_has(key: str) -> Column:
+        return F.exists("elements", lambda e: F.variant_get(e, f"$.{key}", "variant").isNotNull())
+
+    status = (
+        F.when(regular | (some_element_has("order_id") & some_element_has("order_timestamp")), OK)
+        .when(F.array_size("elements") > 0, MISSING_FIELDS)
+        .when(is_json, NO_ORDERS)
+        .otherwise(INVALID_JSON)
+    )
+    reshaped = F.transform("elements", lambda element: element.try_cast(schema))
+    return with_elements(files.withColumn("body", F.when(~regular, numbers_quoted))).withColumns(
+        {
+            "status": status,
+            "has_items": regular | some_element_has("items"),
+            "documents": F.coalesce("documents", reshaped),
+        }
+    )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_difference
 from commerce_marts.functions.parsing import parse_number
-from commerce_marts.operators.skew import salted_join
+from commerce_marts.operators.skew import Lookup
 
-BROADCAST_PRODUCTS = 500_000
 PRICE_TOLERANCE = 0.005
 
 
@@ -67,8 +66,6 @@ def catalog_conformance(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_listing(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``listed_category`` and ``list_price``: by broadcast if the catalog is counted as small."""
+    """Add ``listed_category`` and ``list_price``, which are null for an unknown product."""
     listing = catalog.selectExpr("product_id", "category AS listed_category", "price AS list_price")
-    if catalog.count() <= BROADCAST_PRODUCTS:
-        return items.join(F.broadcast(listing), "product_id", "left")
-    return salted_join(items, listing, "product_id", "left")
+    return Lookup(listing, "product_id").join(items, "left")

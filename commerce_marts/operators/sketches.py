@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_mean
 from commerce_marts.functions.months import order_yyyymm, to_yyyymm
-from commerce_marts.operators.customers import customer_orders
+from commerce_marts.operators.retention import customer_orders
 from commerce_marts.operators.skew import SKETCH_MERGE_GROUPS, frequent_values
 
 # Sketch sizes as powers of two. Both give a standard error of about 0.8%.

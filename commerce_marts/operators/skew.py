@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ HOT_SHARE = 0.001
 HOT_MIN_ROWS = 20_000
 SALTS = 4096
 
+BROADCAST_BYTES = 64 * 1024**2
+BROADCAST_ROW_OVERHEAD = 40
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -54,24 +55,50 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.where(F.col("estimated_rows") >= HOT_MIN_ROWS).collect()]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per key, without gathering a hot key.
 
     Rows of hot and null keys are salted with the number of their input partition, which a retried
     task reproduces, and only the lookup rows of hot keys are repeated for every salt. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` to share one
-    :func:`hot_keys` scan between joins. Spark still broadcasts a lookup that it measures as small.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    is_hot = F.col(key).isin(list(hot))
+    is_hot = F.col(key).isin(hot_keys(rows, key))
     salt = F.when(F.col(key).isNull() | is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(salts))
     return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+class Lookup:
+    """A table with one row per key, measured once to choose how large tables are joined to it.
+
+    It is broadcast if it proves small, which spares the large side a shuffle. Beyond that the join
+    is a :func:`salted_join`. Pass a stored table, since it is read more than once.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table, self.key = table, key
+        values = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
+        row_bytes = F.octet_length(values) + BROADCAST_ROW_OVERHEAD
+        self.size_in_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join ``rows``, on the left, to this table."""
+        if self.size_in_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return salted_join(rows, self.table, self.key, how)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process, by a ``key`` that is unique.
+
+    Well-compressed text can make hours of parsing look like a few small splits. An input that
+    already has enough partitions, as any large one does, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its positive ``copies`` column says, dropping that column.
 

@@ -82,6 +82,21 @@ TABLE_SCHEMAS = {
     PRODUCT_CATALOG: _record(product_id=_TEXT, category=_TEXT, price=_NUMBER),
 }
 
+# The fixed columns of Spark's ``binaryFile`` source.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+LEDGER_ENTRY = _record(
+    order_id=_TEXT,
+    record_id=_ID,
+    arrived_at=_INSTANT,
+    order_date=_TEXT,
+    sales_channel=_TEXT,
+    order_total=_NUMBER,
+    weight=LongType(),
+    order_year=_TEXT,
+    order_month=_TEXT,
+)
+
 
 def with_further_columns(schema: StructType, other: StructType) -> StructType:
     """``schema`` followed by the columns that only ``other`` has."""

@@ -12,19 +12,24 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Jobs that load or rewrite data switch these on while they run, whoever made the session.
+JOB_SETTINGS = {
     # Senders may add fields whose names differ only in case.
     "spark.sql.caseSensitive": "true",
+    # Of a key that is repeated in one JSON object, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one carries the statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    **JOB_SETTINGS,
+}
 
 
 def build_session(
@@ -86,10 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent Spark job per item, so small jobs fill the gaps of large ones."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark jobs at once, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

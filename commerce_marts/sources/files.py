@@ -25,21 +25,17 @@ class Folder:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._resolve(relative))
 
-    def is_file(self, relative: str) -> bool:
-        """Whether a file, and not a folder, is there."""
-        return self._file_system.isFile(self._resolve(relative))
-
-    def sizes(self, relative: str = "") -> dict[str, int]:
-        """Bytes by name for the entries that Spark does not hide; none in a missing folder."""
+    def names(self, relative: str = "") -> list[str]:
+        """The sorted names of the entries that Spark does not hide; none in a missing folder."""
         if not self.exists(relative):
-            return {}
+            return []
         listing = self._file_system.listStatus(self._resolve(relative))
-        named = ((entry.getPath().getName(), entry) for entry in listing)
-        return {name: entry.getLen() for name, entry in named if not name.startswith(("_", "."))}
+        names = (entry.getPath().getName() for entry in listing)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def names(self, relative: str = "") -> list[str]:
-        """The sorted names of the entries that Spark does not hide."""
-        return sorted(self.sizes(relative))
+    def create(self, relative: str) -> None:
+        """Create a folder and its parents, unless it is there."""
+        self._file_system.mkdirs(self._resolve(relative))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, creating the target's parents. Nothing is overwritten."""
@@ -69,7 +65,7 @@ class Folder:
     def new_work_folder(self, parent: str) -> str:
         """Create a uniquely named folder under ``parent`` and return its relative path."""
         relative = f"{parent}/{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._resolve(relative))
+        self.create(relative)
         self._work_folders.add(relative)
         return relative
 

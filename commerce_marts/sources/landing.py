@@ -6,20 +6,23 @@ The landing zone is either a folder of JSON files, or a table that already holds
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.schemas import ORDER_DOCUMENT
+from commerce_marts.operators.skew import Lookup, spread
+from commerce_marts.schemas import BINARY_FILE, ORDER_DOCUMENT
 from commerce_marts.sources.files import Folder
 from commerce_marts.sources.tables import BYTES_PER_TRIGGER
 
 # Takes distinct ``object_key`` rows and returns the files among them that exist.
 FetchFiles = Callable[[DataFrame], DataFrame]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_landing_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every file under a folder, keyed by its path inside it."""
@@ -33,39 +36,48 @@ def stream_landing_folder(
 ) -> DataFrame:
     """The files under a folder as a stream, each delivered once."""
     folder = Folder(spark, location)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_trigger)
     return _as_order_files(reader.load(_literal_path(folder.location)), folder)
 
 
 def fetch_from_table(files: DataFrame) -> FetchFiles:
-    """Look announced keys up in a table of files."""
-    return lambda keys: files.join(keys, "object_key", "left_semi")
+    """Look announced keys up in a table of files. Unless keys abound, no body is shuffled."""
+    return lambda keys: Lookup(keys, "object_key").join(files, "left_semi")
 
 
 def fetch_from_folder(spark: SparkSession, location: str) -> FetchFiles:
-    """Open only the announced files of a folder, without listing it.
+    """Have the tasks open just the announced files of a folder, which is never listed.
 
-    Spark plans a file scan from a list of paths, so the keys of one micro-batch are collected.
-    A key that is not a plain path to a file inside the folder matches nothing.
+    Tasks read through Arrow, so the folder must be on a file system that Arrow supports. A key
+    that is not a plain path to a file inside the folder matches nothing.
     """
-    folder = Folder(spark, location)
+    uri = re.sub(r"\As3a:", "s3:", quote(Folder(spark, location).location, safe="/:@"))
 
     def fetch(keys: DataFrame) -> DataFrame:
-        paths = [
-            _literal_path(folder.path(key))
-            for (key,) in keys.select("object_key").toLocalIterator()
-            if not {"", ".", ".."} & set(key.split("/")) and folder.is_file(key)
-        ]
-        reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return _as_order_files(reader.load(paths), folder)
+        schema = "object_key string, uploaded_at timestamp, body binary"
+        opened = spread(keys, "object_key").mapInArrow(partial(_open_files, uri), schema)
+        return opened.withColumn("body", F.col("body").cast("string"))
 
     return fetch
 
 
-def read_order_arrays(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Order documents from trusted JSON array files. A malformed file fails the job by name."""
-    return spark.read.json(paths, schema=ORDER_DOCUMENT, multiLine=True, mode="FAILFAST")
+def read_order_arrays(spark: SparkSession, location: str) -> DataFrame:
+    """The documents of a trusted JSON array file or folder. A bad file fails the job by name."""
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+    return reader.json(_literal_path(location), schema=ORDER_DOCUMENT)
+
+
+def _open_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = fs.FileSystem.from_uri(uri)
+    for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+        if "\0" in key or {"", ".", ".."} & set(key.split("/")):
+            continue
+        found = file_system.get_file_info(f"{root}/{key}")
+        if found.is_file:
+            with file_system.open_input_file(found.path) as file:
+                row = {"object_key": key, "uploaded_at": found.mtime, "body": file.read()}
+            yield pa.RecordBatch.from_pylist([row])
 
 
 def _as_order_files(binary_files: DataFrame, folder: Folder) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.schemas import FACT_TABLES, TABLE_SCHEMAS
@@ -21,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_facts(
-    spark: SparkSession, data_dir: str, tables: tuple[str, ...] = FACT_TABLES
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = FACT_TABLES
 ) -> dict[str, DataFrame]:
     """The fact tables of a folder, by name."""
     return {table: read_table(spark, data_dir, table) for table in tables}

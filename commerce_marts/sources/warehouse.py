@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commerce_marts.functions.months import month_number, order_month_number
-from commerce_marts.schemas import MONTH_KEYS, TABLE_SCHEMAS, with_further_columns
+from commerce_marts.schemas import BINARY_FILE, MONTH_KEYS, TABLE_SCHEMAS, with_further_columns
+from commerce_marts.session import JOB_SETTINGS, session_settings
 from commerce_marts.sources.catalog import register_table
 from commerce_marts.sources.files import Folder
 
@@ -77,6 +78,16 @@ class Warehouse:
             reader = reader.schema(self._written_schemas[table])
         return reader.parquet(self.folder.path(table))
 
+    def read_if_present(self, table: str) -> DataFrame | None:
+        """Like :meth:`read`, but None for a table that has not been written yet."""
+        return self.read(table) if self.has_table(table) else None
+
+    def data_files(self, table: str) -> DataFrame:
+        """The month keys and byte ``length`` of a partitioned table's files, none being opened."""
+        reader = self.spark.read.format("binaryFile")
+        reader = reader.schema(f"{BINARY_FILE}, order_year string, order_month string")
+        return reader.load(self._month_paths(table, None)).select(*MONTH_KEYS, "length")
+
     def month_folders(self, table: str, months: Collection[int] | None = None) -> list[MonthFolder]:
         """A table's partition folders: all of them, or those of the given month numbers."""
         found = _month_folders(self.folder, table, table)
@@ -111,12 +122,13 @@ class Warehouse:
     @contextmanager
     def change(self, change_id: str | None = None) -> Iterator[Change]:
         """Collect writes in a block, and publish all of them when it ends without an error."""
-        change_id = change_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        change_id = change_id or new_change_id()
         if self.has_applied(change_id):
             raise ValueError(f"Change {change_id} has already been applied.")
         change = Change(self, self.folder.new_work_folder(STAGING))
         try:
-            yield change
+            with session_settings(self.spark, JOB_SETTINGS):
+                yield change
             self.folder.write_text(f"{change.staging}/_moves", json.dumps(change.journal_entry()))
         except Exception:
             self.folder.discard_work_folder(change.staging)
@@ -125,6 +137,12 @@ class Warehouse:
         self._publish(change_id)
         self.folder.discard_work_folder(change.staging)
 
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table that is not partitioned, and read it back."""
+        with self.change() as change:
+            change.replace(table, rows)
+        return self.read(table)
+
     def recover(self) -> None:
         """Finish the moves of a job that stopped while publishing."""
         for change_id in self.folder.names(PENDING):
@@ -137,8 +155,8 @@ class Warehouse:
             retired = f"{RETIRED}/{change_id}/{path}"
             if not self.folder.exists(retired):
                 self.folder.move(path, retired)
-        for path in entry["add"]:
-            self._move_in(f"{entry['staging']}/{path}", path)
+        for staged, path in entry["add"].items():
+            self._move_in(staged, path)
         for table, shape in entry["tables"].items():
             self._announce(table, StructType.fromJson(shape["schema"]), shape["partition_keys"])
         self.folder.move(f"{PENDING}/{change_id}", f"{APPLIED}/{change_id}")
@@ -176,13 +194,17 @@ class Change:
         self.warehouse = warehouse
         self.staging = staging
         self._retire: list[str] = []
-        self._add: list[str] = []
+        self._add: dict[str, str] = {}
         self._tables: dict[str, dict] = {}
 
     def staged_path(self, name: str) -> str:
         """The full path of an entry in this change's staging folder."""
         return self.warehouse.folder.path(f"{self.staging}/{name}")
 
+    def staged_names(self, name: str) -> list[str]:
+        """The entries of a folder in this change's staging folder."""
+        return self.warehouse.folder.names(f"{self.staging}/{name}")
+
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use within this change. They are not published."""
         return self._write(f"scratch-{uuid.uuid4().hex}", rows)
@@ -194,6 +216,11 @@ class Change:
         self.add(table)
         return written
 
+    def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose unique ``key`` the table lacks, so that a rerun adds nothing."""
+        stored = self.warehouse.read_if_present(table)
+        return self.append(table, rows if stored is None else rows.join(stored, key, "left_anti"))
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is not partitioned. ``rows`` may be derived from it."""
         self.retire(table)
@@ -222,9 +249,9 @@ class Change:
             self.retire(folder.path)
         return self.append_months(table, rows, rebalance)
 
-    def add(self, path: str) -> None:
-        """Publish the staged file or folder of this path."""
-        self._add.append(path)
+    def add(self, staged: str, path: str | None = None) -> None:
+        """Publish a staged file or folder, under the same path unless another is given."""
+        self._add[f"{self.staging}/{staged}"] = path or staged
 
     def retire(self, path: str) -> None:
         """Take a published file or folder out of use, if there is one."""
@@ -233,12 +260,7 @@ class Change:
 
     def journal_entry(self) -> dict:
         """Everything that another process needs to finish publishing this change."""
-        return {
-            "staging": self.staging,
-            "retire": self._retire,
-            "add": self._add,
-            "tables": self._tables,
-        }
+        return {"retire": self._retire, "add": self._add, "tables": self._tables}
 
     def _write(self, name: str, rows: DataFrame, partition_keys: Collection[str] = ()) -> DataFrame:
         path = self.staged_path(name)
@@ -246,6 +268,11 @@ class Change:
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
+def new_change_id() -> str:
+    """An id that no other change has, and that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def months_in(rows: DataFrame) -> set[int]:
     """The month numbers that occur in fact rows. The calendar bounds how many there can be."""
     return {month for (month,) in rows.select(order_month_number()).distinct().collect()}
