@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ID_HASH = "_id_hash"
+
 
 def quoted(name: str) -> str:
     """Quote an identifier, so that dots and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns that are given as SQL text."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly value that is filtered on afterwards.
 
@@ -18,3 +25,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would evaluate ``value`` several times per row. Filters stay above a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def hash_first(id_column: str) -> list[Column | str]:
+    """Keys for grouping by an id where Spark sorts: in windows, and to collect or pick values.
+
+    The sorter is fast when keys differ in their first eight bytes, and ids such as ``ORD-2025...``
+    do not. A leading hash does, and leaves the groups as they are. It is named ``ID_HASH``.
+    """
+    return [F.expr(f"hash({id_column}) AS {ID_HASH}"), id_column]

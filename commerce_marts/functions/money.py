@@ -94,23 +94,22 @@ def growth_rate(amount: str, earlier: str) -> Column:
     return F.expr(growth_sql(amount, earlier))
 
 
-def decimal_product(quantity: Column, unit_price: Column) -> Column:
+def decimal_product_sql(quantity: str, unit_price: str) -> str:
     """The product as ``decimal(38, 18)``; null if a factor is in the billions."""
-    return quantity.try_cast("decimal(18, 9)") * unit_price.try_cast("decimal(19, 9)")
+    return f"(try_cast({quantity} AS decimal(18, 9)) * try_cast({unit_price} AS decimal(19, 9)))"
 
 
-def round_to_cents(approximate: Column, exact: Column) -> Column:
-    """Round an amount to cents, halves to even.
+def to_cents_sql(approximate: str, exact: str) -> str:
+    """An amount rounded to cents, halves to even.
 
     Binary noise can only matter close to half a cent, so the slow decimal value ``exact`` is
-    evaluated for those rows alone.
+    evaluated for those rows alone. Adding zero turns a negative zero into a plain one.
     """
-    cents = approximate * 100
-    close_to_half = F.abs(cents - F.rint(cents)) > 0.499
-    return F.coalesce(F.when(close_to_half, F.bround(exact, 2).cast("double")), F.rint(cents) / 100)
+    close_to_half = f"abs(({approximate}) * 100 - {_whole_cents(approximate)}) > 0.499"
+    settled = f"if({close_to_half}, double(bround({exact}, 2)), NULL)"
+    return f"(coalesce({settled}, {_whole_cents(approximate)} / 100) + 0D)"
 
 
-def line_total(quantity: Column, unit_price: Column) -> Column:
+def line_total_sql(quantity: str, unit_price: str) -> str:
     """Quantity times price in whole cents, halves to even: 2.665 gives 2.66."""
-    # Adding zero turns the negative zero of a returned free item into a plain one.
-    return round_to_cents(quantity * unit_price, decimal_product(quantity, unit_price)) + 0.0
+    return to_cents_sql(f"{quantity} * {unit_price}", decimal_product_sql(quantity, unit_price))

@@ -34,9 +34,9 @@ def order_yyyymm() -> Column:
     return F.expr("int(order_year) * 100 + int(order_month)").alias("order_yyyymm")
 
 
-def month_number_of(day: Column | str) -> Column:
-    """The month number of a date, or of a timestamp without time zone."""
-    return F.year(day) * 12 + F.month(day) - 1
+def month_number_of(day: str) -> Column:
+    """The month number of a date column, or of a timestamp without time zone."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
 def to_yyyymm(month: str) -> Column:
@@ -54,18 +54,12 @@ def to_month_start(month: str) -> Column:
     return F.expr(month_start_sql(month))
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date_sql(instant: str) -> str:
     """The UTC date on which an instant falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
-def utc_text(instant: Column | str) -> Column:
+def utc_text(instant: str) -> Column:
     """An instant as ISO 8601 text in UTC, cut to seconds: ``2024-05-01T09:30:00Z``."""
-    second = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%sT%02d:%02d:%02dZ",
-        utc_date(instant).cast("string"),
-        F.floor(second / 3600),
-        F.floor(second % 3600 / 60),
-        second % 60,
-    )
+    clock = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds({instant})"
+    return F.expr(f"replace(string({clock}), ' ', 'T') || 'Z'")

@@ -1,11 +1,9 @@
-"""Readers for the numbers, times and JSON that senders write. Unreadable text gives null."""
+"""Readers for the numbers and times that senders write. Unreadable text gives null.
 
-from __future__ import annotations
-
-from datetime import datetime, timezone
+They take and return SQL text, so that they also fit inside the lambdas of array functions.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 # Epoch values below this are milliseconds; the others are nanoseconds.
 NANOSECONDS_FROM = 10**15
@@ -18,53 +16,49 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = (
     rf"\A\d{{4}}-\d\d-\d\d(?:[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
 )
-_DATE_LENGTH = len("YYYY-MM-DD")
-_OFFSET_LENGTH = len("+hh:mm")
 
 
-def parse_number(text: Column) -> Column:
+def number_sql(text: str) -> str:
     """A finite decimal number, with optional sign, fraction, exponent and surrounding spaces.
 
     Stricter than a cast, which would also accept ``NaN``, ``Infinity``, ``1d`` and ``0x1p3``.
     """
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = f"try_cast(if({text} RLIKE r'{_DECIMAL_NUMBER}', {text}, NULL) AS double)"
+    # A remainder by infinity leaves finite numbers alone, and turns an overflowed 1e999 into NaN.
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
-def parse_instant(text: Column) -> Column:
+def instant_sql(text: str) -> str:
     """An ISO 8601 date or time, or epoch milliseconds or nanoseconds, as an instant.
 
     Each value is read on its own, so one column may mix all forms. A time without a zone is UTC.
     """
-    return F.when(text.rlike(_ISO_TIME), _iso_instant(text)).when(
-        text.rlike(_DIGITS), _epoch_instant(text.try_cast("bigint"))
-    )
+    return f"""CASE
+        WHEN {text} RLIKE r'{_ISO_TIME}' THEN {_iso_instant(text)}
+        WHEN {text} RLIKE r'{_DIGITS}' THEN {_epoch_instant(f"try_cast({text} AS bigint)")}
+    END"""
 
 
-def is_plausible(instant: Column) -> Column:
+def plausible_sql(instant: str) -> str:
     """Whether an instant lies in the supported years; placeholders such as 9999-12-31 do not."""
-    start = datetime(FIRST_YEAR, 1, 1, tzinfo=timezone.utc).timestamp()
-    end = datetime(LAST_YEAR + 1, 1, 1, tzinfo=timezone.utc).timestamp()
-    return F.unix_seconds(instant).between(int(start), int(end) - 1)
-
+    first, last = f"{FIRST_YEAR}-01-01 00:00:00Z", f"{LAST_YEAR}-12-31 23:59:59.999999Z"
+    return f"({instant} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}')"
 
-def _epoch_instant(epoch: Column) -> Column:
-    from_nanoseconds = F.timestamp_micros(F.call_function("div", epoch, F.lit(1000)))
-    return F.when(epoch < NANOSECONDS_FROM, F.timestamp_millis(epoch)).otherwise(from_nanoseconds)
 
+def _epoch_instant(epoch: str) -> str:
+    milliseconds, nanoseconds = f"timestamp_millis({epoch})", f"timestamp_micros({epoch} div 1000)"
+    return f"if({epoch} < {NANOSECONDS_FROM}, {milliseconds}, {nanoseconds})"
 
-def _iso_instant(text: Column) -> Column:
-    def completed(start: Column, ending: str) -> Column:
-        return F.concat(start, F.lit(ending)).try_cast("timestamp")
 
+def _iso_instant(text: str) -> str:
     # Offsets are applied by hand because a cast rejects those beyond 18 hours.
-    sign = F.substring(text, -_OFFSET_LENGTH, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
-    wall_clock = completed(F.left(text, F.length(text) - _OFFSET_LENGTH), "Z")
-    to_utc = F.when(sign == "+", -minutes).otherwise(minutes)
-    return (
-        F.when(text.endswith("Z"), text.try_cast("timestamp"))
-        .when(F.length(text) == _DATE_LENGTH, completed(text, "T00:00:00Z"))
-        .when(sign.isin("+", "-"), F.timestamp_add("MINUTE", to_utc, wall_clock))
-        .otherwise(completed(text, "Z"))
-    )
+    sign = f"substr({text}, -6, 1)"
+    hours, minutes = f"{sign} || substr({text}, -5, 2)", f"{sign} || right({text}, 2)"
+    offset = f"(try_cast({hours} AS bigint) * 60 + try_cast({minutes} AS bigint)) * 60000000"
+    wall_clock = f"try_cast(left({text}, length({text}) - 6) || 'Z' AS timestamp)"
+    return f"""CASE
+        WHEN endswith({text}, 'Z') THEN try_cast({text} AS timestamp)
+        WHEN length({text}) = 10 THEN try_cast({text} || 'T00:00:00Z' AS timestamp)
+        WHEN {sign} IN ('+', '-') THEN timestamp_micros(unix_micros({wall_clock}) - {offset})
+        ELSE try_cast({text} || 'Z' AS timestamp)
+    END"""

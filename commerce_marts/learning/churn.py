@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.retention import customer_orders
+from commerce_marts.operators.retention import customer_orders, each_customer
 from commerce_marts.session import cached, materialize
 
 # A customer's rhythm is measured over this many months, and as many months supply the examples.
@@ -51,7 +51,7 @@ def _rhythms(orders: DataFrame, last_month: int) -> DataFrame:
 
     Counting days rather than rows makes a repeated load harmless.
     """
-    history = Window.partitionBy("customer_id").orderBy("month")
+    history = each_customer().orderBy("month")
 
     def days_between(first: int, last: int) -> Column:
         return F.coalesce(F.sum("days_now").over(history.rangeBetween(first, last)), F.lit(0))

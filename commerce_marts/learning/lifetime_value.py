@@ -4,7 +4,7 @@ While a customer stays, they order in any month with some chance, and before eac
 leave for good with another (Fader, Hardie and Shang, 2010). Neither chance is known, so their joint
 distribution over a grid is learned by expectation maximization. A history matters only through
 three small counts, so the fit sees at most a few thousand patterns however many customers there
-are. Spend per active month is the customer's own, pulled towards that of their cohort.
+are. Spend per active month is the recent pace of orders times the value of an order.
 """
 
 from __future__ import annotations
@@ -22,14 +22,12 @@ from commerce_marts.session import materialize
 # Orders older than this are not used, which also keeps stray dates from stretching a history.
 HISTORY_MONTHS = 36
 LIFETIME_MONTHS = 120
-# The cohort's spend counts as this many active months of the customer's own.
-COHORT_WEIGHT = 3
-# An account with more orders per active month is shared, and says nothing about its cohort.
-SHARED_ACCOUNT_ORDERS = 31
+# Orders per active month are taken from this many months, so that they follow a growing account.
+PACE_MONTHS = 6
 ITERATIONS = 200
 
 _ORDER_CHANCE, _LEAVE_CHANCE = (
-    grid.ravel() for grid in np.meshgrid(np.linspace(0.02, 0.98, 13), np.geomspace(0.005, 0.8, 9))
+    grid.ravel() for grid in np.meshgrid(np.linspace(0.02, 0.999, 13), np.geomspace(0.005, 0.8, 9))
 )
 _PATTERN = ("age", "last_active", "repeats")
 
@@ -44,14 +42,13 @@ def predict_lifetime_value(
     customers = materialize(_summaries(orders, last_month), "customer-summaries")
     patterns = customers.dropna(subset=_PATTERN).groupBy(*_PATTERN).count().toArrow()
     outlook = orders.sparkSession.createDataFrame(_outlook(patterns, horizon))
-    cohorts = (
-        customers.where(F.col("orders") <= SHARED_ACCOUNT_ORDERS * F.col("active_months"))
-        .groupBy("cohort")
-        .agg(F.try_divide(money_sum_or_zero("spend"), F.sum("active_months")).alias("usual"))
-    )
-    usual = F.coalesce("usual", F.try_divide("spend", "active_months"))
-    blended = (F.col("spend") + COHORT_WEIGHT * usual) / (F.col("active_months") + COHORT_WEIGHT)
-    monthly_spend = F.greatest(blended, F.lit(0.0))
+    # Every customer counts once in this mean, so that resellers and shared accounts do not set it.
+    cohorts = customers.groupBy("cohort").agg(F.expr("avg(try_divide(spend, orders)) AS usual"))
+    # Thin evidence is padded with one order of the cohort's, and one average month of their own.
+    order_value = "(spend + usual) / (orders + 1)"
+    pace = "(late_orders + try_divide(orders, active_months)) / (late_months + 1)"
+    monthly_spend = F.expr(f"greatest({order_value} * {pace}, 0)")
+    # Patterns and cohorts are both bounded by the calendar, so they are safe to broadcast.
     return (
         customers.join(F.broadcast(outlook), list(_PATTERN), "left")
         .join(F.broadcast(cohorts), "cohort", "left")
@@ -98,6 +95,7 @@ def _purchases(orders: DataFrame) -> DataFrame:
 def _summaries(orders: DataFrame, last_month: int) -> DataFrame:
     """Per customer: the cohort, and the pattern, orders and spend of the recent history."""
     recent = f"month > {last_month - HISTORY_MONTHS}"
+    active = "bit_or(shiftleft(1L, ago))"
     return (
         _purchases(orders)
         .where(F.col("month") <= last_month)
@@ -107,7 +105,9 @@ def _summaries(orders: DataFrame, last_month: int) -> DataFrame:
             F.min("month").alias("cohort"),
             F.max("ago").alias("age"),
             (F.max("ago") - F.min("ago")).alias("last_active"),
-            F.expr("zeroifnull(bit_count(bit_or(shiftleft(1L, ago))))").alias("active_months"),
+            F.expr(f"zeroifnull(bit_count({active}))").alias("active_months"),
+            F.expr(f"bit_count({active} % {2**PACE_MONTHS})").alias("late_months"),
+            F.expr(f"count_if(ago < {PACE_MONTHS})").alias("late_orders"),
             F.count("ago").alias("orders"),
             money_sum_or_zero(f"if({recent}, order_total, NULL)").alias("spend"),
         )

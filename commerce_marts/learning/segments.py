@@ -40,15 +40,13 @@ def cluster_customers(behavior: DataFrame, groups: int = 5) -> DataFrame:
     """Add each customer's ``cluster``, found after scaling every feature to variance 1."""
     behavior = materialize(behavior, "customer-behavior")
     customers, *spreads = behavior.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    if not customers:
+    if not any(spreads):
         return behavior.withColumn("cluster", F.lit(0))
     scaled = (F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads))
     points = behavior.withColumn("features", array_to_vector(F.array(*scaled)))
     # Seeded sampling follows the layout of the rows, so that is made to depend on the data alone.
     tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), MAX_TASKS)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    k_means = KMeans(k=groups, seed=SEED, maxIter=50, tol=0.01, predictionCol="cluster")
     with cached(laid_out.select("features")) as training:
-        model = KMeans(k=groups, seed=SEED, maxIter=50, tol=0.01, predictionCol="cluster").fit(
-            training
-        )
-    return model.transform(points).drop("features")
+        return k_means.fit(training).transform(points).drop("features")

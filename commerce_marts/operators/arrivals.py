@@ -11,10 +11,10 @@ from commerce_marts.functions.months import (
     month_number_of,
     order_month_number,
     to_yyyymm,
-    utc_date,
+    utc_date_sql,
 )
 from commerce_marts.operators.order_files import with_elements
-from commerce_marts.operators.skew import salted_join, spread
+from commerce_marts.operators.skew import salted_join
 from commerce_marts.session import JOB_SETTINGS, materialize, session_settings
 
 
@@ -59,7 +59,7 @@ def reuploaded_files(files: DataFrame) -> DataFrame:
     and whatever a file is not credited with has been seen before.
     """
     with session_settings(files.sparkSession, JOB_SETTINGS):
-        contents = materialize(_file_contents(spread(files, "object_key")), "file-contents")
+        contents = materialize(_file_contents(files), "file-contents")
     first_file = F.min(F.struct("uploaded_at", "object_key"))["object_key"]
     introduced = (
         contents.select("uploaded_at", "object_key", F.explode("order_ids").alias("order_id"))
@@ -91,12 +91,11 @@ def reuploaded_files(files: DataFrame) -> DataFrame:
 
 def late_arrivals(orders: DataFrame) -> DataFrame:
     """Per month of arrival, the order months it restates. Takes flat orders with ``arrived_at``."""
-    arrival_day = utc_date("arrived_at")
-    days_late = F.datediff(arrival_day, utc_date("order_timestamp"))
+    days_late = F.datediff("received", F.expr(utc_date_sql("order_timestamp")))
     return (
-        orders.groupBy(
-            month_number_of(arrival_day).alias("arrived"), order_month_number().alias("ordered")
-        )
+        orders.withColumn("received", F.expr(utc_date_sql("arrived_at")))
+        .withColumns({"arrived": month_number_of("received"), "ordered": order_month_number()})
+        .groupBy("arrived", "ordered")
         .agg(
             F.count("*").alias("records"),
             money_sum("order_total").alias("revenue"),

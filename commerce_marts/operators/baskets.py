@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_marts.functions.columns import hash_first
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.session import cached, materialize
 
@@ -39,29 +40,33 @@ def frequent_product_sets(
     A basket is the distinct products of one order id. ``lift`` says how much more often a set
     occurs than it would if its products were chosen independently.
     """
-    entries = materialize(items.select("order_id", "product_id").dropna().distinct(), "entries")
+    entries = items.select("order_id", "product_id").dropna()
     total = entries.select("order_id").distinct().count()
     threshold = max(min_baskets, math.ceil(total * Fraction(str(min_support))))
-    singles = entries.groupBy("product_id").count().where(F.col("count") >= threshold)
-    singles = materialize(singles, "frequent-products")
-    # Only frequent products are gathered: at most the mean basket size divided by ``min_support``.
-    baskets = (
-        Lookup(singles.select("product_id"), "product_id")
+    # A product is on at least as many lines as it is in baskets. Only those on enough lines are
+    # gathered, which bounds any basket by the mean number of lines divided by ``min_support``.
+    common = materialize(_counted(entries, threshold).select("product_id"), "common-products")
+    gathered = (
+        Lookup(common, "product_id")
         .join(entries, "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("products"))
-        .where(F.size("products") > 1)
-        .select("products")
+        .groupBy(*hash_first("order_id"))
+        .agg(F.collect_set("product_id").alias("products"))
     )
-    level = singles.select(F.array("product_id").alias("product_ids"), F.col("count").alias("baskets"))
-    levels = [level.where(F.lit(False))]
-    with cached(baskets):
+    with cached(gathered.select("products")) as baskets:
+        members = baskets.select(F.explode("products").alias("product_id"))
+        singles = materialize(_counted(members, threshold), "frequent-products")
+        level = singles.selectExpr("array(product_id) AS product_ids", "count AS baskets")
+        levels = [level.where(F.lit(False))]
         while passes := [_extend(baskets, part, threshold) for part in _family_batches(level)]:
             level = reduce(DataFrame.unionByName, passes)
             levels.append(level)
     return _with_lift(reduce(DataFrame.unionByName, levels), singles, total)
 
 
+def _counted(entries: DataFrame, at_least: int) -> DataFrame:
+    return entries.groupBy("product_id").count().where(F.col("count") >= at_least)
+
+
 def _family_batches(level: DataFrame) -> Iterator[list[Family]]:
     """The families of one level that can yield a larger set, in batches of bounded size."""
     start = F.slice("product_ids", 1, F.size("product_ids") - 1)
@@ -79,7 +84,8 @@ def _family_batches(level: DataFrame) -> Iterator[list[Family]]:
 
 def _extend(baskets: DataFrame, families: list[Family], threshold: int) -> DataFrame:
     """The frequent sets that join two members of one family."""
-    partial_counts = baskets.mapInArrow(
+    large_enough = baskets.where(F.size("products") >= len(families[0][0]) + 2)
+    partial_counts = large_enough.mapInArrow(
         partial(_count_candidates, families), "product_ids array<string>, baskets bigint"
     )
     counts = partial_counts.groupBy("product_ids").agg(F.sum("baskets").alias("baskets"))

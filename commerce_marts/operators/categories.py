@@ -11,7 +11,7 @@ from commerce_marts.schemas import MONTH_KEYS
 
 
 def category_sales(items: DataFrame) -> DataFrame:
-    """Revenue, units and plain mean price per month and category, from staged or streaming items."""
+    """Revenue, units and plain mean price per month and category. Also works on a stream."""
     return items.groupBy(*MONTH_KEYS, "category").agg(
         money_sum("line_total").alias("category_revenue"),
         F.sum("quantity").alias("units_sold"),

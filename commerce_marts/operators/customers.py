@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_sum, money_sum_or_zero
 from commerce_marts.functions.months import to_yyyymm
-from commerce_marts.operators.retention import cohort_cell, customer_histories, customer_orders
+from commerce_marts.operators.retention import (
+    cohort_cell,
+    customer_histories,
+    customer_orders,
+    each_customer,
+)
 
 ROLLING_SPANS = (1, 7, 30)
 
@@ -28,7 +33,7 @@ def customer_month_totals(orders: DataFrame) -> DataFrame:
 
 def growth_accounting(orders: DataFrame) -> DataFrame:
     """Each month's new, retained, returned and lapsed customers, with the revenue of each group."""
-    history = Window.partitionBy("customer_id").orderBy("month")
+    history = each_customer().orderBy("month")
     month = F.col("month")
     since_last = month - F.lag("month").over(history)
     movement = F.when(since_last.isNull(), "new").when(since_last == 1, "retained")
@@ -60,7 +65,7 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
     """Revenue from each acquisition cohort over time, and its running total per customer won."""
     cells = (
         customer_month_totals(orders)
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .withColumn("cohort", F.min("month").over(each_customer()))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("customers"), money_sum("revenue").alias("revenue"))
     )
@@ -76,18 +81,20 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
 def lifetime_summary(orders: DataFrame) -> DataFrame:
     """One row per customer: first and last month, loyalty streaks, distinct orders and revenue."""
     # Within a run of consecutive months, the month minus its position stays the same.
-    streaks = (
+    runs = F.expr("transform(months, (month, position) -> month - position)")
+    lengths = F.expr("transform(array_distinct(runs), run -> size(filter(runs, it -> it = run)))")
+    loyalty = (
         customer_histories(orders)
-        .select("customer_id", F.posexplode("months").alias("position", "month"))
-        .groupBy("customer_id", F.expr("month - position"))
-        .agg(F.min("month").alias("start"), F.count("*").alias("length"))
-    )
-    loyalty = streaks.groupBy("customer_id").agg(
-        to_yyyymm("min(start)").alias("first_yyyymm"),
-        to_yyyymm("max(start + length - 1)").alias("last_yyyymm"),
-        F.sum("length").cast("int").alias("active_months"),
-        F.max("length").cast("int").alias("longest_streak"),
-        (F.count("*") - 1).cast("int").alias("comebacks"),
+        .withColumn("runs", runs)
+        .withColumn("streaks", lengths)
+        .select(
+            "customer_id",
+            to_yyyymm("array_min(months)").alias("first_yyyymm"),
+            to_yyyymm("array_max(months)").alias("last_yyyymm"),
+            F.size("months").alias("active_months"),
+            F.array_max("streaks").alias("longest_streak"),
+            (F.size("streaks") - 1).alias("comebacks"),
+        )
     )
     spending = (
         customer_orders(orders)
@@ -109,7 +116,7 @@ def rolling_active_customers(orders: DataFrame) -> DataFrame:
     """
     day = F.unix_date(F.col("order_date").cast("date")).alias("day")
     visits = orders.select(F.col("customer_customer_id").alias("customer_id"), day).distinct()
-    until_next = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")) - F.col("day")
+    until_next = F.lead("day").over(each_customer().orderBy("day")) - F.col("day")
     gaps = (
         visits.withColumn("gap", F.least(until_next, F.lit(max(ROLLING_SPANS))))
         .groupBy("day", "gap")

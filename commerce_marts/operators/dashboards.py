@@ -12,7 +12,7 @@ from commerce_marts.schemas import MONTH_KEYS
 
 
 def revenue_overview(monthly: DataFrame, growth: DataFrame, churn: DataFrame) -> DataFrame:
-    """The executive page: revenue and customers, growth on last month and last year, year to date."""
+    """The executive page: revenue, customers, growth on last month and year, year to date."""
     a_year_ago = Window.partitionBy("order_month").orderBy("order_year").rangeBetween(-1, -1)
     year_to_date = money_sum("revenue", over="PARTITION BY order_year ORDER BY order_month")
     return (
@@ -33,7 +33,7 @@ def revenue_overview(monthly: DataFrame, growth: DataFrame, churn: DataFrame) ->
 
 
 def category_performance(sales: DataFrame) -> DataFrame:
-    """The category page: share and rank within the month, and growth on the calendar month before."""
+    """The category page: share and rank within the month, and growth on the month before."""
     month_before = Window.partitionBy("category").orderBy("month").rangeBetween(-1, -1)
     best_first = Window.partitionBy("month").orderBy(F.desc_nulls_last("category_revenue"))
     month_total = money_sum("category_revenue", over="PARTITION BY month")

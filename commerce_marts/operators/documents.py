@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commerce_marts.functions.columns import quoted, with_column_once
-from commerce_marts.functions.money import line_total
-from commerce_marts.functions.months import utc_date
-from commerce_marts.functions.parsing import is_plausible, parse_instant, parse_number
+from commerce_marts.functions.columns import (
+    hash_first,
+    quoted,
+    with_column_once,
+    with_expressions,
+)
+from commerce_marts.functions.money import line_total_sql
+from commerce_marts.functions.months import utc_date_sql
+from commerce_marts.functions.parsing import instant_sql, number_sql, plausible_sql
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, MONTH_KEYS, TABLE_SCHEMAS
 
 REQUIRED_FIELDS = ("order_id", "order_timestamp")
@@ -32,15 +37,16 @@ def with_order_time(documents: DataFrame, keep_unreadable: bool = False) -> Data
     missing = [field for field in REQUIRED_FIELDS if field not in documents.columns]
     if missing:
         raise ValueError(f"Order documents lack required fields: {', '.join(missing)}")
-    instant = F.col("order_timestamp")
-    timed = with_column_once(documents, "order_timestamp", parse_instant(instant.cast("string")))
+    instant = F.expr(instant_sql("string(order_timestamp)"))
+    timed = with_column_once(documents, "order_timestamp", instant)
+    readable = plausible_sql("order_timestamp")
     if keep_unreadable:
-        timed = timed.withColumn("order_timestamp", F.when(is_plausible(instant), instant))
+        timed = with_expressions(timed, order_timestamp=f"if({readable}, order_timestamp, NULL)")
     else:
-        timed = timed.where(is_plausible(instant))
-    day = utc_date(instant)
-    return timed.withColumns(
-        {"order_date": day.cast("string"), "order_year": F.year(day), "order_month": F.month(day)}
+        timed = timed.where(readable)
+    day = utc_date_sql("order_timestamp")
+    return with_expressions(
+        timed, order_date=f"string({day})", order_year=f"year({day})", order_month=f"month({day})"
     )
 
 
@@ -48,12 +54,11 @@ def flatten_orders(timed: DataFrame) -> DataFrame:
     """One row per document, with ``customer`` and ``payment`` spread into prefixed columns."""
     columns = []
     for field in timed.schema:
-        column = F.col(quoted(field.name))
         if field.name in PREFIXED_OBJECTS:
-            columns.extend(_leaves(column, field.dataType, f"{field.name}_"))
+            columns.extend(_leaves(field.name, field.dataType, f"{field.name}_"))
         elif field.name != "items":
-            columns.append(column)
-    return _with_numbers(timed.select(*columns), "order_total")
+            columns.append(quoted(field.name))
+    return _with_numbers(timed.selectExpr(*columns), "order_total")
 
 
 def explode_items(timed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -64,12 +69,12 @@ def explode_items(timed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     context = [*carry, *ORDER_CONTEXT]
     if "items" not in timed.columns:
         return timed.select(*context).where(F.lit(False))
-    fields = _leaves(F.col("item"), timed.schema["items"].dataType.elementType, "")
-    lines = timed.select(*context, F.explode_outer("items").alias("item")).select(*context, *fields)
+    fields = _leaves("item", timed.schema["items"].dataType.elementType, "")
+    lines = timed.selectExpr(*context, "explode_outer(items) AS item").selectExpr(*context, *fields)
     lines = _with_numbers(lines, "quantity", "unit_price")
     if not {"quantity", "unit_price"} <= set(lines.columns):
         return lines
-    return lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
+    return with_expressions(lines, line_total=line_total_sql("quantity", "unit_price"))
 
 
 CONVERSIONS = {FACT_ORDERS: flatten_orders, FACT_ITEMS: explode_items}
@@ -80,10 +85,9 @@ def fact_rows(timed: DataFrame, table: str) -> DataFrame:
     return CONVERSIONS[table](timed).to(TABLE_SCHEMAS[table])
 
 
-def order_identity() -> list[Column]:
+def order_identity() -> list[Column | str]:
     """Grouping keys that gather an order's versions and leave each record without an id alone."""
-    lone_record = F.when(F.col("order_id").isNull(), F.col("record_id"))
-    return [F.col("order_id"), lone_record.alias("lone_record")]
+    return [*hash_first("order_id"), F.expr("if(order_id IS NULL, record_id, NULL) AS lone_record")]
 
 
 def latest_documents(feed: DataFrame) -> DataFrame:
@@ -100,43 +104,38 @@ def latest_documents(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_problems(documents: DataFrame) -> DataFrame:
-    """The documents that would load with holes or not at all, unchanged.
+def with_dropped(documents: DataFrame) -> DataFrame:
+    """The documents unchanged, with ``dropped`` marking those that loading leaves out."""
+    timed = with_column_once(documents, "parsed", F.expr(instant_sql("order_timestamp")))
+    return with_expressions(timed, dropped=f"{plausible_sql('parsed')} IS NOT TRUE").drop("parsed")
 
-    ``problems`` names each reason once. ``dropped`` marks those that loading leaves out.
-    """
-
-    def some_item_lacks_number(field: str) -> Column:
-        return F.exists("items", lambda item: parse_number(item[field]).isNull())
 
-    readable = is_plausible(parse_instant(F.col("order_timestamp")))
+def problems() -> Column:
+    """For a row of :func:`with_dropped`, each reason why it loads with holes or not at all."""
     checks = {
-        "unreadable_timestamp": ~readable.eqNullSafe(True),
-        "no_order_id": F.col("order_id").isNull(),
-        "no_customer_id": F.col("customer.customer_id").isNull(),
-        "no_total": parse_number(F.col("order_total")).isNull(),
-        "no_items": F.coalesce(F.array_size("items"), F.lit(0)) == 0,
-        "no_category": F.exists("items", lambda item: item["category"].isNull()),
-        "no_quantity": some_item_lacks_number("quantity"),
-        "no_unit_price": some_item_lacks_number("unit_price"),
+        "unreadable_timestamp": "dropped",
+        "no_order_id": "order_id IS NULL",
+        "no_customer_id": "customer.customer_id IS NULL",
+        "no_total": f"{number_sql('order_total')} IS NULL",
+        "no_items": "zeroifnull(array_size(items)) = 0",
+        "no_category": "exists(items.category, category -> category IS NULL)",
+        "no_quantity": f"exists(items.quantity, sent -> {number_sql('sent')} IS NULL)",
+        "no_unit_price": f"exists(items.unit_price, sent -> {number_sql('sent')} IS NULL)",
     }
-    problems = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
-    return (
-        with_column_once(documents, "problems", problems)
-        .where(F.array_size("problems") > 0)
-        .withColumn("dropped", F.array_contains("problems", "unreadable_timestamp"))
-    )
+    found = ", ".join(f"if({check}, '{name}', NULL)" for name, check in checks.items())
+    return F.expr(f"array_compact(array({found}))")
 
 
-def _leaves(record: Column, schema: StructType, prefix: str) -> Iterator[Column]:
-    """The fields of a struct as columns; nested structs join their names with dots."""
+def _leaves(record: str, schema: StructType, prefix: str) -> Iterator[str]:
+    """The fields of a struct as named SQL expressions; nested structs join names with dots."""
     for field in schema:
+        value = f"{record}.{quoted(field.name)}"
         if isinstance(field.dataType, StructType):
-            yield from _leaves(record[field.name], field.dataType, f"{prefix}{field.name}.")
+            yield from _leaves(value, field.dataType, f"{prefix}{field.name}.")
         else:
-            yield record[field.name].alias(prefix + field.name)
+            yield f"{value} AS {quoted(prefix + field.name)}"
 
 
 def _with_numbers(rows: DataFrame, *names: str) -> DataFrame:
     present = (name for name in names if name in rows.columns)
-    return rows.withColumns({name: parse_number(F.col(name).cast("string")) for name in present})
+    return with_expressions(rows, **{name: number_sql(f"string({name})") for name in present})

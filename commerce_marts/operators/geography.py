@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.months import to_yyyymm
-from commerce_marts.operators.retention import cohort_cell, customer_orders
+from commerce_marts.operators.retention import cohort_cell, customer_orders, each_customer
 
 
 def active_customers_by_country(orders: DataFrame) -> DataFrame:
@@ -62,9 +62,7 @@ def churn_by_country(orders: DataFrame) -> DataFrame:
 
 def cohort_retention_by_country(orders: DataFrame) -> DataFrame:
     """Cohort retention by the country of a customer's first order; later orders count anywhere."""
-    first_order = Window.partitionBy("customer_id").orderBy(
-        "earliest", F.asc_nulls_last("customer_country")
-    )
+    first_order = each_customer().orderBy("earliest", F.asc_nulls_last("customer_country"))
     presence = (
         customer_orders(orders)
         .groupBy("customer_id", "month", "customer_country")
@@ -88,7 +86,7 @@ def cohort_retention_by_country(orders: DataFrame) -> DataFrame:
 
 
 def _customer_by_month() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("month")
+    return each_customer().orderBy("month")
 
 
 def _is_first_row_of_month() -> Column:

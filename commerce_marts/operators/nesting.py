@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.functions.money import decimal_product, round_to_cents
+from commerce_marts.functions.columns import hash_first
+from commerce_marts.functions.money import decimal_product_sql, to_cents_sql
 from commerce_marts.functions.months import utc_text
 from commerce_marts.operators.skew import hot_keys
 from commerce_marts.schemas import CUSTOMER, ITEM, PAYMENT
@@ -14,7 +15,8 @@ from commerce_marts.schemas import CUSTOMER, ITEM, PAYMENT
 def nest_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One nested document per order, with its total recomputed from its items.
 
-    An id with several order rows gives no document, because its lines cannot be told apart.
+    An id with several order rows gives no document, because its lines cannot be told apart. Both
+    tables are stacked and gathered per id, which takes one shuffle and no join.
     """
     header = F.struct(
         "order_timestamp",
@@ -23,30 +25,28 @@ def nest_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         _nested("payment", PAYMENT.names),
         "currency",
     )
-    headers = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("order_rows"), F.first(header).alias("header"))
-        .where("order_rows = 1")
-        .select("order_id", "header.*")
-    )
-    baskets = (
-        _lines_to_nest(orders, items)
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*ITEM.names))).alias("items"))
-    )
+    lines = _lines_to_nest(orders, items).select("order_id", F.struct(*ITEM.names).alias("line"))
     return (
-        headers.join(baskets, "order_id", "left")
-        .withColumn("items", F.coalesce("items", F.array()))
+        orders.select("order_id", header.alias("header"))
+        .unionByName(lines, allowMissingColumns=True)
+        .where("order_id IS NOT NULL")
+        .groupBy(*hash_first("order_id"))
+        .agg(
+            F.count("header").alias("order_rows"),
+            F.first("header", ignorenulls=True).alias("header"),
+            F.sort_array(F.collect_list("line")).alias("items"),
+            F.expr("zeroifnull(sum(line.quantity * line.unit_price))").alias("amount"),
+        )
+        .where("order_rows = 1")
         .select(
             "order_id",
-            utc_text("order_timestamp").alias("order_timestamp"),
-            "customer",
-            "sales_channel",
-            "payment",
+            utc_text("header.order_timestamp").alias("order_timestamp"),
+            "header.customer",
+            "header.sales_channel",
+            "header.payment",
             "items",
-            _items_total(F.col("items")).alias("order_total"),
-            "currency",
+            F.expr(to_cents_sql("amount", _exact_total("items"))).alias("order_total"),
+            "header.currency",
         )
     )
 
@@ -87,9 +87,9 @@ def _lines_to_nest(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The non-blank lines, without those of hot ids that get no document.
 
     A placeholder id shared by many orders would otherwise have all its lines gathered in one task,
-    only for the join to discard them.
+    only to be discarded.
     """
-    lines = items.where(F.col("order_id").isNotNull()).dropna(how="all", subset=ITEM.names)
+    lines = items.dropna(how="all", subset=ITEM.names)
     hot = hot_keys(items, "order_id")
     if not hot:
         return lines
@@ -98,15 +98,9 @@ def _lines_to_nest(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lines.where(~F.col("order_id").isin([key for key in hot if key not in documented]))
 
 
-def _items_total(items: Column) -> Column:
-    """The sum of quantity times price over the items that have both, rounded once."""
-    priced = F.filter(items, lambda item: (item["quantity"] * item["unit_price"]).isNotNull())
+def _exact_total(items: str) -> str:
+    """The decimal sum of quantity times price over the items that have both."""
+    priced = f"filter({items}, item -> item.quantity * item.unit_price IS NOT NULL)"
+    added = f"total + {decimal_product_sql('item.quantity', 'item.unit_price')}"
     wide = "decimal(38, 17)"
-
-    def add_exactly(total: Column, item: Column) -> Column:
-        return (total + decimal_product(item["quantity"], item["unit_price"])).cast(wide)
-
-    return round_to_cents(
-        F.aggregate(priced, F.lit(0.0), lambda total, i: total + i["quantity"] * i["unit_price"]),
-        F.aggregate(priced, F.lit(0).cast(wide), add_exactly),
-    )
+    return f"aggregate({priced}, CAST(0 AS {wide}), (total, item) -> CAST({added} AS {wide}))"

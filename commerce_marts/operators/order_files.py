@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from commerce_marts.functions.columns import with_column_once
+from commerce_marts.functions.columns import with_column_once, with_expressions
 from commerce_marts.functions.months import order_month_number
 from commerce_marts.operators.documents import REQUIRED_FIELDS, with_order_time
 from commerce_marts.schemas import CUSTOMER, FACT_ITEMS, ORDER_DOCUMENT, PAYMENT
@@ -24,6 +24,7 @@ OK = "ok"
 INVALID_JSON = "invalid_json"
 NO_ORDERS = "no_orders"
 MISSING_FIELDS = "missing_fields"
+MALFORMED = (INVALID_JSON, MISSING_FIELDS)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,9 +47,20 @@ _NUMBER_IN_TEXT_FIELD = (
 def with_elements(files: DataFrame) -> DataFrame:
     """Add ``elements`` as variants; null unless the body is exactly one valid JSON array."""
     pair = _parse_between("[", f',["{_SEAL}"]]', "array<array<variant>>")
-    sealed = F.get(F.get("pair", 1), 0).try_cast("string") == _SEAL
-    parsed = with_column_once(files, "pair", pair)
-    return parsed.withColumn("elements", F.when(sealed, F.get("pair", 0))).drop("pair")
+    elements = f"if(try_cast(get(get(pair, 1), 0) AS string) = '{_SEAL}', get(pair, 0), NULL)"
+    return with_expressions(with_column_once(files, "pair", pair), elements=elements).drop("pair")
+
+
+def parse_order_files(files: DataFrame, schema: StructType = ORDER_DOCUMENT) -> DataFrame:
+    """Replace each file's body by its ``status``, ``documents`` and whether it ``has_items``."""
+    return _with_irregular_documents(_with_regular_documents(files, schema), schema).drop("body")
+
+
+def order_documents(files: DataFrame) -> DataFrame:
+    """The documents of trusted files, as sent. A malformed file fails the job by its key."""
+    complaint = F.raise_error(F.concat_ws(": ", "object_key", "status"))
+    documents = F.when(F.col("status").isin(*MALFORMED), complaint).otherwise(F.col("documents"))
+    return parse_order_files(files).select("object_key", F.inline(documents))
 
 
 def split_order_files(
@@ -59,9 +71,8 @@ def split_order_files(
     A row holds its file's ``object_key``, ``uploaded_at``, ``status`` and ``has_items``, and the
     fields of ``schema`` with the order time parsed. ``renamed`` gives those fields other names.
     """
-    parsed = _with_irregular_documents(_with_regular_documents(files, schema), schema)
     loadable = F.when(F.col("status") == OK, F.col("documents")).cast(ArrayType(renamed or schema))
-    documents = parsed.select(
+    documents = parse_order_files(files, schema).select(
         "object_key", "uploaded_at", "status", "has_items", F.inline_outer(loadable)
     )
     return with_order_time(documents, keep_unreadable=True)
@@ -78,18 +89,17 @@ def loaded_documents(split: DataFrame, table: str) -> DataFrame:
 
 def file_outcomes(split: DataFrame) -> DataFrame:
     """One row per file: its status, and how many orders, fact rows and months it gives."""
-    loaded = F.col("order_timestamp").isNotNull()
-    lines = F.greatest(F.array_size("items"), F.lit(1))
+    lines = "if(order_timestamp IS NOT NULL AND has_items, greatest(array_size(items), 1), 0)"
     return split.groupBy("object_key", "uploaded_at", "status").agg(
-        F.count_if(F.col("status") == OK).alias("orders_read"),
-        F.count_if(loaded).alias("order_rows"),
-        F.sum(F.when(loaded & F.col("has_items"), lines).otherwise(0)).alias("item_rows"),
+        F.expr(f"count_if(status = '{OK}')").alias("orders_read"),
+        F.count("order_timestamp").alias("order_rows"),
+        F.expr(f"sum({lines})").alias("item_rows"),
         F.count_distinct(order_month_number()).alias("months_written"),
     )
 
 
 def _parse_between(opening: str, closing: str, schema: DataType | str) -> Column:
-    text = F.when(F.is_valid_utf8("body"), F.concat(F.lit(opening), "body", F.lit(closing)))
+    text = F.expr(f"if(is_valid_utf8(body), '{opening}' || body || '{closing}', NULL)")
     return F.from_json(text, schema, _STRICT_JSON)
 
 
@@ -97,52 +107,51 @@ def _with_regular_documents(files: DataFrame, schema: StructType) -> DataFrame:
     """Add the ``documents`` of the files that the schema-driven reader gets right, else null."""
     wrapper = StructType().add("pair", ArrayType(ArrayType(schema))).add("misfit", "string")
     typed = _parse_between('{"pair":[', f',[{{"order_id":"{_SEAL}"}}]]}}', wrapper)
-    documents = F.get("typed.pair", 0)
-    sealed = F.get(F.get("typed.pair", 1), 0)["order_id"] == _SEAL
-
-    def is_filled_somewhere(key: str) -> Column:
-        return F.exists(documents, lambda document: document[key].isNotNull())
-
-    regular = F.col("typed.misfit").isNull() & sealed
-    for key in (*REQUIRED_FIELDS, "items"):
-        regular &= is_filled_somewhere(key)
-    regular &= ~_may_hold_respelled_number(documents)
+    documents = "get(typed.pair, 0)"
+    checks = (
+        "typed.misfit IS NULL",
+        f"get(get(typed.pair, 1), 0).order_id = '{_SEAL}'",
+        *(f"exists({documents}, d -> d.{key} IS NOT NULL)" for key in (*REQUIRED_FIELDS, "items")),
+        f"NOT {_may_hold_respelled_number(documents)}",
+    )
+    regular = f"if({' AND '.join(checks)}, {documents}, NULL)"
     parsed = with_column_once(files, "typed", typed)
-    return parsed.withColumn("documents", F.when(regular, documents)).drop("typed")
+    return with_expressions(parsed, documents=regular).drop("typed")
 
 
-def _may_hold_respelled_number(documents: Column) -> Column:
+def _may_hold_respelled_number(documents: str) -> str:
     """Whether a text field looks like a fraction, since the reader turns 12.50 into ``12.5``."""
-    items = F.flatten(F.array_compact(documents["items"]))
     texts = (
-        *(documents[name] for name in _ORDER_TEXTS),
-        *(documents["customer"][name] for name in CUSTOMER.names),
-        *(documents["payment"][name] for name in PAYMENT.names),
-        *(items[name] for name in _ITEM_TEXTS),
+        *(f"{documents}.{name}" for name in _ORDER_TEXTS),
+        *(f"{documents}.customer.{name}" for name in CUSTOMER.names),
+        *(f"{documents}.payment.{name}" for name in PAYMENT.names),
+        *(f"flatten(array_compact({documents}.items)).{name}" for name in _ITEM_TEXTS),
     )
-    return F.concat_ws("\n", F.lit(""), *texts).rlike(r"\n-?\d++\.\d")
+    return rf"concat_ws('\n', '', {', '.join(texts)}) RLIKE r'\n-?\d++\.\d'"
 
 
 def _with_irregular_documents(files: DataFrame, schema: StructType) -> DataFrame:
     """Fill in the missing ``documents``, and add every file's ``status`` and ``has_items``."""
-    regular = F.col("documents").isNotNull()
-    numbers_quoted = F.regexp_replace("body", _NUMBER_IN_TEXT_FIELD, '"$1"$2"')
-    is_json = F.get(_parse_between("[", f',"{_SEAL}"]', "array<string>"), 1).eqNullSafe(_SEAL)
 
-    def some_element_has(key: str) -> Column:
-        return F.exists("elements", lambda e: F.variant_get(e, f"$.{key}", "variant").isNotNull())
+    def some_element_has(key: str) -> str:
+        return f"exists(elements, e -> variant_get(e, '$.{key}') IS NOT NULL)"
 
+    has_required = " AND ".join(map(some_element_has, REQUIRED_FIELDS))
+    is_json = F.get(_parse_between("[", f',"{_SEAL}"]', "array<string>"), 1) == _SEAL
     status = (
-        F.when(regular | (some_element_has("order_id") & some_element_has("order_timestamp")), OK)
-        .when(F.array_size("elements") > 0, MISSING_FIELDS)
+        F.when(F.expr(f"documents IS NOT NULL OR {has_required}"), OK)
+        .when(F.expr("array_size(elements) > 0"), MISSING_FIELDS)
         .when(is_json, NO_ORDERS)
         .otherwise(INVALID_JSON)
     )
+    numbers_quoted = F.regexp_replace("body", _NUMBER_IN_TEXT_FIELD, '"$1"$2"')
+    worth_rereading = F.expr("documents IS NULL AND is_valid_utf8(body)")
+    irregular = files.withColumn("body", F.when(worth_rereading, numbers_quoted))
     reshaped = F.transform("elements", lambda element: element.try_cast(schema))
-    return with_elements(files.withColumn("body", F.when(~regular, numbers_quoted))).withColumns(
+    return with_elements(irregular).withColumns(
         {
             "status": status,
-            "has_items": regular | some_element_has("items"),
+            "has_items": F.expr(f"documents IS NOT NULL OR {some_element_has('items')}"),
             "documents": F.coalesce("documents", reshaped),
         }
     )

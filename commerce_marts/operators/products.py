@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_difference
-from commerce_marts.functions.parsing import parse_number
+from commerce_marts.functions.parsing import number_sql
 from commerce_marts.operators.skew import Lookup
 
 PRICE_TOLERANCE = 0.005
@@ -14,12 +14,12 @@ PRICE_TOLERANCE = 0.005
 
 def price_items(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every ordered item with its catalog category, list price and the discount given on it."""
-    items = documents.select("record_id", F.posexplode("items").alias("index", "item")).select(
+    items = documents.selectExpr("record_id", "posexplode(items) AS (index, item)").selectExpr(
         "record_id",
-        (F.col("index") + 1).alias("item_position"),
+        "index + 1 AS item_position",
         "item.product_id",
-        parse_number(F.col("item.quantity")).alias("quantity"),
-        parse_number(F.col("item.unit_price")).alias("unit_price"),
+        f"{number_sql('item.quantity')} AS quantity",
+        f"{number_sql('item.unit_price')} AS unit_price",
     )
     return _with_listing(items, catalog).select(
         "record_id",

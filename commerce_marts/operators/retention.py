@@ -7,9 +7,10 @@ Both measures are sums over histories, which lets a load update them from its ow
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from commerce_marts.functions.columns import ID_HASH, hash_first
 from commerce_marts.functions.months import month_number_of, order_month_number, to_month_start
 
 
@@ -21,10 +22,16 @@ def customer_orders(orders: DataFrame, guests: bool = False) -> DataFrame:
     return keyed if guests else keyed.where(F.col("customer_id").isNotNull())
 
 
+def each_customer() -> WindowSpec:
+    """A window over a customer's rows. Use it only once they are reduced to months or days."""
+    return Window.partitionBy(*hash_first("customer_id"))
+
+
 def customer_histories(orders: DataFrame, guests: bool = False) -> DataFrame:
     """One row per ``customer_id``, with the sorted month numbers it ordered in as ``months``."""
     months = F.sort_array(F.collect_set("month")).alias("months")
-    return customer_orders(orders, guests).groupBy("customer_id").agg(months)
+    per_customer = customer_orders(orders, guests).groupBy(*hash_first("customer_id"))
+    return per_customer.agg(months).drop(ID_HASH)
 
 
 def compare_histories(earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_marts.functions.columns import ID_HASH, hash_first, with_expressions
 from commerce_marts.functions.money import growth_rate, money_difference, money_mean, money_sum
 from commerce_marts.functions.months import order_month_number, to_month_start, to_yyyymm
 
@@ -60,49 +60,53 @@ def revenue_cube(staged: DataFrame, dimensions: Sequence[str] = DASHBOARD_DIMENS
 
     ``grouped_by`` has a 1 for each dimension of the subset, which tells a rolled-up null from a
     null value. A plain cube with two distinct counts would shuffle 48 copies of every order. Here
-    amounts are summed per finest cell before they are rolled up, and ids are shuffled unexpanded.
+    ids are shuffled once, and whatever can simply be added is counted before it is rolled up.
     """
-    groups = ["grouped_by", *dimensions]
-    cells = staged.groupBy(*dimensions).agg(
+    parts = staged.groupBy(*dimensions).agg(
         money_sum("order_total").alias("amount"), F.count("order_total").alias("amounts")
     )
-    parts = cells.select(_groups_of_cell(dimensions), "amount", "amounts")
+    parts = with_expressions(parts, varying="0", rolled="0")
     for key, name in (("order_id", "orders"), ("customer_customer_id", "customers")):
-        counts = _distinct_per_group(staged, key, dimensions).withColumnRenamed("count", name)
+        counts = _additive_counts(staged, key, dimensions).withColumnRenamed("count", name)
         parts = parts.unionByName(counts, allowMissingColumns=True)
-    return parts.groupBy(*groups).agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
-        F.coalesce(F.sum("customers"), F.lit(0)).alias("active_customers"),
-        money_sum("amount").alias("revenue"),
-        F.try_divide(money_sum("amount"), F.sum("amounts")).alias("avg_order_value"),
+    grouped_by = F.expr(f"reverse(right(bin(~rolled), {len(dimensions)}))").alias("grouped_by")
+    return (
+        _rolled_up(parts, dimensions, "~varying")
+        .groupBy(grouped_by, *dimensions)
+        .agg(
+            F.zeroifnull(F.sum("orders")).alias("total_orders"),
+            F.zeroifnull(F.sum("customers")).alias("active_customers"),
+            money_sum("amount").alias("revenue"),
+            F.try_divide(money_sum("amount"), F.sum("amounts")).alias("avg_order_value"),
+        )
     )
 
 
-def _groups_of_cell(dimensions: Sequence[str]) -> Column:
-    """A generator of the groups that a cell belongs to, one for each subset of the dimensions."""
+def _additive_counts(staged: DataFrame, key: str, dimensions: Sequence[str]) -> DataFrame:
+    """Counts of distinct ids that can be added up along any dimension that is not ``varying``.
 
-    def group(flags: tuple[str, ...]) -> str:
-        values = (f"if({flag} = 1, {name}, NULL) AS {name}" for flag, name in zip(flags, dimensions))
-        return f"struct('{''.join(flags)}' AS grouped_by, {', '.join(values)})"
-
-    return F.expr(f"inline(array({', '.join(map(group, product('01', repeat=len(dimensions))))}))")
+    An id can only be counted twice along the dimensions in which its rows differ: none for most
+    orders, and month and channel for most customers. Those are rolled up here, in the partition
+    that holds the id. By then it has at most one row per cell, however many orders it has.
+    """
+    same_id = f"(PARTITION BY {ID_HASH}, {key})"
+    differences = " + ".join(
+        f"if({name} <=> first({name}) OVER {same_id}, 0, {1 << bit})"
+        for bit, name in enumerate(dimensions)
+    )
+    cells = staged.select(key, *dimensions).dropna(subset=key).distinct()
+    cells = with_expressions(cells.select(*hash_first(key), *dimensions), varying=differences)
+    cells = with_expressions(cells, varying=f"bit_or(varying) OVER {same_id}", rolled="0")
+    counted_once = _rolled_up(cells, dimensions, "varying").distinct()
+    return counted_once.groupBy("varying", "rolled", *dimensions).count()
 
 
-def _distinct_per_group(staged: DataFrame, key: str, dimensions: Sequence[str]) -> DataFrame:
-    """Counts that add up, per group, to its number of distinct non-null values of ``key``.
+def _rolled_up(rows: DataFrame, dimensions: Sequence[str], among: str) -> DataFrame:
+    """Repeat each row for every subset of the dimensions in the bit mask ``among``.
 
-    An id that lies in one cell, as nearly every order does, is counted there and rolled up like an
-    amount. The others are expanded and made distinct in the partition that already holds them.
-    An id has at most one row per cell by then, however many orders it has.
+    The dimensions of the subset become null, and their bits are set in the column ``rolled``.
     """
-    placed = (
-        staged.where(F.col(key).isNotNull())
-        .select(key, *dimensions)
-        .distinct()
-        .withColumn("cells", F.count("*").over(Window.partitionBy(key)))
-    )
-    in_one_cell = placed.where("cells = 1").groupBy(*dimensions).count()
-    in_several = placed.where("cells > 1").select(key, _groups_of_cell(dimensions)).distinct()
-    return in_one_cell.select(_groups_of_cell(dimensions), "count").unionByName(
-        in_several.groupBy("grouped_by", *dimensions).count()
-    )
+    subsets = with_expressions(rows, subset=f"explode(sequence(0, {2 ** len(dimensions) - 1}))")
+    kept = {name: f"if(subset & {1 << i} = 0, {name}, NULL)" for i, name in enumerate(dimensions)}
+    allowed = subsets.where(f"subset & {among} = subset")
+    return with_expressions(allowed, **kept, rolled="rolled | subset").drop("subset")

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for when an exact shuffle of all ids is not worth it."""
+"""Estimates from summaries of bounded size, for when shuffling every id is not worth it."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
 
 def estimate_active_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct customers per month and country, month, year and overall, from the sketches alone."""
+    """Distinct customers per month and country, month, year and overall, from sketches alone."""
     levels = """stack(4,
         'month_country', order_yyyymm, customer_country,
         'month', order_yyyymm, NULL,

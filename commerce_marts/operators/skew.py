@@ -80,11 +80,11 @@ class Lookup:
         self.table, self.key = table, key
         values = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
         row_bytes = F.octet_length(values) + BROADCAST_ROW_OVERHEAD
-        self.size_in_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+        self.is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table."""
-        if self.size_in_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
         return salted_join(rows, self.table, self.key, how)
 
@@ -96,7 +96,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     already has enough partitions, as any large one does, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

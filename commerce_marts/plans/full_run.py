@@ -8,7 +8,6 @@ from commerce_marts.operators.dashboards import monthly_summary
 from commerce_marts.plans import models
 from commerce_marts.plans.loading import load_order_files
 from commerce_marts.plans.quality import check_models
-from commerce_marts.schemas import FACT_TABLES
 from commerce_marts.sources.warehouse import Warehouse
 
 
@@ -21,8 +20,7 @@ def files_to_dashboard(
     figures. A warehouse with a database also registers the facts and every model there.
     """
     load_order_files(warehouse, files, load_id, all_fields)
-    facts = {table: warehouse.facts(table) for table in FACT_TABLES}
-    models.build_models(warehouse, facts, models.BUSINESS_MODELS)
+    models.build_models(warehouse, warehouse.all_facts(), models.BUSINESS_MODELS)
     check_models(warehouse, models.BUSINESS_MODELS)
     return monthly_summary(
         monthly=warehouse.read(models.MONTHLY_REVENUE),

@@ -9,43 +9,56 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.documents import fact_rows, with_order_time, with_problems
+from commerce_marts.operators.documents import fact_rows, problems, with_dropped, with_order_time
 from commerce_marts.operators.drift import (
+    FurtherField,
     discover_further_fields,
     fact_rows_with_fields,
     split_with_fields,
 )
-from commerce_marts.operators.order_files import OK, file_outcomes
-from commerce_marts.operators.skew import spread
+from commerce_marts.operators.layout import by_month
+from commerce_marts.operators.order_files import MALFORMED, OK, file_outcomes
 from commerce_marts.schemas import FACT_TABLES
 from commerce_marts.session import run_together
-from commerce_marts.sources.warehouse import Warehouse, new_change_id
+from commerce_marts.sources.warehouse import Change, Warehouse, new_change_id
 
 # One row per file and load, with the file's status and the rows it gave.
 LOAD_LOG = "load_log"
 # Feed records that loading drops, unchanged and with their problems.
 QUARANTINE = "quarantined_orders"
+FILES_NAMED_IN_ERROR = 20
 
 logger = logging.getLogger(__name__)
 
 
+class MalformedFilesError(Exception):
+    """A strict load met files that are not valid JSON or that lack required fields."""
+
+
 def load_order_files(
-    warehouse: Warehouse, files: DataFrame, load_id: str | None = None, all_fields: bool = False
+    warehouse: Warehouse,
+    files: DataFrame,
+    load_id: str | None = None,
+    all_fields: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Append the orders of every valid file to both fact tables; return each file's outcome.
 
-    A bad file is named in the load log and never stops the others. Both tables and the log change
-    together, and a load whose ``load_id`` already went through is not repeated. ``all_fields``
-    also keeps the fields that senders have added, at the price of a second pass over the files.
+    A bad file is named in the load log and does not stop the others, unless the load is ``strict``.
+    Both tables and the log change together, and a load whose ``load_id`` already went through is
+    not repeated. ``all_fields`` also keeps the fields that senders have added, at the price of a
+    second pass over the files.
     """
     load_id = load_id or new_change_id()
     if not warehouse.has_applied(load_id):
-        totals = _load(warehouse, spread(files, "object_key"), load_id, all_fields)
-        logger.log(
-            logging.WARNING if totals.get("rejected_files") else logging.INFO,
-            "Load %s: %s. Table %s names each file.",
-            *(load_id, totals, LOAD_LOG),
-        )
+        with warehouse.change(load_id) as change:
+            fields = discover_further_fields(files) if all_fields else []
+            split = change.scratch(split_with_fields(files, fields))
+            if strict:
+                _refuse_malformed(split)
+            totals = _write_load(change, split, fields, load_id)
+        level = logging.WARNING if totals.get("rejected_files") else logging.INFO
+        logger.log(level, "Load %s: %s. Table %s names each file.", load_id, totals, LOAD_LOG)
     return warehouse.read(LOAD_LOG).where(F.col("load_id") == load_id).drop("load_id")
 
 
@@ -58,16 +71,13 @@ def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def append_facts(
-    warehouse: Warehouse,
-    facts: Mapping[str, DataFrame],
-    load_id: str | None = None,
-    rebalance: bool = True,
+    warehouse: Warehouse, facts: Mapping[str, DataFrame], load_id: str | None = None
 ) -> None:
-    """Append finished fact rows, given by table, to the month folders that they name."""
+    """Append finished fact rows, given by table, to their month folders without a shuffle."""
     if load_id and warehouse.has_applied(load_id):
         return
     with warehouse.change(load_id) as change:
-        writes = [partial(change.append_months, *table, rebalance) for table in facts.items()]
+        writes = [partial(change.append_months, table, rows) for table, rows in facts.items()]
         run_together(warehouse.spark, writes)
 
 
@@ -80,36 +90,44 @@ def append_feed(
     """Append every readable document, repeats included, and return the new rows by table."""
     timed = with_order_time(feed)
     added = {table: fact_rows(timed, table) for table in tables}
-    append_facts(warehouse, added, load_id)
+    append_facts(warehouse, {table: by_month(rows) for table, rows in added.items()}, load_id)
     return added
 
 
 def quarantine_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Keep the documents that loading drops for repair; return one row per record and problem."""
-    flawed = with_problems(feed)
+    judged = with_dropped(feed).withColumn("problems", problems())
     with warehouse.change() as change:
-        change.append_unseen(QUARANTINE, flawed.where("dropped").drop("dropped"), "record_id")
-    return flawed.select("record_id", F.explode("problems").alias("problem"), "order_id", "dropped")
+        change.append_unseen(QUARANTINE, judged.where("dropped").drop("dropped"), "record_id")
+    # A plain explode would have Spark work the problems out twice, the first time for a filter.
+    listed = judged.select("record_id", F.explode_outer("problems"), "order_id", "dropped")
+    return listed.withColumnRenamed("col", "problem").where("problem IS NOT NULL")
+
 
+def _refuse_malformed(split: DataFrame) -> None:
+    malformed = split.where(F.col("status").isin(*MALFORMED)).select("object_key", "status")
+    if named := malformed.orderBy("object_key").take(FILES_NAMED_IN_ERROR):
+        listing = ", ".join(f"{key} ({status})" for key, status in named)
+        raise MalformedFilesError(f"{malformed.count()} malformed files, among them {listing}.")
 
-def _load(warehouse: Warehouse, files: DataFrame, load_id: str, all_fields: bool) -> dict:
-    """Parse the files once, write both tables and the log from that, and return the totals."""
+
+def _write_load(
+    change: Change, split: DataFrame, fields: Sequence[FurtherField], load_id: str
+) -> dict[str, int]:
+    """Write both fact tables and the log from files that were parsed once; return the totals."""
     totals = Observation()
-    with warehouse.change(load_id) as change:
-        fields = discover_further_fields(files) if all_fields else []
-        split = change.scratch(split_with_fields(files, fields))
-        outcomes = file_outcomes(split).observe(
-            totals,
-            F.count_if(F.col("status") == OK).alias("loaded_files"),
-            F.count_if(F.col("status") != OK).alias("rejected_files"),
-            F.sum("order_rows").alias("order_rows"),
-            F.sum("item_rows").alias("item_rows"),
-        )
-
-        def write_facts(table: str) -> None:
-            change.append_months(table, fact_rows_with_fields(split, table, fields))
-
-        writes = [partial(write_facts, table) for table in FACT_TABLES]
-        write_log = partial(change.append, LOAD_LOG, outcomes.withColumn("load_id", F.lit(load_id)))
-        run_together(warehouse.spark, [*writes, write_log])
+    outcomes = file_outcomes(split).observe(
+        totals,
+        F.expr(f"count_if(status = '{OK}') AS loaded_files"),
+        F.expr(f"count_if(status != '{OK}') AS rejected_files"),
+        F.expr("sum(order_rows) AS order_rows"),
+        F.expr("sum(item_rows) AS item_rows"),
+    )
+
+    def write_facts(table: str) -> None:
+        change.append_months(table, by_month(fact_rows_with_fields(split, table, fields)))
+
+    writes = [partial(write_facts, table) for table in FACT_TABLES]
+    writes.append(partial(change.append, LOAD_LOG, outcomes.withColumn("load_id", F.lit(load_id))))
+    run_together(change.warehouse.spark, writes)
     return totals.get

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from commerce_marts.operators.documents import (
     REQUIRED_FIELDS,
@@ -14,6 +13,7 @@ from commerce_marts.operators.documents import (
     latest_documents,
     with_order_time,
 )
+from commerce_marts.operators.layout import by_month, rows_without
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together
@@ -29,18 +29,18 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, tables: Sequence[str] = FA
     Only months that lose a row are rewritten; a month that just gains rows gets new files beside
     its old ones. All tables change together, and merging a feed again leaves the same rows.
     """
-    identified = F.col("order_id").isNotNull()
-    documents = with_order_time(_needed_for(tables, feed).where(identified))
+    documents = with_order_time(_needed_for(tables, feed).where("order_id IS NOT NULL"))
+    without_id = feed.where("order_id IS NULL")
     with warehouse.change() as change:
         latest = change.scratch(latest_documents(documents))
         incoming = Lookup(latest.select("order_id"), "order_id")
         jobs = [partial(_merge_table, change, table, latest, incoming) for table in tables]
-        set_aside = partial(change.append_unseen, UNIDENTIFIED, feed.where(~identified), "record_id")
-        run_together(warehouse.spark, [*jobs, set_aside])
+        jobs.append(partial(change.append_unseen, UNIDENTIFIED, without_id, "record_id"))
+        run_together(warehouse.spark, jobs)
 
 
 def merged_rows(warehouse: Warehouse, table: str) -> DataFrame:
-    """A fact table with the ``action`` of its last merge on each row: replaced, inserted or kept."""
+    """A fact table with each row's ``action`` in the last merge: replaced, inserted or kept."""
     actions = Lookup(warehouse.read(_actions_table(table)), "order_id")
     return actions.join(warehouse.facts(table), "left").fillna("kept", ["action"])
 
@@ -56,16 +56,17 @@ def _merge_table(change: Change, table: str, latest: DataFrame, incoming: Lookup
     warehouse = change.warehouse
     stored_keys = warehouse.facts(table).select("order_id", *MONTH_KEYS)
     outdated = change.scratch(incoming.join(stored_keys, "left_semi").distinct())
+    outdated_ids = outdated.selectExpr("order_id", "'replaced' AS action").distinct()
+    replaced = Lookup(outdated_ids, "order_id")
 
     def rewrite() -> None:
         months = months_in(outdated)
-        kept = incoming.join(warehouse.facts(table, months, all_columns=True), "left_anti")
-        merged = fact_rows(latest, table).unionByName(kept, allowMissingColumns=True)
+        kept = rows_without(warehouse.facts(table, months, all_columns=True), replaced)
+        merged = by_month(fact_rows(latest, table)).unionByName(kept, allowMissingColumns=True)
         change.replace_months(table, merged, months)
 
     def record_actions() -> None:
-        replaced = outdated.select("order_id", F.lit("replaced").alias("action")).distinct()
-        actions = incoming.table.join(replaced, "order_id", "left").fillna("inserted", ["action"])
+        actions = replaced.join(incoming.table, "left").fillna("inserted", ["action"])
         change.replace(_actions_table(table), actions)
 
     run_together(warehouse.spark, [rewrite, record_actions])

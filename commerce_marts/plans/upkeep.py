@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from functools import partial
-from itertools import accumulate
+from collections import defaultdict
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.months import order_month_number, order_yyyymm
@@ -18,14 +18,22 @@ from commerce_marts.operators.duplicates import (
     reloaded_orders,
     with_plain_months,
 )
+from commerce_marts.operators.layout import by_month, rows_without
 from commerce_marts.operators.skew import Lookup, repeat_rows
 from commerce_marts.schemas import FACT_ORDERS, FACT_TABLES, MONTH_KEYS
-from commerce_marts.session import run_together
+from commerce_marts.session import run_together, session_settings
 from commerce_marts.sources.catalog import qualified, register_table
 from commerce_marts.sources.warehouse import Change, Warehouse, months_in
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
+_MONTHS_SIDE_BY_SIDE = {
+    # Otherwise Spark would run a union of single partitions, such as small months, in one task.
+    "spark.sql.unionOutputPartitioning": "false",
+    # Lets all the months of a union share one compiled scan.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def register_facts(warehouse: Warehouse, database: str) -> None:
     """Make both fact tables queryable by name, with the columns and month folders found now.
@@ -67,11 +75,11 @@ def repair_reloads(warehouse: Warehouse) -> None:
         run_together(warehouse.spark, repairs)
 
 
-def month_files(warehouse: Warehouse, table: str) -> DataFrame:
-    """Per ``month`` number: its data ``files``, their ``bytes``, and whether a folder is padded."""
+def month_files(warehouse: Warehouse) -> DataFrame:
+    """Per table and ``month`` number: ``files``, their ``bytes``, and if a folder is ``padded``."""
     return (
-        warehouse.data_files(table)
-        .groupBy(order_month_number().alias("month"))
+        labelled("table_name", {table: warehouse.data_files(table) for table in FACT_TABLES})
+        .groupBy("table_name", order_month_number().alias("month"))
         .agg(
             F.count("*").alias("files"),
             F.sum("length").alias("bytes"),
@@ -83,11 +91,16 @@ def month_files(warehouse: Warehouse, table: str) -> DataFrame:
 def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each month into one folder without a leading zero that holds few large files.
 
-    A month that is already like that is left alone, so a regular run only pays for recent loads.
+    A task reads several small files and writes one, so nothing is shuffled. A month that is already
+    compact is left alone, and a regular run only pays for recent loads.
     """
-    with warehouse.change() as change:
-        jobs = [partial(_compact_table, change, table, target_file_bytes) for table in FACT_TABLES]
-        run_together(warehouse.spark, jobs)
+    with warehouse.change() as change, session_settings(warehouse.spark, _MONTHS_SIDE_BY_SIDE):
+        wanted = defaultdict(dict)
+        for table, month, files, size, padded in month_files(warehouse).collect():
+            enough = min(files, math.ceil(size / target_file_bytes))
+            if padded or enough < files:
+                wanted[table][month] = enough
+        run_together(warehouse.spark, [partial(_compact, change, *plan) for plan in wanted.items()])
 
 
 def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup) -> None:
@@ -95,31 +108,15 @@ def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup
     months = months_in(counted.where(F.col(KEEP) < F.col(COPIES)))
     if months:
         affected = order_month_number().isin(months)
-        others = with_plain_months(reloaded.join(facts.where(affected), "left_anti"))
-        repaired = repeat_rows(counted.where(affected).drop(COPIES), KEEP)
+        others = with_plain_months(rows_without(facts.where(affected), reloaded))
+        repaired = by_month(repeat_rows(counted.where(affected).drop(COPIES), KEEP))
         change.replace_months(table, others.unionByName(repaired), months)
 
 
-def _compact_table(change: Change, table: str, target_file_bytes: int) -> None:
-    wanted = {}
-    for month, files, size, padded in month_files(change.warehouse, table).collect():
-        enough = min(files, math.ceil(size / target_file_bytes))
-        if padded or enough < files:
-            wanted[month] = enough
-    if wanted:
-        rows = with_plain_months(change.warehouse.facts(table, wanted, all_columns=True))
-        placed = rows.repartitionById(sum(wanted.values()), _file_number(wanted))
-        # Sorted ids compress well, and let a lookup by id skip most of a file.
-        ordered = placed.sortWithinPartitions(*MONTH_KEYS, "order_id")
-        change.replace_months(table, ordered, wanted, rebalance=False)
-
-
-def _file_number(files_by_month: dict[int, int]) -> Column:
-    """Which output file a row goes to. Rows of one id are split by the task that read them."""
-    months, files = list(files_by_month), list(files_by_month.values())
-
-    def of_month(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(months), F.lit(values))[order_month_number()]
-
-    first_file = of_month([0, *accumulate(files[:-1])])
-    return first_file + F.pmod(F.hash("order_id", F.spark_partition_id()), of_month(files))
+def _compact(change: Change, table: str, files_by_month: dict[int, int]) -> None:
+    rows = with_plain_months(change.warehouse.facts(table, files_by_month, all_columns=True))
+    months = (
+        rows.where(order_month_number() == month).coalesce(files)
+        for month, files in files_by_month.items()
+    )
+    change.replace_months(table, reduce(DataFrame.union, months), files_by_month)

@@ -44,6 +44,8 @@ class View(NamedTuple):
 
 
 _MONTH = "order_year_int * 12 + order_month_int - 1"
+# The hash changes no group. It speeds up the sort, as ``columns.hash_first`` explains.
+_EACH_CUSTOMER = "hash(customer_customer_id), customer_customer_id"
 
 _ORDERS_BASE_QUERY = f"""
     SELECT order_id, customer_customer_id, customer_country, customer_segment, sales_channel,
@@ -110,7 +112,7 @@ _COHORT_RETENTION_QUERY = f"""
         SELECT sort_array(collect_set({_MONTH})) AS months
         FROM {{source}}
         WHERE customer_customer_id IS NOT NULL
-        GROUP BY customer_customer_id
+        GROUP BY {_EACH_CUSTOMER}
     )
     SELECT {month_start_sql("cohort")} AS cohort_month_start,
            bigint(month - cohort) AS months_since_cohort,
@@ -122,7 +124,7 @@ _COHORT_RETENTION_QUERY = f"""
 # All guest orders together count as one more customer here.
 _MONTHLY_CHURN_QUERY = f"""
     WITH histories AS (
-        SELECT collect_set({_MONTH}) AS months FROM {{source}} GROUP BY customer_customer_id
+        SELECT collect_set({_MONTH}) AS months FROM {{source}} GROUP BY {_EACH_CUSTOMER}
     )
     SELECT {month_start_sql("month")} AS order_month_start,
            count(*) AS active_customers,

@@ -8,7 +8,6 @@ from commerce_marts.operators import arrivals, duplicates, products, reconcile
 from commerce_marts.operators.categories import category_sales
 from commerce_marts.operators.documents import flatten_orders, with_order_time
 from commerce_marts.operators.json_paths import profile_fields
-from commerce_marts.operators.skew import spread
 from commerce_marts.operators.staging import stage_items
 from commerce_marts.plans import models, views
 from commerce_marts.queries.workspace import published_views, stored_models
@@ -20,6 +19,7 @@ from commerce_marts.schemas import (
     PRODUCT_CATALOG,
     RAW_ORDERS,
 )
+from commerce_marts.sources.landing import read_landing_table
 from commerce_marts.sources.tables import read_facts, read_table
 
 
@@ -31,12 +31,12 @@ def audit_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that repeat orders of earlier ones and would inflate the facts."""
-    return arrivals.reuploaded_files(read_table(spark, data_dir, ORDER_FILES))
+    return arrivals.reuploaded_files(read_landing_table(spark, data_dir))
 
 
 def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the landed files hold, with which JSON types, and since when."""
-    return profile_fields(spread(read_table(spark, data_dir, ORDER_FILES), "object_key"))
+    return profile_fields(read_landing_table(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from commerce_marts.plans.full_run import files_to_dashboard
 from commerce_marts.plans.loading import load_order_files
 from commerce_marts.queries.workspace import new_warehouse
 from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, FACT_TABLES, ORDER_FILES
-from commerce_marts.sources.landing import fetch_from_table
-from commerce_marts.sources.tables import read_table, stream_table
+from commerce_marts.sources.landing import fetch_from_table, read_landing_table
+from commerce_marts.sources.tables import stream_table
 from commerce_marts.sources.warehouse import Warehouse
 from commerce_marts.streaming.ingest import load_announced_files, load_arriving_files
 
@@ -20,7 +20,7 @@ COLUMN_CENSUS = "column_census"
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files into both fact tables, and report each file's outcome."""
-    files = read_table(spark, data_dir, ORDER_FILES)
+    files = read_landing_table(spark, data_dir)
     return load_order_files(new_warehouse(spark), files).drop("uploaded_at")
 
 
@@ -48,7 +48,7 @@ def ingest_on_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once when a notification names it, and total the stored facts by month."""
     warehouse = new_warehouse(spark)
     events = stream_table(spark, data_dir, ARRIVAL_EVENTS)
-    fetch = fetch_from_table(read_table(spark, data_dir, ORDER_FILES))
+    fetch = fetch_from_table(read_landing_table(spark, data_dir))
     load_announced_files(warehouse, events, fetch).awaitTermination()
     return side_by_side(
         plain_month_keys(),
@@ -70,11 +70,11 @@ def stream_files_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the landed files to one headline row per month."""
-    files = read_table(spark, data_dir, ORDER_FILES)
+    files = read_landing_table(spark, data_dir)
     return files_to_dashboard(new_warehouse(spark, in_catalog=True), files)
 
 
 def _loaded(spark: SparkSession, data_dir: str, all_fields: bool = False) -> Warehouse:
     warehouse = new_warehouse(spark)
-    load_order_files(warehouse, read_table(spark, data_dir, ORDER_FILES), all_fields=all_fields)
+    load_order_files(warehouse, read_landing_table(spark, data_dir), all_fields=all_fields)
     return warehouse

@@ -120,7 +120,7 @@ def repair_double_loaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_loaded_facts(spark: SparkSession, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Store facts with a file per partition and month, compact them and report every folder."""
     warehouse = new_warehouse(spark)
-    append_facts(warehouse, facts, rebalance=False)
+    append_facts(warehouse, facts)
     before = materialize(_file_counts(warehouse, "files_before"), "files-before")
     upkeep.compact_facts(warehouse)
     rows = {
@@ -149,5 +149,4 @@ def _merged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _file_counts(warehouse: Warehouse, name: str) -> DataFrame:
-    counts = {table: upkeep.month_files(warehouse, table) for table in FACT_TABLES}
-    return labelled("table_name", counts).select("table_name", "month", F.col("files").alias(name))
+    return upkeep.month_files(warehouse).select("table_name", "month", F.col("files").alias(name))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commerce_marts.functions.months import order_month_number
 from commerce_marts.plans import models

@@ -1,6 +1,7 @@
 WITH sales AS (
     SELECT *, order_year * 12 + order_month AS month_number,
-           sum(category_revenue::DECIMAL(18, 2)) OVER (PARTITION BY order_year, order_month) AS total
+           sum(category_revenue::DECIMAL(18, 2)) OVER (PARTITION BY order_year, order_month)
+               AS total
     FROM {{mart_category_sales_monthly}}
 )
 SELECT s.order_year, s.order_month, s.category, s.category_revenue, s.units_sold,

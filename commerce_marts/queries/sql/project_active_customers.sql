@@ -8,12 +8,14 @@ WITH RECURSIVE visits AS (
     WHERE visited <= as_of
     GROUP BY customer_id, as_of
 ), moves AS (
-    SELECT a.state, b.state AS target, count(*) / sum(count(*)) OVER (PARTITION BY a.state) AS chance
+    SELECT a.state, b.state AS target,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.state) AS chance
     FROM standing a JOIN standing b ON b.customer_id = a.customer_id AND b.as_of = a.as_of + 1
     GROUP BY a.state, b.state
 ), chances AS (
     SELECT state, target,
-           if(state IN (SELECT state FROM moves), coalesce(chance, 0), (state = target)::INT) AS chance
+           if(state IN (SELECT state FROM moves), coalesce(chance, 0), (state = target)::INT)
+               AS chance
     FROM (SELECT range AS state, unnest(range(4)) AS target FROM range(4))
     LEFT JOIN moves USING (state, target)
 ), newcomers AS (

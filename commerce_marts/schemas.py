@@ -82,9 +82,6 @@ TABLE_SCHEMAS = {
     PRODUCT_CATALOG: _record(product_id=_TEXT, category=_TEXT, price=_NUMBER),
 }
 
-# The fixed columns of Spark's ``binaryFile`` source.
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 LEDGER_ENTRY = _record(
     order_id=_TEXT,
     record_id=_ID,

@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.operators.skew import Lookup, spread
-from commerce_marts.schemas import BINARY_FILE, ORDER_DOCUMENT
+from commerce_marts.schemas import ORDER_FILES
 from commerce_marts.sources.files import Folder
-from commerce_marts.sources.tables import BYTES_PER_TRIGGER
+from commerce_marts.sources.tables import BYTES_PER_TRIGGER, read_table
 
 # Takes distinct ``object_key`` rows and returns the files among them that exist.
 FetchFiles = Callable[[DataFrame], DataFrame]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input table of files, spread over all cores for parsing."""
+    return spread(read_table(spark, data_dir, ORDER_FILES), "object_key")
+
 
 def read_landing_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every file under a folder, keyed by its path inside it."""
@@ -36,7 +43,7 @@ def stream_landing_folder(
 ) -> DataFrame:
     """The files under a folder as a stream, each delivered once."""
     folder = Folder(spark, location)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_trigger)
     return _as_order_files(reader.load(_literal_path(folder.location)), folder)
 
@@ -62,12 +69,6 @@ def fetch_from_folder(spark: SparkSession, location: str) -> FetchFiles:
     return fetch
 
 
-def read_order_arrays(spark: SparkSession, location: str) -> DataFrame:
-    """The documents of a trusted JSON array file or folder. A bad file fails the job by name."""
-    reader = spark.read.options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
-    return reader.json(_literal_path(location), schema=ORDER_DOCUMENT)
-
-
 def _open_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for key in (key for batch in batches for key in batch["object_key"].to_pylist()):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commerce_marts.functions.months import month_number, order_month_number
-from commerce_marts.schemas import BINARY_FILE, MONTH_KEYS, TABLE_SCHEMAS, with_further_columns
+from commerce_marts.schemas import FACT_TABLES, MONTH_KEYS, TABLE_SCHEMAS, with_further_columns
 from commerce_marts.session import JOB_SETTINGS, session_settings
 from commerce_marts.sources.catalog import register_table
 from commerce_marts.sources.files import Folder
@@ -84,9 +84,9 @@ class Warehouse:
 
     def data_files(self, table: str) -> DataFrame:
         """The month keys and byte ``length`` of a partitioned table's files, none being opened."""
-        reader = self.spark.read.format("binaryFile")
-        reader = reader.schema(f"{BINARY_FILE}, order_year string, order_month string")
-        return reader.load(self._month_paths(table, None)).select(*MONTH_KEYS, "length")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        keys = (f"regexp_extract(path, '.*/{key}=([0-9]+)/') AS {key}" for key in MONTH_KEYS)
+        return reader.load(self._month_paths(table, None)).selectExpr(*keys, "length")
 
     def month_folders(self, table: str, months: Collection[int] | None = None) -> list[MonthFolder]:
         """A table's partition folders: all of them, or those of the given month numbers."""
@@ -103,11 +103,16 @@ class Warehouse:
         """
         schema = TABLE_SCHEMAS[table]
         paths = self._month_paths(table, months)
-        if all_columns and paths:
-            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            schema = with_further_columns(schema, reader.parquet(*paths).schema)
+        if all_columns and self.month_folders(table, months):
+            merged = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+            schema = with_further_columns(schema, merged.schema)
         return self._read_paths(table, paths, schema)
 
+    def all_facts(self) -> dict[str, DataFrame]:
+        """Both fact tables by name, for a writing job: a stopped change is finished first."""
+        self.recover()
+        return {table: self.facts(table) for table in FACT_TABLES}
+
     def read_months(
         self, table: str, schema: StructType, months: Collection[int] | None = None
     ) -> DataFrame:
@@ -157,9 +162,12 @@ class Warehouse:
                 self.folder.move(path, retired)
         for staged, path in entry["add"].items():
             self._move_in(staged, path)
-        for table, shape in entry["tables"].items():
-            self._announce(table, StructType.fromJson(shape["schema"]), shape["partition_keys"])
-        self.folder.move(f"{PENDING}/{change_id}", f"{APPLIED}/{change_id}")
+        try:
+            for table, shape in entry["tables"].items():
+                self._announce(table, StructType.fromJson(shape["schema"]), shape["partition_keys"])
+        finally:
+            # The files are in place, so a catalog that refuses them must not block later changes.
+            self.folder.move(f"{PENDING}/{change_id}", f"{APPLIED}/{change_id}")
 
     def _move_in(self, staged: str, path: str) -> None:
         if not self.folder.exists(path):
@@ -175,10 +183,9 @@ class Warehouse:
             register_table(self.spark, self.database, table, location, schema, partition_keys)
 
     def _month_paths(self, table: str, months: Collection[int] | None) -> list[str]:
-        folders = self.month_folders(table, months)
-        if folders and months is None:
-            return [self.folder.path(table)]
-        return [self.folder.path(folder.path) for folder in folders]
+        if months is None:
+            return [self.folder.path(table)] if self.has_table(table) else []
+        return [self.folder.path(folder.path) for folder in self.month_folders(table, months)]
 
     def _read_paths(self, table: str, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
@@ -226,28 +233,23 @@ class Change:
         self.retire(table)
         return self.append(table, rows)
 
-    def append_months(self, table: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def append_months(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to their month folders under new file names; existing files stay as they are.
 
-        Rebalancing gives a quiet month one file and splits a busy month over many tasks. Turn it
-        off for rows that are already partitioned the way they should be written.
+        Every task writes a file for each month that it holds, so see ``operators.layout``.
         """
-        rows = rows.withColumns({key: F.col(key).cast("string") for key in MONTH_KEYS})
-        if rebalance:
-            rows = rows.hint("rebalance", *MONTH_KEYS)
+        rows = rows.withColumns({key: F.expr(f"string({key})") for key in MONTH_KEYS})
         written = self._write(table, rows, MONTH_KEYS)
         self._tables[table] = {"schema": written.schema.jsonValue(), "partition_keys": MONTH_KEYS}
         for folder in _month_folders(self.warehouse.folder, f"{self.staging}/{table}", table):
             self.add(folder.path)
         return written
 
-    def replace_months(
-        self, table: str, rows: DataFrame, months: Collection[int], rebalance: bool = True
-    ) -> DataFrame:
+    def replace_months(self, table: str, rows: DataFrame, months: Collection[int]) -> DataFrame:
         """Replace some months, in both spellings. A month without new rows disappears."""
         for folder in self.warehouse.month_folders(table, months):
             self.retire(folder.path)
-        return self.append_months(table, rows, rebalance)
+        return self.append_months(table, rows)
 
     def add(self, staged: str, path: str | None = None) -> None:
         """Publish a staged file or folder, under the same path unless another is given."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from commerce_marts.operators.arrivals import announcements
+from commerce_marts.operators.skew import spread
 from commerce_marts.plans.loading import load_order_files, not_yet_loaded
 from commerce_marts.session import cached
 from commerce_marts.sources.landing import FetchFiles
@@ -22,7 +23,7 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_order_files(warehouse, batch, load_id, all_fields)
+        load_order_files(warehouse, spread(batch, "object_key"), load_id, all_fields)
 
     return start_stream(warehouse, "arriving_files", files, load, interval=interval)
 
