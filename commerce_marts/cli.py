@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts import commands
-from commerce_marts.plans.loading import MalformedFilesError
+from commerce_marts.plans.loading import LoadOptions, MalformedFilesError
 from commerce_marts.plans.models import ALL_MODELS, BUSINESS_MODELS
 from commerce_marts.plans.quality import QualityGateError
 from commerce_marts.queries.registry import available_queries
@@ -52,17 +52,18 @@ ARGUMENTS = {
     "month": ("month", {"type": int, "choices": range(1, 13), "metavar": "month"}),
     "load_id": ("--load-id", {"help": "names the load, so that a rerun does not repeat it"}),
     "interval": ("--interval", {"help": "keep running, with a batch this often: '1 minute'"}),
-    "strict": ("--strict", {"action": "store_true", "help": "load nothing if a file is malformed"}),
     "refresh": ("--refresh", {"action": "store_true", "help": "also update the stored marts"}),
-    "all_fields": (
-        "--standard-fields",
-        {"dest": "all_fields", "action": "store_false", "help": "ignore fields that senders add"},
-    ),
     "select": (
         "--select",
         {"nargs": "+", "choices": ALL_MODELS, "default": BUSINESS_MODELS, "metavar": "MODEL"},
     ),
 }
+# These together make the parameter ``how``.
+LOAD_ARGUMENTS = (
+    ("--standard-fields", {"action": "store_true", "help": "ignore the fields that senders add"}),
+    ("--strict", {"action": "store_true", "help": "load nothing if a file is malformed"}),
+    ("--time-format", {"action": "append", "default": [], "help": "also read e.g. dd/MM/yyyy"}),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -85,9 +86,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command is None:
         return available_queries()[options.name](spark, options.data_dir)
-    given = {name: getattr(options, name) for name in inspect.signature(options.command).parameters}
-    given["warehouse"] = Warehouse(spark, options.warehouse, options.database)
-    return options.command(**given)
+    given = {**vars(options), "warehouse": Warehouse(spark, options.warehouse, options.database)}
+    if "strict" in options:
+        given["how"] = LoadOptions(not options.standard_fields, options.strict, options.time_format)
+    return options.command(*(given[name] for name in inspect.signature(options.command).parameters))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,11 +104,15 @@ def _parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters:
-            spelling, details = ARGUMENTS[parameter]
-            subcommand.add_argument(spelling, **details)
+            _add_argument(subcommand, parameter)
     query = subcommands.add_parser("query", help="Run a ready-made query over input tables.")
     query.set_defaults(command=None)
     names = sorted(available_queries())
     query.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
-    query.add_argument("data_dir", **ARGUMENTS["data_dir"][1])
+    _add_argument(query, "data_dir")
     return parser
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
+    for spelling, details in LOAD_ARGUMENTS if parameter == "how" else [ARGUMENTS[parameter]]:
+        parser.add_argument(spelling, **details)

@@ -8,6 +8,7 @@ from commerce_marts.functions.months import month_number
 from commerce_marts.operators.nesting import lookup_order, nest_orders
 from commerce_marts.plans import exports, loading, models, upkeep, views
 from commerce_marts.plans.full_run import files_to_dashboard
+from commerce_marts.plans.loading import LoadOptions
 from commerce_marts.plans.merging import merge_feed
 from commerce_marts.plans.quality import check_models
 from commerce_marts.plans.refresh import refresh_marts
@@ -30,34 +31,32 @@ LIVE_TABLES = {
 }
 
 
-def run(warehouse: Warehouse, landing: str, load_id: str | None, all_fields: bool) -> DataFrame:
+def run(warehouse: Warehouse, landing: str, load_id: str | None, how: LoadOptions) -> DataFrame:
     """Load a folder of order files, rebuild and check the models, and show the headlines."""
     files = read_landing_folder(warehouse.spark, landing)
-    return files_to_dashboard(warehouse, files, load_id, all_fields).orderBy("order_yyyymm")
+    return files_to_dashboard(warehouse, files, load_id, how).orderBy("order_yyyymm")
 
 
-def load(
-    warehouse: Warehouse, landing: str, load_id: str | None, all_fields: bool, strict: bool
-) -> DataFrame:
+def load(warehouse: Warehouse, landing: str, load_id: str | None, how: LoadOptions) -> DataFrame:
     """Append every order file under a folder to the facts, and show each file's outcome."""
     files = read_landing_folder(warehouse.spark, landing)
-    outcomes = loading.load_order_files(warehouse, files, load_id, all_fields, strict)
+    outcomes = loading.load_order_files(warehouse, files, load_id, how)
     return outcomes.orderBy("status", "object_key")
 
 
-def watch(warehouse: Warehouse, landing: str, all_fields: bool, interval: str | None) -> None:
+def watch(warehouse: Warehouse, landing: str, how: LoadOptions, interval: str | None) -> None:
     """Load the files of a folder that this command has not seen before."""
     files = stream_landing_folder(warehouse.spark, landing)
-    ingest.load_arriving_files(warehouse, files, all_fields, interval).awaitTermination()
+    ingest.load_arriving_files(warehouse, files, how, interval).awaitTermination()
 
 
 def listen(
-    warehouse: Warehouse, landing: str, data_dir: str, all_fields: bool, interval: str | None
+    warehouse: Warehouse, landing: str, data_dir: str, how: LoadOptions, interval: str | None
 ) -> None:
     """Load the files of a folder that the table of arrival events names, each of them once."""
     events = stream_table(warehouse.spark, data_dir, ARRIVAL_EVENTS)
     fetch = fetch_from_folder(warehouse.spark, landing)
-    ingest.load_announced_files(warehouse, events, fetch, all_fields, interval).awaitTermination()
+    ingest.load_announced_files(warehouse, events, fetch, how, interval).awaitTermination()
 
 
 def append(warehouse: Warehouse, data_dir: str, load_id: str | None, refresh: bool) -> None:

@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_literal(text: str) -> str:
+    """Quote text for use inside SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns that are given as SQL text."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -5,6 +5,10 @@ They take and return SQL text, so that they also fit inside the lambdas of array
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from commerce_marts.functions.columns import string_literal
+
 # Epoch values below this are milliseconds; the others are nanoseconds.
 NANOSECONDS_FROM = 10**15
 # The whole UTC years that a 64-bit count of nanoseconds can express.
@@ -28,15 +32,18 @@ def number_sql(text: str) -> str:
     return f"nanvl({number} % double('Infinity'), NULL)"
 
 
-def instant_sql(text: str) -> str:
+def instant_sql(text: str, formats: Sequence[str] = ()) -> str:
     """An ISO 8601 date or time, or epoch milliseconds or nanoseconds, as an instant.
 
     Each value is read on its own, so one column may mix all forms. A time without a zone is UTC.
+    ``formats`` are Spark datetime patterns without a zone, such as ``dd/MM/yyyy``, tried first.
     """
-    return f"""CASE
+    standard = f"""CASE
         WHEN {text} RLIKE r'{_ISO_TIME}' THEN {_iso_instant(text)}
         WHEN {text} RLIKE r'{_DIGITS}' THEN {_epoch_instant(f"try_cast({text} AS bigint)")}
     END"""
+    readings = [*(_formatted_instant(text, pattern) for pattern in formats), standard]
+    return f"coalesce({', '.join(readings)})"
 
 
 def plausible_sql(instant: str) -> str:
@@ -45,6 +52,10 @@ def plausible_sql(instant: str) -> str:
     return f"({instant} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}')"
 
 
+def _formatted_instant(text: str, pattern: str) -> str:
+    return f"try_to_timestamp({text} || ' Z', {string_literal(pattern + ' X')})"
+
+
 def _epoch_instant(epoch: str) -> str:
     milliseconds, nanoseconds = f"timestamp_millis({epoch})", f"timestamp_micros({epoch} div 1000)"
     return f"if({epoch} < {NANOSECONDS_FROM}, {milliseconds}, {nanoseconds})"

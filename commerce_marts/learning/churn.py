@@ -26,7 +26,7 @@ def predict_churn(orders: DataFrame, month: int) -> DataFrame:
     # Examples with equal counts are fitted as one weighted row, so the iterations stay cheap.
     examples = rhythms.where(F.col("month") < month).groupBy(*_COUNTS, "churned").count()
     current = rhythms.where(F.col("month") == month)
-    with cached(_with_features(examples)) as training:
+    with cached(_with_features(materialize(examples, "churn-examples"))) as training:
         outcomes = dict(training.groupBy("churned").sum("count").collect())
         if len(outcomes) < 2:
             smoothed_share = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)

@@ -15,7 +15,7 @@ from commerce_marts.operators.retention import customer_orders
 from commerce_marts.session import cached, materialize
 
 FEATURES = ("recency_days", "log_orders", "log_revenue")
-CUSTOMERS_PER_TASK = 100_000
+CUSTOMERS_PER_TASK = 10_000
 MAX_TASKS = 20_000
 SEED = 7
 
@@ -47,6 +47,7 @@ def cluster_customers(behavior: DataFrame, groups: int = 5) -> DataFrame:
     # Seeded sampling follows the layout of the rows, so that is made to depend on the data alone.
     tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), MAX_TASKS)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    k_means = KMeans(k=groups, seed=SEED, maxIter=50, tol=0.01, predictionCol="cluster")
+    k_means = KMeans(k=groups, seed=SEED, maxIter=50, tol=0.01, solver="row")
     with cached(laid_out.select("features")) as training:
-        return k_means.fit(training).transform(points).drop("features")
+        model = k_means.fit(training).setPredictionCol("cluster")
+    return model.transform(points).drop("features")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.columns import hash_first
 from commerce_marts.operators.skew import Lookup
-from commerce_marts.session import cached, materialize
+from commerce_marts.session import materialize
 
 # The most frequent sets that are sent to the tasks at once. Any more take further passes.
 SETS_PER_PASS = 200_000
@@ -52,14 +52,14 @@ def frequent_product_sets(
         .groupBy(*hash_first("order_id"))
         .agg(F.collect_set("product_id").alias("products"))
     )
-    with cached(gathered.select("products")) as baskets:
-        members = baskets.select(F.explode("products").alias("product_id"))
-        singles = materialize(_counted(members, threshold), "frequent-products")
-        level = singles.selectExpr("array(product_id) AS product_ids", "count AS baskets")
-        levels = [level.where(F.lit(False))]
-        while passes := [_extend(baskets, part, threshold) for part in _family_batches(level)]:
-            level = reduce(DataFrame.unionByName, passes)
-            levels.append(level)
+    baskets = materialize(gathered.select("products"), "baskets")
+    members = baskets.select(F.explode("products").alias("product_id"))
+    singles = materialize(_counted(members, threshold), "frequent-products")
+    level = singles.selectExpr("array(product_id) AS product_ids", "count AS baskets")
+    levels = [level.where(F.lit(False))]
+    while passes := [_extend(baskets, part, threshold) for part in _family_batches(level)]:
+        level = reduce(DataFrame.unionByName, passes)
+        levels.append(level)
     return _with_lift(reduce(DataFrame.unionByName, levels), singles, total)
 
 

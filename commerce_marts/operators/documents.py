@@ -28,16 +28,19 @@ PREFIXED_OBJECTS = ("customer", "payment")
 ORDER_CONTEXT = ("order_id", "order_timestamp", "order_date", *MONTH_KEYS)
 
 
-def with_order_time(documents: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+def with_order_time(
+    documents: DataFrame, keep_unreadable: bool = False, formats: Sequence[str] = ()
+) -> DataFrame:
     """Parse ``order_timestamp`` and add its UTC ``order_date``, ``order_year`` and ``order_month``.
 
     A document without a readable time belongs to no month, so it is dropped, or with
-    ``keep_unreadable`` kept with nulls in those four columns.
+    ``keep_unreadable`` kept with nulls in those four columns. ``formats`` are further ways in
+    which times may be written.
     """
     missing = [field for field in REQUIRED_FIELDS if field not in documents.columns]
     if missing:
         raise ValueError(f"Order documents lack required fields: {', '.join(missing)}")
-    instant = F.expr(instant_sql("string(order_timestamp)"))
+    instant = F.expr(instant_sql("string(order_timestamp)", formats))
     timed = with_column_once(documents, "order_timestamp", instant)
     readable = plausible_sql("order_timestamp")
     if keep_unreadable:

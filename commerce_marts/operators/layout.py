@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from commerce_marts.operators.skew import Lookup
-from commerce_marts.schemas import MONTH_KEYS
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Gather a quiet month into one task, and split a busy month over as many as it needs."""
-    return rows.hint("rebalance", *MONTH_KEYS)
+def by_date(rows: DataFrame) -> DataFrame:
+    """Gather quiet days into few tasks, and split a busy day over as many as it needs.
+
+    Days spread a busy month over the cluster, and give its files narrow ranges for scans to skip.
+    """
+    return rows.hint("rebalance", "order_date")
 
 
 def rows_without(stored: DataFrame, keys: Lookup) -> DataFrame:
@@ -19,4 +21,4 @@ def rows_without(stored: DataFrame, keys: Lookup) -> DataFrame:
     They come from month folders, so they only need regrouping if the join has scattered them.
     """
     kept = keys.join(stored, "left_anti")
-    return kept if keys.is_small else by_month(kept)
+    return kept if keys.is_small else by_date(kept)

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from commerce_marts.functions.columns import with_column_once, with_expressions
 from commerce_marts.functions.months import order_month_number
-from commerce_marts.operators.documents import REQUIRED_FIELDS, with_order_time
+from commerce_marts.operators.documents import REQUIRED_FIELDS
 from commerce_marts.schemas import CUSTOMER, FACT_ITEMS, ORDER_DOCUMENT, PAYMENT
 
 OK = "ok"
@@ -69,17 +69,16 @@ def split_order_files(
     """One row per array element of every loadable file, and one empty row for each other file.
 
     A row holds its file's ``object_key``, ``uploaded_at``, ``status`` and ``has_items``, and the
-    fields of ``schema`` with the order time parsed. ``renamed`` gives those fields other names.
+    fields of ``schema`` as sent. ``renamed`` gives those fields other names.
     """
     loadable = F.when(F.col("status") == OK, F.col("documents")).cast(ArrayType(renamed or schema))
-    documents = parse_order_files(files, schema).select(
+    return parse_order_files(files, schema).select(
         "object_key", "uploaded_at", "status", "has_items", F.inline_outer(loadable)
     )
-    return with_order_time(documents, keep_unreadable=True)
 
 
 def loaded_documents(split: DataFrame, table: str) -> DataFrame:
-    """The documents that give rows to a fact table.
+    """Of split files with their order times parsed, the documents that give rows to a table.
 
     A file that never mentions ``items`` comes from a sender of order headers, and gives no lines.
     """

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 
 from commerce_marts.operators.dashboards import monthly_summary
 from commerce_marts.plans import models
-from commerce_marts.plans.loading import load_order_files
+from commerce_marts.plans.loading import STANDARD_LOAD, LoadOptions, load_order_files
 from commerce_marts.plans.quality import check_models
 from commerce_marts.sources.warehouse import Warehouse
 
 
 def files_to_dashboard(
-    warehouse: Warehouse, files: DataFrame, load_id: str | None = None, all_fields: bool = False
+    warehouse: Warehouse,
+    files: DataFrame,
+    load_id: str | None = None,
+    options: LoadOptions = STANDARD_LOAD,
 ) -> DataFrame:
     """Load the files, rebuild and check the models, and return one headline row per month.
 
     Bad files end up in the load log and failed assertions in their table; neither withholds the
     figures. A warehouse with a database also registers the facts and every model there.
     """
-    load_order_files(warehouse, files, load_id, all_fields)
+    load_order_files(warehouse, files, load_id, options)
     models.build_models(warehouse, warehouse.all_facts(), models.BUSINESS_MODELS)
     check_models(warehouse, models.BUSINESS_MODELS)
     return monthly_summary(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +17,7 @@ from commerce_marts.operators.drift import (
     fact_rows_with_fields,
     split_with_fields,
 )
-from commerce_marts.operators.layout import by_month
+from commerce_marts.operators.layout import by_date
 from commerce_marts.operators.order_files import MALFORMED, OK, file_outcomes
 from commerce_marts.schemas import FACT_TABLES
 from commerce_marts.session import run_together
@@ -35,26 +36,42 @@ class MalformedFilesError(Exception):
     """A strict load met files that are not valid JSON or that lack required fields."""
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How order files are read.
+
+    ``all_fields`` also keeps the fields that senders have added, at the price of a second pass over
+    the files. ``strict`` refuses the whole load if a file is malformed. ``time_formats`` are Spark
+    datetime patterns for order times that are neither ISO 8601 nor epoch counts.
+    """
+
+    all_fields: bool = False
+    strict: bool = False
+    time_formats: Sequence[str] = ()
+
+
+STANDARD_LOAD = LoadOptions()
+
+
 def load_order_files(
     warehouse: Warehouse,
     files: DataFrame,
     load_id: str | None = None,
-    all_fields: bool = False,
-    strict: bool = False,
+    options: LoadOptions = STANDARD_LOAD,
 ) -> DataFrame:
     """Append the orders of every valid file to both fact tables; return each file's outcome.
 
-    A bad file is named in the load log and does not stop the others, unless the load is ``strict``.
-    Both tables and the log change together, and a load whose ``load_id`` already went through is
-    not repeated. ``all_fields`` also keeps the fields that senders have added, at the price of a
-    second pass over the files.
+    A bad file is named in the load log and does not stop the others. Both tables and the log change
+    together, and a load whose ``load_id`` already went through is not repeated.
     """
     load_id = load_id or new_change_id()
     if not warehouse.has_applied(load_id):
         with warehouse.change(load_id) as change:
-            fields = discover_further_fields(files) if all_fields else []
-            split = change.scratch(split_with_fields(files, fields))
-            if strict:
+            fields = discover_further_fields(files) if options.all_fields else []
+            sent = split_with_fields(files, fields)
+            timed = with_order_time(sent, keep_unreadable=True, formats=options.time_formats)
+            split = change.scratch(timed)
+            if options.strict:
                 _refuse_malformed(split)
             totals = _write_load(change, split, fields, load_id)
         level = logging.WARNING if totals.get("rejected_files") else logging.INFO
@@ -90,7 +107,7 @@ def append_feed(
     """Append every readable document, repeats included, and return the new rows by table."""
     timed = with_order_time(feed)
     added = {table: fact_rows(timed, table) for table in tables}
-    append_facts(warehouse, {table: by_month(rows) for table, rows in added.items()}, load_id)
+    append_facts(warehouse, {table: by_date(rows) for table, rows in added.items()}, load_id)
     return added
 
 
@@ -125,7 +142,7 @@ def _write_load(
     )
 
     def write_facts(table: str) -> None:
-        change.append_months(table, by_month(fact_rows_with_fields(split, table, fields)))
+        change.append_months(table, by_date(fact_rows_with_fields(split, table, fields)))
 
     writes = [partial(write_facts, table) for table in FACT_TABLES]
     writes.append(partial(change.append, LOAD_LOG, outcomes.withColumn("load_id", F.lit(load_id))))

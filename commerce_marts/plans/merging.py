@@ -13,7 +13,7 @@ from commerce_marts.operators.documents import (
     latest_documents,
     with_order_time,
 )
-from commerce_marts.operators.layout import by_month, rows_without
+from commerce_marts.operators.layout import by_date, rows_without
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together
@@ -62,7 +62,7 @@ def _merge_table(change: Change, table: str, latest: DataFrame, incoming: Lookup
     def rewrite() -> None:
         months = months_in(outdated)
         kept = rows_without(warehouse.facts(table, months, all_columns=True), replaced)
-        merged = by_month(fact_rows(latest, table)).unionByName(kept, allowMissingColumns=True)
+        merged = by_date(fact_rows(latest, table)).unionByName(kept, allowMissingColumns=True)
         change.replace_months(table, merged, months)
 
     def record_actions() -> None:

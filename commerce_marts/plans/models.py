@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_marts.operators import retention, staging
 from commerce_marts.operators.categories import category_sales
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 
 class Model(NamedTuple):
-    """A table derived from one source, with its control column and its assertions.
+    """A table derived from one source, with its control column, assertions and display order.
 
     A model without a source is built from the session. One without a control column is a working
     table that other models share, and is not reported.
@@ -43,6 +44,7 @@ class Model(NamedTuple):
     control_column: str | None = None
     not_null: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 MODELS = {
@@ -62,6 +64,7 @@ MODELS = {
         "revenue",
         not_null=("order_yyyymm", "revenue"),
         unique=("order_yyyymm",),
+        order=("order_yyyymm",),
     ),
     REVENUE_GROWTH: Model(
         MONTHLY_REVENUE,
@@ -69,9 +72,14 @@ MODELS = {
         "cumulative_revenue",
         not_null=("order_yyyymm", "revenue"),
         unique=("order_yyyymm",),
+        order=("order_yyyymm",),
     ),
     CATEGORY_SALES: Model(
-        STAGED_ITEMS, category_sales, "category_revenue", not_null=("category", "category_revenue")
+        STAGED_ITEMS,
+        category_sales,
+        "category_revenue",
+        not_null=("category", "category_revenue"),
+        order=("order_year", "order_month", "category"),
     ),
     CUSTOMER_HISTORIES: Model(STAGED_ORDERS, partial(retention.customer_histories, guests=True)),
     COHORT_RETENTION: Model(
@@ -79,12 +87,14 @@ MODELS = {
         retention.cohort_retention,
         "active_customers",
         not_null=("cohort_month",),
+        order=("cohort_month", "months_since_cohort"),
     ),
     MONTHLY_CHURN: Model(
         CUSTOMER_HISTORIES,
         lambda histories: retention.backward_churn(retention.monthly_activity(histories)),
         "churned_customers",
         not_null=("order_month_start", "churn_rate"),
+        order=("order_month_start",),
     ),
     STARTER_FIRST: Model(None, staging.starter_first, "id", not_null=("id",), unique=("id",)),
     STARTER_SECOND: Model(
@@ -128,6 +138,12 @@ def build_models(
         build_from({**facts, None: warehouse.spark})
 
 
+def read_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored model. Files keep no order, so a mart is sorted by its key here, nulls last."""
+    rows, order = warehouse.read(name), MODELS[name].order
+    return rows.orderBy(*map(F.asc_nulls_last, order)) if order else rows
+
+
 def model_report(warehouse: Warehouse, names: Collection[str] = ALL_MODELS) -> DataFrame:
     """The row count and control total of each stored model."""
     reported = {name: MODELS[name].control_column for name in names if MODELS[name].control_column}

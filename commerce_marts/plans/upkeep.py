@@ -18,7 +18,7 @@ from commerce_marts.operators.duplicates import (
     reloaded_orders,
     with_plain_months,
 )
-from commerce_marts.operators.layout import by_month, rows_without
+from commerce_marts.operators.layout import by_date, rows_without
 from commerce_marts.operators.skew import Lookup, repeat_rows
 from commerce_marts.schemas import FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together, session_settings
@@ -109,7 +109,7 @@ def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup
     if months:
         affected = order_month_number().isin(months)
         others = with_plain_months(rows_without(facts.where(affected), reloaded))
-        repaired = by_month(repeat_rows(counted.where(affected).drop(COPIES), KEEP))
+        repaired = by_date(repeat_rows(counted.where(affected).drop(COPIES), KEEP))
         change.replace_months(table, others.unionByName(repaired), months)
 
 

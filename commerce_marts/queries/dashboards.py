@@ -8,7 +8,7 @@ from commerce_marts.operators import categories, dashboards
 from commerce_marts.operators.revenue import revenue_cube
 from commerce_marts.operators.staging import stage_orders
 from commerce_marts.plans import models
-from commerce_marts.queries.workspace import stored_model, stored_models
+from commerce_marts.queries.workspace import stored_models
 from commerce_marts.schemas import FACT_ORDERS
 from commerce_marts.sources.tables import read_facts, read_table
 
@@ -16,17 +16,17 @@ from commerce_marts.sources.tables import read_facts, read_table
 def dashboard_revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and customers, growth on last month and last year, and the year to date."""
     names = (models.MONTHLY_REVENUE, models.REVENUE_GROWTH, models.MONTHLY_CHURN)
-    return dashboards.revenue_overview(*map(stored_models(spark, data_dir, *names).read, names))
+    return dashboards.revenue_overview(*_marts(spark, data_dir, *names))
 
 
 def dashboard_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue, share, rank and growth."""
-    return dashboards.category_performance(stored_model(spark, data_dir, models.CATEGORY_SALES))
+    return dashboards.category_performance(*_marts(spark, data_dir, models.CATEGORY_SALES))
 
 
 def dashboard_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full cohort triangle, with retention rates and explicit zeros."""
-    return dashboards.retention_matrix(stored_model(spark, data_dir, models.COHORT_RETENTION))
+    return dashboards.retention_matrix(*_marts(spark, data_dir, models.COHORT_RETENTION))
 
 
 def revenue_by_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +37,7 @@ def revenue_by_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer segments buy which categories in each month."""
     return categories.category_sales_by_segment(*read_facts(spark, data_dir).values())
+
+
+def _marts(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return list(map(stored_models(spark, data_dir, *names).read, names))

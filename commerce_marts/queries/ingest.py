@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_marts.functions.months import plain_month_keys
 from commerce_marts.operators.census import Tally, filled_columns, labelled, side_by_side
 from commerce_marts.plans.full_run import files_to_dashboard
-from commerce_marts.plans.loading import load_order_files
+from commerce_marts.plans.loading import LoadOptions, load_order_files
 from commerce_marts.queries.workspace import new_warehouse
 from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, FACT_TABLES, ORDER_FILES
 from commerce_marts.sources.landing import fetch_from_table, read_landing_table
@@ -76,5 +76,6 @@ def raw_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str, all_fields: bool = False) -> Warehouse:
     warehouse = new_warehouse(spark)
-    load_order_files(warehouse, read_landing_table(spark, data_dir), all_fields=all_fields)
+    options = LoadOptions(all_fields=all_fields)
+    load_order_files(warehouse, read_landing_table(spark, data_dir), options=options)
     return warehouse

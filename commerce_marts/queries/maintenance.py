@@ -36,7 +36,8 @@ def register_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by month, register the folders as tables and list the partitions found."""
     warehouse, database = stored_facts(spark, data_dir), spark.catalog.currentDatabase()
     upkeep.register_facts(warehouse, database)
-    return upkeep.list_partitions(warehouse, database)
+    # Computed now, because a later run may point these names at other folders.
+    return materialize(upkeep.list_partitions(warehouse, database), "partitions")
 
 
 def read_month_partition(

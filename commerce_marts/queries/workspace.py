@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.plans.loading import append_facts
-from commerce_marts.plans.models import build_models, source_tables
+from commerce_marts.plans.models import build_models, read_model, source_tables
 from commerce_marts.plans.views import publish_views, tables_under
 from commerce_marts.schemas import FACT_TABLES, TABLE_SCHEMAS
 from commerce_marts.session import scratch_folder
@@ -39,7 +39,7 @@ def stored_models(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
 
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Build and store one model, and read it back."""
-    return stored_models(spark, data_dir, name).read(name)
+    return read_model(stored_models(spark, data_dir, name), name)
 
 
 def published_views(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -58,6 +58,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -66,7 +71,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="commerce-marts-"))
         shared = spark.sparkContext.getCheckpointDir()

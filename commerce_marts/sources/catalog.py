@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from commerce_marts.functions.columns import quoted
+from commerce_marts.functions.columns import quoted, string_literal
 from commerce_marts.schemas import with_further_columns
 
 
@@ -31,46 +31,40 @@ def register_table(
     replacing one never touches data; a managed table of the same name is refused for that reason.
     """
     name = qualified(database, table)
-    current = False
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table.")
-        if _registered_location(spark, name) == location:
-            registered = spark.table(name).schema
-            if partition_keys:
-                schema = with_further_columns(registered, schema)
-            current = _column_list(registered) == _column_list(schema)
-        if not current:
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        _create_table(spark, name, location, schema, partition_keys)
+    else:
+        registered = _schema_at(spark, name, location)
+        if registered and partition_keys:
+            schema = with_further_columns(registered, schema)
+        if registered and _column_list(registered) == _column_list(schema):
+            spark.catalog.refreshTable(name)
+        else:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if not current:
-        _create_table(spark, database, name, location, schema, partition_keys)
+            _create_table(spark, name, location, schema, partition_keys)
     if partition_keys:
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
+
+
+def _schema_at(spark: SparkSession, name: str, location: str) -> StructType | None:
+    """The columns of a registered table, or None if it points somewhere else."""
+    entry = spark.catalog.getTable(name)
+    if entry.tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table.")
+    return spark.table(name).schema if entry.description == location else None
 
 
 def _create_table(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    location: str,
-    schema: StructType,
-    partition_keys: Sequence[str],
+    spark: SparkSession, name: str, location: str, schema: StructType, partition_keys: Sequence[str]
 ) -> None:
-    if not spark.catalog.databaseExists(quoted(database)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     partitioning = f"PARTITIONED BY ({', '.join(partition_keys)})" if partition_keys else ""
-    literal = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Catalogs respell a location, so the comment keeps it as it was given.
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {partitioning} "
-        f"LOCATION {literal} TBLPROPERTIES (registered_from = {literal})"
+        f"LOCATION {string_literal(location)} COMMENT {string_literal(location)}"
     )
 
 
 def _column_list(schema: StructType) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-
-
-def _registered_location(spark: SparkSession, name: str) -> str | None:
-    """The location as it was given; catalogs respell the one they report."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("registered_from")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,20 @@ class Folder:
         if not self._file_system.rename(self._resolve(source), destination):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}.")
 
+    def touch(self, relative: str) -> None:
+        """Mark a file as changed just now."""
+        self._file_system.setTimes(self._resolve(relative), int(time.time() * 1000), -1)
+
+    def idle_seconds(self, relative: str) -> float | None:
+        """How long ago a file was last changed, or None if it is gone."""
+        try:
+            status = self._file_system.getFileStatus(self._resolve(relative))
+        except Py4JJavaError:
+            if self.exists(relative):
+                raise
+            return None
+        return time.time() - status.getModificationTime() / 1000
+
     def write_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file that does not exist yet."""
         stream = self._file_system.create(self._resolve(relative), False)

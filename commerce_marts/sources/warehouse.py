@@ -11,13 +11,14 @@ only then are the files moved into place. A job that stops before the list is sa
 nothing; one that stops later is finished by the next job. Replaced folders are kept under
 ``_retired`` and never deleted here.
 
-This needs one writer at a time, and the atomic renames that Spark's own committer relies on.
+This needs one writer per table, and the atomic renames that Spark's own committer relies on.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -39,6 +40,10 @@ RETIRED = "_retired"
 PENDING = "_journal/pending"
 APPLIED = "_journal/applied"
 
+# A job touches its journal entry at every move, so one that is silent for this long has stopped.
+ABANDONED_AFTER_SECONDS = 60
+POLL_SECONDS = 0.5
+
 
 class MonthFolder(NamedTuple):
     """One partition folder, with its keys as spelled: ``4`` and ``04`` are two folders."""
@@ -149,19 +154,19 @@ class Warehouse:
         return self.read(table)
 
     def recover(self) -> None:
-        """Finish the moves of a job that stopped while publishing."""
+        """Wait for the jobs that are publishing now, and finish the moves of any that stopped."""
         for change_id in self.folder.names(PENDING):
-            self._publish(change_id)
+            while (idle := self.folder.idle_seconds(f"{PENDING}/{change_id}")) is not None:
+                if idle >= ABANDONED_AFTER_SECONDS:
+                    self._publish(change_id)
+                else:
+                    time.sleep(POLL_SECONDS)
 
     def _publish(self, change_id: str) -> None:
-        """Carry out a saved list of moves, skipping those that an earlier attempt made."""
         entry = json.loads(self.folder.read_text(f"{PENDING}/{change_id}"))
-        for path in entry["retire"]:
-            retired = f"{RETIRED}/{change_id}/{path}"
-            if not self.folder.exists(retired):
-                self.folder.move(path, retired)
-        for staged, path in entry["add"].items():
-            self._move_in(staged, path)
+        for source, target in self._outstanding_moves(change_id, entry):
+            self.folder.touch(f"{PENDING}/{change_id}")
+            self.folder.move(source, target)
         try:
             for table, shape in entry["tables"].items():
                 self._announce(table, StructType.fromJson(shape["schema"]), shape["partition_keys"])
@@ -169,12 +174,17 @@ class Warehouse:
             # The files are in place, so a catalog that refuses them must not block later changes.
             self.folder.move(f"{PENDING}/{change_id}", f"{APPLIED}/{change_id}")
 
-    def _move_in(self, staged: str, path: str) -> None:
-        if not self.folder.exists(path):
-            self.folder.move(staged, path)
-            return
-        for name in self.folder.names(staged):
-            self.folder.move(f"{staged}/{name}", f"{path}/{name}")
+    def _outstanding_moves(self, change_id: str, entry: dict) -> Iterator[tuple[str, str]]:
+        """The moves of a change that no earlier attempt has made, each looked up when it is due."""
+        for path in entry["retire"]:
+            if not self.folder.exists(f"{RETIRED}/{change_id}/{path}"):
+                yield path, f"{RETIRED}/{change_id}/{path}"
+        for staged, path in entry["add"].items():
+            if not self.folder.exists(path):
+                yield staged, path
+            else:
+                for name in self.folder.names(staged):
+                    yield f"{staged}/{name}", f"{path}/{name}"
 
     def _announce(self, table: str, schema: StructType, partition_keys: list[str]) -> None:
         self._written_schemas[table] = schema

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from commerce_marts.session import JOB_SETTINGS, session_settings
+from commerce_marts.session import JOB_SETTINGS, is_single_machine, session_settings
 from commerce_marts.sources.warehouse import Warehouse
 
 CHECKPOINTS = "_checkpoints"
@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_stream(
@@ -49,7 +50,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-    with session_settings(rows.sparkSession, {**JOB_SETTINGS, **STATE_SETTINGS}):
+    with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         return writer.start(checkpointLocation=warehouse.folder.path(f"{CHECKPOINTS}/{name}"))
 
 
@@ -62,6 +63,15 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_distinct_in_task, rows.schema).dropDuplicates()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {**JOB_SETTINGS, **STATE_SETTINGS}
+    if is_single_machine(spark):
+        # Spark never merges a stream's partitions, and each one opens a state store of its own.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
 def _distinct_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)

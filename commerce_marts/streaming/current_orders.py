@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from commerce_marts.functions.money import money_sum
 from commerce_marts.functions.months import order_month_number
 from commerce_marts.operators.documents import flatten_orders, order_identity, with_order_time
-from commerce_marts.operators.layout import by_month
+from commerce_marts.operators.layout import by_date
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import LEDGER_ENTRY
 from commerce_marts.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def follow_daily_revenue(
     def store(batch: DataFrame, change_id: str) -> None:
         with warehouse.change(change_id) as change:
             entries = _ledger_entries(warehouse, change.scratch(batch))
-            entries = change.append_months(ORDER_LEDGER, by_month(entries))
+            entries = change.append_months(ORDER_LEDGER, by_date(entries))
             stored = warehouse.read_if_present(LIVE_DAILY_REVENUE)
             change.replace(LIVE_DAILY_REVENUE, _updated_days(stored, entries))
 

@@ -7,7 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commerce_marts.operators.arrivals import announcements
 from commerce_marts.operators.skew import spread
-from commerce_marts.plans.loading import load_order_files, not_yet_loaded
+from commerce_marts.plans.loading import (
+    STANDARD_LOAD,
+    LoadOptions,
+    load_order_files,
+    not_yet_loaded,
+)
 from commerce_marts.session import cached
 from commerce_marts.sources.landing import FetchFiles
 from commerce_marts.sources.warehouse import Warehouse
@@ -15,7 +20,10 @@ from commerce_marts.streaming.batches import start_stream
 
 
 def load_arriving_files(
-    warehouse: Warehouse, files: DataFrame, all_fields: bool = False, interval: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    options: LoadOptions = STANDARD_LOAD,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Load each file of a stream into both fact tables exactly once.
 
@@ -23,7 +31,7 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_order_files(warehouse, spread(batch, "object_key"), load_id, all_fields)
+        load_order_files(warehouse, spread(batch, "object_key"), load_id, options)
 
     return start_stream(warehouse, "arriving_files", files, load, interval=interval)
 
@@ -32,7 +40,7 @@ def load_announced_files(
     warehouse: Warehouse,
     events: DataFrame,
     fetch: FetchFiles,
-    all_fields: bool = False,
+    options: LoadOptions = STANDARD_LOAD,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each file that a stream of notifications names, once however often it is named.
@@ -43,7 +51,7 @@ def load_announced_files(
 
     def load(batch: DataFrame, load_id: str) -> None:
         with cached(not_yet_loaded(warehouse, batch.distinct())) as keys:
-            load_order_files(warehouse, fetch(keys), load_id, all_fields)
+            load_order_files(warehouse, fetch(keys), load_id, options)
 
     keys = announcements(events).select("object_key")
     return start_stream(warehouse, "announced_files", keys, load, interval=interval)

@@ -73,6 +73,7 @@ def database() -> str:
 def stop_at_move(monkeypatch):
     """Arrange that the job is stopped, once, just before a file move whose target holds a text."""
     move = Folder.move
+    monkeypatch.setattr("commerce_marts.sources.warehouse.ABANDONED_AFTER_SECONDS", 0)
 
     def arrange(text: str, skip: int = 0) -> None:
         seen = []

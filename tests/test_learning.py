@@ -166,7 +166,7 @@ def test_models_give_finite_answers_on_awkward_tiny_and_empty_input(
 
     check(awkward_dir)
     add_file(tmp_path, PRODUCT_CATALOG, TOYS)
-    for days in ([], ["2025-06-01", "2025-11-01"]):
-        add_file(tmp_path, FACT_ORDERS, [order("A", day) for day in days])
+    for days in ([], ["2025-06-01", "2025-11-01"], ["2025-10-01", "2025-11-02"]):
+        add_file(tmp_path, FACT_ORDERS, [order("A", day, customer=days[0]) for day in days])
         add_file(tmp_path, FACT_ITEMS, [line("A", day) for day in days])
         check(tmp_path)

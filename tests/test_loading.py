@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,10 +21,10 @@ DAY = "2025-03-04"
 GOOD = json.dumps([document("A", DAY)])
 
 
-def load(warehouse, *bodies, **options):
+def load(warehouse, *bodies, load_id=None, **options):
     files = [landed(f"f{number:02d}", body) for number, body in enumerate(bodies)]
     rows = frame(warehouse.spark, ORDER_FILES, files)
-    return loading.load_order_files(warehouse, rows, **options)
+    return loading.load_order_files(warehouse, rows, load_id, loading.LoadOptions(**options))
 
 
 def further_values(warehouse, table) -> dict[str, dict]:
@@ -82,6 +83,14 @@ def test_numbers_in_text_fields_keep_their_spelling(warehouse):
     assert {found for (found,) in rows_of(warehouse.facts(FACT_ORDERS), "order_id")} == set(ids)
 
 
+def test_further_time_formats_are_read_as_utc(warehouse):
+    times = ["01/10/2023", "20231001", "2023-10-01", "1 Oct '23", "31/31/2023", "01/10/2023 x"]
+    formats = ["dd/MM/yyyy", "yyyyMMdd", "d MMM ''yy"]
+    load(warehouse, [document("A", text) for text in times], time_formats=formats)
+    stored = rows_of(warehouse.facts(FACT_ORDERS), "order_timestamp")
+    assert stored == [(datetime(2023, 10, 1),)] * 4
+
+
 def test_of_a_repeated_key_the_last_counts(warehouse):
     twice = GOOD.replace('"order_id": "A"', '"order_id": "first", "order_\\u0069d": "last"')
     load(warehouse, twice, twice.replace("items", "other"))

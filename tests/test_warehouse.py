@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +13,7 @@ from commerce_marts.functions.months import month_number
 from commerce_marts.plans.upkeep import list_partitions, register_facts
 from commerce_marts.schemas import FACT_ORDERS
 from commerce_marts.session import CHECKPOINT_DIR, scratch_folder, session_settings
+from commerce_marts.sources.files import Folder
 from commerce_marts.sources.warehouse import RETIRED, STAGING, Warehouse
 from tests.builders import data_files, frame, line, order, restarted, store
 from tests.comparing import rows_of
@@ -54,6 +58,27 @@ def test_a_stop_at_any_move_ends_with_all_of_a_change_or_none(warehouse, stop_at
     assert reopened.read("numbers").count() == (2 if applied else 1)
 
 
+def test_a_change_that_another_job_is_publishing_is_waited_for(spark, warehouse, monkeypatch):
+    move, halfway, movers = Folder.move, threading.Event(), set()
+
+    def slow_move(folder, source, target):
+        movers.add(threading.get_ident())
+        if target == "numbers":
+            halfway.set()
+            time.sleep(1)
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", slow_move)
+    other = restarted(warehouse)
+    with ThreadPoolExecutor() as pool:
+        publishing = pool.submit(warehouse.store, "numbers", spark.range(1))
+        assert halfway.wait(timeout=120)
+        other.recover()
+        assert other.has_table("numbers")
+    assert publishing.exception() is None
+    assert threading.get_ident() not in movers
+
+
 def test_replaced_data_is_kept(spark, warehouse):
     warehouse.store("numbers", spark.range(1))
     earlier = {path.name for path in data_files(warehouse, "numbers")}
