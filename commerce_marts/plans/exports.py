@@ -102,6 +102,7 @@ def _json_arrays(texts: DataFrame, file_bytes: int) -> DataFrame:
     needed = F.ceil(F.sum(F.octet_length("text")) / file_bytes)
     files_per_month = texts.groupBy("stem").agg(needed.alias("files"))
     elements = F.array_join(F.sort_array(F.collect_list("text")), ",\n")
+    # One row per month is broadcast, however many orders there are.
     return (
         texts.join(F.broadcast(files_per_month), "stem")
         .groupBy("stem", F.pmod(F.xxhash64("text"), "files"))

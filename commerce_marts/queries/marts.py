@@ -53,12 +53,12 @@ def mart_monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store every model, and report each table's row count and control total."""
-    return models.model_report(stored_models(spark, data_dir, *models.ALL_MODELS))
+    return models.model_report(stored_models(spark, data_dir, *models.ALL_MODELS, in_catalog=True))
 
 
 def scheduled_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model, run all assertions on the stored tables and give the verdict."""
-    return check_models(stored_models(spark, data_dir, *models.ALL_MODELS))
+    return check_models(stored_models(spark, data_dir, *models.ALL_MODELS, in_catalog=True))
 
 
 def refresh_revenue_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,18 @@ def stored_facts(
     return warehouse
 
 
-def stored_models(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse with these models built from the input, replacing tables of their names."""
-    warehouse = new_warehouse(spark, in_catalog=True)
+def stored_models(
+    spark: SparkSession, data_dir: str, *names: str, in_catalog: bool = False
+) -> Warehouse:
+    """A new warehouse with these models built from the input's fact tables."""
+    warehouse = new_warehouse(spark, in_catalog)
     build_models(warehouse, read_facts(spark, data_dir, source_tables(names)), names)
     return warehouse
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Build and store one model, and read it back."""
-    return read_model(stored_models(spark, data_dir, name), name)
+    """Build and store one model, replacing the catalog table of its name, and read it back."""
+    return read_model(stored_models(spark, data_dir, name, in_catalog=True), name)
 
 
 def published_views(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

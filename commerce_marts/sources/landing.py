@@ -49,8 +49,20 @@ def stream_landing_folder(
 
 
 def fetch_from_table(files: DataFrame) -> FetchFiles:
-    """Look announced keys up in a table of files. Unless keys abound, no body is shuffled."""
-    return lambda keys: Lookup(keys, "object_key").join(files, "left_semi")
+    """Look announced keys up in a table of files. Unless keys abound, no body is shuffled.
+
+    A narrow scan first finds when those files were uploaded. The table grows in time order, so the
+    scan of the bodies can then skip the rest of its history.
+    """
+
+    def fetch(keys: DataFrame) -> DataFrame:
+        announced = Lookup(keys, "object_key").join(files, "left_semi")
+        uploaded = F.unix_micros("uploaded_at")
+        span = announced.agg(F.min(uploaded), F.max(uploaded)).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+        return announced.where(F.col("uploaded_at").between(first, last))
+
+    return fetch
 
 
 def fetch_from_folder(spark: SparkSession, location: str) -> FetchFiles:

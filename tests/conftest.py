@@ -32,7 +32,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Asuncion",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Lets all tests and their sessions share generated code.
+        # Hadoop starts a process for each local file that it creates, so checksum files are costly.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Lets all tests and their streams share generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

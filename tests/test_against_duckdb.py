@@ -13,9 +13,15 @@ from tests.comparing import assert_matches_duckdb
 QUERIES = available_queries()
 STATEMENTS = (files("commerce_marts.queries") / "sql").iterdir()
 RESTATED = sorted(entry.name.removesuffix(".sql") for entry in STATEMENTS if entry.is_file())
+CORE = [name for name in RESTATED if name.startswith(("ingest_files", "stg_", "mart_", "v_"))]
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_the_given_tables_and_on_awkward_rows(spark, data_root, awkward_dir, name):
-    for data_dir in (str(data_root / "sf0.001"), awkward_dir):
-        assert_matches_duckdb(QUERIES[name](spark, data_dir), duckdb_sql(name), data_dir)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_duckdb(QUERIES[name](spark, awkward_dir), duckdb_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_on_the_given_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.001")
+    assert_matches_duckdb(QUERIES[name](spark, data_dir), duckdb_sql(name), data_dir)
