@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_marts import commands
 from commerce_marts.plans.loading import LoadOptions, MalformedFilesError
 from commerce_marts.plans.models import ALL_MODELS, BUSINESS_MODELS
+from commerce_marts.plans.pages import PAGES
 from commerce_marts.plans.quality import QualityGateError
 from commerce_marts.queries.registry import available_queries
 from commerce_marts.session import build_session
@@ -25,6 +26,7 @@ WAREHOUSE_COMMANDS = (
     commands.watch,
     commands.listen,
     commands.append,
+    commands.import_facts,
     commands.merge,
     commands.quarantine,
     commands.follow,
@@ -36,6 +38,7 @@ WAREHOUSE_COMMANDS = (
     commands.recover,
     commands.export_reports,
     commands.export_orders,
+    commands.show_page,
     commands.show_order,
     commands.show_month,
 )
@@ -44,9 +47,11 @@ WAREHOUSE_COMMANDS = (
 ARGUMENTS = {
     "warehouse": ("warehouse", {"help": "folder that holds the stored tables"}),
     "landing": ("landing", {"help": "folder of JSON order files"}),
-    "data_dir": ("data_dir", {"help": "folder of input tables, such as raw_orders.parquet"}),
+    "data_dir": ("data_dir", {"help": "folder of input tables, or a warehouse"}),
+    "source": ("source", {"help": "folder that holds fact_orders and fact_order_items"}),
     "target": ("target", {"help": "folder to export to"}),
     "table": ("table", {"choices": tuple(commands.LIVE_TABLES)}),
+    "page": ("page", {"choices": tuple(PAGES)}),
     "order_id": ("order_id", {}),
     "year": ("year", {"type": int}),
     "month": ("month", {"type": int, "choices": range(1, 13), "metavar": "month"}),

@@ -10,9 +10,11 @@ from commerce_marts.plans import exports, loading, models, upkeep, views
 from commerce_marts.plans.full_run import files_to_dashboard
 from commerce_marts.plans.loading import LoadOptions
 from commerce_marts.plans.merging import merge_feed
+from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
 from commerce_marts.plans.refresh import refresh_marts
 from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, FACT_TABLES, RAW_ORDERS
+from commerce_marts.sources.foreign_facts import read_foreign_facts
 from commerce_marts.sources.landing import (
     fetch_from_folder,
     read_landing_folder,
@@ -67,6 +69,13 @@ def append(warehouse: Warehouse, data_dir: str, load_id: str | None, refresh: bo
         refresh_marts(warehouse, added[FACT_ORDERS])
 
 
+def import_facts(warehouse: Warehouse, source: str, load_id: str | None) -> None:
+    """Append the month-partitioned fact folders of another loader, unifying their column types."""
+    foreign = Warehouse(warehouse.spark, source)
+    facts = {table: read_foreign_facts(foreign, table) for table in FACT_TABLES}
+    loading.append_facts(warehouse, facts, load_id)
+
+
 def merge(warehouse: Warehouse, data_dir: str) -> None:
     """Merge the document feed into the facts, each order's latest document replacing its rows."""
     merge_feed(warehouse, read_table(warehouse.spark, data_dir, RAW_ORDERS))
@@ -127,6 +136,12 @@ def export_orders(warehouse: Warehouse, target: str) -> None:
     exports.export_orders(Warehouse(warehouse.spark, target), documents)
 
 
+def show_page(warehouse: Warehouse, page: str) -> DataFrame:
+    """Show the figures of a dashboard page, from the stored marts."""
+    figures = read_page(warehouse, page)
+    return figures.orderBy(*figures.columns)
+
+
 def show_order(warehouse: Warehouse, order_id: str) -> DataFrame:
     """Show every order row and line stored under an id."""
     return lookup_order(*map(warehouse.facts, FACT_TABLES), order_id)

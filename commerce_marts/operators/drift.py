@@ -24,13 +24,12 @@ from commerce_marts.schemas import (
     FACT_ITEMS,
     FACT_ORDERS,
     ITEM,
+    MAX_FURTHER_FIELDS,
     ORDER_DOCUMENT,
     PAYMENT,
     TABLE_SCHEMAS,
 )
 
-# Beyond this a sender is using data as keys, and the load stops rather than widen a table for good.
-MAX_FURTHER_FIELDS = 5_000
 # Marks a sender's field whose name is taken, such as an item's own ``line_total``.
 TAKEN_NAME_PREFIX = "sent_"
 

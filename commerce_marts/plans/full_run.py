@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from commerce_marts.operators.dashboards import monthly_summary
 from commerce_marts.plans import models
 from commerce_marts.plans.loading import STANDARD_LOAD, LoadOptions, load_order_files
+from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
 from commerce_marts.sources.warehouse import Warehouse
 
@@ -25,10 +25,4 @@ def files_to_dashboard(
     load_order_files(warehouse, files, load_id, options)
     models.build_models(warehouse, warehouse.all_facts(), models.BUSINESS_MODELS)
     check_models(warehouse, models.BUSINESS_MODELS)
-    return monthly_summary(
-        monthly=warehouse.read(models.MONTHLY_REVENUE),
-        growth=warehouse.read(models.REVENUE_GROWTH),
-        sales=warehouse.read(models.CATEGORY_SALES),
-        cohorts=warehouse.read(models.COHORT_RETENTION),
-        churn=warehouse.read(models.MONTHLY_CHURN),
-    )
+    return read_page(warehouse, "headlines")

@@ -31,7 +31,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, tables: Sequence[str] = FA
     """
     documents = with_order_time(_needed_for(tables, feed).where("order_id IS NOT NULL"))
     without_id = feed.where("order_id IS NULL")
-    with warehouse.change() as change:
+    with warehouse.change(rewrites=tables) as change:
         latest = change.scratch(latest_documents(documents))
         incoming = Lookup(latest.select("order_id"), "order_id")
         jobs = [partial(_merge_table, change, table, latest, incoming) for table in tables]

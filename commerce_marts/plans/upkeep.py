@@ -25,7 +25,7 @@ from commerce_marts.session import run_together, session_settings
 from commerce_marts.sources.catalog import qualified, register_table
 from commerce_marts.sources.warehouse import Change, Warehouse, months_in
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 _MONTHS_SIDE_BY_SIDE = {
     # Otherwise Spark would run a union of single partitions, such as small months, in one task.
@@ -68,7 +68,7 @@ def repair_reloads(warehouse: Warehouse) -> None:
     The order rows are the only evidence of how often the lines were loaded, so both tables change
     together. Months without a surplus row are not rewritten.
     """
-    with warehouse.change() as change:
+    with warehouse.change(rewrites=FACT_TABLES) as change:
         facts = {table: warehouse.facts(table, all_columns=True) for table in FACT_TABLES}
         reloaded = Lookup(change.scratch(reloaded_orders(facts[FACT_ORDERS])), "order_id")
         repairs = [partial(_repair_table, change, *table, reloaded) for table in facts.items()]
@@ -94,7 +94,10 @@ def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYT
     A task reads several small files and writes one, so nothing is shuffled. A month that is already
     compact is left alone, and a regular run only pays for recent loads.
     """
-    with warehouse.change() as change, session_settings(warehouse.spark, _MONTHS_SIDE_BY_SIDE):
+    with (
+        session_settings(warehouse.spark, _MONTHS_SIDE_BY_SIDE),
+        warehouse.change(rewrites=FACT_TABLES) as change,
+    ):
         wanted = defaultdict(dict)
         for table, month, files, size, padded in month_files(warehouse).collect():
             enough = min(files, math.ceil(size / target_file_bytes))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.operators import categories, dashboards
+from commerce_marts.operators import categories
 from commerce_marts.operators.revenue import revenue_cube
 from commerce_marts.operators.staging import stage_orders
-from commerce_marts.plans import models
+from commerce_marts.plans.pages import PAGES, read_page
 from commerce_marts.queries.workspace import stored_models
 from commerce_marts.schemas import FACT_ORDERS
 from commerce_marts.sources.tables import read_facts, read_table
@@ -15,18 +15,17 @@ from commerce_marts.sources.tables import read_facts, read_table
 
 def dashboard_revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and customers, growth on last month and last year, and the year to date."""
-    names = (models.MONTHLY_REVENUE, models.REVENUE_GROWTH, models.MONTHLY_CHURN)
-    return dashboards.revenue_overview(*_marts(spark, data_dir, *names))
+    return _page(spark, data_dir, "revenue")
 
 
 def dashboard_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue, share, rank and growth."""
-    return dashboards.category_performance(*_marts(spark, data_dir, models.CATEGORY_SALES))
+    return _page(spark, data_dir, "categories")
 
 
 def dashboard_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full cohort triangle, with retention rates and explicit zeros."""
-    return dashboards.retention_matrix(*_marts(spark, data_dir, models.COHORT_RETENTION))
+    return _page(spark, data_dir, "retention")
 
 
 def revenue_by_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +38,5 @@ def category_sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_sales_by_segment(*read_facts(spark, data_dir).values())
 
 
-def _marts(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return list(map(stored_models(spark, data_dir, *names).read, names))
+def _page(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_page(stored_models(spark, data_dir, *PAGES[name].marts), name)

@@ -10,8 +10,7 @@ from commerce_marts.plans.views import publish_views, tables_under
 from commerce_marts.schemas import FACT_TABLES, TABLE_SCHEMAS
 from commerce_marts.session import scratch_folder
 from commerce_marts.sources.catalog import register_table
-from commerce_marts.sources.files import Folder
-from commerce_marts.sources.tables import read_facts, table_path
+from commerce_marts.sources.tables import locate_table, read_facts
 from commerce_marts.sources.warehouse import Warehouse
 
 
@@ -48,8 +47,8 @@ def published_views(spark: SparkSession, data_dir: str, *names: str) -> dict[str
     """Register the input's fact tables where they lie, and publish these views over them."""
     database = spark.catalog.currentDatabase()
     for table in tables_under(names):
-        location = Folder(spark, table_path(data_dir, table)).location
-        register_table(spark, database, table, location, TABLE_SCHEMAS[table])
+        location, partition_keys = locate_table(spark, data_dir, table)
+        register_table(spark, database, table, location, TABLE_SCHEMAS[table], partition_keys)
     return publish_views(spark, database, names)
 
 

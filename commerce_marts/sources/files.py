@@ -35,6 +35,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def footprint(self, relative: str) -> tuple[int, int]:
+        """How many files and bytes lie under a folder."""
+        if not self.exists(relative):
+            return 0, 0
+        summary = self._file_system.getContentSummary(self._resolve(relative))
+        return summary.getFileCount(), summary.getLength()
+
     def create(self, relative: str) -> None:
         """Create a folder and its parents, unless it is there."""
         self._file_system.mkdirs(self._resolve(relative))

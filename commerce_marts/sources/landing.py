@@ -1,6 +1,7 @@
 """Landed order files as rows of ``object_key``, ``uploaded_at`` and ``body``.
 
 The landing zone is either a folder of JSON files, or a table that already holds one file per row.
+Spark does not list files of zero bytes or with a name that starts with ``_`` or ``.``.
 """
 
 from __future__ import annotations

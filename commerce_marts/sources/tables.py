@@ -1,4 +1,7 @@
-"""Input tables kept side by side in one folder, each as a Parquet file or folder of its name."""
+"""Input tables kept side by side in one folder, each as a file or folder ``<name>.parquet``.
+
+The fact tables may also lie there as a warehouse stores them, so every report runs on one too.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.schemas import FACT_TABLES, TABLE_SCHEMAS
+from commerce_marts.schemas import FACT_TABLES, MONTH_KEYS, TABLE_SCHEMAS
+from commerce_marts.sources.files import Folder
 
 # Bounds a micro-batch, so that a backlog is worked off in steps that each commit.
 BYTES_PER_TRIGGER = 32 * 1024**3
@@ -17,9 +21,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> tuple[str, tuple[str, ...]]:
+    """A table's full path, and the keys by which it is partitioned there."""
+    folder = Folder(spark, data_dir)
+    if table in FACT_TABLES and folder.exists(table):
+        return folder.path(table), MONTH_KEYS
+    return table_path(folder.location, table), ()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema, without opening a file to infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    location, _ = locate_table(spark, data_dir, table)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
 
 
 def read_facts(

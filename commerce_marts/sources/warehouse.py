@@ -88,10 +88,10 @@ class Warehouse:
         return self.read(table) if self.has_table(table) else None
 
     def data_files(self, table: str) -> DataFrame:
-        """The month keys and byte ``length`` of a partitioned table's files, none being opened."""
+        """A partitioned table's files: month keys, ``length``, and ``content`` if that is used."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         keys = (f"regexp_extract(path, '.*/{key}=([0-9]+)/') AS {key}" for key in MONTH_KEYS)
-        return reader.load(self._month_paths(table, None)).selectExpr(*keys, "length")
+        return reader.load(self._month_paths(table, None)).selectExpr(*keys, "length", "content")
 
     def month_folders(self, table: str, months: Collection[int] | None = None) -> list[MonthFolder]:
         """A table's partition folders: all of them, or those of the given month numbers."""
@@ -130,15 +130,25 @@ class Warehouse:
         return self.folder.exists(f"{APPLIED}/{_checked(change_id)}")
 
     @contextmanager
-    def change(self, change_id: str | None = None) -> Iterator[Change]:
-        """Collect writes in a block, and publish all of them when it ends without an error."""
+    def change(
+        self, change_id: str | None = None, rewrites: Collection[str] = ()
+    ) -> Iterator[Change]:
+        """Collect writes in a block, and publish all of them when it ends without an error.
+
+        The change is refused if another job has meanwhile altered a table that it ``rewrites``,
+        because it would retire that job's files without having read them.
+        """
         change_id = change_id or new_change_id()
         if self.has_applied(change_id):
             raise ValueError(f"Change {change_id} has already been applied.")
+        footprints = list(map(self.folder.footprint, rewrites))
         change = Change(self, self.folder.new_work_folder(STAGING))
         try:
             with session_settings(self.spark, JOB_SETTINGS):
                 yield change
+            self.recover()
+            if footprints != list(map(self.folder.footprint, rewrites)):
+                raise RuntimeError(f"Another job changed {' or '.join(rewrites)}. Run this again.")
             self.folder.write_text(f"{change.staging}/_moves", json.dumps(change.journal_entry()))
         except Exception:
             self.folder.discard_work_folder(change.staging)

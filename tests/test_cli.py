@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from commerce_marts.cli import main
@@ -44,6 +47,9 @@ def test_a_double_load_fails_the_gate_until_it_is_repaired(run, landing, tmp_pat
         run(command, store)
     assert run("show-order", store, "B").count("2025-02-05") == 2
     assert run("show-month", store, 2025, 1).count("2025-01-05 00:00:00") == 1
+    assert "toys" in run("show-page", store, "categories")
+    for query in ("v_monthly_revenue", "detect_double_loaded_months"):
+        assert "202502" in run("query", query, store)
     assert "v_monthly_churn" in run("publish", store)
     run("export-reports", store, tmp_path / "out")
     run("export-orders", store, tmp_path / "out")
@@ -71,6 +77,25 @@ def test_watched_files_are_not_loaded_again_when_announced(spark, run, database,
     assert rows_of(spark.table(f"{database}.fact_orders"), "coupon") == [(None,), ("X",)]
 
 
+def test_fact_files_of_drifting_types_are_imported_whole(spark, run, database, tmp_path):
+    month = tmp_path / "old" / "fact_order_items" / "order_year=2025" / "order_month=01"
+    month.mkdir(parents=True)
+    placed = pa.array([1735735513000000999], pa.timestamp("ns", "UTC"))
+    files = [
+        {"quantity": [2], "category": [None], "tax": [0.25]},
+        {"quantity": [0.5], "category": ["toys"], "tax": [{"rates": [1, 2]}]},
+    ]
+    for number, columns in enumerate(files):
+        rows = pa.table({"order_timestamp": placed, **columns})
+        pq.write_table(rows, month / f"part-{number}.parquet")
+    run("import-facts", tmp_path / "store", tmp_path / "old")
+    stored = spark.table(f"{database}.fact_order_items")
+    assert rows_of(stored, "quantity", "category", "tax", "order_month", "order_timestamp") == [
+        (0.5, "toys", '{"rates":[1,2]}', "01", datetime(2025, 1, 1, 12, 45, 13)),
+        (2.0, None, "0.25", "01", datetime(2025, 1, 1, 12, 45, 13)),
+    ]
+
+
 def test_a_strict_load_fails_on_a_malformed_file(run, landing, tmp_path, caplog):
     (landing / "cut.json").write_text("[{")
     run("load", tmp_path / "store", landing, "--strict", "--standard-fields", status=1)

@@ -79,6 +79,15 @@ def test_a_change_that_another_job_is_publishing_is_waited_for(spark, warehouse,
     assert threading.get_ident() not in movers
 
 
+def test_a_rewrite_is_refused_if_a_load_came_in_between(warehouse):
+    store(warehouse, [order("A", "2024-04-01")])
+    refusal = pytest.raises(RuntimeError, match="Another job changed fact_orders")
+    with refusal, warehouse.change(rewrites=[FACT_ORDERS]) as change:
+        change.replace_months(FACT_ORDERS, warehouse.facts(FACT_ORDERS), {APRIL})
+        store(restarted(warehouse), [order("B", "2024-04-02")])
+    assert rows_of(warehouse.facts(FACT_ORDERS), "order_id") == [("A",), ("B",)]
+
+
 def test_replaced_data_is_kept(spark, warehouse):
     warehouse.store("numbers", spark.range(1))
     earlier = {path.name for path in data_files(warehouse, "numbers")}
