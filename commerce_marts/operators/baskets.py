@@ -40,7 +40,7 @@ def frequent_product_sets(
     A basket is the distinct products of one order id. ``lift`` says how much more often a set
     occurs than it would if its products were chosen independently.
     """
-    entries = items.select("order_id", "product_id").dropna()
+    entries = items.where("order_id IS NOT NULL AND product_id IS NOT NULL")
     total = entries.select("order_id").distinct().count()
     threshold = max(min_baskets, math.ceil(total * Fraction(str(min_support))))
     # A product is on at least as many lines as it is in baskets. Only those on enough lines are

@@ -44,7 +44,7 @@ def category_sales_by_segment(orders: DataFrame, items: DataFrame) -> DataFrame:
     lines without an id, then have one row per month and category.
     """
     segments = (
-        orders.dropna(subset=["order_id", "customer_segment"])
+        orders.where("order_id IS NOT NULL AND customer_segment IS NOT NULL")
         .groupBy("order_id")
         .agg(F.min("customer_segment").alias("customer_segment"))
     )

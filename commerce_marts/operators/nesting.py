@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from commerce_marts.functions.columns import hash_first
 from commerce_marts.functions.money import decimal_product_sql, to_cents_sql
 from commerce_marts.functions.months import utc_text
-from commerce_marts.operators.skew import hot_keys
+from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import CUSTOMER, ITEM, PAYMENT
+from commerce_marts.session import materialize
+
+# More lines than this are gathered for one id only if they really make up a document.
+CROWDED_LINES = 10_000
 
 
 def nest_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -84,18 +88,23 @@ def _nested(prefix: str, fields: list[str]) -> Column:
 
 
 def _lines_to_nest(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The non-blank lines, without those of hot ids that get no document.
+    """The non-blank lines, without those of crowded ids that get no document.
 
     A placeholder id shared by many orders would otherwise have all its lines gathered in one task,
     only to be discarded.
     """
+
+    def stored_ids(rows: DataFrame) -> Lookup:
+        return Lookup(materialize(rows.select("order_id"), "crowded-ids"), "order_id")
+
     lines = items.dropna(how="all", subset=ITEM.names)
-    hot = hot_keys(items, "order_id")
-    if not hot:
+    sizes = items.where("order_id IS NOT NULL").groupBy("order_id").count()
+    crowded = stored_ids(sizes.where(F.col("count") > CROWDED_LINES))
+    if not crowded.size_in_bytes:
         return lines
-    stored = orders.where(F.col("order_id").isin(hot)).groupBy("order_id").count()
-    documented = {row.order_id for row in stored.where("count = 1").collect()}
-    return lines.where(~F.col("order_id").isin([key for key in hot if key not in documented]))
+    documented = crowded.join(orders, "left_semi").groupBy("order_id").count().where("count = 1")
+    undocumented = stored_ids(crowded.table.join(documented, "order_id", "left_anti"))
+    return undocumented.join(lines, "left_anti")
 
 
 def _exact_total(items: str) -> str:

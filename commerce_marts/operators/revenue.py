@@ -60,7 +60,7 @@ def revenue_cube(staged: DataFrame, dimensions: Sequence[str] = DASHBOARD_DIMENS
 
     ``grouped_by`` has a 1 for each dimension of the subset, which tells a rolled-up null from a
     null value. A plain cube with two distinct counts would shuffle 48 copies of every order. Here
-    ids are shuffled once, and whatever can simply be added is counted before it is rolled up.
+    ids are shuffled unexpanded, and whatever can be added is counted before it is rolled up.
     """
     parts = staged.groupBy(*dimensions).agg(
         money_sum("order_total").alias("amount"), F.count("order_total").alias("amounts")
@@ -94,7 +94,7 @@ def _additive_counts(staged: DataFrame, key: str, dimensions: Sequence[str]) ->
         f"if({name} <=> first({name}) OVER {same_id}, 0, {1 << bit})"
         for bit, name in enumerate(dimensions)
     )
-    cells = staged.select(key, *dimensions).dropna(subset=key).distinct()
+    cells = staged.select(key, *dimensions).where(f"{key} IS NOT NULL").distinct()
     cells = with_expressions(cells.select(*hash_first(key), *dimensions), varying=differences)
     cells = with_expressions(cells, varying=f"bit_or(varying) OVER {same_id}", rolled="0")
     counted_once = _rolled_up(cells, dimensions, "varying").distinct()

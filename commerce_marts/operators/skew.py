@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 SKETCH_COUNTERS = 10_000
 SKETCH_MERGE_GROUPS = 256
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
+# A key is hot from this share of the rows on, so there are at most a thousand hot keys. Lesser skew
+# is left to Spark's adaptive joins.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 20_000
 SALTS = 4096
@@ -80,7 +81,8 @@ class Lookup:
         self.table, self.key = table, key
         values = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
         row_bytes = F.octet_length(values) + BROADCAST_ROW_OVERHEAD
-        self.is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+        self.size_in_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+        self.is_small = self.size_in_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table."""

@@ -121,6 +121,9 @@ def build_models(
     If any model fails, all the earlier tables stay in place.
     """
     needed = {model for name in names for model in _lineage(name)}
+    if CUSTOMER_HISTORIES in needed and warehouse.has_table(CUSTOMER_HISTORIES):
+        # A refresh takes the stored histories for what both of these marts have counted.
+        needed.update(filter(warehouse.has_table, (COHORT_RETENTION, MONTHLY_CHURN)))
 
     def build_from(sources: Mapping[str | None, DataFrame | SparkSession]) -> None:
         ready = (name for name in MODELS if name in needed and MODELS[name].source in sources)

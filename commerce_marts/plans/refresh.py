@@ -53,7 +53,7 @@ def refresh_categories(warehouse: Warehouse, months: Collection[int]) -> None:
 
 
 def refresh_retention(warehouse: Warehouse, new_orders: DataFrame) -> None:
-    """Recount the customers of appended orders in the cohort mart and, if stored, the churn mart.
+    """Recount the customers of appended orders in the cohort and churn marts that are stored.
 
     The stored customer histories say what the marts have counted, so no facts are read. A late
     order can move a customer to an earlier cohort: the old history is withdrawn as a whole and the
@@ -75,11 +75,12 @@ def refresh_retention(warehouse: Warehouse, new_orders: DataFrame) -> None:
             change.replace(COHORT_RETENTION, retention.updated_cohorts(stored, compared))
 
         def update_churn() -> None:
-            if warehouse.has_table(MONTHLY_CHURN):
-                activity = retention.updated_activity(warehouse.read(MONTHLY_CHURN), compared)
-                change.replace(MONTHLY_CHURN, retention.backward_churn(activity))
+            activity = retention.updated_activity(warehouse.read(MONTHLY_CHURN), compared)
+            change.replace(MONTHLY_CHURN, retention.backward_churn(activity))
 
-        run_together(warehouse.spark, [update_histories, update_cohorts, update_churn])
+        updates = {COHORT_RETENTION: update_cohorts, MONTHLY_CHURN: update_churn}
+        due = [update for mart, update in updates.items() if warehouse.has_table(mart)]
+        run_together(warehouse.spark, [update_histories, *due])
 
 
 def _replace_month_rows(

@@ -8,9 +8,9 @@ from commerce_marts.functions.months import order_month_number
 from commerce_marts.plans import models
 from commerce_marts.plans.loading import append_feed
 from commerce_marts.plans.quality import check_models
-from commerce_marts.plans.refresh import refresh_retention, refresh_revenue
+from commerce_marts.plans.refresh import refresh_categories, refresh_retention, refresh_revenue
 from commerce_marts.queries.workspace import stored_facts, stored_model, stored_models
-from commerce_marts.schemas import FACT_ORDERS, RAW_ORDERS
+from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, RAW_ORDERS
 from commerce_marts.session import materialize
 from commerce_marts.sources.tables import read_facts, read_table
 from commerce_marts.sources.warehouse import Warehouse, months_in
@@ -64,7 +64,7 @@ def scheduled_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_revenue_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed and update both revenue marts from the months that it ``touched``."""
     warehouse = _facts_and_models(spark, data_dir, models.MONTHLY_REVENUE, models.REVENUE_GROWTH)
-    touched = months_in(_append_orders(warehouse, data_dir))
+    touched = months_in(_appended(warehouse, data_dir, FACT_ORDERS))
     refresh_revenue(warehouse, touched)
     growth = warehouse.read(models.REVENUE_GROWTH).drop("revenue")
     return (
@@ -87,7 +87,7 @@ def refresh_cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = models.COHORT_RETENTION
     warehouse = _facts_and_models(spark, data_dir, models.CUSTOMER_HISTORIES, mart)
     before = materialize(warehouse.read(mart), "cohorts-before")
-    refresh_retention(warehouse, _append_orders(warehouse, data_dir))
+    refresh_retention(warehouse, _appended(warehouse, data_dir, FACT_ORDERS))
     after = warehouse.read(mart).withColumnRenamed("active_customers", "active_after")
     return (
         before.withColumnRenamed("active_customers", "active_before")
@@ -96,12 +96,26 @@ def refresh_cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_churn_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed and update the churn mart from its customers, closed months included."""
+    warehouse = _facts_and_models(spark, data_dir, models.CUSTOMER_HISTORIES, models.MONTHLY_CHURN)
+    refresh_retention(warehouse, _appended(warehouse, data_dir, FACT_ORDERS))
+    return warehouse.read(models.MONTHLY_CHURN)
+
+
+def refresh_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's lines and update the category mart from the months that they fall in."""
+    warehouse = _facts_and_models(spark, data_dir, models.CATEGORY_SALES)
+    refresh_categories(warehouse, months_in(_appended(warehouse, data_dir, FACT_ITEMS)))
+    return warehouse.read(models.CATEGORY_SALES)
+
+
 def _facts_and_models(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    warehouse = stored_facts(spark, data_dir, (FACT_ORDERS,))
-    models.build_models(warehouse, read_facts(spark, data_dir, [FACT_ORDERS]), names)
+    tables = models.source_tables(names)
+    warehouse = stored_facts(spark, data_dir, tables)
+    models.build_models(warehouse, read_facts(spark, data_dir, tables), names)
     return warehouse
 
 
-def _append_orders(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    feed = read_table(warehouse.spark, data_dir, RAW_ORDERS)
-    return append_feed(warehouse, feed, [FACT_ORDERS])[FACT_ORDERS]
+def _appended(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
+    return append_feed(warehouse, read_table(warehouse.spark, data_dir, RAW_ORDERS), [table])[table]

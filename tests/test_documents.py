@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.operators import skew
+from commerce_marts.operators import nesting
 from commerce_marts.operators.documents import (
     explode_items,
     flatten_orders,
@@ -66,7 +66,7 @@ def test_the_last_received_document_wins_whole(spark):
 
 
 def test_nesting_skips_a_hot_repeated_id_and_keeps_a_large_order_whole(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 100)
+    monkeypatch.setattr(nesting, "CROWDED_LINES", 100)
     orders = [order("SHARED", DAY), order("SHARED", DAY), order("LARGE", DAY), order("BARE", DAY)]
     lines = [line("SHARED", DAY)] * 500 + [line("LARGE", DAY, quantity=0.5, price=0.01)] * 401
     nested = nest_orders(frame(spark, FACT_ORDERS, orders), frame(spark, FACT_ITEMS, lines))

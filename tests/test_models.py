@@ -65,6 +65,14 @@ def test_a_stored_source_model_never_falls_behind(warehouse):
     assert not warehouse.has_table(models.STAGED_ORDERS)
 
 
+def test_the_marts_counted_from_stored_histories_are_rebuilt_together(warehouse):
+    store(warehouse, [order("A", JANUARY)])
+    build(warehouse, models.CUSTOMER_HISTORIES, models.COHORT_RETENTION, models.MONTHLY_CHURN)
+    store(warehouse, [order("B", FEBRUARY)])
+    build(warehouse, models.COHORT_RETENTION)
+    assert warehouse.read(models.MONTHLY_CHURN).count() == 2
+
+
 def test_a_missing_source_is_named(warehouse):
     with pytest.raises(ValueError, match="fact_order_items"):
         models.build_models(warehouse, {}, [models.CATEGORY_SALES])
