@@ -56,13 +56,6 @@ def parse_order_files(files: DataFrame, schema: StructType = ORDER_DOCUMENT) ->
     return _with_irregular_documents(_with_regular_documents(files, schema), schema).drop("body")
 
 
-def order_documents(files: DataFrame) -> DataFrame:
-    """The documents of trusted files, as sent. A malformed file fails the job by its key."""
-    complaint = F.raise_error(F.concat_ws(": ", "object_key", "status"))
-    documents = F.when(F.col("status").isin(*MALFORMED), complaint).otherwise(F.col("documents"))
-    return parse_order_files(files).select("object_key", F.inline(documents))
-
-
 def split_order_files(
     files: DataFrame, schema: StructType = ORDER_DOCUMENT, renamed: StructType | None = None
 ) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from commerce_marts.functions.money import money_sum
 from commerce_marts.operators.categories import category_sales, top_categories
 from commerce_marts.operators.nesting import nest_orders
-from commerce_marts.operators.order_files import order_documents
 from commerce_marts.operators.retention import cohort_retention, customer_histories, early_retention
 from commerce_marts.operators.staging import stage_items
 from commerce_marts.plans import exports, views
 from commerce_marts.queries.workspace import new_warehouse, published_view, published_views
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS
+from commerce_marts.session import JOB_SETTINGS, materialize, session_settings
 from commerce_marts.sources.csv_reports import read_csv_records
-from commerce_marts.sources.landing import read_landing_folder
+from commerce_marts.sources.landing import read_order_arrays
 from commerce_marts.sources.tables import read_facts, read_table
 
 
@@ -81,9 +81,9 @@ def export_monthly_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export whole orders as monthly JSON arrays, and sum up what each month's files hold."""
     target = new_warehouse(spark)
     exports.export_orders(target, nest_orders(*read_facts(spark, data_dir).values()))
-    stem = F.substring("object_key", 1, len("orders_YYYY_MM"))
-    return (
-        order_documents(read_landing_folder(spark, target.folder.location))
+    stem = F.substring("_metadata.file_name", 1, len("orders_YYYY_MM"))
+    contents = (
+        read_order_arrays(spark, target.folder.location)
         .groupBy(stem.alias("file_stem"))
         .agg(
             F.count("*").alias("documents"),
@@ -93,3 +93,5 @@ def export_monthly_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("order_id").alias("last_order_id"),
         )
     )
+    with session_settings(spark, JOB_SETTINGS):
+        return materialize(contents, "export-contents")

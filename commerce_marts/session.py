@@ -23,6 +23,8 @@ JOB_SETTINGS = {
     "spark.sql.caseSensitive": "true",
     # Of a key that is repeated in one JSON object, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise the JSON source seeks back in its file for every number that it reads as text.
+    "spark.sql.json.enableExactStringParsing": "false",
     # Unlike the default encoding, this one carries the statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

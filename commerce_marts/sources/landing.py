@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.operators.skew import Lookup, spread
-from commerce_marts.schemas import ORDER_FILES
+from commerce_marts.schemas import ORDER_DOCUMENT, ORDER_FILES
 from commerce_marts.sources.files import Folder
 from commerce_marts.sources.tables import BYTES_PER_TRIGGER, read_table
 
@@ -82,6 +82,16 @@ def fetch_from_folder(spark: SparkSession, location: str) -> FetchFiles:
     return fetch
 
 
+def read_order_arrays(spark: SparkSession, location: str) -> DataFrame:
+    """The documents of a trusted JSON array file or folder, read by Spark's own JSON source.
+
+    This parses only the fields that are used, but does not judge files the way a load does: a
+    malformed one fails the job by name. It is far faster under ``session.JOB_SETTINGS``.
+    """
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+    return reader.json(_literal_path(location), schema=ORDER_DOCUMENT)
+
+
 def _open_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for key in (key for batch in batches for key in batch["object_key"].to_pylist()):

@@ -9,11 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from commerce_marts.operators import drift
-from commerce_marts.operators.order_files import order_documents
 from commerce_marts.plans import loading
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, ORDER_FILES, RAW_ORDERS, TABLE_SCHEMAS
 from commerce_marts.session import JOB_SETTINGS, session_settings
-from commerce_marts.sources.landing import read_landing_folder
+from commerce_marts.sources.landing import read_landing_folder, read_order_arrays
 from tests.builders import data_files, document, frame, item, landed, order, record, store
 from tests.comparing import rows_of
 
@@ -124,12 +123,14 @@ def test_a_strict_load_names_the_malformed_files_and_stores_nothing(warehouse):
     assert warehouse.folder.names() == []
 
 
-def test_trusted_files_are_read_as_sent_or_fail_by_name(spark):
-    files = [landed("good", GOOD), landed("empty", "[]")]
-    documents = order_documents(frame(spark, ORDER_FILES, files))
-    assert rows_of(documents, "object_key", "order_timestamp") == [("good", DAY)]
-    with pytest.raises(Exception, match="cut.json: invalid_json"):
-        order_documents(frame(spark, ORDER_FILES, [landed("cut.json", "[{")])).collect()
+def test_trusted_files_are_read_as_sent_or_fail_by_name(spark, tmp_path):
+    (tmp_path / "good.json").write_text(GOOD)
+    (tmp_path / "empty.json").write_text("[]")
+    documents = read_order_arrays(spark, str(tmp_path))
+    assert rows_of(documents, "order_id", "order_timestamp") == [("A", DAY)]
+    (tmp_path / "cut.json").write_text("[{")
+    with pytest.raises(Exception, match="cut.json"):
+        read_order_arrays(spark, str(tmp_path)).collect()
 
 
 def test_a_landing_folder_is_read_by_relative_key(warehouse, tmp_path):
