@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from commerce_marts.functions.months import month_number
+from commerce_marts.operators.layout import for_import
 from commerce_marts.operators.nesting import lookup_order, nest_orders
 from commerce_marts.plans import exports, loading, models, upkeep, views
 from commerce_marts.plans.full_run import files_to_dashboard
@@ -72,7 +73,7 @@ def append(warehouse: Warehouse, data_dir: str, load_id: str | None, refresh: bo
 def import_facts(warehouse: Warehouse, source: str, load_id: str | None) -> None:
     """Append the month-partitioned fact folders of another loader, unifying their column types."""
     foreign = Warehouse(warehouse.spark, source)
-    facts = {table: read_foreign_facts(foreign, table) for table in FACT_TABLES}
+    facts = {table: for_import(read_foreign_facts(foreign, table)) for table in FACT_TABLES}
     loading.append_facts(warehouse, facts, load_id)
 
 

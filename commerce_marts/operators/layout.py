@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from commerce_marts.operators.skew import Lookup
 
+# Up to this many files per month are not worth a shuffle to avoid.
+FEW_FILES = 32
+
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather quiet days into few tasks, and split a busy day over as many as it needs.
@@ -15,6 +18,11 @@ def by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "order_date")
 
 
+def for_import(scanned: DataFrame) -> DataFrame:
+    """A whole table in unknown order, regrouped unless it is read by just a few tasks."""
+    return scanned if scanned.rdd.getNumPartitions() <= FEW_FILES else by_date(scanned)
+
+
 def rows_without(stored: DataFrame, keys: Lookup) -> DataFrame:
     """The stored rows with none of these keys, laid out for being written back.
 

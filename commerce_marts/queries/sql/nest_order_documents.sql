@@ -1,4 +1,6 @@
-WITH baskets AS (
+WITH stored_once AS (
+    SELECT * FROM {{parts/orders}} QUALIFY count(order_id) OVER (PARTITION BY order_id) = 1
+), baskets AS (
     SELECT order_id,
            list({'product_id': product_id, 'category': category,
                  'quantity': quantity, 'unit_price': unit_price}
@@ -17,5 +19,4 @@ SELECT order_id, strftime(order_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS order_timest
        coalesce(if(abs(cents - trunc(cents)) = 0.5, 2 * round(cents * 0.5), round(cents)) / 100, 0)
            AS order_total,
        currency
-FROM {{parts/orders}} LEFT JOIN baskets USING (order_id)
-QUALIFY count(order_id) OVER (PARTITION BY order_id) = 1
+FROM stored_once LEFT JOIN baskets USING (order_id)

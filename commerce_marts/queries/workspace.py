@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_marts.operators.layout import for_import
 from commerce_marts.plans.loading import append_facts
 from commerce_marts.plans.models import build_models, read_model, source_tables
 from commerce_marts.plans.views import publish_views, tables_under
@@ -27,7 +28,8 @@ def stored_facts(
 ) -> Warehouse:
     """A new warehouse that holds the input's fact tables by month, for jobs that change them."""
     warehouse = new_warehouse(spark)
-    append_facts(warehouse, read_facts(spark, data_dir, tables))
+    facts = read_facts(spark, data_dir, tables)
+    append_facts(warehouse, {table: for_import(rows) for table, rows in facts.items()})
     return warehouse
 
 

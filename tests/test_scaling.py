@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_marts.operators import skew
+from commerce_marts.operators.layout import for_import
 from commerce_marts.queries import audits, documents, views
 from commerce_marts.session import session_settings
 from tests.comparing import rows_of
@@ -72,6 +73,18 @@ def test_many_copies_of_one_row_are_made_by_several_tasks(spark, monkeypatch):
         assert largest_share(repeated) < 0.3
 
 
+def test_an_import_splits_a_hot_day_and_gathers_quiet_ones(spark):
+    day = "if(id % 3 = 0, 0, id % 200)"
+    scattered = spark.range(300_000, numPartitions=40).selectExpr(
+        f"string(date_from_unix_date(int({day}))) AS order_date", "md5(string(id)) AS order_id"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        placed = for_import(scattered).withColumn("task", F.spark_partition_id())
+        files = placed.toArrow().to_pandas().groupby(["order_date", "task"]).size()
+    assert files.max() < 30_000
+    assert files.groupby("order_date").size().median() <= 2
+
+
 @pytest.mark.parametrize(
     ("query", "columns", "shuffles"),
     [
