@@ -113,11 +113,11 @@ def append_feed(
 
 def quarantine_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Keep the documents that loading drops for repair; return one row per record and problem."""
-    judged = with_dropped(feed).withColumn("problems", problems())
+    checked = with_dropped(feed).withColumn("problems", problems())
     with warehouse.change() as change:
-        change.append_unseen(QUARANTINE, judged.where("dropped").drop("dropped"), "record_id")
+        change.append_unseen(QUARANTINE, checked.where("dropped").drop("dropped"), "record_id")
     # A plain explode would have Spark work the problems out twice, the first time for a filter.
-    listed = judged.select("record_id", F.explode_outer("problems"), "order_id", "dropped")
+    listed = checked.select("record_id", F.explode_outer("problems"), "order_id", "dropped")
     return listed.withColumnRenamed("col", "problem").where("problem IS NOT NULL")
 
 

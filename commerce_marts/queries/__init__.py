@@ -1,6 +1,6 @@
 """Ready-made runs of every report and job over a folder of input tables.
 
-Each public function takes ``(spark, data_dir)`` and returns a DataFrame. The input is only read.
+Each query takes ``(spark, data_dir)`` and returns a DataFrame. The input is only read.
 Whatever a run stores goes to a new warehouse under ``spark.checkpoint.dir``; the tables and views
 that it publishes by name go to the session's current database. To keep a lasting warehouse, use
 ``commerce_marts.plans``, ``commerce_marts.streaming`` or the command line.

@@ -10,6 +10,6 @@ WITH documents AS (
            element->>'sales_channel' AS sales_channel, element->>'order_total' AS order_total,
            element->>'currency' AS currency, element->>'order_note' AS order_note,
            json_extract(element, '$.items[*]') AS items
-    FROM (SELECT *, unnest(elements) AS element FROM {{parts/judged_files}} WHERE status = 'ok')
+    FROM (SELECT *, unnest(elements) AS element FROM {{parts/validated_files}} WHERE status = 'ok')
 )
 FROM {{parts/flat_documents}}

@@ -85,7 +85,7 @@ def fetch_from_folder(spark: SparkSession, location: str) -> FetchFiles:
 def read_order_arrays(spark: SparkSession, location: str) -> DataFrame:
     """The documents of a trusted JSON array file or folder, read by Spark's own JSON source.
 
-    This parses only the fields that are used, but does not judge files the way a load does: a
+    This parses only the fields that are used, but does not validate files the way a load does: a
     malformed one fails the job by name. It is far faster under ``session.JOB_SETTINGS``.
     """
     reader = spark.read.options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")

@@ -1,4 +1,4 @@
-"""The command line, driven the way a scheduler would."""
+"""The command line, driven the way a scheduler would. All input is made up for the tests."""
 
 from __future__ import annotations
 

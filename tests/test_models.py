@@ -95,8 +95,9 @@ def test_refreshed_marts_equal_a_full_rebuild(spark, warehouse, awkward_dir):
 def test_a_revenue_refresh_does_not_read_other_months(warehouse):
     store(warehouse, [order("A", JANUARY), order("B", MARCH, 30.0)])
     build(warehouse, models.MONTHLY_REVENUE, models.REVENUE_GROWTH)
+    # Damage made up for the test, so that reading these months would fail.
     for path in data_files(warehouse, FACT_ORDERS):
-        path.write_bytes(b"corrupted on purpose, so that reading it would fail")
+        path.write_bytes(b"no longer Parquet")
     store(warehouse, [order("C", FEBRUARY, 20.0)])
     refresh_revenue(warehouse, {month_number(2025, 2)})
     growth = warehouse.read(models.REVENUE_GROWTH)

@@ -1,4 +1,4 @@
-"""Files and times that are corrupted on purpose, judged by plain Python for comparison."""
+"""The parsers against plain Python. The corrupted files and times are made up for these tests."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def expected_outcome(body: str) -> tuple:
     return "ok", "items" in keys, [fitted(element, ORDER_DOCUMENT) for element in sent]
 
 
-def test_damaged_files_are_judged_and_read_as_python_would(spark):
+def test_damaged_files_are_validated_and_read_as_python_would(spark):
     random, bodies = Random(6), []
     for _ in range(4000):
         orders = [document("A", "2025-03-04")] * random.choice((1, 2))

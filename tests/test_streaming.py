@@ -1,4 +1,7 @@
-"""Streams give the batch result whatever the batching, the arrival order and the stops."""
+"""Streams give the batch result whatever the batching, the arrival order and the stops.
+
+The malformed files and the stops are made up for the tests.
+"""
 
 from __future__ import annotations
 
