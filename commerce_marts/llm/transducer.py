@@ -113,7 +113,9 @@ class Transducer:
     @staticmethod
     def name(state: dict) -> str:
         """What a state is called in every process."""
-        return xxhash.xxh3_128_hexdigest(ascii(state[None]).encode())
+        last, begun = state[None]
+        spelled = [(prefix, hex(allowed), behind) for prefix, allowed, behind in begun]
+        return xxhash.xxh3_128_hexdigest(ascii((last, spelled)).encode())
 
     def run(self, state: dict, text: str) -> tuple[dict, int]:
         """The state after ``text``, and the sum of the labels on the way."""
