@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def run_starts(lengths: np.ndarray) -> np.ndarray:
@@ -31,3 +32,14 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.full(len(keys), -1)
     places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
     return np.where(sorted_keys[places] == keys, places, -1)
+
+
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The runs as an Arrow column of lists."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
+
+
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of equal neighbours."""
+    starts = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+    return starts, np.diff(starts, append=len(values))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import time
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.llm.arrays import equal_runs, run_starts
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.session import materialize
 from commerce_marts.sources.tables import table_path
@@ -75,14 +78,22 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return staying.select("row.*")
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of steps whose results are stored, before the next begins.
+
+    It does so once their plans are collected as garbage, which may otherwise take half an hour.
+    Python hands its released references to the JVM once a second.
+    """
+    gc.collect()
+    time.sleep(1)
+    spark._jvm.System.gc()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of whole rows with about ``block_bytes`` of ``text`` each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
-        _, starts, rows = np.unique(
-            (np.cumsum(sizes) - sizes) // block_bytes, return_index=True, return_counts=True
-        )
-        for start, length in zip(starts, rows):
+        for start, length in zip(*equal_runs(run_starts(sizes) // block_bytes)):
             yield batch.slice(start, length)
 
 
