@@ -2,31 +2,123 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.corpus import read_corpus_table, tokenizer_path
+from commerce_marts.llm.corpus import in_fold, read_corpus_table, tokenizer_path
 from commerce_marts.llm.exact_dedup import mark_exact_duplicates
+from commerce_marts.llm.jaccard_join import link_similar
+from commerce_marts.llm.language_model import score_texts
+from commerce_marts.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
+from commerce_marts.llm.licenses import find_licenses
 from commerce_marts.llm.mixing import Recipe, plan_mix
+from commerce_marts.llm.packing import Capacity, pack_documents
+from commerce_marts.llm.quality import score_quality
 from commerce_marts.llm.token_counts import count_tokens
+from commerce_marts.llm.top_k import quantize, top_inner_products
 
+EMBEDDING_SCALE = 256
+QUERY_ID_STEP = 50
+NEIGHBOURS = 5
 COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+# The number of folds, and the one that is held out.
+QUALITY_HOLD_OUT = (4, 2)
+LANGUAGE_MODEL_HOLD_OUT = (7, 2)
+MIN_QUALITY = 0.7
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_repeats=2)
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE = Capacity(tokens=2048)
+END_ID = 0
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space."""
-    return mark_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return mark_exact_duplicates(_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest quantized inner product."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), EMBEDDING_SCALE)
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return top_inner_products(queries, vectors, NEIGHBOURS)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than the model's context."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    counts = count_tokens(docs, tokenizer_path(COUNTING_MODEL))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(COUNTING_MODEL))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned from the labels that are not held out."""
+    scores = score_quality(_documents(spark, data_dir), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*QUALITY_HOLD_OUT).alias("held_out"), "score", predicted)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, and where it names one of the three most common ones outright.
+
+    ``score`` is the coverage of its best match, or 0.
+    """
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    found = find_licenses(_documents(spark, data_dir), LICENSE_NAMES + LICENSE_NOTICES)
+    named = F.filter("matches", lambda match: match["template"] < len(LICENSE_NAMES))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["first_word"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, beside its source's target."""
-    return plan_mix(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX).drop("spans")
+    return plan_mix(_documents(spark, data_dir), TRAINING_MIX).drop("spans")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, under a model of those that are not held out."""
+    scores = score_texts(_documents(spark, data_dir), ~in_fold(*LANGUAGE_MODEL_HOLD_OUT))
+    return scores.select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is linked to."""
+    return link_similar(_documents(spark, data_dir)).drop("row_key")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of every piece of every document."""
+    return plan_sequences(_documents(spark, data_dir))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that may be learned from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
+
+
+def plan_sequences(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` for the production tokenizer and sequence length, with checksums for ids."""
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE, END_ID, keep_ids=False)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents")
