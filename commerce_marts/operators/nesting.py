@@ -10,7 +10,6 @@ from commerce_marts.functions.money import decimal_product_sql, to_cents_sql
 from commerce_marts.functions.months import utc_text
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import CUSTOMER, ITEM, PAYMENT
-from commerce_marts.session import materialize
 
 # More lines than this are gathered for one id only if they really make up a document.
 CROWDED_LINES = 10_000
@@ -95,7 +94,7 @@ def _lines_to_nest(orders: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def stored_ids(rows: DataFrame) -> Lookup:
-        return Lookup(materialize(rows.select("order_id"), "crowded-ids"), "order_id")
+        return Lookup.stored(rows.select("order_id"), "order_id", "crowded-ids")
 
     lines = items.dropna(how="all", subset=ITEM.names)
     sizes = items.where("order_id IS NOT NULL").groupBy("order_id").count()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from commerce_marts.session import materialize
+
 SKETCH_COUNTERS = 10_000
 SKETCH_MERGE_GROUPS = 256
 
@@ -77,12 +79,18 @@ class Lookup:
     is a :func:`salted_join`. Pass a stored table, since it is read more than once.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self.table, self.key = table, key
-        values = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
-        row_bytes = F.octet_length(values) + BROADCAST_ROW_OVERHEAD
-        self.size_in_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-        self.is_small = self.size_in_bytes <= BROADCAST_BYTES
+    def __init__(self, table: DataFrame, key: str, size_in_bytes: int | None = None):
+        if size_in_bytes is None:
+            size_in_bytes = table.agg(_broadcast_size(table)).first()[0]
+        self.table, self.key, self.size_in_bytes = table, key, size_in_bytes
+        self.is_small = size_in_bytes <= BROADCAST_BYTES
+
+    @classmethod
+    def stored(cls, rows: DataFrame, key: str, label: str) -> Lookup:
+        """Compute ``rows`` into the shared scratch space, and measure them in the same pass."""
+        measured = Observation()
+        table = materialize(rows.observe(measured, _broadcast_size(rows).alias("size")), label)
+        return cls(table, key, measured.get["size"])
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table."""
@@ -112,3 +120,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     end = F.least(F.col(copies), F.col("_start") + (COPIES_PER_CHUNK - 1))
     repeated = chunks.withColumn("_copy", F.explode(F.sequence("_start", end)))
     return repeated.drop(copies, "_start", "_spread", "_copy")
+
+
+def _broadcast_size(table: DataFrame) -> Column:
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    return F.zeroifnull(F.sum(F.octet_length(values) + BROADCAST_ROW_OVERHEAD))
