@@ -49,11 +49,17 @@ def score_bounds(
 
     A ball's reach is the length of its longest point.
     """
-    lengths = np.linalg.norm(centres, axis=1)
-    by_radii = centres @ centre + radius * lengths + radii * (np.linalg.norm(centre) + radius)
+    length, lengths = np.linalg.norm(centre, axis=-1, keepdims=True), np.linalg.norm(centres, axis=1)
+    by_radii = centre @ centres.T + radius * lengths + radii * (length + radius)
     return np.minimum(by_radii, reach * reaches) + ROUNDING_MARGIN * reach * reaches
 
 
+def point_bounds(points: np.ndarray, *balls: np.ndarray) -> np.ndarray:
+    """A row of :func:`score_bounds` for each of several points, which are balls of no radius."""
+    points = points.astype(np.float64)
+    return score_bounds(points, 0, np.linalg.norm(points, axis=-1, keepdims=True), *balls)
+
+
 class CoverTree:
     """Nested balls over points. Node 0 is the root, and a node's points are a run of ``order``.
 
@@ -123,25 +129,33 @@ class DualTreeSearch:
             is_leaf = queries.child_count[group] == 0
             members = queries.points([group])
             bounds = score_bounds(*queries.balls(group), *data.balls(nodes))
-            promising = bounds >= self._floors[members].min()
-            nodes, bounds = nodes[promising], bounds[promising]
+            nodes = nodes[bounds >= self._floors[members].min()]
+            if not len(nodes):
+                continue
             is_wider = is_leaf | (data.radius[nodes] > queries.radius[group])
             opening = is_wider & (data.child_count[nodes] > 0)
             if opening.any():
                 pending.append((group, np.append(nodes[~opening], data.children(nodes[opening]))))
             elif is_leaf:
-                self._score_leaves(members, nodes, bounds)
-            elif len(nodes):
+                self._score_leaves(members, nodes)
+            else:
                 pending.extend((child, nodes) for child in queries.children([group]))
         return self
 
-    def _score_leaves(self, members: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
-        """Take the most promising leaves first, ever more at once, and prune anew in between."""
-        waiting, step = np.argsort(-bounds), 1
+    def _score_leaves(self, members: np.ndarray, leaves: np.ndarray) -> None:
+        """Take the most promising leaves first, ever more at once, and prune anew in between.
+
+        Below its leaf a group falls into single queries, each with its own bounds and k-th score.
+        """
+        bounds = point_bounds(self._queries[members], *self._data_tree.balls(leaves))
+        below_best = bounds.max(axis=1, keepdims=True) - bounds
+        waiting, step = np.argsort(below_best.min(axis=0)), 1
         while len(waiting):
-            self._score(members, self._data_tree.points(leaves[waiting[:step]]))
-            waiting, step = waiting[step:], 4 * step
-            waiting = waiting[bounds[waiting] >= self._floors[members].min()]
+            due, waiting, step = waiting[:step], waiting[step:], 2 * step
+            may_gain = bounds[:, due] >= self._floors[members, None]
+            if may_gain.any():
+                points = self._data_tree.points(leaves[due[may_gain.any(axis=0)]])
+                self._score(members[may_gain.any(axis=1)], points)
 
     def _score(self, members: np.ndarray, points: np.ndarray) -> None:
         scores = self._products(self._queries[members], self._data[points])

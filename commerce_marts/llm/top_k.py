@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.arrays import ranges, run_numbers
-from commerce_marts.llm.cover_tree import NO_SCORE, DualTreeSearch, distances, net, score_bounds
+from commerce_marts.llm.cover_tree import NO_SCORE, DualTreeSearch, distances, net, point_bounds
 from commerce_marts.session import materialize
 
 SHARD_ROWS = 16_384
@@ -128,10 +128,9 @@ class _Cells:
 
         @F.arrow_udf("array<long>")
         def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            queries = _matrix(vectors, width).astype(np.float64)
-            bounds = (score_bounds(query, 0, np.linalg.norm(query), *balls) for query in queries)
-            lowest = floors.fill_null(NO_SCORE).to_numpy()
-            cells = [np.flatnonzero(filled & (most >= least)) for most, least in zip(bounds, lowest)]
+            asked = zip(_matrix(vectors, width), floors.fill_null(NO_SCORE).to_numpy())
+            may_gain = (point_bounds(query, *balls) >= lowest for query, lowest in asked)
+            cells = [np.flatnonzero(filled & by_cell) for by_cell in may_gain]
             return pa.array(cells, pa.list_(pa.int64()))
 
         return reachable(vector, floor)
