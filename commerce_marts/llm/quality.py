@@ -1,33 +1,26 @@
 """A quality classifier: regularised quadratic discriminant analysis of document statistics.
 
 Good and bad documents are each a Gaussian over a dozen statistics of the text. The class moments
-are sums over all labelled documents, so fitting is one aggregation and needs no sample. Covariances
-shrink towards the pooled one and towards a diagonal (Friedman, "Regularized Discriminant Analysis",
-1989), and are factored once for all scoring.
+are sums over the labelled examples, so fitting is one aggregation. Covariances shrink towards the
+pooled one and towards a diagonal (Friedman, "Regularized Discriminant Analysis", 1989), and are
+factored once for all scoring. Scoring and filtering then happen in the scan, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.arrays import run_numbers
-from commerce_marts.llm.corpus import (
-    apply_decisions,
-    row_key,
-    text_blocks,
-    text_or_empty,
-    utf8_texts,
-)
+from commerce_marts.llm.arrays import lists, run_numbers
+from commerce_marts.llm.corpus import text_blocks, text_or_empty, utf8_texts
 from commerce_marts.llm.words import hash_shingles, hash_words
-from commerce_marts.session import materialize
 
 BLOCK_BYTES = 1024**2
+MAX_EXAMPLES = 50_000
 POOLING = 0.2
 RIDGE = 0.1
 MIN_VARIANCE = 1e-3
@@ -85,57 +78,63 @@ class QualityModel:
         log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
         return np.exp(-np.logaddexp(0, -log_odds))
 
+    def score(self, text: Column) -> Column:
+        """:meth:`probability` for a column of texts that are not null."""
+
+        @F.arrow_udf("double")
+        def quality_score(texts: pa.Array) -> pa.Array:
+            return pa.array(self.probability(_column_statistics(texts)))
+
+        return quality_score(text)
+
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = POOLING, ridge: float = RIDGE
-) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``quality``), and give every row a ``score`` from 0 to 1.
 
-    Returns ``doc_id``, ``row_key`` and ``score``, which depends on nothing but the whole text. Null
-    is the empty text. Rows without an id and repeated rows are scored like any other. Labels other
-    than 0 and 1 are ignored, repeated ones count once, and a document with both counts for both.
-    Other columns are ignored, and no documents give no rows.
+    Returns ``doc_id`` and ``score``, which depends on nothing but the whole text. Null is the empty
+    text. Rows without an id and repeated rows are scored like any other. Labels other than 0 and 1
+    are ignored, repeated ones count once, and a document with both counts for both. Other columns
+    are ignored, and no documents give no rows.
     """
-    statistics = materialize(document_statistics(docs), "statistics")
-    return apply_model(statistics, fit_quality(statistics, labels, pooling, ridge))
+    return docs.select("doc_id", learn_quality(docs, labels).score(text_or_empty()).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float) -> DataFrame:
     """The rows that :func:`score_quality` gives ``min_score`` or more, with all their columns."""
-    scores = score_quality(docs, labels)
-    return apply_decisions(docs, scores.withColumn("kept", F.col("score") >= min_score))
+    return docs.where(learn_quality(docs, labels).score(text_or_empty()) >= min_score)
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, and ``statistics`` in the order of ``STATISTICS``."""
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> QualityModel:
+    """Fit the model to the documents of at most ``max_examples`` labels, picked by a hash of the id.
+
+    That bound is also the bound of the only broadcast, and keeps the texts out of any shuffle.
+    """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            rows = text_statistics(utf8_texts(block))
-            column = pa.FixedSizeListArray.from_arrays(rows.ravel(), len(STATISTICS))
-            yield block.drop_columns("text").append_column(
-                "statistics", column.cast(pa.list_(pa.float64()))
-            )
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        return lists(_column_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))
 
-    texts = docs.select(
-        F.col("doc_id").cast("long"), row_key().alias("row_key"), text_or_empty().alias("text")
-    )
-    return texts.mapInArrow(measure, "doc_id long, row_key string, statistics array<double>")
+    known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
+    usable = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_examples)
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
+    return fit_quality(texts.select("quality", statistics("text").alias("statistics")))
 
 
 def fit_quality(
-    statistics: DataFrame, labels: DataFrame, pooling: float = POOLING, ridge: float = RIDGE
+    examples: DataFrame, pooling: float = POOLING, ridge: float = RIDGE
 ) -> QualityModel:
-    """Fit both classes to all labelled rows of :func:`document_statistics`.
+    """Fit both classes to rows of ``quality`` and ``statistics``.
 
     ``pooling`` is the weight of the pooled covariance in that of a class, and ``ridge``, which must
     be positive, the weight of each statistic's variance over both classes.
     """
-    known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     terms = ["1.0D", *(f"statistics[{number}]" for number in range(len(STATISTICS)))]
     upper = np.triu_indices(len(terms))
     products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
-    sums = statistics.join(known, "doc_id").groupBy("quality").agg(F.expr(f"array({products})"))
+    sums = examples.groupBy("quality").agg(F.expr(f"array({products})"))
 
     moments = {}
     for quality, values in sums.collect():
@@ -150,20 +149,11 @@ def fit_quality(
     classes = {}
     for quality, (count, mean, covariance) in described.items():
         blended = (1 - pooling) * covariance + pooling * pooled
-        classes[quality] = Gaussian.of(mean, (1 - ridge) * blended + ridge * diagonal, count / total)
+        shrunk = (1 - ridge) * blended + ridge * diagonal
+        classes[quality] = Gaussian.of(mean, shrunk, count / total)
     return QualityModel(classes.get(0), classes.get(1))
 
 
-def apply_model(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """Replace the ``statistics`` column by the model's ``score``."""
-
-    @F.arrow_udf("double")
-    def score(rows: pa.Array) -> pa.Array:
-        return pa.array(model.probability(rows.flatten().to_numpy().reshape(-1, len(STATISTICS))))
-
-    return statistics.withColumn("score", score("statistics")).drop("statistics")
-
-
 def text_statistics(texts: list[bytes]) -> np.ndarray:
     """A row of ``STATISTICS`` per text: logs of sizes, and square roots of shares."""
     kinds = (b" " + text.translate(_BYTE_KINDS, _CONTINUATION_BYTES) + b" " for text in texts)
@@ -183,6 +173,11 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
     return np.column_stack([np.log(all_words), np.log(all_chars / all_words), *per_char, *per_word])
 
 
+def _column_statistics(texts: pa.Array) -> np.ndarray:
+    blocks = text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
+    return np.vstack([text_statistics(utf8_texts(block)) for block in blocks])
+
+
 def _kind(byte: int) -> str:
     character = chr(byte)
     if byte >= 128 or character.islower() or character.isdigit():

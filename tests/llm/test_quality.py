@@ -38,9 +38,8 @@ def test_scores_are_those_of_two_shrunk_gaussians(spark):
     random = np.random.default_rng(0)
     points, classes = random.normal(size=(60, len(quality.STATISTICS))), np.arange(60) % 3 > 0
     points[classes] *= 1.3
-    statistics = spark.createDataFrame(pa.table({"doc_id": range(60), "statistics": list(points)}))
-    known = labels(spark, list(enumerate(map(int, classes))))
-    model = quality.fit_quality(statistics, known, pooling=0.3, ridge=0.2)
+    examples = pa.table({"quality": classes.astype(int), "statistics": list(points)})
+    model = quality.fit_quality(spark.createDataFrame(examples), pooling=0.3, ridge=0.2)
 
     members = [points[~classes], points[classes]]
     pooled = sum(len(own) * np.cov(own.T, bias=True) for own in members) / 60
@@ -86,3 +85,11 @@ def test_without_both_classes_all_documents_score_alike(spark, given, score):
 
 def test_no_documents_give_no_rows(spark):
     assert quality.score_quality(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
+
+
+def test_a_bounded_sample_of_the_labels_that_have_a_document_is_enough(spark):
+    given = [(number, int(text in GOOD)) for number, text in enumerate(GOOD + JUNK)]
+    given += [(number, 1) for number in range(100, 1000)]
+    model = quality.learn_quality(documents(spark, GOOD + JUNK), labels(spark, given), 24)
+    chances = model.probability(quality.text_statistics([it.encode() for it in GOOD + JUNK]))
+    assert list(chances > 0.7) == [text in GOOD for text in GOOD + JUNK]
