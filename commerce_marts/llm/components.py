@@ -1,12 +1,13 @@
-"""Connected components by large and small stars (Kiveris et al., 2014).
+"""Connected components by small and large stars (Kiveris et al., 2014).
 
-A node's neighbours are only ever reduced to their minimum and joined to it, so Spark combines and
-splits the work of a node with very many. Every pass is stored, which keeps lineage short.
+The smallest node of a large component gathers very many higher neighbours. These are only ever
+counted or joined to it, so Spark combines and splits that work. Every pass is stored, which keeps
+lineage short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.operators.skew import Lookup
@@ -16,36 +17,32 @@ from commerce_marts.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node that is no root itself.
 
-    ``edges`` has two columns of one type, without nulls, in any direction and with any repeats.
+    ``edges`` has two columns of one type, without nulls, in any direction and with any repeats. A
+    node's lower neighbours are sorted in one task, so give a large group as edges to its smallest.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where("high != low").distinct(), "links")
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    return links.toDF("node", "root")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node either has one lower neighbour and no other, or only higher ones."""
-    ends = links.selectExpr("inline(array(struct(high AS node, 1 AS down), (low AS node, 0 AS down)))")
-    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("degree"))
-    return degrees.where("down > 0 AND degree > 1").isEmpty()
-
-
-def _lowest_neighbours(links: DataFrame, key: str) -> Lookup:
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return Lookup(materialize(lowest.toDF(key, "lowest"), "lowest"), key)
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours on to its lowest one."""
-    handed_on = _lowest_neighbours(links, "low").join(links, "left")
-    return materialize(handed_on.select("high", F.coalesce("lowest", "low").alias("low")), "links")
+    links = links.where("high != low")
+    while True:
+        links = materialize(_small_star(links), "links")
+        lowest, are_stars = _lowest_neighbours(links)
+        if are_stars:
+            return links.toDF("node", "root")
+        # The large star: each node's higher neighbours are handed on to its lowest one.
+        links = lowest.join(links, "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and its lower neighbours, to the lowest of them."""
-    lowest = _lowest_neighbours(links, "high")
-    others = lowest.join(links, "inner").where("low != lowest").select("low", "lowest")
-    return materialize(lowest.table.union(others).toDF("high", "low").distinct(), "links")
+    tied = links.withColumn("lowest", F.min("low").over(Window.partitionBy("high")))
+    return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+
+
+def _lowest_neighbours(links: DataFrame) -> tuple[Lookup, bool]:
+    """The ``lowest`` below each node, and whether that is the only neighbour of all that have one."""
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), F.count("*").alias("degree"))
+    seen = Observation()
+    tied = nodes.dropna().observe(seen, F.count_if(F.col("degree") > 1).alias("unsettled"))
+    lowest = Lookup.stored(tied.selectExpr("node AS low", "lowest"), "low", "lowest")
+    return lowest, not seen.get["unsettled"]

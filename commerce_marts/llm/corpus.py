@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.arrays import equal_runs, run_starts
@@ -67,12 +67,13 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     verdicts = decisions.groupBy("row_key").agg(
         F.bool_or("kept").alias("some_stay"), F.bool_and("kept").alias("all_stay")
     )
-    losing = materialize(verdicts.where(~F.col("all_stay")), "dropped")
+    seen = Observation()
+    losing = verdicts.where("NOT all_stay").observe(seen, F.count_if("some_stay").alias("repeated"))
+    losing = Lookup.stored(losing.drop("all_stay"), "row_key", "dropped")
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    staying = Lookup(losing.select("row_key"), "row_key").join(rows, "left_anti")
-    repeated = losing.where("some_stay").select("row_key")
-    if not repeated.isEmpty():
-        copies = Lookup(repeated, "row_key").join(rows, "left_semi")
+    staying = losing.join(rows, "left_anti")
+    if seen.get["repeated"]:
+        copies = Lookup(losing.table.where("some_stay"), "row_key").join(rows, "left_semi")
         one_each = copies.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
         staying = staying.unionByName(one_each)
     return staying.select("row.*")

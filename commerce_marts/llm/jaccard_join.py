@@ -9,7 +9,7 @@ the node to its group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commerce_marts.llm import minhash
 from commerce_marts.llm.arrays import equal_runs, ranges, run_starts, sum_by
@@ -40,9 +41,7 @@ PART_NODES = 1024
 PART_CHARS = 4 * 1024**2
 PAIRS_AT_ONCE = 256 * 1024
 
-_MEMBER = ["tile", "side", "band", "node"]
-_MEMBER_SCHEMA = "tile long, side int, band int, node long"
-# A tile of one part pairs its nodes with each other, and one of two parts the first with the second.
+# A tile of one part pairs its nodes with each other; one of two parts, the first with the second.
 _ONLY, _FIRST, _SECOND = 0, 1, 2
 
 
@@ -71,17 +70,16 @@ def link_similar(
     )
     nodes = materialize(nodes.withColumn("node", F.col("leader.row_number")), "shingle-sets")
 
-    tiled = _tiles(nodes, similarity, part_nodes).join(nodes.select("node", "signature"), "node")
-    unsettled = _by_tile(tiled, partial(_prune, similarity), _MEMBER_SCHEMA)
-    unsettled = materialize(unsettled, "unsettled")
+    described = nodes.select("node", "copies", "signature", "leader.row_key")
+    tiled = _tiles(nodes, similarity, part_nodes).join(described, "node")
+    unsettled = materialize(_by_tile(tiled, partial(_prune, similarity), tiled.schema), "unsettled")
     links = _by_tile(
-        _with_texts(unsettled, nodes, texts),
+        _with_texts(unsettled, texts),
         partial(_verify, similarity),
         "node long, links long, tied_to long",
     )
-    classes = Lookup(materialize(_classes(nodes, materialize(links, "links")), "classes"), "shingles")
     is_alone = F.col("class_size").isNull()
-    return classes.join(rows, "left").select(
+    return _with_classes(rows, nodes, materialize(links, "links")).select(
         "doc_id",
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -124,9 +122,9 @@ def _tiles(nodes: DataFrame, similarity: Similarity, part_nodes: int) -> DataFra
     banded = nodes.selectExpr("node", "chars", f"posexplode(array({keys})) AS (band, bucket)")
     parts = F.ceil(F.greatest(F.count("*") / part_nodes, F.sum("chars") / PART_CHARS))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), parts.alias("parts"))
-    shared = materialize(sizes.where("nodes > 1").select("bucket", "parts"), "buckets")
+    shared = Lookup.stored(sizes.where("nodes > 1").drop("nodes"), "bucket", "buckets")
 
-    members = Lookup(shared, "bucket").join(banded, "inner")
+    members = shared.join(banded, "inner")
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     own, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
     return members.select(
@@ -137,15 +135,13 @@ def _tiles(nodes: DataFrame, similarity: Similarity, part_nodes: int) -> DataFra
     )
 
 
-def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    needed = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    needed = materialize(needed.select("node", "copies", "signature", "leader.row_key"), "needed")
-    found = Lookup(needed.select("row_key"), "row_key").join(texts, "left_semi")
-    once = found.groupBy("row_key").agg(F.first("text").alias("text"))
-    return members.join(needed, "node").join(once, "row_key").drop("row_key")
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    needed = Lookup.stored(members.select("row_key").distinct(), "row_key", "needed")
+    once = needed.join(texts, "left_semi").groupBy("row_key").agg(F.first("text").alias("text"))
+    return members.join(once, "row_key")
 
 
-def _by_tile(members: DataFrame, work, schema: str) -> DataFrame:
+def _by_tile(members: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Apply ``work`` to Arrow tables of whole tiles, so that small tiles share its fixed costs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +182,11 @@ def _prune(similarity: Similarity, tiles: pa.Table) -> list[pa.RecordBatch]:
     is_paired = np.zeros(len(tiles), bool)
     for left, right in _candidates(similarity, tiles):
         is_paired[left] = is_paired[right] = True
-    return tiles.select(_MEMBER).filter(is_paired).to_batches()
+    return tiles.filter(is_paired).to_batches()
 
 
 def _verify(similarity: Similarity, tiles: pa.Table) -> list[pa.RecordBatch]:
-    """The members that have links: how many rows they link to, and one node of their group."""
+    """The members that have links: how many rows they link to, and their group's lowest node."""
     copies, node = tiles["copies"].to_numpy(), tiles["node"].to_numpy()
     starts, sizes = equal_runs(tiles["tile"].to_numpy())
     links, group = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
@@ -208,7 +204,9 @@ def _verify(similarity: Similarity, tiles: pa.Table) -> list[pa.RecordBatch]:
         left, right = left[is_link], right[is_link]
         links += sum_by(left, copies[right], len(links)) + sum_by(right, copies[left], len(links))
         group = _merge_groups(group, left, right)
-    found = pa.table({"node": node, "links": links, "tied_to": node[group]})
+    lowest = node.copy()
+    np.minimum.at(lowest, group, node)
+    found = pa.table({"node": node, "links": links, "tied_to": lowest[group]})
     return found.filter(links > 0).to_batches()
 
 
@@ -223,22 +221,26 @@ def _merge_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return group
 
 
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Class and number of links for the ``shingles`` of every row that is not alone."""
+def _with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the class and the number of links to every row that is not alone."""
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = (
-        nodes.select("node", "shingles", "copies", "leader")
-        .join(degrees, "node", "left")
+    members = (
+        nodes.join(degrees, "node", "left")
         .where("copies > 1 OR links > 0")
         .join(connected_components(links.select("node", "tied_to")), "node", "left")
+        .select(
+            "shingles",
+            "copies",
+            "leader",
+            F.coalesce("root", "node").alias("root"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
     )
-    members = materialize(joined.withColumn("root", F.coalesce("root", "node")), "members")
+    members = Lookup.stored(members, "shingles", "members")
     leader = F.min("leader")
-    classes = members.groupBy("root").agg(
+    classes = members.table.groupBy("root").agg(
         leader["doc_id"].alias("class_id"),
         leader["row_number"].alias("kept_row"),
         F.sum("copies").alias("class_size"),
     )
-    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    placed = Lookup(materialize(classes, "roots"), "root").join(members, "inner")
-    return placed.select("shingles", "class_id", "kept_row", "class_size", n_links)
+    return Lookup.stored(classes, "root", "classes").join(members.join(rows, "left"), "left")

@@ -100,9 +100,9 @@ def _measures() -> list[Column]:
 
 def _take(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``spans`` to ``rows``, by quotas that come from ``sized``, their stored measures."""
-    sources = Lookup(materialize(_source_quotas(sized, recipe), "source-quotas"), "source_key")
-    shards = materialize(_shard_quotas(_in_shards(sized, sources, recipe)), "shard-quotas")
-    placed = Lookup(shards, "shard").join(_in_shards(rows, sources, recipe), "left")
+    sources = Lookup.stored(_source_quotas(sized, recipe), "source_key", "source-quotas")
+    quotas = Lookup.stored(_shard_quotas(_in_shards(sized, sources, recipe)), "shard", "quotas")
+    placed = quotas.join(_in_shards(rows, sources, recipe), "left")
 
     draw = F.xxhash64(F.lit("order"), F.lit(recipe.seed), "doc_id", "text_hash")
     ring = Window.partitionBy("shard").orderBy(draw, "doc_id", "text_hash")
