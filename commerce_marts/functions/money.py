@@ -3,8 +3,9 @@
 Adding doubles gives a result that depends on row order, so a total near a rounding boundary could
 change from run to run. Casting every row to a decimal cures that at several times the cost of the
 scan. Here an amount is split into whole cents, which doubles add without error up to 90 trillion
-a group, and a remainder that is zero for ordinary prices. The result is the double nearest to the
-decimal sum, kept to nine decimal places, and the per-row work is a few machine instructions.
+a group, and a remainder that is zero for ordinary prices. For amounts of up to nine decimal places
+the result is the double nearest to the decimal sum, and the per-row work is a few machine
+instructions. Finer remainders, and amounts too large to have cents, are added as plain doubles.
 
 Amounts are given as SQL text, usually a column name, so that catalog views and DataFrame code
 share one definition.
@@ -19,39 +20,60 @@ from pyspark.sql import functions as F
 WHOLE_AMOUNT_FORMAT = "%,.0f"
 MILLIONS_FORMAT = "%.2fM"
 
+CENT_FRACTION = "decimal(37, 36)"
+# From here on a double no longer tells cents apart reliably.
+_BEYOND_CENTS = "1e13"
+
 
 def _whole_cents(amount: str) -> str:
-    return f"rint(({amount}) * 100)"
+    return f"if(abs({amount}) < {_BEYOND_CENTS}, rint(({amount}) * 100), 0)"
 
 
 def _remainder(amount: str) -> str:
     return f"(({amount}) - {_whole_cents(amount)} / 100)"
 
 
-def _in_cents(whole_cents: str, remainder: str) -> str:
-    return f"({whole_cents} + rint(({remainder}) * 1e9) / 1e7)"
+def _is_decimal(amount: str) -> str:
+    return f"(abs({amount}) < {_BEYOND_CENTS} AND rint(({amount}) * 1e9) / 1e9 = ({amount}))"
+
+
+def _put_together(whole_cents: str, remainder: str, is_decimal: str, divisor: str = "1") -> str:
+    """Where all terms were decimals, whatever lies beyond their places is noise and is dropped."""
+    exact = f"({whole_cents} + rint(({remainder}) * 1e9) / 1e7) / {divisor} / 100"
+    return f"if({is_decimal}, {exact}, (({whole_cents}) / 100 + ({remainder})) / {divisor})"
 
 
-def _summed_cents(amount: str, over: str | None = None) -> str:
-    window = "" if over is None else f" OVER ({over})"
-    return _in_cents(f"sum({_whole_cents(amount)}){window}", f"sum({_remainder(amount)}){window}")
+def _summed_parts(amount: str, window: str = "") -> tuple[str, str, str]:
+    return (
+        f"sum({_whole_cents(amount)}){window}",
+        f"sum({_remainder(amount)}){window}",
+        f"min({_is_decimal(amount)}){window}",
+    )
 
 
 def sum_sql(amount: str, over: str | None = None) -> str:
     """The exact sum, null without values. ``over`` makes it a window function."""
-    return f"({_summed_cents(amount, over)} / 100)"
+    return _put_together(*_summed_parts(amount, "" if over is None else f" OVER ({over})"))
 
 
 def mean_sql(amount: str) -> str:
     """The mean of the non-null amounts, from their exact sum."""
-    return f"(try_divide({_summed_cents(amount)}, count({amount})) / 100)"
+    return _put_together(*_summed_parts(amount), divisor=f"greatest(count({amount}), 1)")
 
 
 def difference_sql(amount: str, *subtracted: str) -> str:
     """``amount`` minus the others, exactly; null if any of them is."""
     terms = (amount, *subtracted)
-    cents = _in_cents(" - ".join(map(_whole_cents, terms)), " - ".join(map(_remainder, terms)))
-    return f"({cents} / 100)"
+    return _put_together(
+        " - ".join(map(_whole_cents, terms)),
+        " - ".join(map(_remainder, terms)),
+        " AND ".join(map(_is_decimal, terms)),
+    )
+
+
+def is_whole_cents(amount: str) -> Column:
+    """Whether an amount can be added to a stored sum, and taken off again, without any error."""
+    return F.expr(f"{_remainder(amount)} = 0")
 
 
 def growth_sql(amount: str, earlier: str) -> str:
@@ -94,22 +116,42 @@ def growth_rate(amount: str, earlier: str) -> Column:
     return F.expr(growth_sql(amount, earlier))
 
 
-def decimal_product_sql(quantity: str, unit_price: str) -> str:
-    """The product as ``decimal(38, 18)``; null if a factor is in the billions."""
-    return f"(try_cast({quantity} AS decimal(18, 9)) * try_cast({unit_price} AS decimal(19, 9)))"
+def cent_fraction_sql(quantity: str, unit_price: str) -> str:
+    """What a product has beyond its whole cents, as a ``CENT_FRACTION`` with its sign.
+
+    No one decimal type holds all digits of both factors. So their digits are multiplied as whole
+    numbers, and those that fall below a cent are read off the end.
+    """
+
+    def digits(factor: str) -> str:
+        return f"try_cast(replace({mantissa(factor)}, '.') AS decimal(18, 0))"
+
+    def places(factor: str) -> str:
+        exponent = f"substring_index(substring_index(string({factor}) || 'E0', 'E', 2), 'E', -1)"
+        return f"length(substring_index({mantissa(factor)}, '.', -1)) - int({exponent})"
+
+    def mantissa(factor: str) -> str:
+        return f"substring_index(string(abs({factor})), 'E', 1)"
+
+    product = f"string({digits(quantity)} * {digits(unit_price)})"
+    below = f"reverse(rpad(reverse({product}), {places(quantity)} + {places(unit_price)} - 2, '0'))"
+    sign = f"if({quantity} * {unit_price} < 0, '-', '')"
+    return f"CAST(concat({sign}, '0.', {below}, '0') AS {CENT_FRACTION})"
 
 
-def to_cents_sql(approximate: str, exact: str) -> str:
+def to_cents_sql(approximate: str, cent_fraction: str) -> str:
     """An amount rounded to cents, halves to even.
 
-    Binary noise can only matter close to half a cent, so the slow decimal value ``exact`` is
-    evaluated for those rows alone. Adding zero turns a negative zero into a plain one.
+    Binary noise can only matter close to half a cent, so the slow, exact ``cent_fraction`` is
+    evaluated for those rows alone, to say on which side they lie. Adding zero turns a negative zero
+    into a plain one.
     """
-    close_to_half = f"abs(({approximate}) * 100 - {_whole_cents(approximate)}) > 0.499"
-    settled = f"if({close_to_half}, double(bround({exact}, 2)), NULL)"
-    return f"(coalesce({settled}, {_whole_cents(approximate)} / 100) + 0D)"
+    cents = f"(({approximate}) * 100)"
+    settled = f"rint({cents} - 0.5D) + 0.5D + sign(pmod({cent_fraction}, 1) - 0.5) / 4"
+    rounded = f"rint(if(abs({cents} - rint({cents})) > 0.499, {settled}, {cents})) / 100"
+    return f"(if(abs({approximate}) < {_BEYOND_CENTS}, {rounded}, {approximate}) + 0D)"
 
 
 def line_total_sql(quantity: str, unit_price: str) -> str:
     """Quantity times price in whole cents, halves to even: 2.665 gives 2.66."""
-    return to_cents_sql(f"{quantity} * {unit_price}", decimal_product_sql(quantity, unit_price))
+    return to_cents_sql(f"{quantity} * {unit_price}", cent_fraction_sql(quantity, unit_price))

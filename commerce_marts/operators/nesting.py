@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.columns import hash_first
-from commerce_marts.functions.money import decimal_product_sql, to_cents_sql
+from commerce_marts.functions.money import CENT_FRACTION, cent_fraction_sql, to_cents_sql
 from commerce_marts.functions.months import utc_text
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import CUSTOMER, ITEM, PAYMENT
@@ -48,7 +48,7 @@ def nest_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
             "header.sales_channel",
             "header.payment",
             "items",
-            F.expr(to_cents_sql("amount", _exact_total("items"))).alias("order_total"),
+            F.expr(to_cents_sql("amount", _cent_fraction("items"))).alias("order_total"),
             "header.currency",
         )
     )
@@ -106,9 +106,9 @@ def _lines_to_nest(orders: DataFrame, items: DataFrame) -> DataFrame:
     return undocumented.join(lines, "left_anti")
 
 
-def _exact_total(items: str) -> str:
-    """The decimal sum of quantity times price over the items that have both."""
+def _cent_fraction(items: str) -> str:
+    """What the decimal sum of quantity times price, where both are given, has beyond its cents."""
     priced = f"filter({items}, item -> item.quantity * item.unit_price IS NOT NULL)"
-    added = f"total + {decimal_product_sql('item.quantity', 'item.unit_price')}"
-    wide = "decimal(38, 17)"
-    return f"aggregate({priced}, CAST(0 AS {wide}), (total, item) -> CAST({added} AS {wide}))"
+    added = f"(total + {cent_fraction_sql('item.quantity', 'item.unit_price')}) % 1"
+    step = f"(total, item) -> CAST({added} AS {CENT_FRACTION})"
+    return f"aggregate({priced}, CAST(0 AS {CENT_FRACTION}), {step})"

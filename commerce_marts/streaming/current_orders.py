@@ -2,7 +2,8 @@
 
 Spark's state picks each order's latest version. Versions are stored in a ledger that is only ever
 appended to: with weight 1 when they become current, and with weight -1 when they are replaced. The
-daily table is the ledger's running sum. Only corrections read the ledger, and only their months.
+daily table is the ledger's running sum. The ledger is read only for corrections, and for days with
+an amount that a running sum cannot hold exactly, and then only their months are.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from commerce_marts.functions.money import money_sum
+from commerce_marts.functions.money import is_whole_cents, money_sum
 from commerce_marts.functions.months import order_month_number
 from commerce_marts.operators.documents import flatten_orders, order_identity, with_order_time
 from commerce_marts.operators.layout import by_date
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.schemas import LEDGER_ENTRY
-from commerce_marts.sources.warehouse import Warehouse
+from commerce_marts.sources.warehouse import Warehouse, months_in
 from commerce_marts.streaming.batches import start_stream
 
 LIVE_DAILY_REVENUE = "live_daily_revenue"
@@ -35,8 +36,7 @@ def follow_daily_revenue(
         with warehouse.change(change_id) as change:
             entries = _ledger_entries(warehouse, change.scratch(batch))
             entries = change.append_months(ORDER_LEDGER, by_date(entries))
-            stored = warehouse.read_if_present(LIVE_DAILY_REVENUE)
-            change.replace(LIVE_DAILY_REVENUE, _updated_days(stored, entries))
+            change.replace(LIVE_DAILY_REVENUE, _summed_by_day(_terms(warehouse, entries)))
 
     versions = _new_versions(feed)
     return start_stream(warehouse, LIVE_DAILY_REVENUE, versions, store, "update", interval)
@@ -83,18 +83,41 @@ def _standing(entries: DataFrame) -> DataFrame:
     return balances.where("weight > 0").drop("weight")
 
 
-def _updated_days(stored: DataFrame | None, entries: DataFrame) -> DataFrame:
-    """The daily table plus new entries. ``valued_orders`` tells a zero revenue from none."""
-    days = entries.selectExpr(
+def _terms(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """The rows that add up to the new daily table: mostly the stored one, and the new entries.
+
+    A sum that is not in whole cents may have swallowed small amounts. If such a day changes, its
+    standing orders are added up anew, so that the result does not depend on the batches.
+    """
+    stored = warehouse.read_if_present(LIVE_DAILY_REVENUE)
+    if stored is None:
+        return _as_terms(entries)
+    terms = stored.unionByName(_as_terms(entries))
+    inexact = terms.where(~is_whole_cents("revenue")).select("order_date").distinct()
+    changing = inexact.intersect(entries.select("order_date").distinct())
+    days = [day for (day,) in changing.collect()]
+    if not days:
+        return terms
+    anew = F.col("order_date").isin(days)
+    ledger = warehouse.read_months(ORDER_LEDGER, LEDGER_ENTRY, months_in(entries.where(anew)))
+    standing = _standing(ledger.unionByName(entries).where(anew)).withColumn("weight", F.lit(1))
+    return terms.where(~anew).unionByName(_as_terms(standing))
+
+
+def _as_terms(entries: DataFrame) -> DataFrame:
+    """Entries in the columns of the daily table. ``valued_orders`` tells zero revenue from none."""
+    return entries.selectExpr(
         "order_date",
         "sales_channel",
         "weight AS orders",
         "if(order_total IS NULL, 0, weight) AS valued_orders",
         "order_total * weight AS revenue",
     )
+
+
+def _summed_by_day(terms: DataFrame) -> DataFrame:
     return (
-        (days if stored is None else stored.unionByName(days))
-        .groupBy("order_date", "sales_channel")
+        terms.groupBy("order_date", "sales_channel")
         .agg(
             F.sum("orders").alias("orders"),
             F.sum("valued_orders").alias("valued_orders"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import ROUND_HALF_EVEN, Decimal
+from fractions import Fraction
 from random import Random
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from commerce_marts.functions import money
 from commerce_marts.functions.months import month_number, utc_text
 from commerce_marts.functions.parsing import number_sql
 from commerce_marts.operators.documents import with_order_time
+from commerce_marts.operators.nesting import nest_orders
+from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS
+from tests.builders import frame, line, order
 from tests.comparing import rows_of
 
 READABLE_TIMES = {
@@ -83,6 +87,42 @@ def test_line_totals_round_like_decimals_with_halves_to_even(spark):
     assert evaluate(spark, money.line_total_sql("q", "p"), q=quantities, p=prices) == expected
 
 
+def near_ties() -> list[tuple[float, float]]:
+    """Factors of up to 17 digits whose products lie on half a cent, or a hair beside it."""
+    random, factors = Random(5), [(1.0, 2.6650000001), (1.0, 2.6749999999), (-1.0, 2.6650000001)]
+    factors += [(1e-10, 5e7), (5e12, 3e-15), (1.0000000000000002, 0.014999999999999998)]
+    for _ in range(500):
+        quantity = round(random.uniform(-9, 50), random.randint(1, 15)) or 1.0
+        factors.append((quantity, (random.randrange(100_000) + 0.5) / 100 / quantity))
+    return factors
+
+
+def exact_total(*lines: tuple[float, float]) -> float:
+    return float(round(sum(Fraction(repr(q)) * Fraction(repr(p)) for q, p in lines), 2))
+
+
+def test_every_digit_of_the_factors_decides_a_line_total(spark):
+    quantities, prices = map(list, zip(*near_ties()))
+    found = evaluate(spark, money.line_total_sql("q", "p"), q=quantities, p=prices)
+    assert found[:3] == [2.67, 2.67, -2.67]
+    assert found == list(map(exact_total, near_ties()))
+
+
+def test_an_order_total_is_rounded_once_from_every_digit(spark):
+    baskets = {f"O{n}": [it, (3.0, 0.0071), (-1.0, 5.0213)] for n, it in enumerate(near_ties())}
+    orders = frame(spark, FACT_ORDERS, [order(name, "2025-01-01") for name in baskets])
+    lines = [line(name, "2025-01-01", "P", *it) for name in baskets for it in baskets[name]]
+    found = rows_of(nest_orders(orders, frame(spark, FACT_ITEMS, lines)), "order_id", "order_total")
+    assert dict(found) == {name: exact_total(*basket) for name, basket in baskets.items()}
+
+
+def test_amounts_too_large_or_too_fine_for_cents_are_added_as_doubles(spark):
+    for amounts in ([1e307, 2.5], [1e-10, 2e-10]):
+        assert evaluate(spark, money.sum_sql("amount"), amount=amounts) == [sum(amounts)]
+        assert evaluate(spark, money.mean_sql("amount"), amount=amounts) == [sum(amounts) / 2]
+    assert evaluate(spark, money.line_total_sql("q", "p"), q=[1.0], p=[1e307]) == [1e307]
+
+
 @pytest.mark.parametrize("decimals", [2, 5])
 def test_sums_equal_the_decimal_sum(spark, decimals):
     random = Random(4)

@@ -87,6 +87,14 @@ def test_a_correction_withdraws_its_order_and_an_older_version_changes_nothing(w
     assert rows_of(current_orders(warehouse), "order_id", "record_id") == [("A", 5), ("B", 3)]
 
 
+def test_a_withdrawn_huge_total_leaves_no_trace_in_its_day(warehouse, tmp_path):
+    for batch in ([(1, "A", DAY, "10.25"), (2, "B", DAY, "1e18")], [(3, "B", DAY, "5")]):
+        add_file(tmp_path, RAW_ORDERS, [record(*details) for details in batch])
+        feed = stream_table(warehouse.spark, tmp_path, RAW_ORDERS)
+        follow_daily_revenue(warehouse, feed).awaitTermination()
+    assert rows_of(warehouse.read(LIVE_DAILY_REVENUE), "orders", "revenue") == [(2, 15.25)]
+
+
 def test_files_load_once_despite_a_stop_between_the_tables(warehouse, tmp_path, stop_at_move):
     def catch_up() -> None:
         files = stream_table(warehouse.spark, tmp_path, ORDER_FILES)
