@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.operators.retention import customer_orders, each_customer
 from commerce_marts.session import cached, materialize
 
-# A customer's rhythm is measured over this many months, and as many months supply the examples.
-MEMORY_MONTHS = 12
+TRAINING_MONTHS = 12
 REGULARIZATION = 0.002
 
-_COUNTS = ("month", "tenure", "days_now", "days_last_month", "days_quarter", "days_year")
+_DAY_COUNTS = ("days_now", "days_last_month", "days_quarter", "days_year", "days_ever")
 
 
-def predict_churn(orders: DataFrame, month: int) -> DataFrame:
+def predict_churn(
+    orders: DataFrame, month: int, training_months: int | None = TRAINING_MONTHS
+) -> DataFrame:
     """The ``churn_probability`` of every customer who ordered in ``month``, a month number.
 
-    Earlier months, whose outcome was known by then, are the examples. Later rows are never read.
+    Every customer is described by their whole history, and later rows are never read. The labelled
+    examples are the customers of the ``training_months`` before ``month``, or with None of all
+    earlier months. A year holds each season once and follows the shop as it changes.
     """
-    rhythms = materialize(_rhythms(orders, month), "buying-rhythms")
+    rhythms = _rhythms(orders, month)
+    if training_months is not None:
+        rhythms = rhythms.where(F.col("month") >= month - training_months)
+    rhythms = materialize(rhythms, "buying-rhythms")
     # Examples with equal counts are fitted as one weighted row, so the iterations stay cheap.
-    examples = rhythms.where(F.col("month") < month).groupBy(*_COUNTS, "churned").count()
+    labelled = rhythms.where(F.col("month") < month)
+    examples = labelled.groupBy("month", "tenure", *_DAY_COUNTS, "churned").count()
     current = rhythms.where(F.col("month") == month)
     with cached(_with_features(materialize(examples, "churn-examples"))) as training:
         outcomes = dict(training.groupBy("churned").sum("count").collect())
@@ -56,31 +63,31 @@ def _rhythms(orders: DataFrame, last_month: int) -> DataFrame:
     def days_between(first: int, last: int) -> Column:
         return F.coalesce(F.sum("days_now").over(history.rangeBetween(first, last)), F.lit(0))
 
-    months_known = F.col("month") - F.min("month").over(history) + 1
     days = F.expr("bit_count(bit_or(shiftleft(1L, int(right(order_date, 2)))))")
     return (
         customer_orders(orders)
-        .where(F.col("month").between(last_month - 2 * MEMORY_MONTHS, last_month))
+        .where(F.col("month") <= last_month)
         .groupBy("customer_id", "month")
         .agg(days.alias("days_now"))
         .withColumns(
             {
-                "tenure": F.least(months_known, F.lit(MEMORY_MONTHS)),
+                "tenure": F.col("month") - F.min("month").over(history) + 1,
                 "days_last_month": days_between(-1, -1),
                 "days_quarter": days_between(-2, 0),
-                "days_year": days_between(1 - MEMORY_MONTHS, 0),
+                "days_year": days_between(-11, 0),
+                "days_ever": days_between(Window.unboundedPreceding, 0),
                 "churned": (days_between(1, 1) == 0).cast("int"),
             }
         )
-        .where(F.col("month") >= last_month - MEMORY_MONTHS)
     )
 
 
 def _with_features(rhythms: DataFrame) -> DataFrame:
     expressions = {
-        "rate": "days_year / (tenure + 1)",
-        "log_rate": "ln(days_year / (tenure + 1))",
+        "rate": "days_year / (least(tenure, 12) + 1)",
+        "log_rate": "ln(days_year / (least(tenure, 12) + 1))",
         "log_recent_rate": "ln(days_quarter / (least(tenure, 3) + 1))",
+        "log_lifetime_rate": "ln(days_ever / (tenure + 1))",
         "log_days_now": "ln(days_now)",
         "log_days_last_month": "log1p(days_last_month)",
         "novelty": "1 / tenure",

@@ -1,8 +1,9 @@
 """Monthly category revenue as level times trend times season, carried forward.
 
 One scan reduces the lines to a row per category and month. All the windows here see only that
-grid, whose size the catalog's categories and ``HISTORY_MONTHS`` bound. Medians keep single odd
-months from bending the trend or the level.
+grid, whose size the catalog's categories and the calendar bound. Every past month counts, in
+proportion to its distinct lines, so a few stray orders teach next to nothing. Medians keep single
+odd months from bending the trend or the level.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_sum_or_zero
 from commerce_marts.functions.months import order_month_number, to_yyyymm
+from commerce_marts.session import materialize
 
-HISTORY_MONTHS = 36
-# A month with less than this share of an average month's lines is a stray and teaches nothing.
-STRAY_SHARE = 0.1
+# That there is no trend and no season starts out with the weight of so many usual months.
+PRIOR_MONTHS = 0.05
 # With this many lines, a category's own season weighs as much as that of all categories together.
 SEASON_LINES = 300
 
@@ -28,8 +29,7 @@ def forecast_category_revenue(
     Beside the forecast stand the naive one, which repeats ``last_month``, and the revenue stored
     so far. Rows after ``last_month`` have no influence on the forecast.
     """
-    grid = _monthly_grid(items, catalog, last_month - HISTORY_MONTHS + 1, last_month + horizon)
-    grid = grid.withColumn("ahead", F.col("month") - last_month)
+    grid = _monthly_grid(items, catalog, last_month, horizon)
     latest = F.max(F.when(F.col("ahead") == 0, F.col("revenue")))
     return (
         _with_forecast(_with_trend(_with_usable_revenue(grid)))
@@ -45,11 +45,12 @@ def forecast_category_revenue(
     )
 
 
-def _monthly_grid(items: DataFrame, catalog: DataFrame, first: int, last: int) -> DataFrame:
+def _monthly_grid(items: DataFrame, catalog: DataFrame, last_month: int, horizon: int) -> DataFrame:
+    """Every category in every month from the first sale on, and how far ``ahead`` that month is."""
     line = F.xxhash64("order_id", "order_timestamp", "product_id", "quantity", "unit_price")
     sold = (
         items.withColumn("month", order_month_number())
-        .where(F.col("month").between(first, last))
+        .where(F.col("month") <= last_month + horizon)
         .groupBy("category", "month")
         .agg(
             money_sum_or_zero("line_total").alias("revenue"),
@@ -57,48 +58,61 @@ def _monthly_grid(items: DataFrame, catalog: DataFrame, first: int, last: int) -
             F.approx_count_distinct(line).alias("distinct_lines"),
         )
     )
-    months = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    sold = materialize(sold, "category-months")
+    first = sold.agg(F.least(F.min("month"), F.lit(last_month))).first()[0]
+    months = F.explode(F.sequence(F.lit(first), F.lit(last_month + horizon)))
     cells = catalog.select("category").distinct().withColumn("month", months)
-    return cells.join(sold, ["category", "month"], "left").fillna(0)
+    grid = cells.join(sold, ["category", "month"], "left").fillna(0)
+    return grid.withColumn("ahead", F.col("month") - last_month)
 
 
 def _with_usable_revenue(grid: DataFrame) -> DataFrame:
-    """Add ``usable``: past revenue with repeated loads divided out, and null for stray months."""
-    past_lines = F.when((F.col("ahead") <= 0) & (F.col("lines") > 0), F.col("lines"))
-    measured = grid.withColumns(
-        {"month_lines": _month_sum(past_lines), "month_distinct": _month_sum("distinct_lines")}
-    )
-    average_lines = F.avg("month_lines").over(Window.partitionBy())
-    regular = F.col("month_lines") >= STRAY_SHARE * average_lines
-    loads = F.when(regular, F.try_divide("month_lines", "month_distinct"))
+    """Add each past month's ``weight``, and ``usable``: revenue with repeated loads divided out."""
+    past_lines = F.when((F.col("ahead") <= 0) & (F.col("lines") > 0), F.col("distinct_lines"))
+    weighed = grid.withColumn("weight", _month_sum(past_lines))
+    loads = F.try_divide(_month_sum("lines"), "weight")
     # Some lines repeat in every month, because they were really ordered twice.
     usable = F.col("revenue") / F.col("loads") * _median("loads")
-    return measured.withColumn("loads", loads).withColumn("usable", usable)
+    return weighed.withColumn("loads", loads).withColumn("usable", usable)
 
 
 def _with_trend(grid: DataFrame) -> DataFrame:
-    """Add ``trend``, which is 1 in the last month, from the median growth on a year earlier."""
-    a_year_ago = F.lag("total", 12).over(Window.partitionBy("category").orderBy("month"))
-    growth = F.when((F.col("total") > 0) & (a_year_ago > 0), F.col("total") / a_year_ago)
-    yearly = F.coalesce(_median("growth"), F.lit(1.0))
-    return (
-        grid.withColumn("total", _month_sum("usable"))
-        .withColumn("growth", growth)
-        .withColumn("trend", F.pow(yearly, F.col("ahead") / 12))
+    """Add ``trend``, which is 1 in the last month, from the median growth on a year earlier.
+
+    A growth weighs as much as the thinner of its two months, and a trend with little weight in all
+    is followed only in part.
+    """
+    in_time = Window.partitionBy("category").orderBy("month")
+    a_year_ago = F.lag("total", 12).over(in_time)
+    comparable = (F.col("total") > 0) & (a_year_ago > 0)
+    compared = grid.withColumn("total", _month_sum("usable")).withColumns(
+        {
+            "growth": F.when(comparable, F.col("total") / a_year_ago),
+            "support": F.when(comparable, F.least("weight", F.lag("weight", 12).over(in_time))),
+            "doubt": _median("weight") * PRIOR_MONTHS,
+        }
     )
+    support = F.sum("support").over(Window.partitionBy())
+    yearly = F.pow(_median("growth", weight="support"), support / (support + F.col("doubt")))
+    return compared.withColumn("trend", F.pow(F.coalesce(yearly, F.lit(1.0)), F.col("ahead") / 12))
 
 
 def _with_forecast(grid: DataFrame) -> DataFrame:
     """Add ``forecast``. A category with few lines leans on the season that all of them share."""
-    same_season = Window.partitionBy("category", F.col("month") % 12)
+
+    def season_sum(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(Window.partitionBy("category", F.col("month") % 12)))
+
+    weight, doubt = F.col("weight"), F.col("doubt")
     flat, flat_total = F.col("usable") / F.col("trend"), F.col("total") / F.col("trend")
-    shared_season = F.try_divide(F.avg(flat_total).over(same_season), _median(flat_total))
+    season = (season_sum(weight * F.col("relative")) + doubt) / (season_sum(weight) + doubt)
     level = _median(F.try_divide(flat, "season"), "category")
-    evidence = F.sum(F.when(flat.isNotNull(), F.col("distinct_lines"))).over(same_season)
-    own_weight = evidence / (evidence + SEASON_LINES)
-    own_excess = own_weight * (F.avg(flat).over(same_season) - F.col("expected"))
+    evidence = season_sum(F.when(flat.isNotNull(), F.col("distinct_lines")))
+    own_mean = F.try_divide(season_sum(weight * flat), season_sum(weight))
+    own_excess = evidence / (evidence + SEASON_LINES) * (own_mean - F.col("expected"))
     return (
-        grid.withColumn("season", F.coalesce(shared_season, F.lit(1.0)))
+        grid.withColumn("relative", F.try_divide(flat_total, _median(flat_total)))
+        .withColumn("season", season)
         .withColumn("expected", level * F.col("season"))
         .withColumn("forecast", F.col("trend") * (F.col("expected") + F.zeroifnull(own_excess)))
     )
@@ -108,5 +122,5 @@ def _month_sum(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy("month"))
 
 
-def _median(value: Column | str, *within: str) -> Column:
-    return F.median(value).over(Window.partitionBy(*within))
+def _median(value: Column | str, *within: str, weight: str = "weight") -> Column:
+    return F.percentile(value, 0.5, F.col(weight)).over(Window.partitionBy(*within))

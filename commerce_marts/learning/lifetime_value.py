@@ -3,8 +3,11 @@
 While a customer stays, they order in any month with some chance, and before each month they may
 leave for good with another (Fader, Hardie and Shang, 2010). Neither chance is known, so their joint
 distribution over a grid is learned by expectation maximization. A history matters only through
-three small counts, so the fit sees at most a few thousand patterns however many customers there
-are. Spend per active month is the recent pace of orders times the value of an order.
+three counts of months, so the fit sees patterns and not customers: some 2,300 at most for two years
+of trading, 290,000 for ten. Spend per active month is the recent pace of orders times their value.
+
+Only months in which somebody ordered are counted as time. An empty one says nothing about any one
+customer, and so a stray date decades back lengthens a history by one month, not by hundreds.
 """
 
 from __future__ import annotations
@@ -15,17 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import money_sum_or_zero
-from commerce_marts.functions.months import to_month_start
+from commerce_marts.functions.months import order_month_number, to_month_start
 from commerce_marts.operators.retention import customer_orders
 from commerce_marts.session import materialize
+from commerce_marts.sources.warehouse import months_in
 
-# Orders older than this are not used, which also keeps stray dates from stretching a history.
-HISTORY_MONTHS = 36
-LIFETIME_MONTHS = 120
 # Orders per active month are taken from this many months, so that they follow a growing account.
 PACE_MONTHS = 6
 ITERATIONS = 200
 
+# Even the most loyal leave at 6% a year, which is what keeps a whole lifetime finite.
 _ORDER_CHANCE, _LEAVE_CHANCE = (
     grid.ravel() for grid in np.meshgrid(np.linspace(0.02, 0.999, 13), np.geomspace(0.005, 0.8, 9))
 )
@@ -33,26 +35,28 @@ _PATTERN = ("age", "last_active", "repeats")
 
 
 def predict_lifetime_value(
-    orders: DataFrame, last_month: int, horizon: int = LIFETIME_MONTHS
+    orders: DataFrame, last_month: int | None = None, horizon: int | None = None
 ) -> DataFrame:
-    """Per customer, the spend to expect in the ``horizon`` months after ``last_month``.
+    """Per customer, the spend to expect over their remaining lifetime, or in ``horizon`` months.
 
-    Amounts are not discounted. Rows after ``last_month``, a month number, are never read.
+    Amounts are not discounted. The whole history is used: up to the latest order, or up to
+    ``last_month``, a month number, in which case later rows are never read.
     """
-    customers = materialize(_summaries(orders, last_month), "customer-summaries")
-    patterns = customers.dropna(subset=_PATTERN).groupBy(*_PATTERN).count().toArrow()
+    if last_month is not None:
+        orders = orders.where(order_month_number() <= last_month)
+    customers = materialize(_summaries(orders), "customer-summaries")
+    patterns = customers.groupBy(*_PATTERN).count().toArrow()
     outlook = orders.sparkSession.createDataFrame(_outlook(patterns, horizon))
     # Every customer counts once in this mean, so that resellers and shared accounts do not set it.
-    cohorts = customers.groupBy("cohort").agg(F.expr("avg(try_divide(spend, orders)) AS usual"))
+    cohorts = customers.groupBy("cohort").agg(F.expr("avg(spend / orders) AS usual"))
     # Thin evidence is padded with one order of the cohort's, and one average month of their own.
     order_value = "(spend + usual) / (orders + 1)"
-    pace = "(late_orders + try_divide(orders, active_months)) / (late_months + 1)"
+    pace = "(late_orders + orders / active_months) / (late_months + 1)"
     monthly_spend = F.expr(f"greatest({order_value} * {pace}, 0)")
     # Patterns and cohorts are both bounded by the calendar, so they are safe to broadcast.
     return (
-        customers.join(F.broadcast(outlook), list(_PATTERN), "left")
-        .join(F.broadcast(cohorts), "cohort", "left")
-        .fillna(0, ["alive_probability", "expected_active_months"])
+        customers.join(F.broadcast(outlook), list(_PATTERN))
+        .join(F.broadcast(cohorts), "cohort")
         .select(
             "customer_id",
             to_month_start("cohort").alias("cohort_month"),
@@ -92,30 +96,32 @@ def _purchases(orders: DataFrame) -> DataFrame:
     return customer_orders(orders).select(*columns).distinct()
 
 
-def _summaries(orders: DataFrame, last_month: int) -> DataFrame:
-    """Per customer: the cohort, and the pattern, orders and spend of the recent history."""
-    recent = f"month > {last_month - HISTORY_MONTHS}"
-    active = "bit_or(shiftleft(1L, ago))"
+def _summaries(orders: DataFrame) -> DataFrame:
+    """Per customer: the cohort, the pattern, and the orders and spend of the whole history."""
+    trading = sorted(months_in(customer_orders(orders)), reverse=True)
+    ago = F.array_position(F.lit(trading).cast("array<int>"), F.col("month")) - 1
+    is_late = F.col("ago") < PACE_MONTHS
     return (
         _purchases(orders)
-        .where(F.col("month") <= last_month)
-        .withColumn("ago", F.expr(f"if({recent}, {last_month} - month, NULL)"))
+        .groupBy("customer_id", "month")
+        .agg(F.count("*").alias("orders"), money_sum_or_zero("order_total").alias("spend"))
+        .withColumn("ago", ago)
         .groupBy("customer_id")
         .agg(
             F.min("month").alias("cohort"),
             F.max("ago").alias("age"),
             (F.max("ago") - F.min("ago")).alias("last_active"),
-            F.expr(f"zeroifnull(bit_count({active}))").alias("active_months"),
-            F.expr(f"bit_count({active} % {2**PACE_MONTHS})").alias("late_months"),
-            F.expr(f"count_if(ago < {PACE_MONTHS})").alias("late_orders"),
-            F.count("ago").alias("orders"),
-            money_sum_or_zero(f"if({recent}, order_total, NULL)").alias("spend"),
+            F.count("*").alias("active_months"),
+            F.count_if(is_late).alias("late_months"),
+            F.sum(F.when(is_late, F.col("orders")).otherwise(0)).alias("late_orders"),
+            F.sum("orders").alias("orders"),
+            money_sum_or_zero("spend").alias("spend"),
         )
         .withColumn("repeats", F.col("active_months") - 1)
     )
 
 
-def _outlook(patterns: pa.Table, horizon: int) -> pa.Table:
+def _outlook(patterns: pa.Table, horizon: int | None) -> pa.Table:
     """For each pattern, the chance that the customer is still there and the active months ahead.
 
     A pattern counts from the first active month: the months since, the place of the last active
@@ -124,7 +130,9 @@ def _outlook(patterns: pa.Table, horizon: int) -> pa.Table:
     patterns = patterns.sort_by([(name, "ascending") for name in _PATTERN])
     age, last_active, repeats, customers = (column.to_numpy()[:, None] for column in patterns)
     stay, skip = 1 - _LEAVE_CHANCE, 1 - _ORDER_CHANCE
-    until_last = _ORDER_CHANCE**repeats * skip ** (last_active - repeats) * stay**last_active
+    logs = repeats * np.log(_ORDER_CHANCE / skip) + last_active * np.log(stay * skip)
+    # Only ratios within a pattern matter, and a long history's own probability would underflow.
+    until_last = np.exp(logs - logs.max(axis=1, keepdims=True))
     silent_since = (stay * skip) ** (age - last_active)
     alive = until_last * silent_since
     likelihood = alive + until_last * _LEAVE_CHANCE * (1 - silent_since) / (1 - stay * skip)
@@ -136,7 +144,8 @@ def _outlook(patterns: pa.Table, horizon: int) -> pa.Table:
         weights = (customers * joint / joint.sum(axis=1, keepdims=True)).sum(axis=0) + 1 / len(stay)
 
     still_there = alive * weights / (likelihood @ weights)[:, None]
-    months_ahead = _ORDER_CHANCE * stay * (1 - stay**horizon) / _LEAVE_CHANCE
+    outlasting = 0 if horizon is None else stay**horizon
+    months_ahead = _ORDER_CHANCE * stay * (1 - outlasting) / _LEAVE_CHANCE
     return (
         patterns.select(_PATTERN)
         .append_column("alive_probability", [still_there.sum(axis=1).clip(max=1)])

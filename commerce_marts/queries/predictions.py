@@ -50,12 +50,9 @@ def cluster_customers_by_behavior(
     return segments.cluster_customers(segments.customer_behavior(orders, year))
 
 
-def predict_customer_lifetime_value(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
-) -> DataFrame:
-    """What each customer will still spend after a year's end, and the parts of that estimate."""
-    orders = read_table(spark, data_dir, FACT_ORDERS)
-    return lifetime_value.predict_lifetime_value(orders, month_number(year, 12))
+def predict_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will still spend after the latest month, and the parts of that estimate."""
+    return lifetime_value.predict_lifetime_value(read_table(spark, data_dir, FACT_ORDERS))
 
 
 def backtest_customer_lifetime_value(

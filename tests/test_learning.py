@@ -136,6 +136,21 @@ def test_predicted_spend_beats_repeating_the_last_half_year(spark, data_dir):
     assert totals == pytest.approx([len(found), value.sum(), after.sum()], rel=0.01)
 
 
+def test_predicted_spend_holds_at_a_cut_off_that_did_not_shape_the_model(spark, data_dir):
+    halves = """
+        SELECT customer_id, fsum(if(order_yyyymm BETWEEN 202407 AND 202412, amount, 0)),
+               fsum(if(order_yyyymm BETWEEN 202501 AND 202506, amount, 0))
+        FROM (SELECT DISTINCT * FROM {{parts/orders}}) WHERE amount IS NOT NULL GROUP BY ALL"""
+    spent = {customer: amounts for customer, *amounts in ask(halves, data_dir)}
+    orders = read_table(spark, data_dir, FACT_ORDERS)
+    predicted = predict_lifetime_value(orders, month_number(2024, 12), horizon=6)
+    found = rows_of(predicted, "customer_id", "remaining_value")
+    value, before, after = np.array([(value, *spent.get(who, (0, 0))) for who, value in found]).T
+    assert np.mean(abs(value - after)) < np.mean(abs(before - after))
+    assert np.mean((value - after) ** 2) < np.mean((before - after) ** 2)
+    assert value.sum() == pytest.approx(after.sum(), rel=0.25)
+
+
 def test_a_regular_is_worth_more_than_someone_who_stopped(spark):
     days = [f"2025-{month:02d}-01" for month in range(1, 12)]
     habits = {"regular": days, "stopped": days[:4], "stray": ["1970-01-01"], "next": ["2026-01-01"]}
@@ -145,7 +160,43 @@ def test_a_regular_is_worth_more_than_someone_who_stopped(spark):
     assert set(found) == {"regular", "stopped", "stray"}
     assert found["regular"].spend_per_active_month == 10.0
     assert found["regular"].remaining_value > 10 * found["stopped"].remaining_value > 0
-    assert found["stray"].remaining_value == 0
+    assert found["regular"].remaining_value > found["stray"].remaining_value > 0
+
+
+def test_lifetime_value_covers_every_customer_and_has_no_horizon(spark):
+    days = [f"2025-{month:02d}-01" for month in range(1, 13)]
+    rows = [*(order(day, day) for day in days), order("later", "2031-01-01", customer="C2")]
+    orders = frame(spark, FACT_ORDERS, rows)
+    lifetime, decade, forever = (
+        dict(rows_of(predict_lifetime_value(orders, None, months), "customer_id", "remaining_value"))
+        for months in (None, 120, 10**6)
+    )
+    assert set(lifetime) == {"C1", "C2"}
+    assert lifetime == forever and lifetime["C1"] > decade["C1"]
+
+
+def test_the_first_of_five_years_counts_in_every_model(spark):
+    random = np.random.default_rng(1)
+    all_visits = [
+        (f"{year}-{month:02d}-01", f"C{who}", 10.0 * (1 + (year == 2021) * month))
+        for year in range(2021, 2026)
+        for month in range(1, 13)
+        for who in range(20)
+        if random.random() < 0.3 + who / 40
+    ]
+
+    def results(first_year: int) -> list[list[tuple]]:
+        visits = [visit for visit in all_visits if visit[0] >= f"{first_year}"]
+        orders = frame(spark, FACT_ORDERS, [order(who, day, paid, who) for day, who, paid in visits])
+        items = frame(spark, FACT_ITEMS, [line(who, day, price=paid) for day, who, paid in visits])
+        return [
+            rows_of(predict_churn(orders, NOVEMBER)),
+            rows_of(predict_lifetime_value(orders), "customer_id", "remaining_value"),
+            rows_of(forecast_category_revenue(items, frame(spark, PRODUCT_CATALOG, TOYS), SEPTEMBER)),
+        ]
+
+    for five_years, four_years in zip(results(2021), results(2022)):
+        assert five_years != four_years
 
 
 def test_the_projection_keeps_every_customer_and_adds_newcomers(spark):
