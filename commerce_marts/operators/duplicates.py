@@ -1,17 +1,20 @@
 """Finding and undoing repeated loads.
 
 Rows are copies if they are equal in every column, nulls included, with the month compared as a
-number. Copies are counted by grouping, so each task collapses its own before the shuffle.
+number. Copies are counted by grouping, so each task collapses its own before the shuffle. To find
+them, ids are first counted on their own, and the rows of repeated ids are told apart by a 128-bit
+fingerprint. Whole rows are shuffled only to repair the orders that were found to be reloaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.columns import quoted
-from commerce_marts.functions.money import money_sum_or_zero
+from commerce_marts.functions.money import money_sum
 from commerce_marts.functions.months import order_yyyymm
+from commerce_marts.operators.skew import Lookup
 
 COPIES = "_copies"
 LOADS = "_loads"
@@ -32,8 +35,7 @@ def count_copies(facts: DataFrame) -> DataFrame:
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """The ids with several rows. One version means a plain reload, more mean a conflict."""
     return (
-        count_copies(orders.where(F.col("order_id").isNotNull()))
-        .select("order_id", "order_total", order_yyyymm(), COPIES)
+        _repeated_versions(orders)
         .groupBy("order_id")
         .agg(
             F.sum(COPIES).alias("copies"),
@@ -52,17 +54,17 @@ def double_loaded_months(orders: DataFrame) -> DataFrame:
 
     Equal rows without an id may be different orders, so they are never surplus.
     """
-    surplus = F.when(F.col("order_id").isNotNull(), F.col(COPIES) - 1).otherwise(0)
+    months = orders.groupBy(order_yyyymm()).agg(
+        F.count("*").alias("order_rows"), F.count_distinct("order_id").alias("distinct_orders")
+    )
+    versions = _repeated_versions(orders).withColumn("surplus", F.col(COPIES) - 1)
+    surplus = versions.groupBy("order_yyyymm").agg(
+        F.sum("surplus").alias("surplus_rows"),
+        money_sum("order_total * surplus").alias("surplus_revenue"),
+    )
     return (
-        count_copies(orders)
-        .select("order_id", "order_total", order_yyyymm(), COPIES, surplus.alias("surplus"))
-        .groupBy("order_yyyymm")
-        .agg(
-            F.sum(COPIES).alias("order_rows"),
-            F.count_distinct("order_id").alias("distinct_orders"),
-            F.sum("surplus").alias("surplus_rows"),
-            money_sum_or_zero("order_total * surplus").alias("surplus_revenue"),
-        )
+        months.join(surplus, "order_yyyymm", "left")
+        .fillna(0, ["surplus_rows", "surplus_revenue"])
         .withColumn("double_loaded", F.expr("surplus_rows * 3 > order_rows"))
     )
 
@@ -70,7 +72,7 @@ def double_loaded_months(orders: DataFrame) -> DataFrame:
 def reloaded_orders(orders: DataFrame) -> DataFrame:
     """The ids whose order rows are two or more copies of one row, with that number of loads."""
     return (
-        count_copies(orders.where(F.col("order_id").isNotNull()))
+        _repeated_versions(orders)
         .groupBy("order_id")
         .agg(F.sum(COPIES).alias(LOADS), F.count("*").alias("versions"))
         .where(f"{LOADS} > 1 AND versions = 1")
@@ -86,3 +88,20 @@ def copies_to_keep(reloaded_rows: DataFrame) -> DataFrame:
     """
     keep = F.expr(f"({COPIES} + {LOADS} - 1) div {LOADS}")
     return count_copies(reloaded_rows).withColumn(KEEP, keep).drop(LOADS)
+
+
+def _repeated_versions(orders: DataFrame) -> DataFrame:
+    """For ids with several rows, the month, total and number of copies of each distinct row."""
+    sizes = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
+    repeated = Lookup.stored(sizes.where("count > 1").drop("count"), "order_id", "repeated-ids")
+    rows = with_plain_months(orders)
+    narrow = rows.select("order_id", "order_total", order_yyyymm(), *_fingerprint(rows))
+    versions = repeated.join(narrow, "left_semi").groupBy(*narrow.columns)
+    return versions.agg(F.count("*").alias(COPIES))
+
+
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """The hash skips nulls, so it is also told where they stand."""
+    columns = list(map(quoted, rows.columns))
+    values = [*columns, *map(F.isnull, columns)]
+    return [F.xxhash64(F.lit(half), *values).alias(f"fingerprint_{half}") for half in range(2)]

@@ -105,6 +105,18 @@ def test_scans_are_narrow_and_shuffles_few(spark, awkward_dir, plan_of, query, c
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+@pytest.mark.parametrize("query", [audits.duplicate_order_ids, audits.detect_double_loaded_months])
+def test_duplicate_checks_compare_only_repeated_ids_and_never_shuffle_whole_rows(
+    spark, awkward_dir, plan_of, monkeypatch, query, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    with session_settings(spark, NO_REPLANNING):
+        plan = plan_of(query(spark, awkward_dir))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "LeftSemi" in plan and "fingerprint" in shuffled and "order_note" not in shuffled
+
+
 def test_a_lookup_by_id_reaches_both_scans(spark, awkward_dir, plan_of):
     plan = plan_of(documents.lookup_order_by_id(spark, awkward_dir, "O7"))
     assert plan.count("EqualTo(order_id,O7)") == 2
