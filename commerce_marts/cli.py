@@ -28,14 +28,18 @@ WAREHOUSE_COMMANDS = (
     commands.append,
     commands.import_facts,
     commands.merge,
+    commands.correct,
     commands.quarantine,
+    commands.replay,
     commands.follow,
     commands.build,
+    commands.refresh,
     commands.check,
     commands.publish,
     commands.repair,
     commands.compact,
     commands.recover,
+    commands.list_expired,
     commands.export_reports,
     commands.export_orders,
     commands.show_page,
@@ -58,6 +62,11 @@ ARGUMENTS = {
     "load_id": ("--load-id", {"help": "names the load, so that a rerun does not repeat it"}),
     "interval": ("--interval", {"help": "keep running, with a batch this often: '1 minute'"}),
     "refresh": ("--refresh", {"action": "store_true", "help": "also update the stored marts"}),
+    "days": ("--days", {"type": float, "default": 7, "help": "keep replaced data this long"}),
+    "formats": (
+        "--time-format",
+        {"action": "append", "default": [], "dest": "formats", "help": "also read e.g. dd/MM/yyyy"},
+    ),
     "select": (
         "--select",
         {"nargs": "+", "choices": ALL_MODELS, "default": BUSINESS_MODELS, "metavar": "MODEL"},
@@ -67,7 +76,7 @@ ARGUMENTS = {
 LOAD_ARGUMENTS = (
     ("--standard-fields", {"action": "store_true", "help": "ignore the fields that senders add"}),
     ("--strict", {"action": "store_true", "help": "load nothing if a file is malformed"}),
-    ("--time-format", {"action": "append", "default": [], "help": "also read e.g. dd/MM/yyyy"}),
+    ARGUMENTS["formats"],
 )
 
 
@@ -93,7 +102,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
         return available_queries()[options.name](spark, options.data_dir)
     given = {**vars(options), "warehouse": Warehouse(spark, options.warehouse, options.database)}
     if "strict" in options:
-        given["how"] = LoadOptions(not options.standard_fields, options.strict, options.time_format)
+        given["how"] = LoadOptions(not options.standard_fields, options.strict, options.formats)
     return options.command(*(given[name] for name in inspect.signature(options.command).parameters))
 
 

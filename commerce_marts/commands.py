@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from commerce_marts.functions.months import month_number
-from commerce_marts.operators.layout import for_import
+from commerce_marts.functions.months import SECONDS_PER_DAY, month_number
+from commerce_marts.operators.documents import with_standard_times
 from commerce_marts.operators.nesting import lookup_order, nest_orders
 from commerce_marts.plans import exports, loading, models, upkeep, views
+from commerce_marts.plans.corrections import apply_corrections
 from commerce_marts.plans.full_run import files_to_dashboard
 from commerce_marts.plans.loading import LoadOptions
 from commerce_marts.plans.merging import merge_feed
 from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
 from commerce_marts.plans.refresh import refresh_marts
-from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, FACT_TABLES, RAW_ORDERS
-from commerce_marts.sources.foreign_facts import read_foreign_facts
+from commerce_marts.plans.replay import SLASHED_DATES, replay_quarantine, replay_report
+from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, RAW_ORDERS
 from commerce_marts.sources.landing import (
     fetch_from_folder,
     read_landing_folder,
@@ -62,38 +63,55 @@ def listen(
     ingest.load_announced_files(warehouse, events, fetch, how, interval).awaitTermination()
 
 
-def append(warehouse: Warehouse, data_dir: str, load_id: str | None, refresh: bool) -> None:
+def append(
+    warehouse: Warehouse, data_dir: str, load_id: str | None, refresh: bool, formats: list[str]
+) -> None:
     """Append the document feed to the facts, repeats included."""
-    feed = read_table(warehouse.spark, data_dir, RAW_ORDERS)
-    added = loading.append_feed(warehouse, feed, load_id=load_id)
+    loading.append_feed(warehouse, _feed(warehouse, data_dir, formats), load_id=load_id)
     if refresh:
-        refresh_marts(warehouse, added[FACT_ORDERS])
+        refresh_marts(warehouse)
 
 
 def import_facts(warehouse: Warehouse, source: str, load_id: str | None) -> None:
     """Append the month-partitioned fact folders of another loader, unifying their column types."""
-    foreign = Warehouse(warehouse.spark, source)
-    facts = {table: for_import(read_foreign_facts(foreign, table)) for table in FACT_TABLES}
-    loading.append_facts(warehouse, facts, load_id)
+    loading.import_facts(warehouse, Warehouse(warehouse.spark, source), load_id)
 
 
-def merge(warehouse: Warehouse, data_dir: str) -> None:
+def merge(warehouse: Warehouse, data_dir: str, formats: list[str]) -> None:
     """Merge the document feed into the facts, each order's latest document replacing its rows."""
-    merge_feed(warehouse, read_table(warehouse.spark, data_dir, RAW_ORDERS))
+    merge_feed(warehouse, _feed(warehouse, data_dir, formats))
+
+
+def correct(warehouse: Warehouse, data_dir: str, formats: list[str]) -> None:
+    """Undo repeated loads, merge the document feed, and restate the marts."""
+    apply_corrections(warehouse, _feed(warehouse, data_dir, formats))
 
 
-def quarantine(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def quarantine(warehouse: Warehouse, data_dir: str, formats: list[str]) -> DataFrame:
     """Keep the feed records that loading drops, and count the feed's problems."""
-    found = loading.quarantine_feed(warehouse, read_table(warehouse.spark, data_dir, RAW_ORDERS))
+    found = loading.quarantine_feed(warehouse, _feed(warehouse, data_dir, formats))
     return found.groupBy("problem").count().orderBy("problem")
 
 
-def follow(warehouse: Warehouse, table: str, data_dir: str, interval: str | None) -> None:
+def replay(warehouse: Warehouse, formats: list[str]) -> DataFrame:
+    """Load the quarantined records that can be dated after all, and count them by how."""
+    replay_quarantine(warehouse, formats or SLASHED_DATES)
+    return replay_report(warehouse).groupBy("recovered_by").count().orderBy("recovered_by")
+
+
+def follow(
+    warehouse: Warehouse, table: str, data_dir: str, interval: str | None, formats: list[str]
+) -> None:
     """Keep a live table current from the document feed."""
-    feed = stream_table(warehouse.spark, data_dir, RAW_ORDERS)
+    feed = with_standard_times(stream_table(warehouse.spark, data_dir, RAW_ORDERS), formats)
     LIVE_TABLES[table](warehouse, feed, interval).awaitTermination()
 
 
+def refresh(warehouse: Warehouse) -> None:
+    """Update the marts for all that has changed the facts since they were last updated."""
+    refresh_marts(warehouse)
+
+
 def build(warehouse: Warehouse, select: list[str]) -> DataFrame:
     """Rebuild the staging models and marts, and show their row counts and control totals."""
     models.build_models(warehouse, warehouse.all_facts(), select)
@@ -116,8 +134,9 @@ def repair(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Merge each month's small files, and unify the spelling of the month folders."""
+    """Merge the small files of the facts and the load log, and unify the spelling of the month folders."""
     upkeep.compact_facts(warehouse)
+    upkeep.compact_load_log(warehouse)
 
 
 def recover(warehouse: Warehouse) -> None:
@@ -125,6 +144,13 @@ def recover(warehouse: Warehouse) -> None:
     warehouse.recover()
 
 
+def list_expired(warehouse: Warehouse, days: float) -> DataFrame:
+    """List the folders of replaced data that no job needs any more, for you to delete."""
+    expired = warehouse.journal.retired_folders(days * SECONDS_PER_DAY)
+    rows = [(warehouse.folder.path(path), *warehouse.folder.footprint(path)) for path in expired]
+    return warehouse.spark.createDataFrame(rows, "folder string, files bigint, bytes bigint")
+
+
 def export_reports(warehouse: Warehouse, target: str) -> None:
     """Write the six published reports as CSV files."""
     reports = exports.published_reports(_published(warehouse), warehouse.facts(FACT_ITEMS))
@@ -133,7 +159,7 @@ def export_reports(warehouse: Warehouse, target: str) -> None:
 
 def export_orders(warehouse: Warehouse, target: str) -> None:
     """Write the stored orders as monthly JSON files that can be loaded again."""
-    documents = nest_orders(*map(warehouse.facts, FACT_TABLES))
+    documents = nest_orders(*warehouse.all_facts().values())
     exports.export_orders(Warehouse(warehouse.spark, target), documents)
 
 
@@ -145,7 +171,7 @@ def show_page(warehouse: Warehouse, page: str) -> DataFrame:
 
 def show_order(warehouse: Warehouse, order_id: str) -> DataFrame:
     """Show every order row and line stored under an id."""
-    return lookup_order(*map(warehouse.facts, FACT_TABLES), order_id)
+    return lookup_order(*warehouse.all_facts().values(), order_id)
 
 
 def show_month(warehouse: Warehouse, year: int, month: int) -> DataFrame:
@@ -153,6 +179,10 @@ def show_month(warehouse: Warehouse, year: int, month: int) -> DataFrame:
     return warehouse.facts(FACT_ORDERS, {month_number(year, month)})
 
 
+def _feed(warehouse: Warehouse, data_dir: str, formats: list[str]) -> DataFrame:
+    return with_standard_times(read_table(warehouse.spark, data_dir, RAW_ORDERS), formats)
+
+
 def _published(warehouse: Warehouse) -> dict[str, DataFrame]:
     database = warehouse.database or warehouse.spark.catalog.currentDatabase()
     upkeep.register_facts(warehouse, database)

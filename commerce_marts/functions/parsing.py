@@ -42,7 +42,12 @@ def instant_sql(text: str, formats: Sequence[str] = ()) -> str:
         WHEN {text} RLIKE r'{_ISO_TIME}' THEN {_iso_instant(text)}
         WHEN {text} RLIKE r'{_DIGITS}' THEN {_epoch_instant(f"try_cast({text} AS bigint)")}
     END"""
-    readings = [*(_formatted_instant(text, pattern) for pattern in formats), standard]
+    return f"coalesce({formatted_instant_sql(text, formats)}, {standard})" if formats else standard
+
+
+def formatted_instant_sql(text: str, formats: Sequence[str]) -> str:
+    """A time in the first of one or more Spark datetime patterns that fits, read as UTC."""
+    readings = (f"try_to_timestamp({text} || ' Z', {string_literal(it + ' X')})" for it in formats)
     return f"coalesce({', '.join(readings)})"
 
 
@@ -52,8 +57,10 @@ def plausible_sql(instant: str) -> str:
     return f"({instant} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}')"
 
 
-def _formatted_instant(text: str, pattern: str) -> str:
-    return f"try_to_timestamp({text} || ' Z', {string_literal(pattern + ' X')})"
+def standard_time_sql(instant: str) -> str:
+    """A plausible instant as text that :func:`instant_sql` reads; null for any other."""
+    in_utc = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({instant})"
+    return f"if({plausible_sql(instant)}, string({in_utc}), NULL)"
 
 
 def _epoch_instant(epoch: str) -> str:

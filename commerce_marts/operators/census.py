@@ -49,10 +49,16 @@ def control_totals(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def filled_columns(rows: DataFrame) -> DataFrame:
-    """``column_name`` and ``filled_rows`` for each column that holds a value, in one scan."""
+def filled_columns(rows: DataFrame, shown_as: Mapping[str, str]) -> DataFrame:
+    """``column_name`` and ``filled_rows`` for each column that holds a value, in one scan.
+
+    ``shown_as`` gives other names for some of the columns.
+    """
     counts = (
-        F.struct(F.lit(name).alias("column_name"), F.count(quoted(name)).alias("filled_rows"))
+        F.struct(
+            F.lit(shown_as.get(name, name)).alias("column_name"),
+            F.count(quoted(name)).alias("filled_rows"),
+        )
         for name in rows.columns
     )
     census = rows.agg(F.array(*counts).alias("census"))

@@ -20,7 +20,13 @@ from commerce_marts.functions.columns import (
 )
 from commerce_marts.functions.money import line_total_sql
 from commerce_marts.functions.months import utc_date_sql
-from commerce_marts.functions.parsing import instant_sql, number_sql, plausible_sql
+from commerce_marts.functions.parsing import (
+    formatted_instant_sql,
+    instant_sql,
+    number_sql,
+    plausible_sql,
+    standard_time_sql,
+)
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, MONTH_KEYS, TABLE_SCHEMAS
 
 REQUIRED_FIELDS = ("order_id", "order_timestamp")
@@ -53,6 +59,36 @@ def with_order_time(
     )
 
 
+def with_standard_times(documents: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Respell the order times that are in one of ``formats``, so that every job can read them."""
+    if not formats:
+        return documents
+    respelled = standard_time_sql(formatted_instant_sql("order_timestamp", formats))
+    return with_expressions(documents, order_timestamp=f"coalesce({respelled}, order_timestamp)")
+
+
+def with_recovered_time(dropped: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Add a readable ``recovered_time``, and what it was ``recovered_by``; or null in both.
+
+    The timestamp is tried first: without surrounding spaces, without a ``.0`` after an epoch count,
+    and in ``formats``. After that comes the date in an id such as ``ORD-20250401-7``.
+    """
+    tidied = r"regexp_replace(trim(order_timestamp), r'\A(\d+)\.0\z', '$1')"
+    id_date = r"regexp_extract(order_id, r'\AORD-(\d{8})-')"
+    tried = with_expressions(dropped, by_time=tidied, by_id=id_date)
+    tried = with_column_once(tried, "by_time", F.expr(instant_sql("by_time", formats)))
+    tried = with_expressions(
+        tried,
+        by_time=standard_time_sql("by_time"),
+        by_id=standard_time_sql(formatted_instant_sql("by_id", ["yyyyMMdd"])),
+    )
+    return with_expressions(
+        tried,
+        recovered_time="coalesce(by_time, by_id)",
+        recovered_by="nvl2(by_time, 'timestamp', nvl2(by_id, 'order_id', NULL))",
+    ).drop("by_time", "by_id")
+
+
 def flatten_orders(timed: DataFrame) -> DataFrame:
     """One row per document, with ``customer`` and ``payment`` spread into prefixed columns."""
     columns = []

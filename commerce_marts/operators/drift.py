@@ -1,30 +1,27 @@
-"""Schema drift: passing the fields that senders add through to the facts.
+"""Schema drift: finding the fields that senders add, and naming them as the facts will.
 
-The files are read twice: once to find their fields, and once under a schema that includes them.
-New columns hold text, so a field of mixed types loses nothing and every load writes the same type.
-Top-level objects and all arrays stay whole, as JSON.
+A file has none if the order schema has read as many values as the file has keys with a value. That
+is checked in the JVM, and only the bodies of the other valid files are walked in Python. Values
+become text, so a field of mixed types loses nothing and every load writes the same type. Top-level
+objects and all arrays stay whole, as JSON.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from commerce_marts.operators.documents import CONVERSIONS, PREFIXED_OBJECTS
-from commerce_marts.operators.json_paths import filled_paths
-from commerce_marts.operators.order_files import loaded_documents, split_order_files
+from commerce_marts.functions.json_values import json_text, parse_json, storable
+from commerce_marts.operators.order_files import OK, parse_order_files
 from commerce_marts.schemas import (
     CUSTOMER,
     FACT_ITEMS,
     FACT_ORDERS,
+    FURTHER,
     ITEM,
-    MAX_FURTHER_FIELDS,
     ORDER_DOCUMENT,
     PAYMENT,
     TABLE_SCHEMAS,
@@ -33,109 +30,91 @@ from commerce_marts.schemas import (
 # Marks a sender's field whose name is taken, such as an item's own ``line_total``.
 TAKEN_NAME_PREFIX = "sent_"
 
-_TOP_LEVEL = "order"
-_PARTS = {"customer": CUSTOMER, "payment": PAYMENT, "items": ITEM}
-_OBJECT = "map<string, variant>"
+# This also matches inside some texts, which only makes a file be walked in vain.
+_KEY_WITH_VALUE = r'"\s*+:(?!\s*+null)'
 
 
-class FurtherField(NamedTuple):
-    """A non-standard field: the part of the order that holds it, and the keys from there on."""
+def parse_with_fields(files: DataFrame) -> DataFrame:
+    """:func:`parse_order_files`, with a map ``FURTHER`` in every document and in every item."""
 
-    part: str
-    keys: tuple[str, ...]
+    def widened(document: Column, position: Column) -> Column:
+        found = F.get("found", position)
+        items = F.transform(
+            document["items"], lambda item, at: item.withField(FURTHER, F.get(found["items"], at))
+        )
+        return document.withField("items", items).withField(FURTHER, found["own"])
 
-    @property
-    def table(self) -> str:
-        """The fact table that receives the field."""
-        return FACT_ITEMS if self.part == "items" else FACT_ORDERS
+    walked = with_drifted_body(files).withColumn("found", _further_fields(F.col("drifted")))
+    return walked.withColumn("documents", F.transform("documents", widened)).drop("drifted", "found")
 
-    @property
-    def prefix(self) -> str:
-        """What flattening puts before the field's name."""
-        return f"{self.part}_" if self.part in PREFIXED_OBJECTS else ""
 
-
-def discover_further_fields(files: DataFrame) -> list[FurtherField]:
-    """The non-standard fields that hold a value in some file, in an order of their own."""
-    steps = F.col("steps")
-    outermost = F.get(steps, 0)
-    in_part = outermost.isin(*_PARTS)
-    in_item = (outermost == "items") & F.get(steps, 1).isNull()
-    keys = (
-        F.when(~in_part, F.array(outermost))
-        .when(F.col("is_object"), None)
-        .when(outermost.isin(*PREFIXED_OBJECTS), F.slice(steps, 2, F.size(steps)))
-        .when(in_item, F.slice(steps, 3, F.size(steps)))
-    )
-    fields = filled_paths(files).select(
-        F.when(in_part, outermost).otherwise(_TOP_LEVEL).alias("part"), keys.alias("keys")
+def with_drifted_body(files: DataFrame) -> DataFrame:
+    """:func:`parse_order_files`, with the body as ``drifted`` if it may hold further fields."""
+    standard = (
+        *(f"documents.{name}" for name in ORDER_DOCUMENT.names),
+        *(f"documents.customer.{name}" for name in CUSTOMER.names),
+        *(f"documents.payment.{name}" for name in PAYMENT.names),
+        *(f"flatten(array_compact(documents.items)).{name}" for name in ITEM.names),
     )
-    fields = fields.where((F.array_size("keys") > 0) & F.forall("keys", F.isnotnull))
-    for part, standard in {_TOP_LEVEL: ORDER_DOCUMENT, **_PARTS}.items():
-        fields = fields.where((F.col("part") != part) | ~F.get("keys", 0).isin(standard.names))
-    found = fields.distinct().orderBy("part", "keys").take(MAX_FURTHER_FIELDS + 1)
-    if len(found) > MAX_FURTHER_FIELDS:
-        raise ValueError(f"The files hold more than {MAX_FURTHER_FIELDS} non-standard fields.")
-    return [FurtherField(part, tuple(keys)) for part, keys in found]
-
-
-def split_with_fields(files: DataFrame, fields: Sequence[FurtherField]) -> DataFrame:
-    """Split files into orders that also carry ``fields``, for :func:`fact_rows_with_fields`."""
-    return split_order_files(files, _widened(fields, str), _widened(fields, _carrier))
-
-
-def fact_rows_with_fields(
-    split: DataFrame, table: str, fields: Sequence[FurtherField]
-) -> DataFrame:
-    """A fact table's standard columns, then one for each further field that a loaded row fills."""
-    rows = CONVERSIONS[table](loaded_documents(split, table))
-    standard = TABLE_SCHEMAS[table].names
-    further = _further_columns([field for field in fields if field.table == table], standard)
-    filled = rows.agg(*map(F.count, further.values())).first() if further else []
-    kept = (value.alias(name) for (name, value), count in zip(further.items(), filled) if count)
-    return rows.select(*standard, *kept)
-
-
-def _carrier(key: str) -> str:
-    """The name under which a sender's key travels, because the key itself might clash."""
-    return f"further_{key.encode().hex()}"
-
-
-def _widened(fields: Sequence[FurtherField], name_of: Callable[[str], str]) -> StructType:
-    """The order schema with a variant for the first key of each further field."""
-
-    def extended(part: str, standard: Sequence[StructField]) -> StructType:
-        keys = sorted({field.keys[0] for field in fields if field.part == part})
-        return StructType([*standard, *(StructField(name_of(key), VariantType()) for key in keys)])
-
-    types = {part: extended(part, standard.fields) for part, standard in _PARTS.items()}
-    types["items"] = ArrayType(types["items"])
-    return extended(
-        _TOP_LEVEL, [StructField(f.name, types.get(f.name, f.dataType)) for f in ORDER_DOCUMENT]
-    )
-
-
-def _further_columns(fields: Sequence[FurtherField], taken: Sequence[str]) -> dict[str, Column]:
-    """Values by column name. Fields that flatten to one name share it, unless a row has several."""
-    namesakes = defaultdict(list)
-    for field in fields:
-        namesakes[field.prefix + ".".join(field.keys)].append(_text_of(field))
-    columns = {}
-    for name, values in sorted(namesakes.items()):
-        if len(values) > 1:
-            present = F.array_compact(F.array(*values))
-            values = [F.get(present, position) for position in range(len(values))]
-        for value in values:
-            while not name or name in taken or name in columns:
-                name = TAKEN_NAME_PREFIX + name
-            columns[name] = value
-    return columns
-
-
-def _text_of(field: FurtherField) -> Column:
-    """A field's value in flattened rows. An object inside a part counts by its leaves only."""
-    first, *deeper = field.keys
-    carried = F.col(field.prefix + _carrier(first))
-    value = reduce(lambda parent, key: parent.try_cast(_OBJECT)[key], deeper, carried)
-    text = value.cast("string")
-    return text if field.part == _TOP_LEVEL else F.when(value.try_cast(_OBJECT).isNull(), text)
+    values_read = F.expr(" + ".join(f"size(array_compact({values}))" for values in standard))
+    has_more = F.regexp_count("drifted", F.lit(_KEY_WITH_VALUE)) > values_read
+    parsed = parse_order_files(files.withColumn("drifted", F.col("body")))
+    return parsed.withColumn("drifted", F.when((F.col("status") == OK) & has_more, F.col("drifted")))
+
+
+def _further_fields(body: Column) -> Column:
+    """For each element of a file, its ``own`` further fields and those of each of its ``items``."""
+    fields = pa.map_(pa.string(), pa.string())
+    per_file = pa.list_(pa.struct({"own": fields, "items": pa.list_(fields)}))
+
+    @F.arrow_udf("array<struct<own: map<string, string>, items: array<map<string, string>>>>")
+    def further_fields(bodies: pa.Array) -> pa.Array:
+        orders = (parse_json(text.as_py() or "[]") for text in bodies)
+        return pa.array([list(map(_fields_of_order, own)) for own in orders], per_file)
+
+    return further_fields(body)
+
+
+def _fields_of_order(order) -> dict | None:
+    if not isinstance(order, dict):
+        return None
+    own = [
+        *sorted(_leaves(order.get("customer"), "customer_", CUSTOMER.names)),
+        *sorted(_leaves(order.get("payment"), "payment_", PAYMENT.names)),
+        *sorted(
+            (key, _as_text(value))
+            for key, value in order.items()
+            if key not in ORDER_DOCUMENT.names and value is not None
+        ),
+    ]
+    items = order["items"] if isinstance(order.get("items"), list) else []
+    return {
+        "own": _with_free_names(own, FACT_ORDERS),
+        "items": [_with_free_names(sorted(_leaves(it, "", ITEM.names)), FACT_ITEMS) for it in items],
+    }
+
+
+def _leaves(part, prefix: str, standard: list[str]) -> Iterator[tuple[str, str]]:
+    """The filled leaves of an object but for its standard ones, their keys joined by dots."""
+    members = part.items() if isinstance(part, dict) else ()
+    pending = [(key, value) for key, value in members if key not in standard or type(value) is dict]
+    while pending:
+        name, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [(f"{name}.{key}", member) for key, member in value.items()]
+        elif value is not None:
+            yield prefix + name, _as_text(value)
+
+
+def _as_text(value) -> str:
+    return storable(value if isinstance(value, str) else json_text(value))
+
+
+def _with_free_names(fields: Iterable[tuple[str, str]], table: str) -> list[tuple[str, str]]:
+    named = {}
+    for name, text in fields:
+        name = storable(name)
+        while not name or name in named or name in TABLE_SCHEMAS[table].names:
+            name = TAKEN_NAME_PREFIX + name
+        named[name] = text
+    return list(named.items())

@@ -6,7 +6,6 @@ tallies, a few dozen rows per batch of files, come back to be summed.
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -14,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The keys that lead from an order to a value. None stands for the entries of an array.
-Steps = tuple[str | None, ...]
+from commerce_marts.functions.json_values import Verbatim, parse_json, storable
 
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    float: "number",
+    Verbatim: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -29,7 +27,8 @@ _JSON_TYPES = {
 
 def profile_fields(files: DataFrame) -> DataFrame:
     """Each JSON path and type in the landed orders: how often, in how many files and since when."""
-    tallies = _readable(files, "uploaded_at").mapInArrow(
+    readable = files.where(F.is_valid_utf8("body")).select("body", "uploaded_at")
+    tallies = readable.mapInArrow(
         _tally_files,
         "path string, json_type string, occurrences bigint, files bigint, uploaded_at timestamp",
     )
@@ -40,22 +39,12 @@ def profile_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def filled_paths(files: DataFrame) -> DataFrame:
-    """The ``steps`` to non-null values, and whether the value ``is_object``. Rows may repeat."""
-    return _readable(files).mapInArrow(_list_paths, "steps array<string>, is_object boolean")
-
-
-def _readable(files: DataFrame, *columns: str) -> DataFrame:
-    return files.where(F.is_valid_utf8("body")).select("body", *columns)
-
-
 def _tally_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.sort_by("uploaded_at")
         occurrences, holders = Counter(), defaultdict(set)
         for position, body in enumerate(batch["body"]):
-            for steps, kind, count in _walk(body.as_py()):
-                path = "".join("[]" if key is None else f".{key}" for key in steps)[1:]
+            for path, kind, count in _walk(body.as_py()):
                 occurrences[path, kind] += count
                 holders[path, kind].add(position)
         if occurrences:
@@ -70,43 +59,29 @@ def _tally_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = {
-            (steps, kind is dict)
-            for body in batch["body"]
-            for steps, kind, _ in _walk(body.as_py())
-            if kind is not type(None)
-        }
-        if found:
-            yield pa.record_batch(list(map(list, zip(*found))), names=["steps", "is_object"])
-
-
-def _walk(body: str) -> Iterator[tuple[Steps, type, int]]:
+def _walk(body: str) -> Iterator[tuple[str, type, int]]:
     """Count the values inside a file's orders by path and type; none unless it is a valid array."""
     try:
-        # ``int`` rejects NaN and Infinity, which Python would accept although JSON does not.
-        elements = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
+        elements = parse_json(body)
+    except ValueError:
         return
-    pending = _members((), elements) if isinstance(elements, list) else []
+    pending = _members("", elements) if isinstance(elements, list) else []
     while pending:
-        steps, values = pending.pop()
+        path, values = pending.pop()
         kinds = Counter(map(type, values))
-        yield from ((steps, kind, count) for kind, count in kinds.items())
+        yield from ((path, kind, count) for kind, count in kinds.items())
         if dict in kinds:
-            pending += _members(steps, values)
+            pending += _members(f"{path}.", values)
         if list in kinds:
             entries = [entry for value in values if isinstance(value, list) for entry in value]
-            pending.append(((*steps, None), entries))
+            pending.append((f"{path}[]", entries))
 
 
-def _members(steps: Steps, values: list) -> list[tuple[Steps, list]]:
-    """What the objects among ``values`` hold, gathered by key."""
+def _members(prefix: str, values: list) -> list[tuple[str, list]]:
+    """What the objects among ``values`` hold, gathered by path."""
     by_key = defaultdict(list)
     for value in values:
         if isinstance(value, dict):
             for key, member in value.items():
                 by_key[key].append(member)
-    # An escape may spell half a surrogate pair, which no text column can hold.
-    return [((*steps, key.encode(errors="replace").decode()), by_key[key]) for key in by_key]
+    return [(prefix + storable(key), members) for key, members in by_key.items()]

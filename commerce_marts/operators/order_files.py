@@ -26,10 +26,16 @@ NO_ORDERS = "no_orders"
 MISSING_FIELDS = "missing_fields"
 MALFORMED = (INVALID_JSON, MISSING_FIELDS)
 
+# Variants are built by recursion, and much deeper ones would overflow an executor's stack.
+MAX_VARIANT_DEPTH = 1200
+
+_UNLIMITED = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
 }
 # Spark ignores whatever follows the first JSON value. So a body is parsed as the first half of a
 # pair, and is one whole value only if the second half is this text, which no sender can know.
@@ -46,28 +52,24 @@ _NUMBER_IN_TEXT_FIELD = (
 
 def with_elements(files: DataFrame) -> DataFrame:
     """Add ``elements`` as variants; null unless the body is exactly one valid JSON array."""
-    pair = _parse_between("[", f',["{_SEAL}"]]', "array<array<variant>>")
+    pair = _parse_between("[", f',["{_SEAL}"]]', "array<array<variant>>", str(MAX_VARIANT_DEPTH))
     elements = f"if(try_cast(get(get(pair, 1), 0) AS string) = '{_SEAL}', get(pair, 0), NULL)"
     return with_expressions(with_column_once(files, "pair", pair), elements=elements).drop("pair")
 
 
-def parse_order_files(files: DataFrame, schema: StructType = ORDER_DOCUMENT) -> DataFrame:
+def parse_order_files(files: DataFrame) -> DataFrame:
     """Replace each file's body by its ``status``, ``documents`` and whether it ``has_items``."""
-    return _with_irregular_documents(_with_regular_documents(files, schema), schema).drop("body")
+    return _with_irregular_documents(_with_regular_documents(files)).drop("body")
 
 
-def split_order_files(
-    files: DataFrame, schema: StructType = ORDER_DOCUMENT, renamed: StructType | None = None
-) -> DataFrame:
+def split_order_files(parsed: DataFrame) -> DataFrame:
     """One row per array element of every loadable file, and one empty row for each other file.
 
-    A row holds its file's ``object_key``, ``uploaded_at``, ``status`` and ``has_items``, and the
-    fields of ``schema`` as sent. ``renamed`` gives those fields other names.
+    Takes :func:`parse_order_files`. A row holds its file's ``object_key``, ``uploaded_at``,
+    ``status`` and ``has_items``, and the fields of its document as sent.
     """
-    loadable = F.when(F.col("status") == OK, F.col("documents")).cast(ArrayType(renamed or schema))
-    return parse_order_files(files, schema).select(
-        "object_key", "uploaded_at", "status", "has_items", F.inline_outer(loadable)
-    )
+    loadable = F.inline_outer(F.when(F.col("status") == OK, F.col("documents")))
+    return parsed.select("object_key", "uploaded_at", "status", "has_items", loadable)
 
 
 def loaded_documents(split: DataFrame, table: str) -> DataFrame:
@@ -90,14 +92,16 @@ def file_outcomes(split: DataFrame) -> DataFrame:
     )
 
 
-def _parse_between(opening: str, closing: str, schema: DataType | str) -> Column:
+def _parse_between(
+    opening: str, closing: str, schema: DataType | str, max_depth: str = _UNLIMITED
+) -> Column:
     text = F.expr(f"if(is_valid_utf8(body), '{opening}' || body || '{closing}', NULL)")
-    return F.from_json(text, schema, _STRICT_JSON)
+    return F.from_json(text, schema, {**_STRICT_JSON, "maxNestingDepth": max_depth})
 
 
-def _with_regular_documents(files: DataFrame, schema: StructType) -> DataFrame:
+def _with_regular_documents(files: DataFrame) -> DataFrame:
     """Add the ``documents`` of the files that the schema-driven reader gets right, else null."""
-    wrapper = StructType().add("pair", ArrayType(ArrayType(schema))).add("misfit", "string")
+    wrapper = StructType().add("pair", ArrayType(ArrayType(ORDER_DOCUMENT))).add("misfit", "string")
     typed = _parse_between('{"pair":[', f',[{{"order_id":"{_SEAL}"}}]]}}', wrapper)
     documents = "get(typed.pair, 0)"
     checks = (
@@ -122,7 +126,7 @@ def _may_hold_respelled_number(documents: str) -> str:
     return rf"concat_ws('\n', '', {', '.join(texts)}) RLIKE r'\n-?\d++\.\d'"
 
 
-def _with_irregular_documents(files: DataFrame, schema: StructType) -> DataFrame:
+def _with_irregular_documents(files: DataFrame) -> DataFrame:
     """Fill in the missing ``documents``, and add every file's ``status`` and ``has_items``."""
 
     def some_element_has(key: str) -> str:
@@ -139,7 +143,7 @@ def _with_irregular_documents(files: DataFrame, schema: StructType) -> DataFrame
     numbers_quoted = F.regexp_replace("body", _NUMBER_IN_TEXT_FIELD, '"$1"$2"')
     worth_rereading = F.expr("documents IS NULL AND is_valid_utf8(body)")
     irregular = files.withColumn("body", F.when(worth_rereading, numbers_quoted))
-    reshaped = F.transform("elements", lambda element: element.try_cast(schema))
+    reshaped = F.transform("elements", lambda element: element.try_cast(ORDER_DOCUMENT))
     return with_elements(irregular).withColumns(
         {
             "status": status,

@@ -7,6 +7,8 @@ Both measures are sums over histories, which lets a load update them from its ow
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -48,6 +50,14 @@ def compare_histories(earlier: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def restated_histories(earlier: DataFrame, new: DataFrame, months: Collection[int]) -> DataFrame:
+    """The earlier histories, with ``new`` ones in place of all that they say about ``months``."""
+    restated = F.lit(sorted(months)).cast("array<int>")
+    standing = earlier.withColumn("months", F.array_except("months", restated))
+    merged = compare_histories(standing, new)
+    return merged.select("customer_id", F.sort_array("after").alias("months"))
+
+
 def cohort_cell() -> list[Column]:
     """The published keys of a cohort table, from the month numbers ``cohort`` and ``month``."""
     return [

@@ -87,8 +87,7 @@ def export_orders(
         texts = change.scratch(documents.select(stem.alias("stem"), text.alias("text")))
         writer = _json_arrays(texts, file_bytes).write.option("maxRecordsPerFile", 1)
         writer.partitionBy("stem").text(change.staged_path("arrays"))
-        for name in filter(_ORDER_FILE_NAME.fullmatch, target.folder.names()):
-            change.retire(name)
+        change.retire(*filter(_ORDER_FILE_NAME.fullmatch, target.folder.names()))
         for folder in change.staged_names("arrays"):
             parts = change.staged_names(f"arrays/{folder}")
             for number, part in enumerate(parts, start=1):

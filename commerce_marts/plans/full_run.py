@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from commerce_marts.plans import models
-from commerce_marts.plans.loading import STANDARD_LOAD, LoadOptions, load_order_files
+from commerce_marts.plans.loading import ALL_FIELDS, LoadOptions, load_order_files
 from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
 from commerce_marts.sources.warehouse import Warehouse
@@ -15,7 +15,7 @@ def files_to_dashboard(
     warehouse: Warehouse,
     files: DataFrame,
     load_id: str | None = None,
-    options: LoadOptions = STANDARD_LOAD,
+    options: LoadOptions = ALL_FIELDS,
 ) -> DataFrame:
     """Load the files, rebuild and check the models, and return one headline row per month.
 

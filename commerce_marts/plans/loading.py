@@ -10,17 +10,29 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.documents import fact_rows, problems, with_dropped, with_order_time
-from commerce_marts.operators.drift import (
-    FurtherField,
-    discover_further_fields,
-    fact_rows_with_fields,
-    split_with_fields,
+from commerce_marts.operators.documents import (
+    CONVERSIONS,
+    fact_rows,
+    problems,
+    with_dropped,
+    with_order_time,
 )
-from commerce_marts.operators.layout import by_date
-from commerce_marts.operators.order_files import MALFORMED, OK, file_outcomes
+from commerce_marts.operators.drift import parse_with_fields
+from commerce_marts.operators.layout import by_date, for_import
+from commerce_marts.operators.order_files import (
+    MALFORMED,
+    OK,
+    file_outcomes,
+    loaded_documents,
+    parse_order_files,
+    split_order_files,
+)
+from commerce_marts.operators.skew import Lookup
+from commerce_marts.plans.field_columns import with_field_columns
+from commerce_marts.plans.refresh import note_changed_months
 from commerce_marts.schemas import FACT_TABLES
 from commerce_marts.session import run_together
+from commerce_marts.sources.foreign_facts import read_foreign_facts
 from commerce_marts.sources.warehouse import Change, Warehouse, new_change_id
 
 # One row per file and load, with the file's status and the rows it gave.
@@ -40,51 +52,65 @@ class MalformedFilesError(Exception):
 class LoadOptions:
     """How order files are read.
 
-    ``all_fields`` also keeps the fields that senders have added, at the price of a second pass over
-    the files. ``strict`` refuses the whole load if a file is malformed. ``time_formats`` are Spark
-    datetime patterns for order times that are neither ISO 8601 nor epoch counts.
+    Without ``all_fields``, the fields that senders have added are ignored, which is faster.
+    ``strict`` refuses the whole load if a file is malformed. ``time_formats`` are Spark datetime
+    patterns for order times that are neither ISO 8601 nor epoch counts.
     """
 
-    all_fields: bool = False
+    all_fields: bool = True
     strict: bool = False
     time_formats: Sequence[str] = ()
 
 
-STANDARD_LOAD = LoadOptions()
+ALL_FIELDS = LoadOptions()
+STANDARD_FIELDS = LoadOptions(all_fields=False)
 
 
 def load_order_files(
     warehouse: Warehouse,
     files: DataFrame,
     load_id: str | None = None,
-    options: LoadOptions = STANDARD_LOAD,
+    options: LoadOptions = ALL_FIELDS,
 ) -> DataFrame:
-    """Append the orders of every valid file to both fact tables; return each file's outcome.
-
-    A bad file is named in the load log and does not stop the others. Both tables and the log change
-    together, and a load whose ``load_id`` already went through is not repeated.
-    """
+    """:func:`append_order_files`, returning each file's outcome from the load log."""
     load_id = load_id or new_change_id()
-    if not warehouse.has_applied(load_id):
-        with warehouse.change(load_id) as change:
-            fields = discover_further_fields(files) if options.all_fields else []
-            sent = split_with_fields(files, fields)
-            timed = with_order_time(sent, keep_unreadable=True, formats=options.time_formats)
-            split = change.scratch(timed)
-            if options.strict:
-                _refuse_malformed(split)
-            totals = _write_load(change, split, fields, load_id)
-        level = logging.WARNING if totals.get("rejected_files") else logging.INFO
-        logger.log(level, "Load %s: %s. Table %s names each file.", load_id, totals, LOAD_LOG)
+    append_order_files(warehouse, files, load_id, options)
     return warehouse.read(LOAD_LOG).where(F.col("load_id") == load_id).drop("load_id")
 
 
-def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The rows whose ``object_key`` no load has accepted. A rejected file may be sent again."""
+def append_order_files(
+    warehouse: Warehouse, files: DataFrame, load_id: str, options: LoadOptions = ALL_FIELDS
+) -> None:
+    """Append the orders of every valid file to both fact tables.
+
+    A bad file is named in the load log and does not stop the others. Both tables and the log change
+    together, and a load whose ``load_id`` already went through is not repeated.
+    """
+    if warehouse.has_applied(load_id):
+        return
+    with warehouse.change(load_id) as change:
+        parse = parse_with_fields if options.all_fields else parse_order_files
+        sent = split_order_files(parse(files))
+        timed = with_order_time(sent, keep_unreadable=True, formats=options.time_formats)
+        split = change.scratch(timed)
+        if options.strict:
+            _refuse_malformed(split)
+        totals = _write_load(change, split, _file_facts(change, split, options), load_id)
+        note_changed_months(change)
+    level = logging.WARNING if totals.get("rejected_files") else logging.INFO
+    logger.log(level, "Load %s: %s. Table %s names each file.", load_id, totals, LOAD_LOG)
+
+
+def not_yet_loaded(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """Of distinct ``object_key`` rows, those that no load has accepted, rejected ones included.
+
+    The log is cut down to these keys as it is scanned, so its history is never shuffled.
+    """
     log = warehouse.read_if_present(LOAD_LOG)
     if log is None:
-        return files
-    return files.join(log.where(F.col("status") == OK), "object_key", "left_anti")
+        return keys
+    accepted = Lookup(keys, "object_key").join(log.where(F.col("status") == OK), "left_semi")
+    return keys.join(accepted, "object_key", "left_anti")
 
 
 def append_facts(
@@ -94,8 +120,24 @@ def append_facts(
     if load_id and warehouse.has_applied(load_id):
         return
     with warehouse.change(load_id) as change:
-        writes = [partial(change.append_months, table, rows) for table, rows in facts.items()]
-        run_together(warehouse.spark, writes)
+        write_facts(change, facts)
+
+
+def import_facts(warehouse: Warehouse, source: Warehouse, load_id: str | None = None) -> None:
+    """Append the fact folders of another loader, with all their columns."""
+    if load_id and warehouse.has_applied(load_id):
+        return
+    with warehouse.change(load_id) as change:
+        found = {table: read_foreign_facts(source, table) for table in FACT_TABLES}
+        facts = with_field_columns(change, found)
+        write_facts(change, {table: for_import(rows) for table, rows in facts.items()})
+
+
+def write_facts(change: Change, facts: Mapping[str, DataFrame]) -> None:
+    """Append fact rows, given by table, as a part of a larger change."""
+    writes = [partial(change.append_months, table, rows) for table, rows in facts.items()]
+    run_together(change.warehouse.spark, writes)
+    note_changed_months(change)
 
 
 def append_feed(
@@ -128,8 +170,16 @@ def _refuse_malformed(split: DataFrame) -> None:
         raise MalformedFilesError(f"{malformed.count()} malformed files, among them {listing}.")
 
 
+def _file_facts(change: Change, split: DataFrame, options: LoadOptions) -> dict[str, DataFrame]:
+    loaded = {table: loaded_documents(split, table) for table in FACT_TABLES}
+    if not options.all_fields:
+        return {table: fact_rows(loaded[table], table) for table in loaded}
+    flat = {table: CONVERSIONS[table](loaded[table]) for table in loaded}
+    return with_field_columns(change, flat)
+
+
 def _write_load(
-    change: Change, split: DataFrame, fields: Sequence[FurtherField], load_id: str
+    change: Change, split: DataFrame, facts: Mapping[str, DataFrame], load_id: str
 ) -> dict[str, int]:
     """Write both fact tables and the log from files that were parsed once; return the totals."""
     totals = Observation()
@@ -140,11 +190,7 @@ def _write_load(
         F.expr("sum(order_rows) AS order_rows"),
         F.expr("sum(item_rows) AS item_rows"),
     )
-
-    def write_facts(table: str) -> None:
-        change.append_months(table, by_date(fact_rows_with_fields(split, table, fields)))
-
-    writes = [partial(write_facts, table) for table in FACT_TABLES]
+    writes = [partial(change.append_months, table, by_date(rows)) for table, rows in facts.items()]
     writes.append(partial(change.append, LOAD_LOG, outcomes.withColumn("load_id", F.lit(load_id))))
     run_together(change.warehouse.spark, writes)
     return totals.get

@@ -15,6 +15,7 @@ from commerce_marts.operators.documents import (
 )
 from commerce_marts.operators.layout import by_date, rows_without
 from commerce_marts.operators.skew import Lookup
+from commerce_marts.plans.refresh import note_changed_months
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together
 from commerce_marts.sources.warehouse import Change, Warehouse, months_in
@@ -37,6 +38,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, tables: Sequence[str] = FA
         jobs = [partial(_merge_table, change, table, latest, incoming) for table in tables]
         jobs.append(partial(change.append_unseen, UNIDENTIFIED, without_id, "record_id"))
         run_together(warehouse.spark, jobs)
+        note_changed_months(change)
 
 
 def merged_rows(warehouse: Warehouse, table: str) -> DataFrame:

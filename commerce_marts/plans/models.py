@@ -102,6 +102,7 @@ MODELS = {
     ),
 }
 ALL_MODELS = tuple(MODELS)
+MARTS = (MONTHLY_REVENUE, REVENUE_GROWTH, CATEGORY_SALES, COHORT_RETENTION, MONTHLY_CHURN)
 # The first starter model fails an assertion on purpose, so production runs leave both out.
 BUSINESS_MODELS = tuple(name for name in MODELS if name not in (STARTER_FIRST, STARTER_SECOND))
 

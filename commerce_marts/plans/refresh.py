@@ -1,11 +1,15 @@
-"""Bringing the stored marts up to date after a load, without rebuilding them.
+"""Bringing the stored marts up to date after the facts have changed, without rebuilding them.
 
-Each refresh leaves what a full rebuild would, and repeating it changes nothing.
+Every job that changes the facts publishes a note of the months along with them. A refresh works
+those notes off and leaves what a full rebuild would. Repeating any step changes nothing, and the
+notes go last, so a refresh that was stopped is simply run again.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +24,44 @@ from commerce_marts.plans.models import (
     CATEGORY_SALES,
     COHORT_RETENTION,
     CUSTOMER_HISTORIES,
+    MARTS,
+    MODELS,
     MONTHLY_CHURN,
     MONTHLY_REVENUE,
     REVENUE_GROWTH,
 )
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS
 from commerce_marts.session import run_together
-from commerce_marts.sources.warehouse import Change, Warehouse, months_in
+from commerce_marts.sources.warehouse import Change, Warehouse, new_change_id
 
+UNREFRESHED = "_unrefreshed"
 
-def refresh_marts(warehouse: Warehouse, new_orders: DataFrame) -> None:
-    """Update all five marts after ``new_orders`` and their lines were appended to the facts."""
-    months = months_in(new_orders)
+
+def note_changed_months(change: Change) -> None:
+    """After a change has written its facts: tell the next refresh, if there are marts, where."""
+    gained, lost = change.fact_months()
+    if (gained or lost) and any(map(change.warehouse.has_table, MARTS)):
+        note = json.dumps({"gained": sorted(gained), "lost": sorted(lost)})
+        change.add_text(f"{UNREFRESHED}/{new_change_id()}", note)
+
+
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Update all five marts for every load, merge and repair since the last refresh."""
+    if missing := [it for it in (CUSTOMER_HISTORIES, *MARTS) if not warehouse.has_table(it)]:
+        raise ValueError(f"Build {', '.join(missing)} before a refresh.")
+    paths = [f"{UNREFRESHED}/{name}" for name in warehouse.folder.names(UNREFRESHED)]
+    if not paths:
+        return
+    notes = [json.loads(warehouse.folder.read_text(path)) for path in paths]
+    months = {month for note in notes for month in (*note["gained"], *note["lost"])}
     refresh_revenue(warehouse, months)
     refresh_categories(warehouse, months)
-    refresh_retention(warehouse, new_orders)
+    if any(note["lost"] for note in notes):
+        restate_retention(warehouse, months)
+    else:
+        refresh_retention(warehouse, warehouse.facts(FACT_ORDERS, months))
+    with warehouse.change() as change:
+        change.retire(*paths)
 
 
 def refresh_revenue(warehouse: Warehouse, months: Collection[int]) -> None:
@@ -67,8 +94,8 @@ def refresh_retention(warehouse: Warehouse, new_orders: DataFrame) -> None:
 
         def update_histories() -> None:
             gained = F.array_except("after", "before").alias("months")
-            known = compared.where("customer_id IS NOT NULL AND size(after) > size(before)")
-            change.append(CUSTOMER_HISTORIES, known.select("customer_id", gained))
+            longer = compared.where("size(after) > size(before)")
+            change.append(CUSTOMER_HISTORIES, longer.select("customer_id", gained))
 
         def update_cohorts() -> None:
             stored = warehouse.read(COHORT_RETENTION)
@@ -83,6 +110,20 @@ def refresh_retention(warehouse: Warehouse, new_orders: DataFrame) -> None:
         run_together(warehouse.spark, [update_histories, *due])
 
 
+def restate_retention(warehouse: Warehouse, months: Collection[int]) -> None:
+    """Recount the cohort and churn marts after orders of these months may also have gone.
+
+    Only these months' facts are read. They replace that part of the stored histories, so a customer
+    who loses their first order moves to a later cohort.
+    """
+    with warehouse.change() as change:
+        new = retention.customer_histories(warehouse.facts(FACT_ORDERS, months), guests=True)
+        restated = retention.restated_histories(warehouse.read(CUSTOMER_HISTORIES), new, months)
+        histories = change.replace(CUSTOMER_HISTORIES, restated)
+        marts = {mart: MODELS[mart].build(histories) for mart in (COHORT_RETENTION, MONTHLY_CHURN)}
+        run_together(warehouse.spark, [partial(change.replace, *mart) for mart in marts.items()])
+
+
 def _replace_month_rows(
     change: Change, mart: str, fresh: DataFrame, months: Collection[int]
 ) -> DataFrame:

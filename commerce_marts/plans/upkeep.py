@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,12 @@ from commerce_marts.operators.duplicates import (
 )
 from commerce_marts.operators.layout import by_date, rows_without
 from commerce_marts.operators.skew import Lookup, repeat_rows
+from commerce_marts.plans.loading import LOAD_LOG
+from commerce_marts.plans.refresh import note_changed_months
 from commerce_marts.schemas import FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together, session_settings
 from commerce_marts.sources.catalog import qualified, register_table
-from commerce_marts.sources.warehouse import Change, Warehouse, months_in
+from commerce_marts.sources.warehouse import Change, MonthFolder, Warehouse, months_in
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
@@ -73,41 +76,44 @@ def repair_reloads(warehouse: Warehouse) -> None:
         reloaded = Lookup(change.scratch(reloaded_orders(facts[FACT_ORDERS])), "order_id")
         repairs = [partial(_repair_table, change, *table, reloaded) for table in facts.items()]
         run_together(warehouse.spark, repairs)
+        note_changed_months(change)
 
 
 def month_files(warehouse: Warehouse) -> DataFrame:
-    """Per table and ``month`` number: ``files``, their ``bytes``, and if a folder is ``padded``."""
+    """The number of ``files`` per ``table_name`` and ``month`` number."""
     return (
         labelled("table_name", {table: warehouse.data_files(table) for table in FACT_TABLES})
         .groupBy("table_name", order_month_number().alias("month"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("length").alias("bytes"),
-            F.bool_or(F.col("order_month").startswith("0")).alias("padded"),
-        )
+        .agg(F.count("*").alias("files"))
     )
 
 
 def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each month into one folder without a leading zero that holds few large files.
+    """Leave each month as one folder without a leading zero that holds few large files.
 
-    A task reads several small files and writes one, so nothing is shuffled. A month that is already
-    compact is left alone, and a regular run only pays for recent loads.
+    Only files below half the target, or in a folder with a leading zero, are rewritten, so a late
+    order does not cost its whole month. A task reads several files and writes one, without a shuffle.
     """
     with (
         session_settings(warehouse.spark, _MONTHS_SIDE_BY_SIDE),
         warehouse.change(rewrites=FACT_TABLES) as change,
     ):
-        wanted = defaultdict(dict)
-        for table, month, files, size, padded in month_files(warehouse).collect():
-            enough = min(files, math.ceil(size / target_file_bytes))
-            if padded or enough < files:
-                wanted[table][month] = enough
-        run_together(warehouse.spark, [partial(_compact, change, *plan) for plan in wanted.items()])
+        jobs = [partial(_compact, change, table, target_file_bytes) for table in FACT_TABLES]
+        run_together(warehouse.spark, jobs)
+
+
+def compact_load_log(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the files that each load adds to the log, once they are twice as many as needed."""
+    enough = math.ceil(warehouse.folder.footprint(LOAD_LOG)[1] / target_file_bytes)
+    if 0 < 2 * enough <= len(warehouse.folder.names(LOAD_LOG)):
+        with warehouse.change(rewrites=[LOAD_LOG]) as change:
+            change.replace(LOAD_LOG, warehouse.read(LOAD_LOG).coalesce(enough))
 
 
 def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup) -> None:
-    counted = change.scratch(copies_to_keep(reloaded.join(facts, "inner")))
+    # Found from the ids alone, so that no other month has its whole rows joined.
+    suspect = order_month_number().isin(months_in(reloaded.join(facts, "left_semi")))
+    counted = change.scratch(copies_to_keep(reloaded.join(facts.where(suspect), "inner")))
     months = months_in(counted.where(F.col(KEEP) < F.col(COPIES)))
     if months:
         affected = order_month_number().isin(months)
@@ -116,10 +122,50 @@ def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup
         change.replace_months(table, others.unionByName(repaired), months)
 
 
-def _compact(change: Change, table: str, files_by_month: dict[int, int]) -> None:
-    rows = with_plain_months(change.warehouse.facts(table, files_by_month, all_columns=True))
-    months = (
-        rows.where(order_month_number() == month).coalesce(files)
-        for month, files in files_by_month.items()
+@dataclass
+class _LooseFiles:
+    """The files of a month that are small or in a padded folder. An entry may be a whole folder."""
+
+    entries: list[str] = field(default_factory=list)
+    count: int = 0
+    size: int = 0
+    padded: bool = False
+
+
+def _loose_files(warehouse: Warehouse, table: str, below_bytes: int) -> dict[int, _LooseFiles]:
+    is_loose = F.col("order_month").startswith("0") | (F.col("length") < below_bytes)
+    folders = (
+        warehouse.data_files(table)
+        .groupBy(*MONTH_KEYS)
+        .agg(
+            F.collect_list(F.when(is_loose, F.col("name"))),
+            F.sum(F.when(is_loose, F.col("length")).otherwise(0)),
+            F.bool_and(is_loose),
+        )
     )
-    change.replace_months(table, reduce(DataFrame.union, months), files_by_month)
+    by_month = defaultdict(_LooseFiles)
+    for year, month, names, size, is_whole in folders.collect():
+        folder = MonthFolder(table, year, month)
+        loose = by_month[folder.number]
+        loose.entries += [folder.path] if is_whole else [f"{folder.path}/{it}" for it in names]
+        loose.count += len(names)
+        loose.size += size
+        loose.padded |= month.startswith("0")
+    return by_month
+
+
+def _compact(change: Change, table: str, target_file_bytes: int) -> None:
+    entries, files_by_month = [], {}
+    for month, loose in _loose_files(change.warehouse, table, target_file_bytes // 2).items():
+        enough = min(loose.count, math.ceil(loose.size / target_file_bytes))
+        if loose.padded or enough < loose.count:
+            entries += loose.entries
+            files_by_month[month] = enough
+    if entries:
+        rows = with_plain_months(change.warehouse.fact_files(table, entries))
+        months = (
+            rows.where(order_month_number() == month).coalesce(files)
+            for month, files in files_by_month.items()
+        )
+        change.retire(*entries)
+        change.append_months(table, reduce(DataFrame.union, months))

@@ -1,27 +1,29 @@
-"""From landed JSON files to stored facts: in one load, as files land, or as they are announced."""
+"""From landed JSON files to stored facts: in one load, as files land, or as they are announced.
+
+Runs that report only standard columns leave the fields that senders have added aside.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.functions.months import plain_month_keys
-from commerce_marts.operators.census import Tally, filled_columns, labelled, side_by_side
+from commerce_marts.operators.census import Tally, side_by_side
+from commerce_marts.plans.field_columns import filled_fields
 from commerce_marts.plans.full_run import files_to_dashboard
-from commerce_marts.plans.loading import LoadOptions, load_order_files
+from commerce_marts.plans.loading import ALL_FIELDS, STANDARD_FIELDS, LoadOptions, load_order_files
 from commerce_marts.queries.workspace import new_warehouse
-from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, FACT_TABLES, ORDER_FILES
+from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, ORDER_FILES
 from commerce_marts.sources.landing import fetch_from_table, read_landing_table
 from commerce_marts.sources.tables import stream_table
 from commerce_marts.sources.warehouse import Warehouse
 from commerce_marts.streaming.ingest import load_announced_files, load_arriving_files
 
-COLUMN_CENSUS = "column_census"
-
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files into both fact tables, and report each file's outcome."""
     files = read_landing_table(spark, data_dir)
-    return load_order_files(new_warehouse(spark), files).drop("uploaded_at")
+    return load_order_files(new_warehouse(spark), files, None, STANDARD_FIELDS).drop("uploaded_at")
 
 
 def ingest_files_to_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +38,7 @@ def ingest_files_to_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files with every field that senders added, and count each stored column's values."""
-    warehouse = _loaded(spark, data_dir, all_fields=True)
-    with warehouse.change() as change:
-        facts = {table: warehouse.facts(table, all_columns=True) for table in FACT_TABLES}
-        filled = {table: filled_columns(rows) for table, rows in facts.items()}
-        change.replace(COLUMN_CENSUS, labelled("table_name", filled))
-    return warehouse.read(COLUMN_CENSUS)
+    return filled_fields(_loaded(spark, data_dir, ALL_FIELDS))
 
 
 def ingest_on_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,7 @@ def ingest_on_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     events = stream_table(spark, data_dir, ARRIVAL_EVENTS)
     fetch = fetch_from_table(read_landing_table(spark, data_dir))
-    load_announced_files(warehouse, events, fetch).awaitTermination()
+    load_announced_files(warehouse, events, fetch, STANDARD_FIELDS).awaitTermination()
     return side_by_side(
         plain_month_keys(),
         Tally(warehouse.facts(FACT_ORDERS), "order_rows", revenue="order_total"),
@@ -59,8 +56,8 @@ def ingest_on_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_files_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files as a stream, and total the stored facts by day."""
-    warehouse = new_warehouse(spark)
-    load_arriving_files(warehouse, stream_table(spark, data_dir, ORDER_FILES)).awaitTermination()
+    warehouse, files = new_warehouse(spark), stream_table(spark, data_dir, ORDER_FILES)
+    load_arriving_files(warehouse, files, STANDARD_FIELDS).awaitTermination()
     return side_by_side(
         ["order_date"],
         Tally(warehouse.facts(FACT_ORDERS), "order_rows", revenue="order_total"),
@@ -71,11 +68,10 @@ def stream_files_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the landed files to one headline row per month."""
     files = read_landing_table(spark, data_dir)
-    return files_to_dashboard(new_warehouse(spark, in_catalog=True), files)
+    return files_to_dashboard(new_warehouse(spark, in_catalog=True), files, None, STANDARD_FIELDS)
 
 
-def _loaded(spark: SparkSession, data_dir: str, all_fields: bool = False) -> Warehouse:
+def _loaded(spark: SparkSession, data_dir: str, how: LoadOptions = STANDARD_FIELDS) -> Warehouse:
     warehouse = new_warehouse(spark)
-    options = LoadOptions(all_fields=all_fields)
-    load_order_files(warehouse, read_landing_table(spark, data_dir), options=options)
+    load_order_files(warehouse, read_landing_table(spark, data_dir), options=how)
     return warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from commerce_marts.functions.months import (
     plain_month_keys,
 )
 from commerce_marts.operators.census import Tally, labelled, side_by_side
-from commerce_marts.plans import upkeep
-from commerce_marts.plans.loading import append_facts, append_feed
+from commerce_marts.plans import replay, upkeep
+from commerce_marts.plans.loading import append_facts, append_feed, quarantine_feed
 from commerce_marts.plans.merging import merge_feed, merged_rows
 from commerce_marts.queries.workspace import new_warehouse, stored_facts
 from commerce_marts.schemas import (
@@ -77,6 +77,16 @@ def append_feed_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_quarantined_orders(
+    spark: SparkSession, data_dir: str, time_formats: Sequence[str] = replay.SLASHED_DATES
+) -> DataFrame:
+    """Quarantine the feed's dropped records, load those that can be dated, and report on each."""
+    warehouse = new_warehouse(spark)
+    quarantine_feed(warehouse, read_table(spark, data_dir, RAW_ORDERS))
+    replay.replay_quarantine(warehouse, time_formats)
+    return replay.replay_report(warehouse)
+
+
 def upsert_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the order facts, and return every stored row with what befell it."""
     return _merged(spark, data_dir, FACT_ORDERS).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.functions.months import order_month_number
-from commerce_marts.plans import models
+from commerce_marts.plans import corrections, models
 from commerce_marts.plans.loading import append_feed
 from commerce_marts.plans.quality import check_models
 from commerce_marts.plans.refresh import refresh_categories, refresh_retention, refresh_revenue
@@ -110,6 +110,14 @@ def refresh_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(models.CATEGORY_SALES)
 
 
+def restate_marts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo repeated loads, merge the feed, and show every mart's figures before and after."""
+    warehouse = _facts_and_models(spark, data_dir, models.CUSTOMER_HISTORIES, *models.MARTS)
+    before = materialize(corrections.mart_figures(warehouse), "figures-before")
+    corrections.apply_corrections(warehouse, read_table(spark, data_dir, RAW_ORDERS))
+    return corrections.compare_figures(before, corrections.mart_figures(warehouse))
+
+
 def _facts_and_models(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     tables = models.source_tables(names)
     warehouse = stored_facts(spark, data_dir, tables)

@@ -23,8 +23,8 @@ PRODUCT_CATALOG = "product_catalog"
 
 MONTH_KEYS = ("order_year", "order_month")
 AMOUNT_COLUMN = {FACT_ORDERS: "order_total", FACT_ITEMS: "line_total"}
-# Beyond this a sender is using data as keys, and a load stops rather than widen a table for good.
-MAX_FURTHER_FIELDS = 5_000
+# Until they are stored, the non-standard fields of a row travel in one map of this name.
+FURTHER = "further_fields"
 
 _TEXT, _NUMBER, _INSTANT, _ID = StringType(), DoubleType(), TimestampType(), LongType()
 

@@ -19,8 +19,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Jobs that load or rewrite data switch these on while they run, whoever made the session.
 # A session that runs several jobs at once should have them on for good, as ``build_session`` does.
 JOB_SETTINGS = {
-    # Senders may add fields whose names differ only in case.
-    "spark.sql.caseSensitive": "true",
     # Of a key that is repeated in one JSON object, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Otherwise the JSON source seeks back in its file for every number that it reads as text.

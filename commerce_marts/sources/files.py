@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 16
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
@@ -35,6 +40,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def existing(self, relatives: Collection[str]) -> list[str]:
+        """Those of these entries that are there, found with one listing of each parent."""
+        listed = {parent: set(self.names(parent)) for parent in set(map(dirname, relatives))}
+        return [entry for entry in relatives if basename(entry) in listed[dirname(entry)]]
+
     def footprint(self, relative: str) -> tuple[int, int]:
         """How many files and bytes lie under a folder."""
         if not self.exists(relative):
@@ -47,27 +57,32 @@ class Folder:
         self._file_system.mkdirs(self._resolve(relative))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder, creating the target's parents. Nothing is overwritten."""
-        destination = self._resolve(target)
-        if self._file_system.exists(destination):
-            raise FileExistsError(self.path(target))
-        self._file_system.mkdirs(destination.getParent())
-        if not self._file_system.rename(self._resolve(source), destination):
+        """Rename a file or folder to an unused name in a folder that exists."""
+        if not self._file_system.rename(self._resolve(source), self._resolve(target)):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}.")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each source to its target, several at once, creating every parent once."""
+        for parent in set(map(dirname, targets.values())):
+            self.create(parent)
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as movers:
+            list(movers.map(self.move, targets, targets.values()))
+
     def touch(self, relative: str) -> None:
         """Mark a file as changed just now."""
         self._file_system.setTimes(self._resolve(relative), int(time.time() * 1000), -1)
 
-    def idle_seconds(self, relative: str) -> float | None:
-        """How long ago a file was last changed, or None if it is gone."""
+    def changed_at(self, relative: str) -> float | None:
+        """When a file or the list of a folder last changed, in epoch seconds. None if it is gone."""
+        if not self.exists(relative):
+            return None
         try:
             status = self._file_system.getFileStatus(self._resolve(relative))
         except Py4JJavaError:
             if self.exists(relative):
                 raise
             return None
-        return time.time() - status.getModificationTime() / 1000
+        return status.getModificationTime() / 1000
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file that does not exist yet."""

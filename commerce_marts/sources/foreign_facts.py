@@ -15,25 +15,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from commerce_marts.schemas import (
-    MAX_FURTHER_FIELDS,
-    MONTH_KEYS,
-    TABLE_SCHEMAS,
-    with_further_columns,
-)
+from commerce_marts.schemas import FURTHER, MONTH_KEYS, TABLE_SCHEMAS
 from commerce_marts.sources.warehouse import Warehouse
 
 
 def read_foreign_facts(source: Warehouse, table: str) -> DataFrame:
-    """A fact table under the standard column types, with any further columns as text."""
+    """A fact table under the standard column types, with any others as text in a map ``FURTHER``."""
     files = source.data_files(table).select(*MONTH_KEYS, "content")
-    found = files.mapInArrow(_column_names, "name string").distinct().take(MAX_FURTHER_FIELDS + 1)
-    if len(found) > MAX_FURTHER_FIELDS:
-        raise ValueError(f"The files of {table} hold more than {MAX_FURTHER_FIELDS} columns.")
-    as_text = StructType([StructField(name, StringType()) for (name,) in sorted(found)])
-    schema = with_further_columns(TABLE_SCHEMAS[table], as_text)
+    further = StructField(FURTHER, MapType(StringType(), StringType()))
+    schema = StructType([*TABLE_SCHEMAS[table], further])
     return files.mapInArrow(partial(_conformed_rows, to_arrow_schema(schema)), schema)
 
 
@@ -44,17 +36,23 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pq.ParquetFile,
             yield pq.ParquetFile(pa.BufferReader(file.pop("content"))), file
 
 
-def _column_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = {name for file, _ in _opened(batches) for name in file.schema_arrow.names}
-    yield pa.record_batch({"name": pa.array(names, pa.string())})
-
-
 def _conformed_rows(
     schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    *standard, further = schema
     for file, month in _opened(batches):
         for rows in file.iter_batches():
-            yield pa.record_batch([_column(rows, field, month) for field in schema], schema=schema)
+            others = [name for name in rows.schema.names if name not in schema.names[:-1]]
+            columns = [_column(rows, field, month) for field in standard]
+            yield pa.record_batch([*columns, _as_map(rows, others, further.type)], schema=schema)
+
+
+def _as_map(rows: pa.RecordBatch, names: list[str], map_type: pa.DataType) -> pa.Array:
+    if not names:
+        return pa.nulls(len(rows), map_type)
+    texts = pa.table({name: _column(rows, pa.field(name, pa.string()), {}) for name in names})
+    filled = [[it for it in row.items() if it[1] is not None] for row in texts.to_pylist()]
+    return pa.array(filled, map_type)
 
 
 def _column(rows: pa.RecordBatch, field: pa.Field, month: dict[str, str]) -> pa.Array:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.schemas import FACT_TABLES, MONTH_KEYS, TABLE_SCHEMAS
-from commerce_marts.sources.files import Folder
+from commerce_marts.sources.warehouse import Warehouse
 
 # Bounds a micro-batch, so that a backlog is worked off in steps that each commit.
 BYTES_PER_TRIGGER = 32 * 1024**3
@@ -23,15 +23,17 @@ def table_path(data_dir: str, table: str) -> str:
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> tuple[str, tuple[str, ...]]:
     """A table's full path, and the keys by which it is partitioned there."""
-    folder = Folder(spark, data_dir)
-    if table in FACT_TABLES and folder.exists(table):
-        return folder.path(table), MONTH_KEYS
-    return table_path(folder.location, table), ()
+    warehouse = Warehouse(spark, data_dir)
+    if table in FACT_TABLES and warehouse.has_table(table):
+        return warehouse.folder.path(table), MONTH_KEYS
+    return table_path(warehouse.folder.location, table), ()
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema, without opening a file to infer one."""
-    location, _ = locate_table(spark, data_dir, table)
+    location, partition_keys = locate_table(spark, data_dir, table)
+    if partition_keys:
+        return Warehouse(spark, data_dir).facts(table)
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
 
 

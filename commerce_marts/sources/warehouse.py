@@ -8,8 +8,8 @@ Tables are plain Parquet folders that any engine can read::
 A job often has to change several tables together, or rewrite files that it is reading. So Spark
 first writes everything under ``_staging``. The list of moves is then saved in ``_journal``, and
 only then are the files moved into place. A job that stops before the list is saved has changed
-nothing; one that stops later is finished by the next job. Replaced folders are kept under
-``_retired`` and never deleted here.
+nothing; one that stops later is finished by the next job that writes or reads, so none of them sees
+half a change. Replaced folders are kept under ``_retired`` and never deleted here.
 
 This needs one writer per table, and the atomic renames that Spark's own committer relies on.
 """
@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import json
 import re
-import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +34,9 @@ from commerce_marts.schemas import FACT_TABLES, MONTH_KEYS, TABLE_SCHEMAS, with_
 from commerce_marts.session import JOB_SETTINGS, session_settings
 from commerce_marts.sources.catalog import register_table
 from commerce_marts.sources.files import Folder
+from commerce_marts.sources.journal import Journal
 
 STAGING = "_staging"
-RETIRED = "_retired"
-PENDING = "_journal/pending"
-APPLIED = "_journal/applied"
-
-# A job touches its journal entry at every move, so one that is silent for this long has stopped.
-ABANDONED_AFTER_SECONDS = 60
-POLL_SECONDS = 0.5
 
 
 class MonthFolder(NamedTuple):
@@ -63,19 +57,35 @@ class MonthFolder(NamedTuple):
         return f"{self.table}/order_year={self.year}/order_month={self.month}"
 
 
+def _between_changes(read: Callable) -> Callable:
+    """Makes a method of the warehouse see all of a change or nothing of it."""
+
+    @wraps(read)
+    def settled(warehouse: Warehouse, *arguments, **options):
+        return warehouse.journal.between_changes(partial(read, warehouse, *arguments, **options))
+
+    return settled
+
+
 class Warehouse:
-    """Stored tables under one root. With ``database``, the catalog follows every change."""
+    """Stored tables under one root. With ``database``, the catalog follows every change.
+
+    A DataFrame keeps the files that it was made from, and fails if a later change retires them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.journal = Journal(self.folder, self._announce)
         self.database = database
         self._written_schemas: dict[str, StructType] = {}
 
+    @_between_changes
     def has_table(self, table: str) -> bool:
         """Whether anything has been published under this name."""
         return self.folder.exists(table)
 
+    @_between_changes
     def read(self, table: str) -> DataFrame:
         """Read a table that is not partitioned, such as a mart."""
         reader = self.spark.read
@@ -87,17 +97,22 @@ class Warehouse:
         """Like :meth:`read`, but None for a table that has not been written yet."""
         return self.read(table) if self.has_table(table) else None
 
+    @_between_changes
     def data_files(self, table: str) -> DataFrame:
-        """A partitioned table's files: month keys, ``length``, and ``content`` if that is used."""
+        """A partitioned table's files: month keys, ``name``, ``length``, and ``content`` if used."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         keys = (f"regexp_extract(path, '.*/{key}=([0-9]+)/') AS {key}" for key in MONTH_KEYS)
-        return reader.load(self._month_paths(table, None)).selectExpr(*keys, "length", "content")
+        return reader.load(self._month_paths(table, None)).selectExpr(
+            *keys, "substring_index(path, '/', -1) AS name", "length", "content"
+        )
 
+    @_between_changes
     def month_folders(self, table: str, months: Collection[int] | None = None) -> list[MonthFolder]:
         """A table's partition folders: all of them, or those of the given month numbers."""
         found = _month_folders(self.folder, table, table)
         return [folder for folder in found if months is None or folder.number in months]
 
+    @_between_changes
     def facts(
         self, table: str, months: Collection[int] | None = None, all_columns: bool = False
     ) -> DataFrame:
@@ -106,18 +121,22 @@ class Warehouse:
         ``all_columns`` also finds the columns that senders have added, at the price of reading
         every file's footer. Jobs that rewrite rows need it, or they would drop those columns.
         """
-        schema = TABLE_SCHEMAS[table]
         paths = self._month_paths(table, months)
         if all_columns and self.month_folders(table, months):
-            merged = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
-            schema = with_further_columns(schema, merged.schema)
-        return self._read_paths(table, paths, schema)
+            return self._read_all_columns(table, paths)
+        return self._read_paths(table, paths, TABLE_SCHEMAS[table])
+
+    @_between_changes
+    def fact_files(self, table: str, entries: Collection[str]) -> DataFrame:
+        """Read all columns of one or more files or month folders of a fact table."""
+        return self._read_all_columns(table, list(map(self.folder.path, entries)))
 
+    @_between_changes
     def all_facts(self) -> dict[str, DataFrame]:
-        """Both fact tables by name, for a writing job: a stopped change is finished first."""
-        self.recover()
+        """Both fact tables by name, as the same change left them."""
         return {table: self.facts(table) for table in FACT_TABLES}
 
+    @_between_changes
     def read_months(
         self, table: str, schema: StructType, months: Collection[int] | None = None
     ) -> DataFrame:
@@ -126,8 +145,7 @@ class Warehouse:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change of this id went through, so that a rerun can skip it."""
-        self.recover()
-        return self.folder.exists(f"{APPLIED}/{_checked(change_id)}")
+        return self.journal.has_applied(change_id)
 
     @contextmanager
     def change(
@@ -153,8 +171,7 @@ class Warehouse:
         except Exception:
             self.folder.discard_work_folder(change.staging)
             raise
-        self.folder.move(f"{change.staging}/_moves", f"{PENDING}/{change_id}")
-        self._publish(change_id)
+        self.journal.publish(change_id, f"{change.staging}/_moves")
         self.folder.discard_work_folder(change.staging)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
@@ -165,49 +182,25 @@ class Warehouse:
 
     def recover(self) -> None:
         """Wait for the jobs that are publishing now, and finish the moves of any that stopped."""
-        for change_id in self.folder.names(PENDING):
-            while (idle := self.folder.idle_seconds(f"{PENDING}/{change_id}")) is not None:
-                if idle >= ABANDONED_AFTER_SECONDS:
-                    self._publish(change_id)
-                else:
-                    time.sleep(POLL_SECONDS)
-
-    def _publish(self, change_id: str) -> None:
-        entry = json.loads(self.folder.read_text(f"{PENDING}/{change_id}"))
-        for source, target in self._outstanding_moves(change_id, entry):
-            self.folder.touch(f"{PENDING}/{change_id}")
-            self.folder.move(source, target)
-        try:
-            for table, shape in entry["tables"].items():
-                self._announce(table, StructType.fromJson(shape["schema"]), shape["partition_keys"])
-        finally:
-            # The files are in place, so a catalog that refuses them must not block later changes.
-            self.folder.move(f"{PENDING}/{change_id}", f"{APPLIED}/{change_id}")
-
-    def _outstanding_moves(self, change_id: str, entry: dict) -> Iterator[tuple[str, str]]:
-        """The moves of a change that no earlier attempt has made, each looked up when it is due."""
-        for path in entry["retire"]:
-            if not self.folder.exists(f"{RETIRED}/{change_id}/{path}"):
-                yield path, f"{RETIRED}/{change_id}/{path}"
-        for staged, path in entry["add"].items():
-            if not self.folder.exists(path):
-                yield staged, path
-            else:
-                for name in self.folder.names(staged):
-                    yield f"{staged}/{name}", f"{path}/{name}"
-
-    def _announce(self, table: str, schema: StructType, partition_keys: list[str]) -> None:
-        self._written_schemas[table] = schema
-        if self.database and self.has_table(table):
-            location = self.folder.path(table)
-            with session_settings(self.spark, JOB_SETTINGS):
-                register_table(self.spark, self.database, table, location, schema, partition_keys)
+        self.journal.recover()
+
+    def _announce(self, tables: dict[str, dict]) -> None:
+        for table, shape in tables.items():
+            schema = self._written_schemas[table] = StructType.fromJson(shape["schema"])
+            if self.database and self.folder.exists(table):
+                location, keys = self.folder.path(table), shape["partition_keys"]
+                register_table(self.spark, self.database, table, location, schema, keys)
 
     def _month_paths(self, table: str, months: Collection[int] | None) -> list[str]:
         if months is None:
-            return [self.folder.path(table)] if self.has_table(table) else []
+            return [self.folder.path(table)] if self.folder.exists(table) else []
         return [self.folder.path(folder.path) for folder in self.month_folders(table, months)]
 
+    def _read_all_columns(self, table: str, paths: list[str]) -> DataFrame:
+        merged = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        schema = with_further_columns(TABLE_SCHEMAS[table], merged.schema)
+        return self._read_paths(table, paths, schema)
+
     def _read_paths(self, table: str, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if paths:
@@ -268,18 +261,25 @@ class Change:
 
     def replace_months(self, table: str, rows: DataFrame, months: Collection[int]) -> DataFrame:
         """Replace some months, in both spellings. A month without new rows disappears."""
-        for folder in self.warehouse.month_folders(table, months):
-            self.retire(folder.path)
+        self.retire(*(folder.path for folder in self.warehouse.month_folders(table, months)))
         return self.append_months(table, rows)
 
     def add(self, staged: str, path: str | None = None) -> None:
         """Publish a staged file or folder, under the same path unless another is given."""
         self._add[f"{self.staging}/{staged}"] = path or staged
 
-    def retire(self, path: str) -> None:
-        """Take a published file or folder out of use, if there is one."""
-        if self.warehouse.folder.exists(path):
-            self._retire.append(path)
+    def add_text(self, path: str, text: str) -> None:
+        """Publish a small file under a path that is not in use."""
+        self.warehouse.folder.write_text(f"{self.staging}/{path}", text)
+        self.add(path)
+
+    def retire(self, *paths: str) -> None:
+        """Take published files or folders out of use, as far as they exist."""
+        self._retire.extend(self.warehouse.folder.existing(paths))
+
+    def fact_months(self) -> tuple[set[int], set[int]]:
+        """The numbers of the months in which a fact table gains files, and in which it loses any."""
+        return _fact_months(self._add.values()), _fact_months(self._retire)
 
     def journal_entry(self) -> dict:
         """Everything that another process needs to finish publishing this change."""
@@ -313,7 +313,7 @@ def _month_folders(root: Folder, location: str, table: str) -> list[MonthFolder]
     ]
 
 
-def _checked(change_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", change_id):
-        raise ValueError(f"{change_id!r} is not usable as a file name, so it cannot be an id.")
-    return change_id
+def _fact_months(paths: Iterable[str]) -> set[int]:
+    matches = (re.match(r"(\w+)/order_year=(\d+)/order_month=(\d+)", path) for path in paths)
+    folders = (MonthFolder(*match.groups()) for match in matches if match)
+    return {folder.number for folder in folders if folder.table in FACT_TABLES}

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from commerce_marts.operators.arrivals import announcements
 from commerce_marts.operators.skew import spread
 from commerce_marts.plans.loading import (
-    STANDARD_LOAD,
+    ALL_FIELDS,
     LoadOptions,
-    load_order_files,
+    append_order_files,
     not_yet_loaded,
 )
 from commerce_marts.session import cached
@@ -22,7 +22,7 @@ from commerce_marts.streaming.batches import start_stream
 def load_arriving_files(
     warehouse: Warehouse,
     files: DataFrame,
-    options: LoadOptions = STANDARD_LOAD,
+    options: LoadOptions = ALL_FIELDS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each file of a stream into both fact tables exactly once.
@@ -31,7 +31,7 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_order_files(warehouse, spread(batch, "object_key"), load_id, options)
+        append_order_files(warehouse, spread(batch, "object_key"), load_id, options)
 
     return start_stream(warehouse, "arriving_files", files, load, interval=interval)
 
@@ -40,7 +40,7 @@ def load_announced_files(
     warehouse: Warehouse,
     events: DataFrame,
     fetch: FetchFiles,
-    options: LoadOptions = STANDARD_LOAD,
+    options: LoadOptions = ALL_FIELDS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each file that a stream of notifications names, once however often it is named.
@@ -50,8 +50,8 @@ def load_announced_files(
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with cached(not_yet_loaded(warehouse, batch.distinct())) as keys:
-            load_order_files(warehouse, fetch(keys), load_id, options)
+        with cached(batch.distinct()) as named, cached(not_yet_loaded(warehouse, named)) as keys:
+            append_order_files(warehouse, fetch(keys), load_id, options)
 
     keys = announcements(events).select("object_key")
     return start_stream(warehouse, "announced_files", keys, load, interval=interval)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,16 +79,14 @@ def database() -> str:
 def stop_at_move(monkeypatch):
     """Arrange that the job is stopped, once, just before a file move whose target holds a text."""
     move = Folder.move
-    monkeypatch.setattr("commerce_marts.sources.warehouse.ABANDONED_AFTER_SECONDS", 0)
+    monkeypatch.setattr("commerce_marts.sources.journal.ABANDONED_AFTER_SECONDS", 0)
 
     def arrange(text: str, skip: int = 0) -> None:
-        seen = []
+        matches = count()
 
         def failing_move(folder, source, target):
-            if text in f"^{target}":
-                seen.append(target)
-                if len(seen) == skip + 1:
-                    raise Stopped(target)
+            if text in f"^{target}" and next(matches) == skip:
+                raise Stopped(target)
             move(folder, source, target)
 
         monkeypatch.setattr(Folder, "move", failing_move)

@@ -70,6 +70,20 @@ def test_the_feed_can_be_appended_merged_checked_and_followed(spark, run, databa
     assert rows_of(spark.table(f"{database}.live_category_sales"), "units_sold") == [(2.0,)]
 
 
+def test_further_time_formats_reach_every_command_of_the_feed(spark, run, database, tmp_path):
+    store, dotted = tmp_path / "store", ("--time-format", "dd.MM.yyyy")
+    add_file(tmp_path, RAW_ORDERS, [record(1, "A", "01.10.2023"), record(2, "B", "2023/10/02")])
+    run("append", store, tmp_path, *dotted)
+    run("quarantine", store, tmp_path, *dotted)
+    assert "timestamp" in run("replay", store)
+    run("merge", store, tmp_path, *dotted)
+    stored = rows_of(spark.table(f"{database}.fact_orders"), "order_id", "order_timestamp")
+    assert stored == [("A", datetime(2023, 10, 1)), ("B", datetime(2023, 10, 2))]
+    run("follow", store, "live_category_sales", tmp_path, *dotted)
+    assert rows_of(spark.table(f"{database}.live_category_sales"), "units_sold") == [(1.0,)]
+    assert run("list-expired", store, "--days", 0).count("file:") == 2
+
+
 def test_watched_files_are_not_loaded_again_when_announced(spark, run, database, landing, tmp_path):
     add_file(tmp_path, ARRIVAL_EVENTS, [event(1, "orders.json")])
     run("watch", tmp_path / "store", landing)

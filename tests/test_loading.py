@@ -9,27 +9,37 @@ import pyarrow.parquet as pq
 import pytest
 
 from commerce_marts.operators import drift
-from commerce_marts.plans import loading
+from commerce_marts.operators.json_paths import profile_fields
+from commerce_marts.plans import field_columns, loading, replay, upkeep, views
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, ORDER_FILES, RAW_ORDERS, TABLE_SCHEMAS
 from commerce_marts.session import JOB_SETTINGS, session_settings
 from commerce_marts.sources.landing import read_landing_folder, read_order_arrays
+from commerce_marts.sources.warehouse import Warehouse
 from tests.builders import data_files, document, frame, item, landed, order, record, store
 from tests.comparing import rows_of
+from tests.conftest import Stopped
 
 DAY = "2025-03-04"
 GOOD = json.dumps([document("A", DAY)])
 
 
+def files_of(spark, *bodies):
+    return frame(spark, ORDER_FILES, [landed(f"f{n:02d}", body) for n, body in enumerate(bodies)])
+
+
 def load(warehouse, *bodies, load_id=None, **options):
-    files = [landed(f"f{number:02d}", body) for number, body in enumerate(bodies)]
-    rows = frame(warehouse.spark, ORDER_FILES, files)
-    return loading.load_order_files(warehouse, rows, load_id, loading.LoadOptions(**options))
+    files = files_of(warehouse.spark, *bodies)
+    return loading.load_order_files(warehouse, files, load_id, loading.LoadOptions(**options))
+
+
+def filled_further_fields(warehouse) -> dict[str, int]:
+    counts = rows_of(field_columns.filled_fields(warehouse))
+    return {name: rows for table, name, rows in counts if name not in TABLE_SCHEMAS[table].names}
 
 
 def further_values(warehouse, table) -> dict[str, dict]:
     """By order id, the non-standard columns that hold a value."""
-    with session_settings(warehouse.spark, JOB_SETTINGS):
-        rows = warehouse.facts(table, all_columns=True).toArrow().to_pylist()
+    rows = warehouse.facts(table, all_columns=True).toArrow().to_pylist()
     standard = TABLE_SCHEMAS[table].names
     return {
         row["order_id"]: {k: v for k, v in row.items() if k not in standard and v is not None}
@@ -107,7 +117,7 @@ def test_facts_are_snappy_parquet_without_their_partition_columns(warehouse):
 
 
 def test_a_load_without_files_writes_no_facts(warehouse):
-    assert load(warehouse, all_fields=True).count() == 0
+    assert load(warehouse).count() == 0
     assert warehouse.facts(FACT_ORDERS).count() == 0
 
 
@@ -152,12 +162,12 @@ def test_added_fields_lose_no_value_and_share_one_schema_across_loads(warehouse)
         document("dropped", "soon", only_here=1),
     ]
     later = [document("C", "2026-01-01", gift=True, items=[{**item(), "tax": {"rate": 0.25}}])]
-    load(warehouse, first, [{"only_in_a_bad_file": 1}], all_fields=True)
-    load(warehouse, later, all_fields=True)
+    load(warehouse, first, [{"only_in_a_bad_file": 1}])
+    load(warehouse, later)
     assert further_values(warehouse, FACT_ORDERS) == {
         "A": {
             "coupon": "X",
-            "Coupon": "7",
+            "sent_Coupon": "7",
             "delivery": '{"slots":[1,2]}',
             "customer_loyalty.tier": "oak",
             "customer_loyalty.points": "3",
@@ -173,7 +183,7 @@ def test_added_fields_lose_no_value_and_share_one_schema_across_loads(warehouse)
 def test_added_fields_never_overwrite_another_column(warehouse):
     clashing = {"order_date": "mine", "status": "s", "customer_tier": "a", "": "e", "a `b`": "c"}
     sent = document("A", DAY, items=[{**item(), "line_total": 99, "order_id": "B"}], **clashing)
-    load(warehouse, [{**sent, "customer": {"tier": "b"}}], all_fields=True)
+    load(warehouse, [{**sent, "customer": {"tier": "b"}}])
     assert further_values(warehouse, FACT_ORDERS)["A"] == {
         "sent_order_date": "mine",
         "status": "s",
@@ -186,11 +196,67 @@ def test_added_fields_never_overwrite_another_column(warehouse):
     assert lines == {"A": {"sent_line_total": "99", "sent_order_id": "B"}}
 
 
-def test_data_used_as_keys_stops_the_load(warehouse, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_FURTHER_FIELDS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        load(warehouse, [document("A", DAY, a=1, b=2, c=3)], all_fields=True)
-    assert warehouse.folder.names() == []
+def test_names_that_differ_only_in_case_leave_tables_and_views_readable(spark, tmp_path, database):
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    tiered = {"customer": {"segment": {"tier": "gold"}}}
+    load(warehouse, [{**document("A", DAY, Currency="EUR", giftWrap="red"), **tiered}])
+    load(warehouse, [document("B", DAY, Currency="SEK", giftwrap="blue")])
+    assert further_values(warehouse, FACT_ORDERS) == {
+        "A": {"sent_Currency": "EUR", "giftWrap": "red", "customer_segment.tier": "gold"},
+        "B": {"sent_Currency": "SEK", "sent_giftwrap": "blue"},
+    }
+    reported = {"Currency": 2, "giftWrap": 1, "giftwrap": 1, "customer_segment.tier": 1}
+    assert filled_further_fields(warehouse) == reported
+    assert rows_of(spark.table(f"{database}.fact_orders"), "currency") == [("USD",)] * 2
+    assert all(view.take(1) for view in views.publish_views(spark, database).values())
+
+
+def test_data_used_as_keys_stops_no_load_and_loses_no_value(warehouse, monkeypatch):
+    monkeypatch.setattr(field_columns, "MAX_FURTHER_COLUMNS", 2)
+    rejected = [{f"key {number}": 1 for number in range(5001)}]
+    load(warehouse, rejected, [document("A", DAY, y=1, z=2)])
+    load(warehouse, [document("B", DAY, a=3, b=4, c=5, z=6), document("C", DAY)])
+    assert further_values(warehouse, FACT_ORDERS) == {
+        "A": {"y": "1", "z": "2"},
+        "B": {"z": "6", "further_fields": '{"a":"3","b":"4","c":"5"}'},
+        "C": {},
+    }
+    assert filled_further_fields(warehouse) == {"a": 1, "b": 1, "c": 1, "y": 1, "z": 2}
+
+
+def test_only_files_with_further_fields_are_walked_in_python(spark):
+    plain = [GOOD, json.dumps([document("A", DAY, None, unset=None)], indent=2), '[{"rejected": 1}]']
+    drifted = [[document("A", DAY, status="s")], [document("A", DAY, items=[{"order_id": "B"}])]]
+    with session_settings(spark, JOB_SETTINGS):
+        parsed = drift.with_drifted_body(files_of(spark, *plain, *drifted))
+        assert rows_of(parsed.where("drifted IS NOT NULL"), "object_key") == [("f03",), ("f04",)]
+
+
+def test_very_long_texts_and_very_deep_values_are_loaded_and_profiled(spark, warehouse):
+    def with_deep_value(order_id: str, levels: int, **others) -> str:
+        body = json.dumps([document(order_id, DAY, deep="here", **others)])
+        return body.replace('"here"', "[" * levels + "]" * levels)
+
+    deep = with_deep_value("deep", 11_000), with_deep_value("irregular", 1100, items="none")
+    outcomes = load(warehouse, *deep, [document("long", DAY, order_note="x" * 21_000_000)])
+    assert rows_of(outcomes, "status") == [("ok",)] * 3
+    stored = warehouse.facts(FACT_ORDERS, all_columns=True)
+    lengths = rows_of(stored.selectExpr("order_id", "length(coalesce(deep, order_note))"))
+    assert lengths == [("deep", 22_000), ("irregular", 2200), ("long", 21_000_000)]
+    assert profile_fields(files_of(spark, deep[1])).where("path LIKE 'deep%'").count() == 1100
+
+
+def test_known_keys_are_found_without_shuffling_the_load_log(spark, warehouse, capsys):
+    for _ in range(2):
+        load(warehouse, GOOD, "[", all_fields=False)
+    upkeep.compact_load_log(warehouse)
+    assert len(data_files(warehouse, loading.LOAD_LOG)) == 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unloaded = loading.not_yet_loaded(warehouse, files_of(spark, *"abc").select("object_key"))
+        unloaded.explain()
+    above_the_log = capsys.readouterr().out.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in above_the_log
+    assert rows_of(unloaded) == [("f01",), ("f02",)]
 
 
 def test_appending_the_feed_leaves_stored_files_alone(warehouse):
@@ -212,3 +278,23 @@ def test_dropped_documents_are_kept_unchanged_and_once(warehouse):
     kept = warehouse.read(loading.QUARANTINE)
     assert rows_of(kept.drop("problems")) == rows_of(feed.where("record_id = 3"))
     assert rows_of(kept, "problems") == [(["unreadable_timestamp", "no_total"],)]
+
+
+def test_a_replay_loads_each_recovered_record_once_despite_a_stop(warehouse, stop_at_move):
+    times = [f" {DAY} ", "1741046400000.0", "2025/03/04", "03/04/2025 00:00:00", "03/04/9999"]
+    rows = [record(number, "ORD-20240229-x", time) for number, time in enumerate(times)]
+    feed = frame(warehouse.spark, RAW_ORDERS, [*rows, record(5, "ORD-20250229-x", "13/13/2025")])
+    loading.quarantine_feed(warehouse, feed)
+    stop_at_move("^fact_order", skip=1)
+    with pytest.raises(Stopped):
+        replay.replay_quarantine(warehouse)
+    loading.quarantine_feed(warehouse, feed)
+    replay.replay_quarantine(warehouse)
+    assert rows_of(replay.replay_report(warehouse).drop("order_id", "order_total")) == [
+        *((number, "timestamp", datetime(2025, 3, 4), 202503, 1, 10.0) for number in range(4)),
+        (4, "order_id", datetime(2024, 2, 29), 202402, 1, 10.0),
+        (5, None, None, None, 0, None),
+    ]
+    assert [stored.count() for stored in warehouse.all_facts().values()] == [5, 5]
+    kept = warehouse.read(loading.QUARANTINE).drop("problems")
+    assert rows_of(kept) == rows_of(feed.where("record_id = 5"))

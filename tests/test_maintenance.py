@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,21 @@ from commerce_marts.plans.loading import append_facts
 from commerce_marts.plans.merging import UNIDENTIFIED, merge_feed, merged_rows
 from commerce_marts.plans.upkeep import compact_facts, repair_reloads
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, FACT_TABLES, RAW_ORDERS
-from tests.builders import data_files, frame, item, line, order, record, restarted, store
+from commerce_marts.sources import journal
+from commerce_marts.sources.files import Folder
+from commerce_marts.sources.tables import read_table
+from commerce_marts.sources.warehouse import Warehouse
+from tests.builders import (
+    data_files,
+    frame,
+    item,
+    line,
+    local_path,
+    order,
+    record,
+    restarted,
+    store,
+)
 from tests.comparing import rows_of
 from tests.conftest import Stopped
 
@@ -142,6 +159,45 @@ def test_a_large_month_is_compacted_into_several_files(warehouse):
     assert contents(warehouse) == before
 
 
+def test_a_large_file_survives_the_compaction_of_its_month(warehouse):
+    store(warehouse, [order(f"O{number}", JANUARY, number / 7) for number in range(3000)])
+    (large,) = month_files(warehouse, 1)
+    for padded in (False, True):
+        store(warehouse, [order("late", JANUARY, padded=padded)])
+    compact_facts(warehouse, target_file_bytes=large.stat().st_size)
+    assert large in month_files(warehouse, 1) and len(data_files(warehouse, FACT_ORDERS)) == 2
+    assert warehouse.facts(FACT_ORDERS).count() == 3002
+
+
+def merge_the_feed(warehouse) -> None:
+    merge_feed(warehouse, frame(warehouse.spark, RAW_ORDERS, FEED))
+
+
+@pytest.mark.parametrize("job", [compact_facts, repair_reloads, merge_the_feed])
+def test_after_a_stop_at_any_move_readers_get_the_old_rows_or_the_new(
+    spark, warehouse, tmp_path, monkeypatch, job
+):
+    placed = [("moved", JANUARY), ("A", JANUARY), ("new", FEBRUARY), ("B", FEBRUARY)]
+    for _ in range(2):
+        store(warehouse, [order(*row) for row in placed], [line(*row) for row in placed])
+    before, move, one_at_a_time, stopped = contents(warehouse), Folder.move, threading.Lock(), []
+
+    def copy_then_move(folder, source, target):
+        with one_at_a_time:
+            stopped.append(shutil.copytree(local_path(warehouse), tmp_path / f"{len(stopped)}"))
+            move(folder, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move", copy_then_move)
+        job(warehouse)
+    after = contents(warehouse)
+    monkeypatch.setattr(journal, "ABANDONED_AFTER_SECONDS", 0)
+    for moves_made, copy in enumerate(stopped):
+        assert len(list(copy.glob("fact_order*/order_year=2025/order_month=[12]"))) >= 3
+        tables = read_table(spark, copy, FACT_ORDERS), Warehouse(spark, copy).facts(FACT_ITEMS)
+        assert list(map(rows_of, tables)) == (after if moves_made else before)
+
+
 def test_rewrites_keep_the_columns_that_senders_added(warehouse):
     spark = warehouse.spark
     store(warehouse, [order("moved", JANUARY), order("A", JANUARY), order("A", JANUARY)])

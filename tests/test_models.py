@@ -10,22 +10,36 @@ from pyspark.sql import functions as F
 from commerce_marts.functions.months import month_number
 from commerce_marts.plans import models, views
 from commerce_marts.plans.loading import append_facts, append_feed
+from commerce_marts.plans.merging import merge_feed
 from commerce_marts.plans.quality import ASSERTION_RESULTS, QualityGateError, check_models
-from commerce_marts.plans.refresh import refresh_marts, refresh_retention, refresh_revenue
+from commerce_marts.plans.refresh import (
+    UNREFRESHED,
+    refresh_marts,
+    refresh_retention,
+    refresh_revenue,
+)
+from commerce_marts.plans.upkeep import repair_reloads
 from commerce_marts.schemas import FACT_ORDERS, RAW_ORDERS
 from commerce_marts.sources.tables import read_facts, read_table
 from commerce_marts.sources.warehouse import Warehouse
-from tests.builders import data_files, frame, line, order, store
+from tests.builders import data_files, frame, line, order, record, store
 from tests.comparing import assert_same_rows, rows_of
+from tests.conftest import Stopped
 
 JANUARY, FEBRUARY, MARCH = "2025-01-05", "2025-02-05", "2025-03-05"
-MARTS = [name for name in models.MODELS if name.startswith("mart_")]
 
 
 def build(warehouse, *names: str) -> None:
     models.build_models(warehouse, warehouse.all_facts(), names or models.BUSINESS_MODELS)
 
 
+def assert_marts_equal_a_rebuild(warehouse) -> None:
+    refreshed = {mart: rows_of(warehouse.read(mart)) for mart in models.MARTS}
+    build(warehouse)
+    for mart in models.MARTS:
+        assert_same_rows(refreshed[mart], rows_of(warehouse.read(mart)))
+
+
 def test_the_gate_passes_clean_data_and_names_every_failure_of_dirty_data(warehouse):
     store(warehouse, [order("A", JANUARY)], [line("A", JANUARY)])
     build(warehouse)
@@ -84,12 +98,28 @@ def test_refreshed_marts_equal_a_full_rebuild(spark, warehouse, awkward_dir):
     feed = read_table(spark, awkward_dir, RAW_ORDERS)
     for part in (feed.where("record_id < 30"), feed.where("record_id >= 30")):
         added = append_feed(warehouse, part)[FACT_ORDERS]
-        refresh_marts(warehouse, added)
-    refresh_marts(warehouse, added)
-    refreshed = {mart: rows_of(warehouse.read(mart)) for mart in MARTS}
+        refresh_marts(warehouse)
+    refresh_retention(warehouse, added)
+    assert_marts_equal_a_rebuild(warehouse)
+
+
+def test_a_refresh_catches_up_on_repairs_merges_and_loads_even_after_a_stop(warehouse, stop_at_move):
+    placed = [("moved", JANUARY), ("twice", FEBRUARY), ("twice", FEBRUARY)]
+    store(warehouse, [order(*row) for row in placed], [line(*row) for row in placed])
+    with pytest.raises(ValueError, match="before a refresh"):
+        refresh_marts(warehouse)
     build(warehouse)
-    for mart in MARTS:
-        assert_same_rows(refreshed[mart], rows_of(warehouse.read(mart)))
+    store(warehouse, [order("guest", "2024-01-01", customer=None)])
+    refresh_marts(warehouse)
+    repair_reloads(warehouse)
+    merge_feed(warehouse, frame(warehouse.spark, RAW_ORDERS, [record(1, "moved", MARCH, "20")]))
+    store(warehouse, [order("new", "2025-06-01", customer="C2")])
+    stop_at_move(f"^{models.CATEGORY_SALES}")
+    with pytest.raises(Stopped):
+        refresh_marts(warehouse)
+    refresh_marts(warehouse)
+    assert_marts_equal_a_rebuild(warehouse)
+    assert warehouse.folder.names(UNREFRESHED) == []
 
 
 def test_a_revenue_refresh_does_not_read_other_months(warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -13,9 +14,11 @@ from commerce_marts.functions.months import month_number
 from commerce_marts.plans.upkeep import list_partitions, register_facts
 from commerce_marts.schemas import FACT_ORDERS
 from commerce_marts.session import CHECKPOINT_DIR, scratch_folder, session_settings
+from commerce_marts.sources import journal
 from commerce_marts.sources.files import Folder
-from commerce_marts.sources.warehouse import RETIRED, STAGING, Warehouse
-from tests.builders import data_files, frame, line, order, restarted, store
+from commerce_marts.sources.journal import RETIRED
+from commerce_marts.sources.warehouse import STAGING, Warehouse
+from tests.builders import data_files, frame, line, local_path, order, restarted, store
 from tests.comparing import rows_of
 from tests.conftest import Stopped
 
@@ -59,13 +62,15 @@ def test_a_stop_at_any_move_ends_with_all_of_a_change_or_none(warehouse, stop_at
 
 
 def test_a_change_that_another_job_is_publishing_is_waited_for(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(journal, "HEARTBEAT_SECONDS", 0.1)
+    monkeypatch.setattr(journal, "ABANDONED_AFTER_SECONDS", 2)
     move, halfway, movers = Folder.move, threading.Event(), set()
 
     def slow_move(folder, source, target):
         movers.add(threading.get_ident())
         if target == "numbers":
             halfway.set()
-            time.sleep(1)
+            time.sleep(3)
         move(folder, source, target)
 
     monkeypatch.setattr(Folder, "move", slow_move)
@@ -79,6 +84,52 @@ def test_a_change_that_another_job_is_publishing_is_waited_for(spark, warehouse,
     assert threading.get_ident() not in movers
 
 
+def test_only_one_of_several_jobs_finishes_a_stopped_change(warehouse, stop_at_move, monkeypatch):
+    stop_at_move("^numbers")
+    with pytest.raises(Stopped):
+        warehouse.store("numbers", warehouse.spark.range(3))
+    monkeypatch.undo()
+    (entry,) = local_path(warehouse, journal.PENDING).iterdir()
+    os.utime(entry, (0, 0))
+    touch, move, all_found_it, moved = Folder.touch, Folder.move, threading.Barrier(3), []
+
+    def touch_together(folder, path):
+        if path.endswith(entry.name):
+            all_found_it.wait(timeout=60)
+        touch(folder, path)
+
+    monkeypatch.setattr(Folder, "touch", touch_together)
+    monkeypatch.setattr(Folder, "move", lambda *call: moved.append(call[2]) or move(*call))
+    with ThreadPoolExecutor() as pool:
+        assert all(pool.map(lambda _: restarted(warehouse).has_table("numbers"), range(3)))
+    assert moved.count("numbers") == 1
+
+
+def test_a_read_is_repeated_if_a_change_was_published_meanwhile(spark, warehouse):
+    def look() -> bool:
+        was_there = warehouse.folder.exists("numbers")
+        if not was_there:
+            restarted(warehouse).store("numbers", spark.range(1))
+        return was_there
+
+    assert warehouse.journal.between_changes(look)
+
+
+def test_the_files_of_an_append_are_moved_side_by_side(warehouse, monkeypatch):
+    orders = [order("A", f"2024-{month:02d}-01") for month in range(1, 5)]
+    store(warehouse, orders)
+    move, all_moving = Folder.move, threading.Barrier(len(orders))
+
+    def move_together(folder, source, target):
+        if target.endswith(".parquet"):
+            all_moving.wait(timeout=30)
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", move_together)
+    store(warehouse, orders)
+    assert warehouse.facts(FACT_ORDERS).count() == 8
+
+
 def test_a_rewrite_is_refused_if_a_load_came_in_between(warehouse):
     store(warehouse, [order("A", "2024-04-01")])
     refusal = pytest.raises(RuntimeError, match="Another job changed fact_orders")
@@ -94,6 +145,9 @@ def test_replaced_data_is_kept(spark, warehouse):
     warehouse.store("numbers", warehouse.read("numbers").selectExpr("id + 1 AS id"))
     assert rows_of(warehouse.read("numbers")) == [(1,)]
     assert {path.name for path in data_files(warehouse, RETIRED)} == earlier
+    (expired,) = warehouse.journal.retired_folders(min_age_seconds=0)
+    assert data_files(warehouse, expired) == data_files(warehouse, RETIRED)
+    assert warehouse.journal.retired_folders(min_age_seconds=3600) == []
 
 
 def test_only_work_folders_of_this_run_can_be_deleted(spark, warehouse):
