@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commerce_marts.llm.corpus import text_blocks, text_or_empty, utf8_texts
+from commerce_marts.llm.corpus import numbered, text_blocks, text_or_empty, utf8_texts
 from commerce_marts.llm.token_ids import ID_BYTES, text_encoder
 from commerce_marts.operators.skew import spread
-from commerce_marts.session import materialize
 
 BLOCK_BYTES = 1024**2
 SHARD_PIECES = 16_384
@@ -77,7 +76,7 @@ def pack_documents(
     columns are ignored, and no rows give no rows. Without ``keep_ids`` only the plan is made.
     """
     pieces = cut_pieces(docs, tokenizer_file, capacity.longest_piece, end_id)
-    return pack_pieces(materialize(pieces if keep_ids else pieces.drop("ids"), "pieces"), capacity)
+    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, end_id: int) -> DataFrame:
@@ -109,12 +108,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, end_id:
 def pack_pieces(
     pieces: DataFrame, capacity: Capacity, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
-    """Add ``sequence_id`` and the gapless ``offset`` there to stored rows of :func:`cut_pieces`."""
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    identity = ["doc_id", "piece", "ids_crc32"]
+    """Add ``sequence_id`` and the gapless ``offset`` there to the rows of :func:`cut_pieces`.
+
+    Pieces are dealt by a stored number of their own, so even equal rows spread over all shards.
+    """
+    stored = numbered(pieces, "pieces")
+    shards = max(1, math.ceil(stored.count() / shard_pieces))
+    ties = [(key, "ascending") for key in ("doc_id", "piece", "ids_crc32")]
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), *((key, "ascending") for key in identity)])
+        rows = rows.sort_by([("length", "descending"), *ties])
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
         return (
             rows.drop_columns("shard")
@@ -123,8 +126,8 @@ def pack_pieces(
         )
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    dealt = stored.withColumn("shard", F.pmod(F.xxhash64("row_number"), F.lit(shards)))
+    return dealt.drop("row_number").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -102,6 +102,12 @@ def test_shards_share_no_sequence_and_sequences_hold_the_ids(spark, tokenizer_fi
     pieces.unpersist()
 
 
+def test_many_equal_rows_do_not_meet_in_one_shard(spark, tokenizer_file):
+    pieces = packing.cut_pieces(documents(spark, [(None, "")] * 200), tokenizer_file, 64, 0)
+    packed = packing.pack_pieces(pieces, Capacity(1000), shard_pieces=40)
+    assert len(gapless_sequences(rows_of(packed, "sequence_id", "offset", "length"))) == 5
+
+
 def test_odd_rows(spark, tokenizer_file):
     packed = queries.plan_sequences(odd_documents(spark))
     assert rows_of(packed, *PIECE) == library_pieces(ODD_ROWS, tokenizer_file)
