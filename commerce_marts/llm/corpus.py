@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from commerce_marts.llm.arrays import equal_runs, run_starts
 from commerce_marts.operators.skew import Lookup
-from commerce_marts.session import materialize
+from commerce_marts.session import materialize, session_settings
 from commerce_marts.sources.tables import table_path
 
 # The ASCII white space characters, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
+# A batch for Python is held several times over outside the heap, so Spark's 64 MB are too many.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024**2),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,9 +52,15 @@ def row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_or_empty())))
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into the shared scratch space, handing Python small batches only."""
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows, label)
+
+
 def numbered(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` with a unique ``row_number``, which no retried task can change afterwards."""
-    return materialize(rows.withColumn("row_number", F.monotonically_increasing_id()), label)
+    return stored(rows.withColumn("row_number", F.monotonically_increasing_id()), label)
 
 
 def first_by_id(*before: Column) -> Column:

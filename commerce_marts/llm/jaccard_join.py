@@ -27,13 +27,13 @@ from commerce_marts.llm.corpus import (
     first_by_id,
     numbered,
     row_key,
+    stored,
     text_blocks,
     text_or_empty,
     utf8_texts,
 )
 from commerce_marts.llm.minhash import Similarity
 from commerce_marts.operators.skew import Lookup
-from commerce_marts.session import materialize
 
 BLOCK_BYTES = 512 * 1024
 # A tile pairs two parts of a bucket, each of about this many nodes and characters at most.
@@ -68,18 +68,18 @@ def link_similar(
         F.max("chars").alias("chars"),
         F.first("signature").alias("signature"),
     )
-    nodes = materialize(nodes.withColumn("node", F.col("leader.row_number")), "shingle-sets")
+    nodes = stored(nodes.withColumn("node", F.col("leader.row_number")), "shingle-sets")
 
     described = nodes.select("node", "copies", "signature", "leader.row_key")
     tiled = _tiles(nodes, similarity, part_nodes).join(described, "node")
-    unsettled = materialize(_by_tile(tiled, partial(_prune, similarity), tiled.schema), "unsettled")
+    unsettled = stored(_by_tile(tiled, partial(_prune, similarity), tiled.schema), "unsettled")
     links = _by_tile(
         _with_texts(unsettled, texts),
         partial(_verify, similarity),
         "node long, links long, tied_to long",
     )
     is_alone = F.col("class_size").isNull()
-    return _with_classes(rows, nodes, materialize(links, "links")).select(
+    return _with_classes(rows, nodes, stored(links, "links")).select(
         "doc_id",
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),

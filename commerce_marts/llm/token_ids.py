@@ -7,12 +7,11 @@ import re
 import string
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 
 # The settings of a tokenizer whose ids for a text are those of its words, one after the other.
 _WORD_NORMALIZERS = [
@@ -34,13 +33,11 @@ _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha()
 _LETTERS_THEN_PUNCTUATION = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}].*)?")
 
 
-@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """For a tokenizer's JSON: from UTF-8 text to its ids, as little-endian unsigned 32-bit numbers.
 
     No special tokens are added, and nothing is truncated or padded. A tokenizer whose tokens may
     depend on the white space around them gets each text whole, which is several times slower.
-    A worker process keeps its encoder, with the words that it knows, from task to task.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
