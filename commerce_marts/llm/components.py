@@ -39,7 +39,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> tuple[Lookup, bool]:
-    """The ``lowest`` below each node, and whether that is the only neighbour of all that have one."""
+    """The ``lowest`` below each node, and whether no such node has another neighbour."""
     ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
     nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), F.count("*").alias("degree"))
     seen = Observation()

@@ -49,7 +49,8 @@ def score_bounds(
 
     A ball's reach is the length of its longest point.
     """
-    length, lengths = np.linalg.norm(centre, axis=-1, keepdims=True), np.linalg.norm(centres, axis=1)
+    length = np.linalg.norm(centre, axis=-1, keepdims=True)
+    lengths = np.linalg.norm(centres, axis=1)
     by_radii = centre @ centres.T + radius * lengths + radii * (length + radius)
     return np.minimum(by_radii, reach * reaches) + ROUNDING_MARGIN * reach * reaches
 

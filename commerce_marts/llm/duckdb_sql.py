@@ -29,7 +29,8 @@ WITH vectors AS (
     FROM vectors AS asking JOIN vectors AS other ON other.vec_id != asking.vec_id
     WHERE asking.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 5

@@ -50,7 +50,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """The exact ``group_size`` and ``winner`` of each repeated digest above one row in ``counters``.
+    """The exact ``group_size`` and ``winner`` of each digest above one row in ``counters``.
 
     ``freqItems`` is the Misra-Gries algorithm: each task keeps ``counters`` counts and lowers them
     all when a further digest finds no room. It misses no frequent digest and names at most

@@ -172,7 +172,8 @@ def _candidates(similarity: Similarity, tiles: pa.Table) -> Iterator[tuple[np.nd
     band_keys = minhash.hash_bands(signatures, similarity)
     for start, length in zip(*equal_runs(run_starts(partners) // PAIRS_AT_ONCE)):
         own = rows[start : start + length]
-        left, right = np.repeat(own, partners[own]), ranges(ends[own] - partners[own], partners[own])
+        left = np.repeat(own, partners[own])
+        right = ranges(ends[own] - partners[own], partners[own])
         left, right = minhash.first_meetings(band_keys, left, right, band)
         yield minhash.plausible_pairs(signatures, left, right, similarity)
 

@@ -113,7 +113,8 @@ def _postings(docs: DataFrame, wordings: pd.DataFrame, vocabulary: np.ndarray) -
             hashes, counts = hash_words(utf8_texts(block), AT_PUNCTUATION)
             numbers = find(vocabulary, hashes)
             known = numbers >= 0
-            word, row, position = numbers[known], run_numbers(counts)[known], ranges(0, counts)[known]
+            word, row = numbers[known], run_numbers(counts)[known]
+            position = ranges(0, counts)[known]
             adjacent = (np.diff(row) == 0) & (np.diff(position) == 1)
             paired = adjacent & (find(bigrams, word[:-1] * size + word[1:]) >= 0)
             listed = np.isin(word, lone_keys)

@@ -123,7 +123,8 @@ def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     holders = equal_runs(shingles[order])[1]
     is_shared = holders > 1
     if len(sets) ** 2 * is_shared.sum() > MATRIX_ADVANTAGE * (sizes[left] + sizes[right]).sum():
-        common = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right)])
+        shared = (np.intersect1d(sets[a], sets[b], assume_unique=True) for a, b in zip(left, right))
+        common = np.array(list(map(len, shared)))
     else:
         rows = run_numbers(sizes)[order][np.repeat(is_shared, holders)]
         width = max(1, MATRIX_CELLS // len(sets))

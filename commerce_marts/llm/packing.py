@@ -146,7 +146,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     """The sequence and offset of each piece, placed in the order given.
 
     Room is measured by the weighted sum of the shares that are left. A piece lowers it by the same
-    amount wherever it goes, so the best sequence is the one with the least room among those it fits.
+    amount wherever it goes, so the best sequence is the tightest of those that it fits.
     """
     limits = np.array(capacity.limits)
     weights = np.array(capacity.weights) / limits

@@ -107,7 +107,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float) -> Da
 def learn_quality(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> QualityModel:
-    """Fit the model to the documents of at most ``max_examples`` labels, picked by a hash of the id.
+    """Fit to the documents of at most ``max_examples`` labels, picked by a hash of the id.
 
     That bound is also the bound of the only broadcast, and keeps the texts out of any shuffle.
     """

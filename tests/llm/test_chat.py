@@ -37,7 +37,9 @@ def test_only_what_the_assistant_says_is_learned(spark):
 
 
 def test_another_template_changes_markers_and_mask(spark):
-    template = replace(CHAT_ML, turn_start="[[", turn_end="]]", role_end=": ", loss_on_turn_end=True)
+    template = replace(
+        CHAT_ML, turn_start="[[", turn_end="]]", role_end=": ", loss_on_turn_end=True
+    )
     chat = turns(spark, [(1, 0, "user", "a]]"), (1, 1, "assistant", "b")])
     [row] = format_chats(chat, template).collect()
     assert row.text == f"[[user: a{template.escape}2;]]\n[[assistant: b]]\n"

@@ -64,7 +64,7 @@ def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark, monk
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     random, base, ribbon = Random(1), prose(1, 120).split(), prose(2, 400).split()
     edits = [{random.randrange(120) for _ in range(random.randint(0, 3))} for _ in range(90)]
-    texts = [" ".join("edit" if at in own else word for at, word in enumerate(base)) for own in edits]
+    texts = [" ".join("edit" if at in own else it for at, it in enumerate(base)) for own in edits]
     texts += [" ".join(ribbon[start : start + 94]) for start in range(0, 200, 10)]
     texts += [" ".join(ribbon[start : start + 94]) for start in (295, 306)]
     texts += [f"{' '.join(base[:60])} {prose(seed, 30)}" for seed in range(10, 40)]

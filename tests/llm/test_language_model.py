@@ -86,11 +86,12 @@ def test_probabilities_sum_to_one_across_tiles_and_partitioning_changes_nothing(
     )
     assert np.array(first) == pytest.approx(np.array(second))
 
-    # One more word multiplies the chance of a text by a matrix, so all texts are a geometric series.
+    # One more word multiplies a text's chance by a matrix, so their sum is a geometric series.
     chances = 10 ** np.array(first)[: len(probes), 1]
     one_word = chances[1:4]
     onward = chances[4:].reshape(3, 3) / one_word[:, None]
-    assert chances[0] + (one_word @ np.linalg.inv(np.eye(3) - onward)).sum() == pytest.approx(1, 1e-4)
+    with_words = (one_word @ np.linalg.inv(np.eye(3) - onward)).sum()
+    assert chances[0] + with_words == pytest.approx(1, 1e-4)
 
 
 def test_odd_rows(spark):
@@ -99,7 +100,8 @@ def test_odd_rows(spark):
     known = set(learned)
     tokens = [(doc_id, [*words_of(text), None]) for doc_id, text, _ in ODD_ROWS]
     assert rows_of(scores, "doc_id", "n_tokens", "n_known", "train_tokens") == in_order(
-        (doc_id, len(own), sum(word in known for word in own), len(learned)) for doc_id, own in tokens
+        (doc_id, len(own), sum(word in known for word in own), len(learned))
+        for doc_id, own in tokens
     )
     assert all(1 < perplexity < math.inf for (perplexity,) in rows_of(scores, "perplexity"))
 

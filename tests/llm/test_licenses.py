@@ -27,7 +27,7 @@ def test_every_notice_is_found_by_its_own_wording(spark):
 
 def test_words_may_be_replaced_but_not_in_key_phrases(spark):
     templates = [
-        LicenseTemplate("made-up", "[Anyone may share] this fine old work of ours [without asking]"),
+        LicenseTemplate("share", "[Anyone may share] this fine old work of ours [without asking]"),
         LicenseTemplate("one-word", "[Freeware]"),
     ]
     texts = [

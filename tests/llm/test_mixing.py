@@ -54,7 +54,8 @@ def test_the_query_brings_every_source_to_its_target(spark, corpus_dir):
 def test_seats_go_to_the_highest_quotients(spark):
     random, parties, expected = Random(7), [], []
     for election in range(60):
-        votes = [random.choice([1, 3, 9, random.randint(1, 10**6)]) for _ in range(election % 12 + 1)]
+        running = range(election % 12 + 1)
+        votes = [random.choice([1, 3, 9, random.randint(1, 10**6)]) for _ in running]
         house, seats = random.choice([0, 1, 5, 200]), [0] * len(votes)
         for _ in range(house):
             quotients = [Fraction(own, 2 * won + 1) for own, won in zip(votes, seats)]

@@ -21,7 +21,8 @@ def labels(spark, rows):
 
 def test_held_out_documents_are_classified_well(spark, corpus_dir):
     scores = queries.quality_scores(spark, str(corpus_dir))
-    labelled = scores.where("held_out").join(read_corpus_table(spark, corpus_dir, "labels"), "doc_id")
+    known = read_corpus_table(spark, corpus_dir, "labels")
+    labelled = scores.where("held_out").join(known, "doc_id")
     truth, predicted = np.array(rows_of(labelled, "quality", "predicted")).T
     assert scores.count() == read_corpus_table(spark, corpus_dir, "documents").count()
     assert predicted[truth == 1].mean() >= 0.98

@@ -47,7 +47,8 @@ def test_a_small_vocabulary_counts_every_short_text_like_plain_merging():
     ranks = {"a": 9, "b": 9, "c": 9, "aa": 0, "bc": 1, "ab": 2, "aaa": 3, "aaaa": 3, "abc": 4}
 
     def merged(symbols: list[str]) -> int:
-        offers = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]
+        pairs = enumerate(map("".join, pairwise(symbols)))
+        offers = [(ranks[pair], at) for at, pair in pairs if pair in ranks]
         if not offers:
             return len(symbols)
         at = min(offers)[1]

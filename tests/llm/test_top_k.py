@@ -47,7 +47,9 @@ def test_children_nest_cover_and_keep_their_distance():
             assert (distances(tree.centre[children], tree.centre[child]) <= scale).sum() == 1
 
 
-@pytest.mark.parametrize(("width", "spread", "most_scored"), [(3, 2, 0.2), (6, 40, 0.2), (40, 900, 1)])
+@pytest.mark.parametrize(
+    ("width", "spread", "most_scored"), [(3, 2, 0.2), (6, 40, 0.2), (40, 900, 1)]
+)
 def test_the_dual_search_is_exact_and_prunes_clustered_data(width, spread, most_scored):
     vectors, ids = clustered(1, 2000, width, spread), np.arange(2000)
     asking = ids[::20]
@@ -62,7 +64,8 @@ def test_many_cells_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
     vectors = clustered(2, 600, 5, 30)
     vectors[::3] = vectors[1] * 2
     rows = spark.createDataFrame(pa.table({"vec_id": range(600), "vector": vectors.tolist()}))
-    found = top_inner_products(rows.where("vec_id % 10 = 0"), rows, 3, shard_rows=50, block_queries=8)
+    asking = rows.where("vec_id % 10 = 0")
+    found = top_inner_products(asking, rows, 3, shard_rows=50, block_queries=8)
     assert rows_of(found) == brute_force(vectors, range(0, 600, 10), 3)
 
 
