@@ -14,7 +14,7 @@ from commerce_marts.plans.loading import LoadOptions
 from commerce_marts.plans.merging import merge_feed
 from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
-from commerce_marts.plans.refresh import refresh_marts
+from commerce_marts.plans.refresh import rebuild_models, refresh_marts
 from commerce_marts.plans.replay import SLASHED_DATES, replay_quarantine, replay_report
 from commerce_marts.schemas import ARRIVAL_EVENTS, FACT_ITEMS, FACT_ORDERS, RAW_ORDERS
 from commerce_marts.sources.landing import (
@@ -114,7 +114,7 @@ def refresh(warehouse: Warehouse) -> None:
 
 def build(warehouse: Warehouse, select: list[str]) -> DataFrame:
     """Rebuild the staging models and marts, and show their row counts and control totals."""
-    models.build_models(warehouse, warehouse.all_facts(), select)
+    rebuild_models(warehouse, select)
     return models.model_report(warehouse, select)
 
 
@@ -134,7 +134,7 @@ def repair(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Merge the small files of the facts and the load log, and unify the spelling of the month folders."""
+    """Merge the small files of the facts and the load log, and unify the folders' spelling."""
     upkeep.compact_facts(warehouse)
     upkeep.compact_load_log(warehouse)
 

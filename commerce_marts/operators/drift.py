@@ -45,7 +45,8 @@ def parse_with_fields(files: DataFrame) -> DataFrame:
         return document.withField("items", items).withField(FURTHER, found["own"])
 
     walked = with_drifted_body(files).withColumn("found", _further_fields(F.col("drifted")))
-    return walked.withColumn("documents", F.transform("documents", widened)).drop("drifted", "found")
+    documents = F.transform("documents", widened)
+    return walked.withColumn("documents", documents).drop("drifted", "found")
 
 
 def with_drifted_body(files: DataFrame) -> DataFrame:
@@ -58,8 +59,9 @@ def with_drifted_body(files: DataFrame) -> DataFrame:
     )
     values_read = F.expr(" + ".join(f"size(array_compact({values}))" for values in standard))
     has_more = F.regexp_count("drifted", F.lit(_KEY_WITH_VALUE)) > values_read
+    drifted = F.when((F.col("status") == OK) & has_more, F.col("drifted"))
     parsed = parse_order_files(files.withColumn("drifted", F.col("body")))
-    return parsed.withColumn("drifted", F.when((F.col("status") == OK) & has_more, F.col("drifted")))
+    return parsed.withColumn("drifted", drifted)
 
 
 def _further_fields(body: Column) -> Column:
@@ -88,9 +90,10 @@ def _fields_of_order(order) -> dict | None:
         ),
     ]
     items = order["items"] if isinstance(order.get("items"), list) else []
+    of_items = (sorted(_leaves(item, "", ITEM.names)) for item in items)
     return {
         "own": _with_free_names(own, FACT_ORDERS),
-        "items": [_with_free_names(sorted(_leaves(it, "", ITEM.names)), FACT_ITEMS) for it in items],
+        "items": [_with_free_names(fields, FACT_ITEMS) for fields in of_items],
     }
 
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_marts.operators.census import labelled
 from commerce_marts.plans import models
 from commerce_marts.plans.merging import merge_feed
 from commerce_marts.plans.refresh import refresh_marts
@@ -53,7 +54,7 @@ def mart_figures(warehouse: Warehouse) -> DataFrame:
 
 def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of :func:`mart_figures`, with each row's ``presence``: before, after or both."""
-    both = before.withColumn("side", F.lit("before")).union(after.withColumn("side", F.lit("after")))
+    both = labelled("side", {"before": before, "after": after})
     return both.groupBy(*_KEY).agg(
         F.expr("if(count(*) = 2, 'both', max(side)) AS presence"),
         F.expr("max(value) FILTER (WHERE side = 'before') AS value_before"),

@@ -62,7 +62,7 @@ def _known_columns(warehouse: Warehouse) -> dict[str, dict[str, str]]:
 
 
 def _leading_fields(rows: DataFrame, known: Mapping[str, str]) -> list[str]:
-    """The filled fields that have a column, then the most filled, up to one more than can get one."""
+    """The filled fields that have a column, then the most filled: one more than can get one."""
     filled = rows.select(F.explode(F.map_keys(FURTHER)).alias("field")).groupBy("field").count()
     in_order = filled.orderBy(~F.col("field").isin(list(known)), F.desc("count"), "field")
     return [field for field, _ in in_order.take(MAX_FURTHER_COLUMNS + 1)]

@@ -8,6 +8,7 @@ from commerce_marts.plans import models
 from commerce_marts.plans.loading import ALL_FIELDS, LoadOptions, load_order_files
 from commerce_marts.plans.pages import read_page
 from commerce_marts.plans.quality import check_models
+from commerce_marts.plans.refresh import rebuild_models
 from commerce_marts.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,6 @@ def files_to_dashboard(
     figures. A warehouse with a database also registers the facts and every model there.
     """
     load_order_files(warehouse, files, load_id, options)
-    models.build_models(warehouse, warehouse.all_facts(), models.BUSINESS_MODELS)
+    rebuild_models(warehouse, models.BUSINESS_MODELS)
     check_models(warehouse, models.BUSINESS_MODELS)
     return read_page(warehouse, "headlines")

@@ -29,6 +29,7 @@ from commerce_marts.plans.models import (
     MONTHLY_CHURN,
     MONTHLY_REVENUE,
     REVENUE_GROWTH,
+    build_models,
 )
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS
 from commerce_marts.session import run_together
@@ -45,11 +46,19 @@ def note_changed_months(change: Change) -> None:
         change.add_text(f"{UNREFRESHED}/{new_change_id()}", note)
 
 
+def rebuild_models(warehouse: Warehouse, names: Collection[str]) -> None:
+    """Build models from the stored facts. Building all five marts also settles the notes so far."""
+    paths = _note_paths(warehouse)
+    build_models(warehouse, warehouse.all_facts(), names)
+    if paths and set(MARTS) <= set(names):
+        _settle(warehouse, paths)
+
+
 def refresh_marts(warehouse: Warehouse) -> None:
     """Update all five marts for every load, merge and repair since the last refresh."""
     if missing := [it for it in (CUSTOMER_HISTORIES, *MARTS) if not warehouse.has_table(it)]:
         raise ValueError(f"Build {', '.join(missing)} before a refresh.")
-    paths = [f"{UNREFRESHED}/{name}" for name in warehouse.folder.names(UNREFRESHED)]
+    paths = _note_paths(warehouse)
     if not paths:
         return
     notes = [json.loads(warehouse.folder.read_text(path)) for path in paths]
@@ -60,8 +69,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
         restate_retention(warehouse, months)
     else:
         refresh_retention(warehouse, warehouse.facts(FACT_ORDERS, months))
-    with warehouse.change() as change:
-        change.retire(*paths)
+    _settle(warehouse, paths)
 
 
 def refresh_revenue(warehouse: Warehouse, months: Collection[int]) -> None:
@@ -124,6 +132,15 @@ def restate_retention(warehouse: Warehouse, months: Collection[int]) -> None:
         run_together(warehouse.spark, [partial(change.replace, *mart) for mart in marts.items()])
 
 
+def _note_paths(warehouse: Warehouse) -> list[str]:
+    return [f"{UNREFRESHED}/{name}" for name in warehouse.folder.names(UNREFRESHED)]
+
+
+def _settle(warehouse: Warehouse, note_paths: Collection[str]) -> None:
+    with warehouse.change() as change:
+        change.retire(*note_paths)
+
+
 def _replace_month_rows(
     change: Change, mart: str, fresh: DataFrame, months: Collection[int]
 ) -> DataFrame:

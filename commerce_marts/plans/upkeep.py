@@ -92,7 +92,8 @@ def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYT
     """Leave each month as one folder without a leading zero that holds few large files.
 
     Only files below half the target, or in a folder with a leading zero, are rewritten, so a late
-    order does not cost its whole month. A task reads several files and writes one, without a shuffle.
+    order does not cost its whole month. A task reads several files and writes one, so nothing is
+    shuffled.
     """
     with (
         session_settings(warehouse.spark, _MONTHS_SIDE_BY_SIDE),

@@ -73,7 +73,7 @@ class Folder:
         self._file_system.setTimes(self._resolve(relative), int(time.time() * 1000), -1)
 
     def changed_at(self, relative: str) -> float | None:
-        """When a file or the list of a folder last changed, in epoch seconds. None if it is gone."""
+        """When a file or a folder's list last changed, in epoch seconds. None if it is gone."""
         if not self.exists(relative):
             return None
         try:

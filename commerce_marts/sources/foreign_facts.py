@@ -22,7 +22,7 @@ from commerce_marts.sources.warehouse import Warehouse
 
 
 def read_foreign_facts(source: Warehouse, table: str) -> DataFrame:
-    """A fact table under the standard column types, with any others as text in a map ``FURTHER``."""
+    """A fact table under the standard column types, with others as text in a map ``FURTHER``."""
     files = source.data_files(table).select(*MONTH_KEYS, "content")
     further = StructField(FURTHER, MapType(StringType(), StringType()))
     schema = StructType([*TABLE_SCHEMAS[table], further])

@@ -99,7 +99,7 @@ class Warehouse:
 
     @_between_changes
     def data_files(self, table: str) -> DataFrame:
-        """A partitioned table's files: month keys, ``name``, ``length``, and ``content`` if used."""
+        """A fact table's files: month keys, ``name``, ``length``, and ``content`` if it is used."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         keys = (f"regexp_extract(path, '.*/{key}=([0-9]+)/') AS {key}" for key in MONTH_KEYS)
         return reader.load(self._month_paths(table, None)).selectExpr(
@@ -278,7 +278,7 @@ class Change:
         self._retire.extend(self.warehouse.folder.existing(paths))
 
     def fact_months(self) -> tuple[set[int], set[int]]:
-        """The numbers of the months in which a fact table gains files, and in which it loses any."""
+        """The month numbers in which a fact table gains files, and those in which it loses any."""
         return _fact_months(self._add.values()), _fact_months(self._retire)
 
     def journal_entry(self) -> dict:

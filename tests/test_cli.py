@@ -45,6 +45,7 @@ def test_a_double_load_fails_the_gate_until_it_is_repaired(run, landing, tmp_pat
     run("check", store, "--select", "stg_fact_orders", status=1)
     for command in ("repair", "compact", "recover", "build", "check"):
         run(command, store)
+    assert not list(store.glob("_unrefreshed/*"))
     assert run("show-order", store, "B").count("2025-02-05") == 2
     assert run("show-month", store, 2025, 1).count("2025-01-05 00:00:00") == 1
     assert "toys" in run("show-page", store, "categories")

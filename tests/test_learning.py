@@ -167,18 +167,18 @@ def test_lifetime_value_covers_every_customer_and_has_no_horizon(spark):
     days = [f"2025-{month:02d}-01" for month in range(1, 13)]
     rows = [*(order(day, day) for day in days), order("later", "2031-01-01", customer="C2")]
     orders = frame(spark, FACT_ORDERS, rows)
+    predicted = (predict_lifetime_value(orders, horizon=months) for months in (None, 120, 10**6))
     lifetime, decade, forever = (
-        dict(rows_of(predict_lifetime_value(orders, None, months), "customer_id", "remaining_value"))
-        for months in (None, 120, 10**6)
+        dict(rows_of(values, "customer_id", "remaining_value")) for values in predicted
     )
     assert set(lifetime) == {"C1", "C2"}
     assert lifetime == forever and lifetime["C1"] > decade["C1"]
 
 
 def test_the_first_of_five_years_counts_in_every_model(spark):
-    random = np.random.default_rng(1)
+    random, catalog = np.random.default_rng(1), frame(spark, PRODUCT_CATALOG, TOYS)
     all_visits = [
-        (f"{year}-{month:02d}-01", f"C{who}", 10.0 * (1 + (year == 2021) * month))
+        (f"{year}-{month:02d}-01", 10.0 * (1 + (year == 2021) * month), f"C{who}")
         for year in range(2021, 2026)
         for month in range(1, 13)
         for who in range(20)
@@ -187,12 +187,12 @@ def test_the_first_of_five_years_counts_in_every_model(spark):
 
     def results(first_year: int) -> list[list[tuple]]:
         visits = [visit for visit in all_visits if visit[0] >= f"{first_year}"]
-        orders = frame(spark, FACT_ORDERS, [order(who, day, paid, who) for day, who, paid in visits])
-        items = frame(spark, FACT_ITEMS, [line(who, day, price=paid) for day, who, paid in visits])
+        orders = frame(spark, FACT_ORDERS, [order("A", *visit) for visit in visits])
+        items = frame(spark, FACT_ITEMS, [line(who, day, price=paid) for day, paid, who in visits])
         return [
             rows_of(predict_churn(orders, NOVEMBER)),
             rows_of(predict_lifetime_value(orders), "customer_id", "remaining_value"),
-            rows_of(forecast_category_revenue(items, frame(spark, PRODUCT_CATALOG, TOYS), SEPTEMBER)),
+            rows_of(forecast_category_revenue(items, catalog, SEPTEMBER)),
         ]
 
     for five_years, four_years in zip(results(2021), results(2022)):

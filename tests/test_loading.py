@@ -225,7 +225,7 @@ def test_data_used_as_keys_stops_no_load_and_loses_no_value(warehouse, monkeypat
 
 
 def test_only_files_with_further_fields_are_walked_in_python(spark):
-    plain = [GOOD, json.dumps([document("A", DAY, None, unset=None)], indent=2), '[{"rejected": 1}]']
+    plain = [GOOD, json.dumps([document("A", DAY, None, unset=None)], indent=2), '[{"no id": 1}]']
     drifted = [[document("A", DAY, status="s")], [document("A", DAY, items=[{"order_id": "B"}])]]
     with session_settings(spark, JOB_SETTINGS):
         parsed = drift.with_drifted_body(files_of(spark, *plain, *drifted))

@@ -103,7 +103,7 @@ def test_refreshed_marts_equal_a_full_rebuild(spark, warehouse, awkward_dir):
     assert_marts_equal_a_rebuild(warehouse)
 
 
-def test_a_refresh_catches_up_on_repairs_merges_and_loads_even_after_a_stop(warehouse, stop_at_move):
+def test_a_refresh_catches_up_on_repairs_merges_and_loads_after_a_stop(warehouse, stop_at_move):
     placed = [("moved", JANUARY), ("twice", FEBRUARY), ("twice", FEBRUARY)]
     store(warehouse, [order(*row) for row in placed], [line(*row) for row in placed])
     with pytest.raises(ValueError, match="before a refresh"):
