@@ -51,7 +51,7 @@ def cluster_customers_by_behavior(
 
 
 def predict_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each customer will still spend after the latest month, with the parts of the estimate."""
+    """What each customer will still spend after the latest month, and the estimate's parts."""
     return lifetime_value.predict_lifetime_value(read_table(spark, data_dir, FACT_ORDERS))
 
 
