@@ -6,12 +6,13 @@ most engines cannot tell apart. The table ``field_columns`` records each choice,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_marts.functions.columns import quoted
 from commerce_marts.operators.census import filled_columns, labelled
 from commerce_marts.operators.drift import TAKEN_NAME_PREFIX
 from commerce_marts.schemas import FACT_TABLES, FURTHER, TABLE_SCHEMAS
@@ -45,14 +46,22 @@ def filled_fields(warehouse: Warehouse) -> DataFrame:
     known, counts = _known_columns(warehouse), {}
     for table in FACT_TABLES:
         rows = warehouse.facts(table, all_columns=True)
-        sent_as = {column: field for field, column in known[table].items()}
-        counts[table] = filled_columns(rows.drop(FURTHER), sent_as)
-        if FURTHER in rows.columns:
-            keys = rows.select(F.explode(F.json_object_keys(FURTHER)).alias("column_name"))
-            counts[table] = counts[table].union(keys.groupBy("column_name").count())
+        counts[table] = filled_columns(rows.select(*TABLE_SCHEMAS[table].names))
+        if known[table]:
+            names = F.explode(_filled_names(set(rows.columns), known[table])).alias("column_name")
+            counts[table] = counts[table].union(rows.select(names).groupBy("column_name").count())
     return labelled("table_name", counts)
 
 
+def _filled_names(stored: Collection[str], known: Mapping[str, str]) -> Column:
+    """The further fields that a row fills. Thousands of sparse columns are cheaper as JSON."""
+    sent = (F.col(quoted(name)).alias(field) for field, name in known.items() if name in stored)
+    objects = [F.to_json(F.struct(*sent), {"ignoreNullFields": "true"})]
+    if FURTHER in stored:
+        objects.append(F.coalesce(FURTHER, F.lit("{}")))
+    return F.concat(*map(F.json_object_keys, objects))
+
+
 def _known_columns(warehouse: Warehouse) -> dict[str, dict[str, str]]:
     known = {table: {} for table in FACT_TABLES}
     if warehouse.has_table(FIELD_COLUMNS):

@@ -8,6 +8,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_marts import commands
 from commerce_marts.operators import skew
 from commerce_marts.plans.loading import append_facts
 from commerce_marts.plans.merging import UNIDENTIFIED, merge_feed, merged_rows
@@ -198,6 +199,16 @@ def test_after_a_stop_at_any_move_readers_get_the_old_rows_or_the_new(
         assert list(map(rows_of, tables)) == (after if moves_made else before)
 
 
+def test_reports_exported_after_a_stopped_compaction_are_whole(warehouse, tmp_path, stop_at_move):
+    for _ in range(2):
+        store(warehouse, [order("A", JANUARY)])
+    stop_at_move("^fact_order")
+    with pytest.raises(Stopped):
+        compact_facts(warehouse)
+    commands.export_reports(restarted(warehouse), str(tmp_path / "reports"))
+    assert '"202501","2","20.0"' in (tmp_path / "reports" / "monthly_revenue.csv").read_text()
+
+
 def test_rewrites_keep_the_columns_that_senders_added(warehouse):
     spark = warehouse.spark
     store(warehouse, [order("moved", JANUARY), order("A", JANUARY), order("A", JANUARY)])

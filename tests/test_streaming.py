@@ -117,6 +117,14 @@ def test_files_load_once_despite_a_stop_between_the_tables(warehouse, tmp_path,
     assert rows_of(log.groupBy("load_id").sum("order_rows").drop("load_id")) == [(1,), (1,)]
 
 
+def test_a_rejected_file_with_very_many_keys_does_not_stop_a_stream(warehouse, tmp_path):
+    keyed_by_data = landed("wide", [{f"key {number}": 1 for number in range(5001)}])
+    add_file(tmp_path, ORDER_FILES, [keyed_by_data, landed("a", [document("A", DAY)])])
+    files = stream_table(warehouse.spark, tmp_path, ORDER_FILES)
+    load_arriving_files(warehouse, files).awaitTermination()
+    assert stored_ids(warehouse) == ["A"]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path):
     landing = tmp_path / "landing"
     (landing / "shop 1").mkdir(parents=True)
