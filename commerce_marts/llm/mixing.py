@@ -4,7 +4,8 @@ Every source is dealt into shards of a few thousand documents, so a large source
 groups. A shard's documents, in a seeded order, form a ring of words. Sainte-Laguë apportions the
 blocks of the mix to the sources, and each source's blocks to its shards. A shard then gives its
 quota of consecutive blocks from a seeded first block on, going round again if the quota is larger
-than the ring. So documents are repeated evenly, and at most two in a shard are cut.
+than the ring. So documents are repeated evenly, and at most two in a shard lie across the ends of
+its chosen blocks.
 
 Windows over all sources see one row per source, or a few, and never documents.
 """
@@ -63,20 +64,23 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sized = materialize(docs.select(*_measures()), "sizes")
     placed = _take(sized, sized, recipe)
-    taken = F.aggregate("spans.length", F.lit(0).cast("long"), lambda total, words: total + words)
-    return placed.select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "spans"
-    )
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix of :func:`plan_mix` itself: a row of ``docs`` for every span, with all its columns.
+def mix_sources(docs: DataFrame, recipe: Recipe, cut_texts: bool = False) -> DataFrame:
+    """The mix of :func:`plan_mix` itself, as rows of ``docs`` with all their columns unchanged.
 
-    Repeats keep their ``doc_id``. Where a span is only part of a document, ``text`` is cut to those
-    words and ``n_chars``, if there is such a column, follows it.
+    A row comes as often as the plan takes its words, rounded to the nearest whole number, so each
+    shard meets its quota to within its longest document. Repeats keep their ``doc_id``.
+
+    ``cut_texts`` meets the quotas to the word instead, with a row for every span. Where that is
+    part of a document, ``text`` is cut to it and ``n_chars``, if there is such a column, follows.
     """
     sized = materialize(docs.select(*_measures()), "sizes")
     placed = _take(docs.select(*_measures(), F.struct("*").alias("row")), sized, recipe)
+    if not cut_texts:
+        repeats = F.round(F.try_divide("taken", "size")).cast("int")
+        return placed.select(F.inline(F.array_repeat("row", repeats)))
     spans = placed.select("row", "size", F.inline("spans"))
     words = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
     text = F.array_join(F.slice(words, F.col("start") + 1, F.col("length")), "")
@@ -99,7 +103,7 @@ def _measures() -> list[Column]:
 
 
 def _take(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``spans`` to ``rows``, by quotas that come from ``sized``, their stored measures."""
+    """Add ``spans`` and ``taken`` to ``rows``, by quotas from ``sized``, their stored measures."""
     sources = Lookup.stored(_source_quotas(sized, recipe), "source_key", "source-quotas")
     quotas = Lookup.stored(_shard_quotas(_in_shards(sized, sources, recipe)), "shard", "quotas")
     placed = quotas.join(_in_shards(rows, sources, recipe), "left")
@@ -125,7 +129,9 @@ def _take(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
         return F.struct(start.alias("start"), (stop - start).alias("length"))
 
     laps = F.transform(F.sequence(F.lit(0), F.lit(recipe.max_repeats)), overlap)
-    return located.withColumn("spans", F.filter(laps, lambda span: span["length"] > 0))
+    spans = F.filter(laps, lambda span: span["length"] > 0)
+    taken = F.aggregate("spans.length", F.lit(0).cast("long"), lambda total, words: total + words)
+    return located.withColumn("spans", spans).withColumn("taken", taken)
 
 
 def _weight(recipe: Recipe) -> Column:

@@ -92,13 +92,24 @@ def test_odd_rows_and_the_texts_that_the_plan_takes(spark):
         for row in plan.collect()
         for start, length in row.spans
     ]
-    mixed = mix_sources(docs, queries.TRAINING_MIX)
+    mixed = mix_sources(docs, queries.TRAINING_MIX, cut_texts=True)
     rows = mixed.collect()
     assert mixed.dtypes == docs.dtypes
     assert in_order((row.doc_id, words_of(row.text)) for row in rows) == in_order(planned)
     assert all(row.n_chars == len(row.text) and row["size"] == "theirs" for row in rows)
 
 
+def test_the_mix_repeats_whole_rows_as_often_as_the_plan_takes_them(spark):
+    given = [*ODD_ROWS[:3], *((n, prose(n, 5 + n), f"source{n % 3}") for n in range(10, 70))]
+    docs, recipe = documents(spark, given), replace(queries.TRAINING_MIX, shard_documents=5)
+    plan = rows_of(plan_mix(docs, recipe).where("size > 0"), "doc_id", "taken", "size")
+    assert any(taken % size for _, taken, size in plan)
+    mixed = rows_of(mix_sources(docs, recipe))
+    assert set(mixed) <= set(rows_of(docs))
+    rounded = {doc_id: int(taken / size + 0.5) for doc_id, taken, size in plan}
+    assert Counter(row[0] for row in mixed) == Counter(rounded)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_without_words_nothing_is_taken(spark, texts):
     plan = plan_mix(documents(spark, texts), queries.TRAINING_MIX)

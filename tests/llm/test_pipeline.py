@@ -32,6 +32,7 @@ def test_each_stage_carries_out_its_decisions_and_keeps_all_columns(spark, tmp_p
         results.append(materialize(stage(spark, results[-1], str(tmp_path)), name))
     *tables, packed = results
     assert all(table.dtypes == tables[0].dtypes for table in tables)
+    assert set(rows_of(tables[-1], "doc_id", "text")) <= {row[:2] for row in rows}
 
     given, good, unique, distinct, mixed = (
         Counter(doc_id for (doc_id,) in rows_of(table, "doc_id")) for table in tables
