@@ -5,6 +5,9 @@ and a large bucket is cut into tiles of bounded size. Tiles are visited twice: f
 only, to prune pairs, and then with the texts of the nodes that have a pair left, to verify these
 exactly. Pairs never leave a task. It hands on each node's number of links, and one edge that ties
 the node to its group.
+
+A bucket of several tiles is first searched for a clique, whose members are proven to be linked to
+each other. They are paired only with the nodes outside it.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commerce_marts.llm import minhash
 from commerce_marts.llm.arrays import equal_runs, ranges, run_starts, sum_by
+from commerce_marts.llm.cliques import find_cliques
 from commerce_marts.llm.components import connected_components
 from commerce_marts.llm.corpus import (
     apply_decisions,
@@ -70,14 +74,20 @@ def link_similar(
     )
     nodes = stored(nodes.withColumn("node", F.col("leader.row_number")), "shingle-sets")
 
-    described = nodes.select("node", "copies", "signature", "leader.row_key")
-    tiled = _tiles(nodes, similarity, part_nodes).join(described, "node")
+    described = nodes.select("node", "copies", "chars", "signature", "leader.row_key")
+    buckets = _sizes(_banded(described, similarity), "bucket")
+    buckets = stored(buckets.where("nodes > 1"), "buckets")
+    cliques = _cliques(described, buckets, texts, similarity, part_nodes)
+    described = described.join(cliques.drop("links"), "node", "left")
+    tiled = _tiles(described, buckets, similarity, part_nodes).join(described.drop("chars"), "node")
+    tiled = tiled.withColumn("clique", F.coalesce("clique", "node"))
     unsettled = stored(_by_tile(tiled, partial(_prune, similarity), tiled.schema), "unsettled")
     links = _by_tile(
         _with_texts(unsettled, texts),
         partial(_verify, similarity),
         "node long, links long, tied_to long",
     )
+    links = links.unionByName(cliques.withColumnRenamed("clique", "tied_to"))
     is_alone = F.col("class_size").isNull()
     return _with_classes(rows, nodes, stored(links, "links")).select(
         "doc_id",
@@ -112,21 +122,66 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, part_nodes: int) -> DataFrame:
-    """A row for every node in every tile that it belongs to. Buckets of one node have no tile."""
+def _banded(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every node once for each ``band``, with its ``bucket`` there."""
     size = similarity.band_values * minhash.VALUE_BYTES
     keys = ", ".join(
         f"xxhash64({band}, substring(signature, {band * size + 1}, {size}))"
         for band in range(similarity.bands)
     )
-    banded = nodes.selectExpr("node", "chars", f"posexplode(array({keys})) AS (band, bucket)")
-    parts = F.ceil(F.greatest(F.count("*") / part_nodes, F.sum("chars") / PART_CHARS))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), parts.alias("parts"))
-    shared = Lookup.stored(sizes.where("nodes > 1").drop("nodes"), "bucket", "buckets")
-
-    members = shared.join(banded, "inner")
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
+    return nodes.selectExpr("*", f"posexplode(array({keys})) AS (band, bucket)").drop("signature")
+
+
+def _sizes(banded: DataFrame, *keys: str) -> DataFrame:
+    return banded.groupBy(*keys).agg(F.count("*").alias("nodes"), F.sum("chars").alias("chars"))
+
+
+def _parts(nodes: Column, chars: Column, part_nodes: int) -> Column:
+    return F.ceil(F.greatest(nodes / part_nodes, chars / PART_CHARS))
+
+
+def _cliques(
+    nodes: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity, part_nodes: int
+) -> DataFrame:
+    """The cliques among the nodes of the buckets that one tile cannot hold."""
+    crowded = buckets.where(_parts(F.col("nodes"), F.col("chars"), part_nodes) > 1)
+    crowded = Lookup(crowded.select("bucket"), "bucket")
+    if not crowded.size_in_bytes:
+        return nodes.selectExpr("node", "node AS clique", "0L AS links").limit(0)
+    return find_cliques(crowded.join(_banded(nodes, similarity), "left_semi"), texts, similarity)
+
+
+def _tiles(
+    nodes: DataFrame, buckets: DataFrame, similarity: Similarity, part_nodes: int
+) -> DataFrame:
+    """A row for every node in every tile that it belongs to.
+
+    A bucket's largest clique fills its inner parts, which meet only the outer parts of the rest.
+    """
+    banded = _banded(nodes, similarity)
+    largest = (
+        _sizes(banded.where("clique IS NOT NULL"), "bucket", "clique")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("nodes", "chars", "clique")).alias("largest"))
+    )
+    inner_nodes, inner_chars = F.zeroifnull("largest.nodes"), F.zeroifnull("largest.chars")
+    outer_nodes, outer_chars = F.col("nodes") - inner_nodes, F.col("chars") - inner_chars
+    layouts = buckets.join(largest, "bucket", "left").select(
+        "bucket",
+        F.col("largest.clique").alias("inner_clique"),
+        _parts(inner_nodes, inner_chars, part_nodes).alias("inner_parts"),
+        _parts(outer_nodes, outer_chars, part_nodes).alias("outer_parts"),
+    )
+    layouts = Lookup.stored(layouts.where("outer_parts > 0"), "bucket", "layouts")
+
+    inner, outer, draw = F.col("inner_parts"), F.col("outer_parts"), F.xxhash64("node")
+    is_inner = F.col("clique") == F.col("inner_clique")
+    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    members = layouts.join(banded, "inner").select(
+        "bucket", "band", "node", own.alias("own"), F.explode(met).alias("other")
+    )
+    own, other = F.col("own"), F.col("other")
     return members.select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.when(own < other, _FIRST).when(own > other, _SECOND).otherwise(_ONLY).alias("side"),
@@ -159,8 +214,8 @@ def _by_tile(members: DataFrame, work: Callable, schema: StructType | str) -> Da
 
 
 def _candidates(similarity: Similarity, tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that meet here first and survive pruning, a bounded number at a time."""
-    side, band = tiles["side"].to_numpy(), tiles["band"].to_numpy()
+    """The unproven pairs that meet here first and survive pruning, a bounded number at a time."""
+    side, band, clique = (tiles[name].to_numpy() for name in ("side", "band", "clique"))
     starts, sizes = equal_runs(tiles["tile"].to_numpy())
     ends = np.repeat(starts + sizes, sizes)
     seconds = np.repeat(np.add.reduceat(side == _SECOND, starts), sizes)
@@ -174,7 +229,8 @@ def _candidates(similarity: Similarity, tiles: pa.Table) -> Iterator[tuple[np.nd
         own = rows[start : start + length]
         left = np.repeat(own, partners[own])
         right = ranges(ends[own] - partners[own], partners[own])
-        left, right = minhash.first_meetings(band_keys, left, right, band)
+        unproven = clique[left] != clique[right]
+        left, right = minhash.first_meetings(band_keys, left[unproven], right[unproven], band)
         yield minhash.plausible_pairs(signatures, left, right, similarity)
 
 

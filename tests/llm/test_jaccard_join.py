@@ -9,9 +9,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from commerce_marts.llm import minhash, queries
+from commerce_marts.llm import jaccard_join, minhash, queries
+from commerce_marts.llm.cliques import assured_similarity
 from commerce_marts.llm.components import connected_components
-from commerce_marts.llm.corpus import read_corpus_table
+from commerce_marts.llm.corpus import read_corpus_table, stored
 from commerce_marts.llm.jaccard_join import link_similar
 from commerce_marts.llm.minhash import Similarity
 from commerce_marts.llm.words import hash_words
@@ -72,6 +73,32 @@ def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark, monk
     assert rows_of(found, *COLUMNS) == brute_force(list(enumerate(texts)))
 
 
+def test_cliques_are_paired_only_with_the_texts_outside_them(spark, monkeypatch):
+    tables = {}
+
+    def remembered(rows, label):
+        tables[label] = stored(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(jaccard_join, "stored", remembered)
+    texts = [f"{prose(seed, 100)} copy {number}" for seed in (1, 2) for number in range(60)]
+    texts += [texts[0], texts[60], f"{prose(2, 100)} {prose(3, 18)}"]
+    found = link_similar(documents(spark, texts), part_nodes=8)
+    assert rows_of(found, *COLUMNS) == brute_force(list(enumerate(texts)))
+    verified = found.join(tables["unsettled"], "row_key", "left_semi")
+    assert rows_of(verified, "doc_id") == [(doc_id,) for doc_id in (*range(60, 120), 122)]
+
+
+def test_no_two_sets_are_less_similar_than_their_core_assures():
+    random = np.random.default_rng(3)
+    holding = np.where(np.arange(60) < 40, 0.95, 0.1)
+    sets = [np.flatnonzero(random.random(60) < holding) for _ in range(80)]
+    for core in (np.arange(40), np.arange(25, 60), np.arange(0)):
+        for a, b in combinations(sets, 2):
+            exact = len(set(a) & set(b)) / len(set(a) | set(b))
+            assert exact >= min(assured_similarity(a, core), assured_similarity(b, core))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, LONG_TEXT + " and more"), (20, "Two words"), (21, "two\nWORDS")]
     assert rows_of(link_similar(with_clashing_columns(documents(spark, rows))), *COLUMNS) == [
