@@ -20,9 +20,10 @@ from commerce_marts.sources.tables import table_path
 
 # The ASCII white space characters, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A batch for Python is held several times over outside the heap, so Spark's 64 MB are too many.
 _SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024**2),
+    BATCH_BYTES_SETTING: str(4 * 1024**2),
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
 }
 
@@ -58,6 +59,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the bytes of Arrow batches from now on, unless the session has a bound of its own.
+
+    This is for Python steps that are not :func:`stored`, and so run whenever the caller acts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SMALL_BATCHES[BATCH_BYTES_SETTING])
+
+
 def numbered(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` with a unique ``row_number``, which no retried task can change afterwards."""
     return stored(rows.withColumn("row_number", F.monotonically_increasing_id()), label)

@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.bigram_tiles import PARCELS, Grid, RootTotals, sum_scores
-from commerce_marts.llm.corpus import free_finished_shuffles, text_blocks, text_or_empty
+from commerce_marts.llm.corpus import (
+    BATCH_BYTES_SETTING,
+    free_finished_shuffles,
+    text_blocks,
+    text_or_empty,
+)
 from commerce_marts.llm.pitman_yor import PitmanYorModel
 from commerce_marts.session import cached, scratch_folder, session_settings
 
@@ -30,6 +35,8 @@ BLOCK_BYTES = 12 * 1024**2
 _LARGE_ROWS = {
     "spark.sql.parquet.enableVectorizedReader": "false",
     "spark.sql.inMemoryColumnarStorage.batchSize": "16",
+    # A block is cut from one batch, so smaller batches would combine fewer counts.
+    BATCH_BYTES_SETTING: str(64 * 1024**2),
 }
 _TOTALS = PARCELS.schema + "".join(f", {name} long" for name in RootTotals._fields)
 _SCORES = (

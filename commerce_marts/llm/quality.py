@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.arrays import lists, run_numbers
-from commerce_marts.llm.corpus import text_blocks, text_or_empty, utf8_texts
+from commerce_marts.llm.corpus import keep_batches_small, text_blocks, text_or_empty, utf8_texts
 from commerce_marts.llm.words import hash_shingles, hash_words
 
 BLOCK_BYTES = 1024**2
@@ -110,7 +110,9 @@ def learn_quality(
     """Fit to the documents of at most ``max_examples`` labels, picked by a hash of the id.
 
     That bound is also the bound of the only broadcast, and keeps the texts out of any shuffle.
+    Scoring is lazy, so the session is left with small Arrow batches if it names no size itself.
     """
+    keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
