@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commerce_marts.llm.corpus import numbered, text_blocks, text_or_empty, utf8_texts
+from commerce_marts.llm.corpus import numbered, text_blocks, text_or_empty
 from commerce_marts.llm.token_ids import ID_BYTES, text_encoder
 from commerce_marts.operators.skew import spread
 
@@ -88,11 +88,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, end_id:
     end, step = end_id.to_bytes(ID_BYTES, "little"), piece_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for block in text_blocks(batches, BLOCK_BYTES):
-            encode, rows = encode or text_encoder(definition), []
-            for doc_id, text in zip(block["doc_id"].to_pylist(), utf8_texts(block)):
-                all_ids = encode(text) + end
+            encoded, rows = text_encoder(definition)(block["text"]), []
+            for doc_id, text_ids in zip(block["doc_id"].to_pylist(), encoded):
+                all_ids = text_ids + end
                 for piece, at in enumerate(range(0, len(all_ids), step)):
                     ids = all_ids[at : at + step]
                     place = piece, at // ID_BYTES, len(ids) // ID_BYTES

@@ -7,11 +7,17 @@ import re
 import string
 import struct
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
+# Beyond this size of words and ids, the half that was met later, and so is rarer, is forgotten.
+REMEMBERED_BYTES = 16 * 1024**2
+REMEMBERED_ENDINGS = 4096
+MAX_CHUNKS = 256
 
 # The settings of a tokenizer whose ids for a text are those of its words, one after the other.
 _WORD_NORMALIZERS = [
@@ -30,46 +36,67 @@ _WORD_SPLITTERS = [
 ]
 # Letters that are normalized one by one, whatever other such letters stand beside them.
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
-_LETTERS_THEN_PUNCTUATION = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}].*)?")
+_LETTERS_THEN_PUNCTUATION = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}].{{,8}})?")
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """For a tokenizer's JSON: from UTF-8 text to its ids, as little-endian unsigned 32-bit numbers.
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """For a tokenizer's JSON: from texts to their ids, as little-endian unsigned 32-bit numbers.
 
     No special tokens are added, and nothing is truncated or padded. A tokenizer whose tokens may
-    depend on the white space around them gets each text whole, which is several times slower.
+    depend on the white space around them gets each text whole, which is several times slower. A
+    worker keeps its latest encoder from task to task.
     """
+    word_by_word = _goes_word_by_word(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _goes_word_by_word(json.loads(definition)):
-        return lambda text: _encode(tokenizer, text.decode())
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if word_by_word:
+        return _WordIds(tokenizer).encode
+    return lambda texts: [_encode(tokenizer, text) for text in texts.to_pylist()]
 
 
-class _WordIds(dict):
-    """The ids of the words seen so far. A run of plain letters goes straight to the model."""
+class _WordIds:
+    """The ids of the words seen so far, in an Arrow table, which is far smaller than a dict."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer
         self._symbols = {ord(it): split.pre_tokenize_str(normalize(it))[0][0] for it in _LETTERS}
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        text = word.decode()
-        plain = _LETTERS_THEN_PUNCTUATION.fullmatch(text)
+        self._ending_ids = lru_cache(REMEMBERED_ENDINGS)(lambda text: _encode(tokenizer, text))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.large_binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._of(coded.dictionary).take(coded.indices)
+        by_text = pa.ListArray.from_arrays(words.offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
+    def _of(self, distinct: pa.Array) -> pa.Array:
+        """The known words are looked up among the asked ones, which keeps the hash tables small."""
+        seen = self._known.filter(pc.is_in(self._known["word"], distinct))
+        words = distinct.filter(pc.invert(pc.is_in(distinct, seen["word"])))
+        new = pa.table([words, list(map(self._tokenize, words.to_pylist()))], schema=seen.schema)
+        self._remember(new)
+        asked = pa.concat_tables([seen, new])
+        return asked["ids"].combine_chunks().take(pc.index_in(distinct, asked["word"]))
+
+    def _remember(self, new: pa.Table) -> None:
+        known = pa.concat_tables([self._known, new])
+        while known.nbytes > REMEMBERED_BYTES:
+            known = known[: len(known) // 2]
+        self._known = known.combine_chunks() if known["word"].num_chunks > MAX_CHUNKS else known
+        pa.default_memory_pool().release_unused()
+
+    def _tokenize(self, word: str) -> bytes:
+        """A run of plain letters goes straight to the model."""
+        plain = _LETTERS_THEN_PUNCTUATION.fullmatch(word)
         if not plain:
-            ids = _encode(self._tokenizer, text)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed([token.id for token in self._merge(text.translate(self._symbols))])
-        self[word] = ids
-        return ids
+            return _encode(self._tokenizer, word)
+        ids = _packed([token.id for token in self._merge(plain[1].translate(self._symbols))])
+        return ids + self._ending_ids(plain[2]) if plain[2] else ids
 
 
 def _goes_word_by_word(settings: dict) -> bool:

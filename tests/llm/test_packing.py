@@ -10,10 +10,11 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from commerce_marts.llm import packing, queries
+from commerce_marts.llm import packing, queries, token_ids
 from commerce_marts.llm.corpus import read_corpus_table, tokenizer_path
 from commerce_marts.llm.packing import Capacity
 from commerce_marts.llm.token_ids import text_encoder
@@ -61,15 +62,19 @@ def test_the_query_packs_the_librarys_ids_almost_without_waste(spark, corpus_dir
 
 
 @pytest.mark.parametrize("file_name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(file_name):
+@pytest.mark.parametrize("memory", [token_ids.REMEMBERED_BYTES, 2000])
+def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch, file_name, memory):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", memory)
     definition = Path(tokenizer_path(file_name)).read_text(encoding="utf-8")
     encode, tokenizer, random = text_encoder(definition), Tokenizer.from_str(definition), Random(2)
     parts = [*map(chr, range(256)), *"İΣǅ語̸́ 　", *["word", " ", "'s", "'LL"] * 30]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "é", "J̌"] * 5
-    for _ in range(3000):
-        text = "".join(random.choices(parts, k=random.randint(0, 8)))
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encode(text.encode()) == as_bytes(expected), text
+    texts = pa.array("".join(random.choices(parts, k=random.randint(0, 8))) for _ in range(3000))
+    for start in range(0, len(texts), 50):
+        block = texts[start : start + 50]
+        for text, ids in zip(block.to_pylist(), encode(block), strict=True):
+            assert ids == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids), text
+    assert encode(pa.array(["", ""])) == [b"", b""]
 
 
 def test_every_limit_holds_and_each_piece_takes_the_tightest_sequence():
