@@ -7,7 +7,9 @@ quota of consecutive blocks from a seeded first block on, going round again if t
 than the ring. So documents are repeated evenly, and at most two in a shard lie across the ends of
 its chosen blocks.
 
-Windows over all sources see one row per source, or a few, and never documents.
+Windows over all sources see one row per source, or a few, and never documents. Along a ring, the
+number of repeats changes at a few steps only. These are found from the sizes and looked up as the
+texts are scanned, so whole documents are mixed without being sorted.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.apportionment import capped_shares, sainte_lague
@@ -24,8 +26,8 @@ from commerce_marts.operators.skew import Lookup
 from commerce_marts.session import materialize
 
 WORD = f"[^{WHITE_SPACE}]+"
-# Bounds the election among a source's shards. Beyond it, shards grow instead.
-MAX_SHARDS_PER_SOURCE = 65_536
+# Bounds the election among a source's shards, and their steps. Beyond it, shards grow instead.
+MAX_SHARDS_PER_SOURCE = 8192
 # Blocks shrink until the smallest target has this many, which keeps its rounding error small.
 MIN_BLOCKS_PER_SOURCE = 1000
 
@@ -63,7 +65,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     shard. Other columns are ignored, and no rows give no rows. Reruns agree.
     """
     sized = materialize(docs.select(*_measures()), "sizes")
-    placed = _take(sized, sized, recipe)
+    sharded = _in_shards(sized, _source_quotas(sized, recipe), recipe)
+    placed = _take(sharded, sharded, recipe)
     return placed.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
 
 
@@ -77,11 +80,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe, cut_texts: bool = False) -> Dat
     part of a document, ``text`` is cut to it and ``n_chars``, if there is such a column, follows.
     """
     sized = materialize(docs.select(*_measures()), "sizes")
-    placed = _take(docs.select(*_measures(), F.struct("*").alias("row")), sized, recipe)
+    sources = _source_quotas(sized, recipe)
+    sharded = _in_shards(sized, sources, recipe)
+    rows = _in_shards(docs.select(*_measures(), F.struct("*").alias("row")), sources, recipe)
     if not cut_texts:
-        repeats = F.round(F.try_divide("taken", "size")).cast("int")
-        return placed.select(F.inline(F.array_repeat("row", repeats)))
-    spans = placed.select("row", "size", F.inline("spans"))
+        return _repeated(rows, _take(sharded, sharded, recipe))
+    spans = _take(rows, sharded, recipe).select("row", "size", F.inline("spans"))
     words = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
     text = F.array_join(F.slice(words, F.col("start") + 1, F.col("length")), "")
     cut = F.col("row").withField("text", text)
@@ -102,14 +106,10 @@ def _measures() -> list[Column]:
     ]
 
 
-def _take(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``spans`` and ``taken`` to ``rows``, by quotas from ``sized``, their stored measures."""
-    sources = Lookup.stored(_source_quotas(sized, recipe), "source_key", "source-quotas")
-    quotas = Lookup.stored(_shard_quotas(_in_shards(sized, sources, recipe)), "shard", "quotas")
-    placed = quotas.join(_in_shards(rows, sources, recipe), "left")
-
-    draw = F.xxhash64(F.lit("order"), F.lit(recipe.seed), "doc_id", "text_hash")
-    ring = Window.partitionBy("shard").orderBy(draw, "doc_id", "text_hash")
+def _take(rows: DataFrame, sharded: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add ``spans`` and ``taken`` to ``rows``, by quotas from ``sharded``, their stored sizes."""
+    placed = Lookup.stored(_shard_quotas(sharded), "shard", "quotas").join(rows, "left")
+    ring = Window.partitionBy("shard").orderBy("draw", "doc_id", "text_hash")
     words_so_far = F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, 0))
     ring_words, block_words = F.col("ring_words"), F.col("block_words")
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "shard"), F.ceil(ring_words / block_words))
@@ -134,6 +134,39 @@ def _take(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
     return located.withColumn("spans", spans).withColumn("taken", taken)
 
 
+def _repeated(rows: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each of ``rows`` as often as the last step before it in its ring says.
+
+    Equal rows have one ``draw``. Only where a step falls among them are they shuffled and numbered.
+    """
+    ring = Window.partitionBy("shard").orderBy("offset")
+    ties = Window.partitionBy("shard", "draw")
+    repeats = F.round(F.try_divide("taken", "size")).cast("int")
+    planned = placed.where("size > 0").withColumns(
+        {
+            "copy": F.row_number().over(ties.orderBy("offset")),
+            "repeats": repeats,
+            "is_step": ~F.lag(repeats).over(ring).eqNullSafe(repeats),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("draw", "copy", "repeats")))
+    steps = planned.where("is_step").groupBy("shard").agg(in_order.alias("steps"))
+    seen = Observation()
+    steps = steps.observe(seen, F.count_if(F.array_max("steps.copy") > 1).alias("among_ties"))
+    steps = Lookup.stored(steps, "shard", "steps")
+
+    worded = rows.where(F.col("row.text").rlike(WORD))
+    stepped = steps.join(worded, "inner").withColumn("copy", F.lit(1))
+    if seen.get["among_ties"]:
+        among_ties = F.filter("steps", lambda step: step["copy"] > 1)
+        divided = F.array_contains(among_ties["draw"], F.col("draw"))
+        copy = F.row_number().over(ties.orderBy("doc_id", "text_hash", F.to_json("row")))
+        stepped = stepped.where(~divided).union(stepped.where(divided).withColumn("copy", copy))
+    place = F.struct("draw", "copy")
+    passed = F.filter("steps", lambda step: step.dropFields("repeats") <= place)
+    return stepped.select(F.inline(F.array_repeat("row", F.element_at(passed, -1)["repeats"])))
+
+
 def _weight(recipe: Recipe) -> Column:
     if isinstance(recipe.weights, Mapping):
         named = (
@@ -145,7 +178,7 @@ def _weight(recipe: Recipe) -> Column:
     return F.get(F.lit([float(weight) for weight in recipe.weights]), rank % len(recipe.weights))
 
 
-def _source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
+def _source_quotas(sized: DataFrame, recipe: Recipe) -> Lookup:
     """Per source: its size, target, number of shards, and blocks, with the size of a block."""
     shards = F.least(F.ceil(F.count("*") / recipe.shard_documents), F.lit(MAX_SHARDS_PER_SOURCE))
     sources = sized.groupBy("source_key", "source").agg(
@@ -165,7 +198,7 @@ def _source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
         "source_key", F.col("target").alias("votes"), house.alias("house")
     )
     seats = sainte_lague(parties, [], F.col("source_key"))
-    return targets.join(seats, "source_key", "left").select(
+    quotas = targets.join(seats, "source_key", "left").select(
         "source_key",
         "source_size",
         "target",
@@ -173,12 +206,17 @@ def _source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
         "block_words",
         F.coalesce("seats", F.lit(0)).alias("source_blocks"),
     )
+    return Lookup.stored(quotas, "source_key", "source-quotas")
 
 
 def _in_shards(rows: DataFrame, sources: Lookup, recipe: Recipe) -> DataFrame:
-    draw = F.xxhash64(F.lit("shard"), F.lit(recipe.seed), "doc_id", "text_hash")
-    shard = F.concat_ws("/", F.pmod(draw, "shards").cast("string"), "source_key")
-    return sources.join(rows, "inner").withColumn("shard", shard)
+    """Add the source's quota, the ``shard``, and the ``draw`` that orders the ring there."""
+    deal, draw = (
+        F.xxhash64(F.lit(purpose), F.lit(recipe.seed), "doc_id", "text_hash")
+        for purpose in ("shard", "order")
+    )
+    shard = F.concat_ws("/", F.pmod(deal, "shards").cast("string"), "source_key")
+    return sources.join(rows, "inner").withColumns({"shard": shard, "draw": draw})
 
 
 def _shard_quotas(sharded: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from commerce_marts.llm import queries
 from commerce_marts.llm.apportionment import sainte_lague
 from commerce_marts.llm.corpus import read_corpus_table
 from commerce_marts.llm.mixing import Recipe, mix_sources, plan_mix
+from commerce_marts.operators import skew
 from tests.comparing import in_order, rows_of
 from tests.llm.builders import ODD_ROWS, documents, odd_documents, prose, python_steps, words_of
 
@@ -110,7 +111,21 @@ def test_the_mix_repeats_whole_rows_as_often_as_the_plan_takes_them(spark):
     assert Counter(row[0] for row in mixed) == Counter(rounded)
 
 
+def test_whole_documents_are_mixed_without_a_shuffle(spark):
+    docs = documents(spark, [(n, prose(n, 5 + n), f"source{n % 3}") for n in range(30)])
+    plan = mix_sources(docs, queries.TRAINING_MIX)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
+def test_equal_rows_share_a_quota_that_ends_among_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    docs = documents(spark, [(None, "a b c", "x"), (1, "d e f", "y")] * 40 + [(2, " ", "y")])
+    mixed = mix_sources(docs, Recipe({"x": 3, "y": 1}, max_repeats=2))
+    assert Counter(rows_of(mixed, "doc_id", "source")) == {(None, "x"): 60, (1, "y"): 20}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_without_words_nothing_is_taken(spark, texts):
     plan = plan_mix(documents(spark, texts), queries.TRAINING_MIX)
     assert rows_of(plan, "size", "target", "taken") == [(0, 0, 0)] * len(texts)
+    assert mix_sources(documents(spark, texts), queries.TRAINING_MIX).collect() == []
