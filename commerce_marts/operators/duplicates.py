@@ -70,21 +70,27 @@ def double_loaded_months(orders: DataFrame) -> DataFrame:
 
 
 def reloaded_orders(orders: DataFrame) -> DataFrame:
-    """The ids whose order rows are two or more copies of one row, with that number of loads."""
+    """The ids whose order rows are two or more copies of one row, with its loads and month keys."""
     return (
         _repeated_versions(orders)
         .groupBy("order_id")
-        .agg(F.sum(COPIES).alias(LOADS), F.count("*").alias("versions"))
+        .agg(
+            F.sum(COPIES).alias(LOADS),
+            F.count("*").alias("versions"),
+            F.min("order_yyyymm").alias("yyyymm"),
+        )
         .where(f"{LOADS} > 1 AND versions = 1")
-        .drop("versions")
+        .selectExpr(
+            "order_id", LOADS, "int(yyyymm div 100) AS order_year", "yyyymm % 100 AS order_month"
+        )
     )
 
 
 def copies_to_keep(reloaded_rows: DataFrame) -> DataFrame:
     """The distinct rows of reloaded orders, with how many copies belong to a single load.
 
-    Takes fact rows joined to :func:`reloaded_orders`. A line that was really ordered twice is
-    stored four times after two loads, and keeps two.
+    Takes fact rows joined to the loads of :func:`reloaded_orders`. A line that was really ordered
+    twice is stored four times after two loads, and keeps two.
     """
     keep = F.expr(f"({COPIES} + {LOADS} - 1) div {LOADS}")
     return count_copies(reloaded_rows).withColumn(KEEP, keep).drop(LOADS)

@@ -81,7 +81,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str, size_in_bytes: int | None = None):
         if size_in_bytes is None:
-            size_in_bytes = table.agg(_broadcast_size(table)).first()[0]
+            size_in_bytes = table.agg(broadcast_size(table)).first()[0]
         self.table, self.key, self.size_in_bytes = table, key, size_in_bytes
         self.is_small = size_in_bytes <= BROADCAST_BYTES
 
@@ -89,7 +89,7 @@ class Lookup:
     def stored(cls, rows: DataFrame, key: str, label: str) -> Lookup:
         """Compute ``rows`` into the shared scratch space, and measure them in the same pass."""
         measured = Observation()
-        table = materialize(rows.observe(measured, _broadcast_size(rows).alias("size")), label)
+        table = materialize(rows.observe(measured, broadcast_size(rows).alias("size")), label)
         return cls(table, key, measured.get["size"])
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
@@ -122,6 +122,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return repeated.drop(copies, "_start", "_spread", "_copy")
 
 
-def _broadcast_size(table: DataFrame) -> Column:
+def broadcast_size(table: DataFrame) -> Column:
+    """An aggregate for about how many bytes the rows of ``table`` take once they are broadcast."""
     values = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
     return F.zeroifnull(F.sum(F.octet_length(values) + BROADCAST_ROW_OVERHEAD))

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from commerce_marts.operators.census import labelled
 from commerce_marts.operators.documents import (
     REQUIRED_FIELDS,
     fact_rows,
@@ -14,15 +16,18 @@ from commerce_marts.operators.documents import (
     with_order_time,
 )
 from commerce_marts.operators.layout import by_date, rows_without
+from commerce_marts.operators.order_lookup import OrderLookup
 from commerce_marts.operators.skew import Lookup
 from commerce_marts.plans.refresh import note_changed_months
 from commerce_marts.schemas import FACT_ITEMS, FACT_ORDERS, FACT_TABLES, MONTH_KEYS
 from commerce_marts.session import run_together
-from commerce_marts.sources.warehouse import Change, Warehouse, months_in
+from commerce_marts.sources.warehouse import Change, Warehouse
 
 # Feed records that cannot be merged because they have no order id, unchanged.
 UNIDENTIFIED = "unidentified_orders"
 
+_PLACE = ("order_id", *MONTH_KEYS)
+
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame, tables: Sequence[str] = FACT_TABLES) -> None:
     """Replace all stored rows of each order in the feed by those of its latest readable document.
@@ -33,9 +38,9 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, tables: Sequence[str] = FA
     documents = with_order_time(_needed_for(tables, feed).where("order_id IS NOT NULL"))
     without_id = feed.where("order_id IS NULL")
     with warehouse.change(rewrites=tables) as change:
-        latest = change.scratch(latest_documents(documents))
-        incoming = Lookup(latest.select("order_id"), "order_id")
-        jobs = [partial(_merge_table, change, table, latest, incoming) for table in tables]
+        incoming = OrderLookup(latest_documents(documents), change.scratch)
+        outdated = _outdated(change, tables, incoming)
+        jobs = [partial(_merge_table, change, table, outdated[table], incoming) for table in tables]
         jobs.append(partial(change.append_unseen, UNIDENTIFIED, without_id, "record_id"))
         run_together(warehouse.spark, jobs)
         note_changed_months(change)
@@ -54,21 +59,27 @@ def _needed_for(tables: Sequence[str], feed: DataFrame) -> DataFrame:
     return feed if FACT_ITEMS in tables else feed.drop("items")
 
 
-def _merge_table(change: Change, table: str, latest: DataFrame, incoming: Lookup) -> None:
-    warehouse = change.warehouse
-    stored_keys = warehouse.facts(table).select("order_id", *MONTH_KEYS)
-    outdated = change.scratch(incoming.join(stored_keys, "left_semi").distinct())
-    outdated_ids = outdated.selectExpr("order_id", "'replaced' AS action").distinct()
-    replaced = Lookup(outdated_ids, "order_id")
+def _outdated(change: Change, tables: Sequence[str], incoming: Lookup) -> dict[str, DataFrame]:
+    """By table, the incoming ids that it holds and their months. One join serves all tables."""
+    stored = {table: change.warehouse.facts(table).select(*_PLACE) for table in tables}
+    found = change.scratch(incoming.join(labelled("table_name", stored), "left_semi").distinct())
+    return {table: found.where(F.col("table_name") == table).select(*_PLACE) for table in tables}
+
+
+def _merge_table(change: Change, table: str, outdated: DataFrame, incoming: OrderLookup) -> None:
+    warehouse, latest = change.warehouse, incoming.orders
+    marked = outdated.withColumn("action", F.lit("replaced"))
+    replaced = OrderLookup(marked, change.scratch, "action")
 
     def rewrite() -> None:
-        months = months_in(outdated)
-        kept = rows_without(warehouse.facts(table, months, all_columns=True), replaced)
+        kept = rows_without(warehouse.facts(table, replaced.months, all_columns=True), replaced)
         merged = by_date(fact_rows(latest, table)).unionByName(kept, allowMissingColumns=True)
-        change.replace_months(table, merged, months)
+        change.replace_months(table, merged, replaced.months)
 
     def record_actions() -> None:
-        actions = replaced.join(incoming.table, "left").fillna("inserted", ["action"])
+        # An id has a row for each month that held it, and a left join would repeat its action.
+        each_once = Lookup(replaced.table.distinct(), "order_id", replaced.size_in_bytes)
+        actions = each_once.join(incoming.table, "left").fillna("inserted", ["action"])
         change.replace(_actions_table(table), actions)
 
     run_together(warehouse.spark, [rewrite, record_actions])

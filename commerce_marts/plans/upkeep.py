@@ -7,7 +7,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.months import order_month_number, order_yyyymm
@@ -15,12 +15,14 @@ from commerce_marts.operators.census import labelled
 from commerce_marts.operators.duplicates import (
     COPIES,
     KEEP,
+    LOADS,
     copies_to_keep,
     reloaded_orders,
     with_plain_months,
 )
 from commerce_marts.operators.layout import by_date, rows_without
-from commerce_marts.operators.skew import Lookup, repeat_rows
+from commerce_marts.operators.order_lookup import OrderLookup
+from commerce_marts.operators.skew import repeat_rows
 from commerce_marts.plans.loading import LOAD_LOG
 from commerce_marts.plans.refresh import note_changed_months
 from commerce_marts.schemas import FACT_ORDERS, FACT_TABLES, MONTH_KEYS
@@ -73,7 +75,7 @@ def repair_reloads(warehouse: Warehouse) -> None:
     """
     with warehouse.change(rewrites=FACT_TABLES) as change:
         facts = {table: warehouse.facts(table, all_columns=True) for table in FACT_TABLES}
-        reloaded = Lookup(change.scratch(reloaded_orders(facts[FACT_ORDERS])), "order_id")
+        reloaded = OrderLookup(reloaded_orders(facts[FACT_ORDERS]), change.scratch, LOADS)
         repairs = [partial(_repair_table, change, *table, reloaded) for table in facts.items()]
         run_together(warehouse.spark, repairs)
         note_changed_months(change)
@@ -111,12 +113,15 @@ def compact_load_log(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_
             change.replace(LOAD_LOG, warehouse.read(LOAD_LOG).coalesce(enough))
 
 
-def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: Lookup) -> None:
-    # Found from the ids alone, so that no other month has its whole rows joined.
-    suspect = order_month_number().isin(months_in(reloaded.join(facts, "left_semi")))
-    counted = change.scratch(copies_to_keep(reloaded.join(facts.where(suspect), "inner")))
-    months = months_in(counted.where(F.col(KEEP) < F.col(COPIES)))
-    if months:
+def _repair_table(change: Change, table: str, facts: DataFrame, reloaded: OrderLookup) -> None:
+    # Lines may lie in other months than their order. Those are found from the ids alone, so that
+    # no other month has its whole rows joined.
+    held = reloaded.months if table == FACT_ORDERS else months_in(reloaded.join(facts, "left_semi"))
+    suspect = order_month_number().isin(held)
+    copies, surplus = copies_to_keep(reloaded.join(facts.where(suspect), "inner")), Observation()
+    surplus_month = F.when(F.col(KEEP) < F.col(COPIES), order_month_number())
+    counted = change.scratch(copies.observe(surplus, F.collect_set(surplus_month).alias("months")))
+    if months := set(surplus.get["months"]):
         affected = order_month_number().isin(months)
         others = with_plain_months(rows_without(facts.where(affected), reloaded))
         repaired = by_date(repeat_rows(counted.where(affected).drop(COPIES), KEEP))

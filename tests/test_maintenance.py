@@ -88,6 +88,18 @@ def test_a_merge_moves_corrected_orders_and_rewrites_only_their_old_months(wareh
     assert actions == {None: "kept", "moved": "replaced", "new": "inserted", "other": "kept"}
 
 
+def test_a_merge_tells_apart_where_each_table_holds_an_order(warehouse, either_join):
+    lines = [line("new", FEBRUARY), line("new", FEBRUARY), line(None, JANUARY)]
+    store(warehouse, [order("moved", JANUARY), order("moved", FEBRUARY)], lines)
+    january = data_files(warehouse, f"{FACT_ITEMS}/order_year=2025/order_month=1")
+    merge_feed(warehouse, frame(warehouse.spark, RAW_ORDERS, FEED))
+    assert [rows_of(merged_rows(warehouse, it), "order_id", "action") for it in FACT_TABLES] == [
+        [("moved", "replaced"), ("new", "inserted")],
+        [(None, "kept"), ("moved", "inserted"), ("moved", "inserted"), ("new", "replaced")],
+    ]
+    assert january < data_files(warehouse, FACT_ITEMS)
+
+
 def test_a_merge_can_be_rerun_after_a_stop(warehouse, stop_at_move):
     store_before_merge(warehouse)
     feed = frame(warehouse.spark, RAW_ORDERS, FEED)
@@ -126,6 +138,39 @@ def test_a_repair_keeps_lines_that_were_really_ordered_twice(warehouse, either_j
     assert month_files(warehouse, 3) == march
 
 
+def test_a_repair_finds_lines_outside_the_month_of_their_order(warehouse, either_join):
+    lines = [line("twice", MARCH), line(None, MARCH), line("", MARCH)]
+    store(warehouse, [order("twice", "2024-12-05")] * 2, lines * 2)
+    repair_reloads(warehouse)
+    assert [rows_of(warehouse.facts(table), "order_id") for table in FACT_TABLES] == [
+        [("twice",)],
+        [(None,), (None,), ("",), ("",), ("twice",)],
+    ]
+
+
+def test_nothing_to_repair_or_merge_leaves_the_files_alone(warehouse, either_join):
+    store(warehouse, [order("A", JANUARY)], [line("A", JANUARY)] * 2)
+    january = month_files(warehouse, 1)
+    repair_reloads(warehouse)
+    merge_feed(warehouse, frame(warehouse.spark, RAW_ORDERS, []))
+    assert month_files(warehouse, 1) == january
+
+
+def test_a_repair_searches_each_table_once_and_a_merge_both_together(warehouse, monkeypatch):
+    store_reloads(warehouse)
+    join, searched = skew.Lookup.join, []
+
+    def noting_searches(lookup, rows, how):
+        if how == "left_semi":
+            searched.append({path.split("/")[-4] for path in rows.inputFiles()})
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(skew.Lookup, "join", noting_searches)
+    repair_reloads(warehouse)
+    merge_the_feed(warehouse)
+    assert searched == [{FACT_ORDERS}, {FACT_ITEMS}, set(FACT_TABLES)]
+
+
 def test_a_stopped_repair_is_finished_and_not_applied_twice(warehouse, stop_at_move):
     store_reloads(warehouse)
     stop_at_move("^fact_order", skip=1)
