@@ -6,12 +6,14 @@ complete, and what it replaces is kept under ``_retired``.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from commerce_marts.operators.categories import category_sales, top_categories
@@ -33,6 +35,10 @@ REPORTED_VIEWS = (
 # A reader must parse a JSON array in one piece, so a month is cut into files of about this size.
 ORDER_FILE_BYTES = 32 * 1024**2
 
+# To size the months, documents are counted in classes of length that each span this factor. A month
+# has few classes, so a task reports little. The counts are exact while each class has a counter.
+_LENGTH_STEP = 1.25
+_LENGTH_COUNTERS = 100_000
 _ORDER_FILE_NAME = re.compile(r"orders_\d{4}_\d\d(_\d+)?\.json")
 
 
@@ -84,8 +90,10 @@ def export_orders(
     stem = F.concat(F.lit("orders_"), F.translate(F.substring("order_timestamp", 1, 7), "-", "_"))
     text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     with target.change() as change:
-        texts = change.scratch(documents.select(stem.alias("stem"), text.alias("text")))
-        writer = _json_arrays(texts, file_bytes).write.option("maxRecordsPerFile", 1)
+        rendered = documents.select(stem.alias("stem"), text.alias("text"))
+        texts, month_bytes = _stored_and_sized(change, rendered)
+        files = {month: math.ceil(size / file_bytes) for month, size in month_bytes.items()}
+        writer = _json_arrays(texts, files).write.option("maxRecordsPerFile", 1)
         writer.partitionBy("stem").text(change.staged_path("arrays"))
         change.retire(*filter(_ORDER_FILE_NAME.fullmatch, target.folder.names()))
         for folder in change.staged_names("arrays"):
@@ -96,15 +104,30 @@ def export_orders(
                 change.add(f"arrays/{folder}/{part}", name)
 
 
-def _json_arrays(texts: DataFrame, file_bytes: int) -> DataFrame:
-    """One row per file. A month gets as many as its measured size asks for, so none grows large."""
-    needed = F.ceil(F.sum(F.octet_length("text")) / file_bytes)
-    files_per_month = texts.groupBy("stem").agg(needed.alias("files"))
+def _stored_and_sized(change: Change, texts: DataFrame) -> tuple[DataFrame, Mapping[str, float]]:
+    """Store the texts, and in the same pass find each stem's bytes, rounded up by 25% at most.
+
+    An observation cannot sum by group, but it can count the texts of each stem and length class.
+    """
+    length_class = F.ceil(F.log(_LENGTH_STEP, F.octet_length("text")))
+    kind, counters = F.concat_ws(":", "stem", length_class), F.lit(_LENGTH_COUNTERS)
+    kinds, seen = F.call_function("approx_top_k", kind, counters, counters), Observation()
+    stored = change.scratch(texts.observe(seen, kinds.alias("kinds")))
+    month_bytes = Counter()
+    for found, count in seen.get["kinds"]:
+        stem, _, steps = found.rpartition(":")
+        month_bytes[stem] += count * _LENGTH_STEP ** int(steps)
+    return stored, month_bytes
+
+
+def _json_arrays(texts: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """One row per file. Each stem is dealt over its number of ``files``, by default one."""
+    by_stem = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+    file_count = F.coalesce(by_stem.cast("map<string, int>")[F.col("stem")], F.lit(1))
     elements = F.array_join(F.sort_array(F.collect_list("text")), ",\n")
-    # One row per month is broadcast, however many orders there are.
     return (
-        texts.join(F.broadcast(files_per_month), "stem")
-        .groupBy("stem", F.pmod(F.xxhash64("text"), "files"))
+        texts.where("stem IS NOT NULL")
+        .groupBy("stem", F.pmod(F.xxhash64("text"), file_count))
         .agg(F.concat(F.lit("[\n"), elements, F.lit("\n]")).alias("body"))
         .select("stem", "body")
     )

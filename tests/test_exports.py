@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import json
+import math
 from datetime import datetime
 
 from commerce_marts.operators.nesting import nest_orders
+from commerce_marts.plans import exports
 from commerce_marts.plans.exports import Report, export_orders, export_reports
 from commerce_marts.plans.loading import load_order_files
 from commerce_marts.queries.duckdb_sql import duckdb_sql
@@ -82,6 +84,50 @@ def test_exported_orders_load_again_unchanged(spark, warehouse, awkward_dir, tmp
     assert rows_of(nest_orders(*map(warehouse.facts, FACT_TABLES))) == rows_of(documents)
 
 
+def exported_ids(target: Warehouse) -> dict[str, list]:
+    paths = local_path(target).glob("*.json")
+    return {it.name: [sent["order_id"] for sent in json.loads(it.read_bytes())] for it in paths}
+
+
+def test_months_are_cut_by_their_bytes_with_one_scan_of_the_texts(
+    spark, warehouse, monkeypatch, capsys
+):
+    json_arrays = exports._json_arrays
+
+    def explained(*arguments):
+        arrays = json_arrays(*arguments)
+        arrays.explain()
+        return arrays
+
+    monkeypatch.setattr(exports, "_json_arrays", explained)
+    documents = spark.range(400, numPartitions=3).selectExpr(
+        "string(id) AS order_id",
+        "if(id % 2 = 0, '2025-01-05', '2025-02-05') AS order_timestamp",
+        "repeat('é', if(id % 2 = 0, 0, 1000)) AS order_note",
+    )
+    export_orders(warehouse, documents, file_bytes=100_000)
+    assert capsys.readouterr().out.count("FileScan") == 1
+    february = [path.stat().st_size for path in local_path(warehouse).glob("orders_2025_02_*")]
+    assert len(february) == math.ceil(sum(february) / 100_000) == 5
+    assert len(exported_ids(warehouse)["orders_2025_01.json"]) == 200
+
+
+def test_no_month_is_lost_when_there_are_more_months_than_counters(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(exports, "_LENGTH_COUNTERS", 4)
+    yearly = spark.range(30).selectExpr("id AS order_id", "2000 + id || '-01' AS order_timestamp")
+    export_orders(warehouse, yearly)
+    assert exported_ids(warehouse) == {f"orders_{2000 + n}_01.json": [n] for n in range(30)}
+
+
+def test_copies_and_null_ids_are_exported_but_no_order_without_a_time(spark, warehouse):
+    given = [("A", "2025-01-05"), ("A", "2025-01-05"), (None, "2025-01-06"), ("B", None)]
+    documents = spark.createDataFrame(given, "order_id string, order_timestamp string")
+    export_orders(warehouse, documents)
+    assert exported_ids(warehouse) == {"orders_2025_01.json": ["A", "A", None]}
+    export_orders(warehouse, documents.limit(0))
+    assert warehouse.folder.names() == []
+
+
 def test_an_order_export_replaces_the_earlier_one_and_nothing_else(spark, warehouse, awkward_dir):
     documents = nest_orders(*read_facts(spark, awkward_dir).values())
     export_orders(warehouse, documents)
