Spend less CPU per vector in the exact top-k search

Symptom: op3 (nearest_embeddings) used 446 to 547 CPU seconds a GB, half of them in Python.
Evidence: in a profile of one block in 64 dimensions, 4,096 queries fell into 836 leaves that each gathered, converted and ranked the whole shard. The event log shows the candidates computed three times and shuffled as 64-bit numbers.
Fix: do that work once per batch. Small sibling query leaves descend together, vectors are converted once to the narrowest exact type, nets use matrix products, only pairs that beat a query's last find are ranked, and placing the candidates also counts them. The dual cover-tree search and its results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 184 -> 184 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2386 -> 448 s, shuffle 1.06 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.89 GB, longest task 160 -> 16 s, peak JVM execution memory of a task 250 -> 216 MB; with hot keys, at 0.6 GB of input CPU 179 -> 159 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,8 @@ The traversal is that of Curtin and Ram, "Dual-tree Fast Exact Max-Kernel Search
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from commerce_marts.llm.arrays import ranges, run_starts
@@ -12,6 +14,10 @@ from commerce_marts.llm.arrays import ranges, run_starts
 # Each level's radius is this many times the next one's.
 BASE = 1.2
 LEAF_POINTS = 256
+# Query leaves that are filled to less than this share are searched together with their siblings.
+POOLED_SHARE = 0.25
+# A group of queries meets this many leaves or points at a time, which bounds its working tables.
+TABLE_COLUMNS = 1024
 NO_SCORE = np.iinfo(np.int64).min
 # Bounds are computed in floating point, so they are widened by this share of the largest score.
 ROUNDING_MARGIN = 1e-6
@@ -27,12 +33,16 @@ def net(points: np.ndarray, radius: float, most: int) -> tuple[list[int], np.nda
     """Centres more than ``radius`` apart that cover all points, and each point's nearest one.
 
     They are picked farthest first, beginning with the first point, until there are ``most``.
+    Squared distances take one matrix product per centre. Measuring from the first point keeps them
+    accurate where all points lie far from the origin.
     """
-    centres, nearest, gaps = [0], np.zeros(len(points), np.int64), distances(points, points[0])
-    while len(centres) < most and gaps.max() > radius:
-        centres.append(int(gaps.argmax()))
-        to_new = distances(points, points[centres[-1]])
-        nearest[to_new < gaps] = len(centres) - 1
+    points = points - points[0]
+    squares = np.einsum("ij,ij->i", points, points)
+    centres, nearest, gaps = [0], np.zeros(len(points), np.int64), squares
+    while len(centres) < most and gaps[farthest := int(gaps.argmax())] > radius**2:
+        to_new = squares + squares[farthest] - points @ (2 * points[farthest])
+        nearest[to_new < gaps] = len(centres)
+        centres.append(farthest)
         gaps = np.minimum(gaps, to_new)
     return centres, nearest
 
@@ -75,7 +85,7 @@ class CoverTree:
         runs, balls, families = [(0, len(points))], [], []
         for start, size in runs:
             members = self.order[start : start + size]
-            radius = distances(points[members], points[members[0]]).max()
+            radius = distances(points[members], points[members[0]]).max() if size > 1 else 0.0
             balls.append((radius, lengths[members].max()))
             children = []
             if size > leaf_points and radius > 0:
@@ -113,10 +123,12 @@ class DualTreeSearch:
     """
 
     def __init__(self, query_ids, queries, floors, data_ids, data, k, leaf_points=LEAF_POINTS):
-        self._query_ids, self._queries, self._floors = query_ids, queries, floors.copy()
-        self._data_ids, self._data, self._k = data_ids, data, k
+        self._query_ids, self._data_ids, self._floors = query_ids, data_ids, floors.copy()
+        self._k, self._leaf_points = k, leaf_points
         self._query_tree = CoverTree(queries, leaf_points)
         self._data_tree = CoverTree(data, leaf_points)
+        exact = _exact_type(self._query_tree.reach[0] * self._data_tree.reach[0])
+        self._queries, self._data = queries.astype(exact), data.astype(exact)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scored_pairs = 0
@@ -124,11 +136,10 @@ class DualTreeSearch:
     def run(self) -> DualTreeSearch:
         """Descend both trees, always opening the wider node of a pair that cannot be pruned."""
         queries, data = self._query_tree, self._data_tree
-        pending = [(0, np.array([0]))]
+        pending = [(0, queries.points([0]), np.array([0]))]
         while pending:
-            group, nodes = pending.pop()
-            is_leaf = queries.child_count[group] == 0
-            members = queries.points([group])
+            group, members, nodes = pending.pop()
+            is_leaf = queries.child_count[group] == 0 or len(members) <= self._leaf_points
             bounds = score_bounds(*queries.balls(group), *data.balls(nodes))
             nodes = nodes[bounds >= self._floors[members].min()]
             if not len(nodes):
@@ -136,13 +147,28 @@ class DualTreeSearch:
             is_wider = is_leaf | (data.radius[nodes] > queries.radius[group])
             opening = is_wider & (data.child_count[nodes] > 0)
             if opening.any():
-                pending.append((group, np.append(nodes[~opening], data.children(nodes[opening]))))
+                opened = np.append(nodes[~opening], data.children(nodes[opening]))
+                pending.append((group, members, opened))
             elif is_leaf:
-                self._score_leaves(members, nodes)
+                for leaves in _slices(nodes, TABLE_COLUMNS):
+                    self._score_leaves(members, leaves)
             else:
-                pending.extend((child, nodes) for child in queries.children([group]))
+                pending.extend((*part, nodes) for part in self._parts(group))
         return self
 
+    def _parts(self, group: int) -> Iterator[tuple[int, np.ndarray]]:
+        """A query node's children and their queries. Small ones are pooled under the node's ball.
+
+        In many dimensions most children hold a query or two, too few for a descent of their own.
+        """
+        tree, most = self._query_tree, self._leaf_points
+        children = tree.children([group])
+        is_small = tree.size[children] < POOLED_SHARE * most
+        for child in children[~is_small]:
+            yield child, tree.points([child])
+        for pooled in _slices(tree.points(children[is_small]), most):
+            yield group, pooled
+
     def _score_leaves(self, members: np.ndarray, leaves: np.ndarray) -> None:
         """Take the most promising leaves first, ever more at once, and prune anew in between.
 
@@ -156,24 +182,40 @@ class DualTreeSearch:
             may_gain = bounds[:, due] >= self._floors[members, None]
             if may_gain.any():
                 points = self._data_tree.points(leaves[due[may_gain.any(axis=0)]])
-                self._score(members[may_gain.any(axis=1)], points)
+                for some in _slices(points, TABLE_COLUMNS):
+                    self._score(members[may_gain.any(axis=1)], some)
 
     def _score(self, members: np.ndarray, points: np.ndarray) -> None:
-        scores = self._products(self._queries[members], self._data[points])
-        self.scored_pairs += scores.size
-        is_other = self._query_ids[members, None] != self._data_ids[points]
-        row, column = np.nonzero(is_other & (scores >= self._floors[members, None]))
-        scores = np.append(self.scores[members], scores[row, column])
-        ids = np.append(self.ids[members], self._data_ids[points][column])
+        """Multiply queries by points, and rank only the pairs that beat a query's last find."""
+        products = self._queries[members] @ self._data[points].T
+        self.scored_pairs += products.size
+        if products.dtype == object:
+            products = products.clip(NO_SCORE + 1, ~NO_SCORE)
+        floors = self._floors[members, None].astype(products.dtype)
+        row, column = np.divmod(np.flatnonzero(products >= floors), len(points))
+        scores, ids = products[row, column].astype(np.int64), self._data_ids[points[column]]
+        asking = members[row]
+        beats_last = (scores > self.scores[asking, -1]) | (ids < self.ids[asking, -1])
+        gains = beats_last & (ids != self._query_ids[asking])
+        if gains.any():
+            self._keep_best(asking[gains], scores[gains], ids[gains])
+
+    def _keep_best(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        members, row = np.unique(asking, return_inverse=True)
+        scores, ids = np.append(self.scores[members], scores), np.append(self.ids[members], ids)
         row = np.append(np.repeat(np.arange(len(members)), self._k), row)
         ranking = np.lexsort((ids, ~scores, row))
         best = ranking[run_starts(np.bincount(row))[:, None] + np.arange(self._k)]
         self.scores[members], self.ids[members] = scores[best], ids[best]
         self._floors[members] = np.maximum(self._floors[members], self.scores[members, -1])
 
-    def _products(self, queries: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """Exact integer products: by doubles while those are exact, else by Python's integers."""
-        if self._query_tree.reach[0] * self._data_tree.reach[0] < 2**52:
-            return (queries.astype(np.float64) @ data.astype(np.float64).T).astype(np.int64)
-        exact = queries.astype(object) @ data.astype(object).T
-        return exact.clip(NO_SCORE + 1, ~NO_SCORE).astype(np.int64)
+
+def _slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _exact_type(largest_score: float) -> type:
+    """The fastest number type that holds every integer up to this one, and so every partial sum."""
+    if largest_score < 2**23:
+        return np.float32
+    return np.float64 if largest_score < 2**52 else object

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from commerce_marts.session import materialize
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4096
 MAX_CELLS = 1024
-# The centres are picked from a sample of at most this many rows for each of them.
+CELLS_PER_FULL_SHARD = 2
+# The centres are picked from a sample of about this many rows for each of them.
 SAMPLE_ROWS_PER_CELL = 16
 
+_PLACED = "vec_id long, vector array<long>, width long, cell long, distance double, length double"
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -59,14 +62,12 @@ def top_inner_products(
     and a repeated query id asks once, by its smallest vector. No rows on a side give no rows.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    candidates = candidates.where(usable).select("vec_id", "vector")
     queries = queries.where(usable).groupBy(F.col("vec_id").alias("query_id"))
     queries = queries.agg(F.min("vector").alias("vector"))
-    rows, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not rows:
+    cells = _Cells(candidates.select("vec_id", "vector"), shard_rows)
+    if cells.is_empty:
         return _ranked(candidates.sparkSession.createDataFrame([], _FOUND), k)
 
-    cells = _Cells(candidates, rows, max(width, 1), shard_rows)
     queries = materialize(queries.withColumn("home", cells.home(F.col("vector"))), "queries")
     at_home = queries.withColumns({"cells": F.array("home"), "floor": F.lit(None).cast("long")})
     first = materialize(_search(at_home, cells, k, block_queries, first_visit=True), "first-found")
@@ -81,30 +82,20 @@ def top_inner_products(
 class _Cells:
     """The top level of the data's tree. ``rows`` are all candidates, by ``cell`` and ``shard``."""
 
-    def __init__(self, candidates: DataFrame, rows: int, width: int, shard_rows: int):
-        wanted = min(MAX_CELLS, math.ceil(2 * rows / shard_rows))
-        sample = candidates.orderBy(F.xxhash64("vec_id")).limit(wanted * SAMPLE_ROWS_PER_CELL)
-        points = _matrix(sample.toArrow()["vector"], width).astype(np.float64)
-        centres = points[net(points, 0, wanted)[0]]
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = _matrix(batch["vector"], width).astype(np.float64)
-                cell = (np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
-                sizes = cell, distances(vectors, centres[cell]), np.linalg.norm(vectors, axis=1)
-                names = [*batch.column_names, "cell", "distance", "length"]
-                yield pa.record_batch([*batch.columns, *sizes], names)
-
-        schema = "vec_id long, vector array<long>, cell long, distance double, length double"
-        placed = materialize(candidates.mapInArrow(place, schema), "cells")
-        measures = placed.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("length"))
-        by_cell = np.zeros((len(centres), 3))
-        for cell, *values in measures.collect():
+    def __init__(self, candidates: DataFrame, shard_rows: int):
+        centres = _centres(candidates, shard_rows)
+        placed = materialize(candidates.mapInArrow(partial(_place, centres), _PLACED), "cells")
+        measures = F.count("*"), F.max("width"), F.max("distance"), F.max("length")
+        by_cell = np.zeros((len(centres), len(measures)))
+        for cell, *values in placed.groupBy("cell").agg(*measures).collect():
             by_cell[cell] = values
-        counts, radii, reaches = by_cell.T
-        self.width, self._balls, self._filled = width, (centres, radii, reaches), counts > 0
+        counts, widths, radii, reaches = by_cell.T
+        self.width, self.is_empty = max(int(widths.max()), 1), not counts.any()
+        self._balls, self._filled = (_widened(centres, self.width), radii, reaches), counts > 0
         self.shard_count = _per_cell(np.ceil(counts / shard_rows))
-        self.rows = placed.select("vec_id", "vector", "cell").withColumn(
+        # No component exceeds its vector's length, and narrow ones are cheaper to shuffle and sort.
+        vector = F.col("vector").cast("array<short>" if reaches.max() < 2**15 else "array<long>")
+        self.rows = placed.select("vec_id", vector, "cell").withColumn(
             "shard", F.pmod(F.xxhash64("vec_id"), self.shard_count)
         )
 
@@ -136,6 +127,30 @@ class _Cells:
         return reachable(vector, floor)
 
 
+def _centres(candidates: DataFrame, shard_rows: int) -> np.ndarray:
+    """A net of a fixed share of the rows, so it grows with them and they need not be counted."""
+    lot = F.xxhash64("vec_id")
+    drawn = candidates.where(F.pmod(lot, shard_rows) < CELLS_PER_FULL_SHARD * SAMPLE_ROWS_PER_CELL)
+    sample = drawn.orderBy(lot).limit(MAX_CELLS * SAMPLE_ROWS_PER_CELL).toArrow().drop_null()
+    if not len(sample):
+        return np.zeros((1, 1))
+    wanted = math.ceil(len(sample["vec_id"].unique()) / SAMPLE_ROWS_PER_CELL)
+    points = _matrix(sample["vector"], _widths(sample["vector"]).max(initial=1)).astype(np.float64)
+    return points[net(points, 0, wanted)[0]]
+
+
+def _place(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measure the rows that have an id and a vector, and find each one's nearest centre."""
+    for batch in map(pc.drop_null, batches):
+        widths = _widths(batch["vector"])
+        centres = _widened(centres, widths.max(initial=centres.shape[1]))
+        vectors = _matrix(batch["vector"], centres.shape[1]).astype(np.float64)
+        cell = (np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+        sizes = widths, cell, distances(vectors, centres[cell]), np.linalg.norm(vectors, axis=1)
+        names = [*batch.column_names, "width", "cell", "distance", "length"]
+        yield pa.record_batch([*batch.columns, *sizes], names)
+
+
 def _search(
     queries: DataFrame, cells: _Cells, k: int, block_queries: int, first_visit: bool
 ) -> DataFrame:
@@ -184,10 +199,20 @@ def _per_cell(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{int(value)}L' for value in values)})[cell]")
 
 
+def _widths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_value_length(vectors), np.int64)
+
+
+def _widened(centres: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(centres, ((0, 0), (0, width - centres.shape[1])))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of integers as rows of one width. What lies beyond it would only ever meet zeros."""
+    if (_widths(vectors) == width).all():
+        return np.asarray(pc.list_flatten(vectors).fill_null(0)).reshape(-1, width)
     vectors = pc.list_slice(vectors, 0, width)
-    lengths = np.asarray(pc.list_value_length(vectors))
+    lengths = _widths(vectors)
     matrix = np.zeros((len(lengths), width), np.int64)
     matrix[run_numbers(lengths), ranges(0, lengths)] = pc.list_flatten(vectors).fill_null(0)
     return matrix

@@ -60,6 +60,60 @@ def test_the_dual_search_is_exact_and_prunes_clustered_data(width, spread, most_
     assert search.scored_pairs <= most_scored * len(asking) * len(ids)
 
 
+def searched(vectors: np.ndarray, asking: np.ndarray, k: int) -> list[tuple]:
+    floors, ids = np.full(len(asking), NO_SCORE), np.arange(len(vectors))
+    search = DualTreeSearch(asking, vectors[asking], floors, ids, vectors, k, leaf_points=32).run()
+    return list(zip(search.ids.ravel(), search.scores.ravel()))
+
+
+def test_scattered_queries_share_their_descents(monkeypatch):
+    score_leaves, groups = DualTreeSearch._score_leaves, set()
+
+    def noting_groups(search, members, leaves):
+        groups.add(tuple(members))
+        score_leaves(search, members, leaves)
+
+    monkeypatch.setattr(DualTreeSearch, "_score_leaves", noting_groups)
+    vectors, asking = np.random.default_rng(3).integers(-50, 50, (1500, 200)), np.arange(320)
+    assert searched(vectors, asking, 3) == [row[2:] for row in brute_force(vectors, asking, 3)]
+    assert len(groups) <= 40 and max(map(len, groups)) <= 32
+
+
+@pytest.mark.parametrize("offset", [0, 1400, 2100, 2**24, 2**26, 2**30])
+def test_close_scores_and_ties_stay_exact_at_every_magnitude(offset):
+    vectors, asking = offset + np.random.default_rng(4).integers(-3, 3, (300, 4)), np.arange(50)
+    assert searched(vectors, asking, 5) == [row[2:] for row in brute_force(vectors, asking, 5)]
+
+
+def test_scores_beyond_64_bits_saturate():
+    vectors = np.array([[2**40], [-(2**40)], [2**41], [2**42]])
+    assert searched(vectors, np.arange(1), 3) == [(2, ~NO_SCORE), (3, ~NO_SCORE), (1, NO_SCORE + 1)]
+
+
+def test_candidates_are_computed_no_more_than_twice(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100, numPartitions=1).selectExpr("id AS vec_id", "array(id, 1) AS vector")
+    found = top_inner_products(rows.where("vec_id = 1"), rows.mapInArrow(counting, rows.schema), 1)
+    assert rows_of(found) == [(1, 1, 99, 100)]
+    assert computed.value <= 200
+
+
+@pytest.mark.parametrize("shard_rows", [2, 1000])
+@pytest.mark.parametrize("large", [2**15 - 1, 2**15])
+def test_rare_wide_null_and_repeated_rows_whether_sampled_or_not(spark, shard_rows, large):
+    given = [(number, [1]) for number in range(10, 30)]
+    given += [(0, [1, 5, 1, 7]), *[(1, [None, 0, large])] * 2, (2, None), (None, [9] * 6), (3, [])]
+    rows = spark.createDataFrame(given, "vec_id long, vector array<long>").coalesce(2)
+    found = top_inner_products(rows.where("vec_id IN (0, 2)"), rows, 3, shard_rows=shard_rows)
+    assert rows_of(found) == [(0, 1, 1, large), (0, 2, 1, large), (0, 3, 10, 1)]
+
+
 def test_many_cells_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
     vectors = clustered(2, 600, 5, 30)
     vectors[::3] = vectors[1] * 2
